@@ -44,7 +44,9 @@ def pending_files(spark: SparkSession, data_dir: str, force: bool = False) -> Da
     history = runs.groupBy(*FILE_NAME).agg(F.expr("count(*) AS runs"), F.expr("bool_or(status = 'Sucesso') AS loaded"))
     loaded_versions = runs.where("status = 'Sucesso'").select(*FILE_VERSION)
     files = with_presence(lookup(newest, history, FILE_NAME), loaded_versions, "done")
-    reason = "CASE WHEN done THEN 'forcado' WHEN runs IS NULL THEN 'novo' WHEN loaded THEN 'alterado' ELSE 'repetir' END"
+    reason = """CASE
+        WHEN done THEN 'forcado' WHEN runs IS NULL THEN 'novo' WHEN loaded THEN 'alterado' ELSE 'repetir'
+    END"""
     return (files if force else files.where("NOT done")).selectExpr(
         "id", *FILE_VERSION, "coalesce(runs, 0) AS tentativas", f"{reason} AS motivo"
     )

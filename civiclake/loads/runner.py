@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.dates import utc_now
 from civiclake.operators.constraints import ConstraintViolation
+from civiclake.operators.joins import join_nulls_equal
 from civiclake.operators.merge import INSERTED, UPDATED
 from civiclake.scratch import materialize_measured
 from civiclake.session import run_together
@@ -46,22 +47,36 @@ class LoadReport:
 
 
 class Written(NamedTuple):
-    """The rows that a load step inserted and updated."""
+    """How many rows a load step inserted and updated, and the result of its `upsert` if it made one."""
 
     inserted: int = 0
     updated: int = 0
-
-    @classmethod
-    def by_action(cls, merged: DataFrame) -> "Written":
-        """Count the actions of an `upsert` result."""
-        return cls(*merged.selectExpr(*(f"count_if(acao = '{action}')" for action in (INSERTED, UPDATED))).first())
+    merged: DataFrame | None = None
 
 
 class LoadResult(NamedTuple):
-    """A finished load's report, and its transformed rows, accepted and rejected alike."""
+    """A finished load's report, its transformed rows (rejected ones too), and what a merge did to each row."""
 
     report: LoadReport
     checked: DataFrame
+    merged: DataFrame | None
+
+
+def write_merged(changes: Transaction, table: str, merged: DataFrame, partition_by: str | None = None) -> Written:
+    """Store an `upsert` result without its `acao`. Only partitions in which a row changed are rewritten."""
+    changed = f"acao IN ('{INSERTED}', '{UPDATED}')"
+    merged, counts = materialize_measured(
+        merged, inserted=f"count_if(acao = '{INSERTED}')", updated=f"count_if(acao = '{UPDATED}')"
+    )
+    rows = merged.drop("acao")
+    if table not in changes.warehouse:
+        changes.replace(table, rows, [partition_by] if partition_by else [])
+    elif partition_by:
+        touched = merged.where(changed).select(partition_by).distinct()
+        changes.replace_partitions(table, join_nulls_equal(rows, touched, [partition_by], "left_semi"), [partition_by])
+    elif any(counts.values()):
+        changes.replace(table, rows)
+    return Written(**counts, merged=merged)
 
 
 def quarantine_of(table: str) -> str:
@@ -102,13 +117,14 @@ def run_load(
             if counts["quarantined"]:
                 refused = checked.where(rejected).withColumn("id_execucao", F.lit(report.id_execucao))
                 steps.append(lambda: changes.append(quarantine_of(table), refused))
-            report.registros_inseridos, report.registros_atualizados = run_together(warehouse.spark, steps)[0]
+            written = run_together(warehouse.spark, steps)[0]
+            report.registros_inseridos, report.registros_atualizados = written.inserted, written.updated
             _finish(changes, report, PARTIAL if counts["quarantined"] else SUCCEEDED)
     except Exception as error:
         _record_failure(warehouse, report, error)
         raise
     logger.info("%s", report)
-    return LoadResult(report, checked)
+    return LoadResult(report, checked, written.merged)
 
 
 def _finish(changes: Transaction, report: LoadReport, status: str) -> None:

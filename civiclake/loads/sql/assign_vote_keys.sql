@@ -1,0 +1,8 @@
+WITH first_seen AS (
+    SELECT DISTINCT ON (ano_eleicao, tipo_eleicao, turno, codigo_cargo, id_parlamentar, codigo_ibge, zona_eleitoral)
+        ano_eleicao, tipo_eleicao, turno, codigo_cargo, id_parlamentar, codigo_ibge, zona_eleitoral,
+        if(data_carga < TIMESTAMP '2022-10-20', 1, 2) AS carga, id
+    FROM votacao
+    ORDER BY carga, id
+)
+SELECT row_number() OVER (ORDER BY carga, id) AS chave, * EXCLUDE (id) FROM first_seen

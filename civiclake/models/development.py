@@ -19,7 +19,7 @@ ROWS_PER_TRAINING_TASK = 500_000
 
 INDEX_PREDICTORS = {
     "size": "ln(populacao_total)",
-    "urban_share": "if(populacao_urbana BETWEEN 0 AND populacao_total, try_divide(populacao_urbana, populacao_total), NULL)",
+    "urban_share": "try_divide(if(populacao_urbana <= populacao_total, populacao_urbana, NULL), populacao_total)",
     "output_per_head": "ln(try_divide(double(pib_total), populacao_total))",
     "income": "renda_per_capita",
     "poverty": "pct_pobreza",
@@ -66,8 +66,10 @@ def cluster_municipalities(
         means=f"array({', '.join(f'avg({feature})' for feature in PEER_FEATURES)})",
         deviations=f"array({', '.join(f'stddev_pop({feature})' for feature in PEER_FEATURES)})",
     )
+    if moments["count"] == 0:
+        return latest.selectExpr("codigo_ibge", "ano_referencia", "0 AS grupo", "0D AS distancia")
     scaling = list(zip(PEER_FEATURES, moments["means"], moments["deviations"]))
-    scaled = ", ".join(f"({feature} - {mean!r}D) / {spread!r}D" if spread else "0D" for feature, mean, spread in scaling)
+    scaled = ", ".join(f"({sql} - {mean!r}D) / {spread!r}D" if spread else "0D" for sql, mean, spread in scaling)
 
     # The seeded start samples by partition and position, so both are made to depend on the data alone.
     points = materialize(
@@ -75,11 +77,8 @@ def cluster_municipalities(
         .repartition(moments["count"] // ROWS_PER_TRAINING_TASK + 1, "codigo_ibge")
         .sortWithinPartitions("codigo_ibge")
     )
-    if moments["count"]:
-        vectors = points.withColumn("vector", array_to_vector(F.col("features")))
-        grouped = KMeans(k=groups, seed=seed, featuresCol="vector", predictionCol="grupo").fit(vectors).transform(vectors)
-    else:
-        grouped = points.withColumn("grupo", F.lit(0))
+    vectors = points.withColumn("vector", array_to_vector(F.col("features")))
+    grouped = KMeans(k=groups, seed=seed, featuresCol="vector", predictionCol="grupo").fit(vectors).transform(vectors)
 
     centre = F.array(*(F.avg(F.col("features")[axis]) for axis in range(len(PEER_FEATURES))))
     scaling_rows = (dict(zip(("atributo", "media", "desvio"), row)) for row in scaling)

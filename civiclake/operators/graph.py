@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup, with_group_totals
 from civiclake.operators.kernels import label_arcs
-from civiclake.scratch import materialize, materialize_counted
+from civiclake.scratch import materialize, spill
 
 MAX_ARCS_IN_MEMORY = 2_000_000
 
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, max_arcs: int = MAX_ARCS_IN_MEMORY) -
         chosen = F.min("root").alias("component")
         levels.append(roots.groupBy("node").agg(chosen))
         rivals = with_group_totals(roots, ["node"], chosen).where("root != component")
-        edges, remaining = materialize_counted(rivals.select("root", "component").distinct())
+        edges, remaining = spill(rivals.select("root", "component").distinct())
 
     labels = levels.pop()
     for finer in reversed(levels):

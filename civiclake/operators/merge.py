@@ -11,10 +11,13 @@ from civiclake.operators.graph import with_component
 from civiclake.operators.joins import join_nulls_equal, union_all, with_group_totals
 from civiclake.operators.kernels import replay_inserts
 from civiclake.operators.ordered import numbered
-from civiclake.scratch import materialize, materialize_counted
+from civiclake.scratch import materialize, spill
 
 INSERTED, UPDATED, KEPT, IGNORED = "inserido", "atualizado", "mantido", "ignorado"
 
+# How many conflicting key values one task holds in memory while it replays inserts.
+KEYS_PER_TASK = 1_000_000
+
 
 def upsert(
     target: DataFrame,
@@ -85,7 +88,11 @@ def assign_keys(
 
 
 def insert_if_absent(
-    batch: DataFrame, stored: DataFrame | None, unique_keys: Sequence[Sequence[str]], order_by: str
+    batch: DataFrame,
+    stored: DataFrame | None,
+    unique_keys: Sequence[Sequence[str]],
+    order_by: str,
+    keys_per_task: int = KEYS_PER_TASK,
 ) -> DataFrame:
     """Return the batch rows that would go in if they were inserted one by one, skipping conflicts.
 
@@ -103,14 +110,14 @@ def insert_if_absent(
     chains_left = False
     while True:
         rivalry = pending.groupBy("claim").agg(F.min("position").alias("first"), F.count("*").alias("rivals"))
-        contested, count = materialize_counted(
-            join_nulls_equal(pending, rivalry.where("rivals > 1").drop("rivals"), ["claim"])
-        )
+        contested, count = spill(join_nulls_equal(pending, rivalry.where("rivals > 1").drop("rivals"), ["claim"]))
         if count == 0:
             break
         opposed = contested.where("position != first").select("position", "first")
         losers = opposed.join(opposed.selectExpr("position AS first"), "first", "left_anti").select("position")
-        refused.append(materialize(losers.union(_replay(contested, opposed)) if chains_left else losers))
+        if chains_left:
+            losers = losers.union(_replay(contested, opposed, tasks=count // keys_per_task + 1))
+        refused.append(materialize(losers))
         pending = contested.drop("first").join(refused[-1], "position", "left_anti")
         chains_left = True
 
@@ -129,13 +136,13 @@ def _claims(rows: DataFrame, unique_keys: Sequence[Sequence[str]], *carried: str
     return rows.selectExpr(*carried, f"explode(array({', '.join(claims)})) AS claim").where("claim IS NOT NULL")
 
 
-def _replay(contested: DataFrame, conflicts: DataFrame) -> DataFrame:
+def _replay(contested: DataFrame, conflicts: DataFrame, tasks: int) -> DataFrame:
     """Refused positions within conflict groups. A group larger than a task is settled range by range."""
     rows = contested.groupBy("position").agg(F.collect_list("claim").alias("claims"))
     grouped = with_component(rows, "position", conflicts)
     return (
         with_group_totals(grouped, ["component"], F.min("position").alias("group_start"))
-        .repartitionByRange("group_start", "position")
+        .repartitionByRange(tasks, "group_start", "position")
         .sortWithinPartitions("group_start", "position")
         .mapInPandas(replay_inserts, "position long")
     )

@@ -116,7 +116,9 @@ def _listing(
     tables = _CheckedTables(spark, data_dir)
     return union_all(
         rule.failures(tables).selectExpr(
-            f"'{rule.table}' AS tabela", f"'{rule.bare_column}' AS coluna", *columns(rule, _ROW_IDS.get(rule.table, "id"))
+            f"'{rule.table}' AS tabela",
+            f"'{rule.bare_column}' AS coluna",
+            *columns(rule, _ROW_IDS.get(rule.table, "id")),
         )
         for rule in rules
     )
@@ -144,7 +146,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values outside each column's declared list, with the rule's severity."""
-    return _listing(spark, data_dir, VALUE_LISTS, lambda rule, _: ["valor", f"'{rule.severity}' AS severidade", "linhas"])
+    return _listing(
+        spark, data_dir, VALUE_LISTS, lambda rule, _: ["valor", f"'{rule.severity}' AS severidade", "linhas"]
+    )
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

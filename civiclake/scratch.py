@@ -42,3 +42,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize `rows` and count them in the same pass."""
     stored, measures = materialize_measured(rows, rows_seen="count(*)")
     return stored, measures["rows_seen"]
+
+
+def spill(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write `rows` to a scratch Parquet table, and return that table and its row count.
+
+    Loops call this once per pass. A checkpoint inherits the size estimate of its plan, and estimates multiply at
+    every join until planning stalls on the arithmetic; a table starts again from its true size.
+    """
+    spark, written = rows.sparkSession, Observation()
+    folder = fresh_folder(spark, "spill")
+    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), written.get["rows"]

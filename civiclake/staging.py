@@ -13,6 +13,7 @@ from civiclake.sources.inputs import Tables, dimension
 MUNICIPALITY = ("codigo_ibge",)
 PERSON = ("id_parlamentar",)
 MUNICIPALITY_YEAR = ("codigo_ibge", "ano")
+PARTY_VALIDITY = ("vigencia_inicio", "vigencia_fim")
 FILE_NAME = ("id_fonte", "nome_arquivo")
 
 WORK = ("id_obra_externo", "codigo_ibge")
@@ -48,10 +49,10 @@ def current_demography(demografia: DataFrame) -> DataFrame:
     return latest_per_key(demografia, ["codigo_ibge", "ano_referencia", "fonte_dado"])
 
 
-def latest_idhm(demografia: DataFrame) -> DataFrame:
-    """Each municipality's newest development index that lies between 0 and 1, and its year."""
-    valid = demografia.where("idhm BETWEEN 0 AND 1")
-    return latest_per_key(valid, MUNICIPALITY, DEMOGRAPHY_RECENCY).select("codigo_ibge", "idhm", "ano_referencia")
+def latest_idhm(tables: Tables) -> DataFrame:
+    """Each known municipality's newest development index that lies between 0 and 1, and its year."""
+    newest = latest_per_key(tables["demografia"].where("idhm BETWEEN 0 AND 1"), MUNICIPALITY, DEMOGRAPHY_RECENCY)
+    return newest.join(tables["municipios"], "codigo_ibge", "left_semi").select("codigo_ibge", "idhm", "ano_referencia")
 
 
 def with_population(rows: DataFrame, demografia: DataFrame) -> DataFrame:
@@ -84,9 +85,8 @@ def current_works(obras: DataFrame) -> DataFrame:
 
 def elections(tables: Tables) -> DataFrame:
     """Each election's `id_eleicao` and `data_eleicao`, from the first entry where it is listed twice."""
-    entries = dimension(
-        tables, "eleicao", "ano AS ano_eleicao", "tipo AS tipo_eleicao", "id AS id_eleicao", "data_1turno AS data_eleicao"
-    )
+    columns = ("ano AS ano_eleicao", "tipo AS tipo_eleicao", "id AS id_eleicao", "data_1turno AS data_eleicao")
+    entries = dimension(tables, "eleicao", *columns)
     return top_per_key(entries, ELECTION, "id_eleicao", 1, "_listing").drop("_listing")
 
 

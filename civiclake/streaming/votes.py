@@ -1,5 +1,7 @@
 """Running vote totals, in which a correction or a municipal total takes back votes tallied earlier."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,10 +59,8 @@ def follow_votes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         if TALLY.name in warehouse:
             tally = tally.unionByName(TALLY.read(warehouse, only=zones.selectExpr(*CANDIDATE).distinct()))
         totals = tally.groupBy(*CANDIDATE).agg(*sums("votos", "municipios"))
-        run_together(
-            warehouse.spark,
-            [lambda: ZONE_RESULTS.update(changes, changed_zones, batch_id), lambda: TALLY.update(changes, totals, batch_id)],
-        )
+        updates = ((ZONE_RESULTS, changed_zones), (TALLY, totals))
+        run_together(warehouse.spark, (partial(table.update, changes, rows, batch_id) for table, rows in updates))
 
     results = feed.read(warehouse.spark, "votacao").where(complete(CANDIDATE_PLACE))
     return start(results.selectExpr(*CANDIDATE_ZONE, "id", "votos"), warehouse, feed, "votes", apply)

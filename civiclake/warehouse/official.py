@@ -58,12 +58,30 @@ OFFICES = {
 SOURCES = {
     "G01": ("IBGE Cidades", "IBGE", "https://cidades.ibge.gov.br/", "API / JSON", "Anual"),
     "G02": ("SIDRA / Agregados", "IBGE", "https://sidra.ibge.gov.br/", "API REST", "Variável"),
-    "G03": ("API de Localidades", "IBGE", "https://servicodados.ibge.gov.br/api/v1/localidades/", "API REST", "Eventual"),
+    "G03": (
+        "API de Localidades",
+        "IBGE",
+        "https://servicodados.ibge.gov.br/api/v1/localidades/",
+        "API REST",
+        "Eventual",
+    ),
     "G04": ("Censo 2022", "IBGE", "https://censo2022.ibge.gov.br/", "CSV / API", "Decenal"),
-    "G05": ("Malhas Territoriais", "IBGE", "https://www.ibge.gov.br/geociencias/malhas-territoriais.html", "GeoJSON", "Eventual"),
+    "G05": (
+        "Malhas Territoriais",
+        "IBGE",
+        "https://www.ibge.gov.br/geociencias/malhas-territoriais.html",
+        "GeoJSON",
+        "Eventual",
+    ),
     "E01": ("Repositório Eleitoral", "TSE", "https://dadosabertos.tse.jus.br/dataset/", "CSV", "Pós-eleição"),
     "E03": ("CEPESP Data", "FGV/CEPESP", "https://cepesp.io/", "API / CSV", "Pós-eleição"),
-    "P04": ("Portal Transparência - Emendas", "CGU", "https://portaldatransparencia.gov.br/emendas", "API / CSV", "Diária"),
+    "P04": (
+        "Portal Transparência - Emendas",
+        "CGU",
+        "https://portaldatransparencia.gov.br/emendas",
+        "API / CSV",
+        "Diária",
+    ),
     "I01": ("Obras.gov.br", "Min. Gestão", "https://obras.gov.br/", "API / CSV", "Mensal"),
     "F01": ("SICONFI / Finbra", "Tesouro Nacional", "https://siconfi.tesouro.gov.br/", "API / CSV", "Anual"),
 }
