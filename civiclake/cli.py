@@ -16,12 +16,12 @@ from civiclake.quality.checks import quality_report
 from civiclake.quality.rules import QualityError, raise_on_errors, report
 from civiclake.scratch import materialize
 from civiclake.session import build_session
-from civiclake.streaming.amendments import follow_amendments
+from civiclake.streaming.amendments import SUMMARY, follow_amendments
 from civiclake.streaming.feeds import Feed
 from civiclake.streaming.files import follow_files
-from civiclake.streaming.monitor import follow_load_log
-from civiclake.streaming.votes import follow_votes
-from civiclake.streaming.works import follow_works
+from civiclake.streaming.monitor import WINDOWS, follow_load_log
+from civiclake.streaming.votes import TALLY, ZONE_RESULTS, current_tally, follow_votes
+from civiclake.streaming.works import WORK_STATES, follow_works
 from civiclake.warehouse.store import Warehouse
 
 FOLLOWERS = {
@@ -31,6 +31,9 @@ FOLLOWERS = {
     "votacao": follow_votes,
     "controle_carga": follow_load_log,
 }
+# Tables that streams update also hold older versions of their rows, which these readers leave out.
+LIVE_READERS = {table.name: table.read for table in (SUMMARY, WINDOWS, WORK_STATES, ZONE_RESULTS)}
+LIVE_READERS[TALLY.name] = current_tally
 
 
 class UsageError(Exception):
@@ -77,10 +80,13 @@ def _follow(arguments: argparse.Namespace) -> None:
 
 def _show(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(arguments.master), arguments.warehouse)
-    if arguments.table is None:
+    if arguments.unused:
+        print("\n".join(warehouse.unused_folders()))
+    elif arguments.table is None:
         print("\n".join(sorted(warehouse)))
     elif arguments.table in warehouse:
-        _deliver(warehouse[arguments.table], arguments.output)
+        live = LIVE_READERS.get(arguments.table)
+        _deliver(live(warehouse) if live else warehouse[arguments.table], arguments.output)
     else:
         raise UsageError(f"The warehouse has no table {arguments.table}")
 
@@ -154,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", nargs="?")
     show.add_argument("--warehouse", required=True, help=warehouse)
     show.add_argument("--output", help=output)
+    show.add_argument("--unused", action="store_true", help="list the data folders that no table uses any more")
     return parser
 
 

@@ -42,7 +42,7 @@ def pending_files(spark: SparkSession, data_dir: str, force: bool = False) -> Da
     newest = latest_per_key(with_fingerprint(tables["arquivos"]).select("id", *FILE_VERSION), FILE_NAME)
     runs = tables["controle_carga"].withColumnRenamed("arquivo_origem", "nome_arquivo")
     history = runs.groupBy(*FILE_NAME).agg(F.expr("count(*) AS runs"), F.expr("bool_or(status = 'Sucesso') AS loaded"))
-    loaded_versions = runs.where("status = 'Sucesso'").select(*FILE_VERSION)
+    loaded_versions = runs.where("status = 'Sucesso'").select(*FILE_VERSION).distinct()
     files = with_presence(lookup(newest, history, FILE_NAME), loaded_versions, "done")
     reason = """CASE
         WHEN done THEN 'forcado' WHEN runs IS NULL THEN 'novo' WHEN loaded THEN 'alterado' ELSE 'repetir'

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.joins import complete, with_presence
+from civiclake.operators.joins import complete, union_all, with_presence
 
 
 class ConstraintViolation(Exception):
@@ -20,7 +20,7 @@ def flag(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
 
 
 def flag_orphans(rows: DataFrame, parent_keys: DataFrame, reason: str, required: bool = False) -> DataFrame:
-    """Flag rows whose values in the columns of `parent_keys` aren't there. A null key passes unless `required`."""
+    """Flag rows whose key isn't among the distinct `parent_keys`. A null key passes unless it is `required`."""
     given = "true" if required else " AND ".join(f"{column} IS NOT NULL" for column in parent_keys.columns)
     return flag(with_presence(rows, parent_keys, "_known"), {reason: f"{given} AND NOT _known"}).drop("_known")
 
@@ -37,7 +37,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: str) -> Data
     return counted.where("linhas > 1")
 
 
-def require_unique(rows: DataFrame, key: Sequence[str], name: str) -> None:
-    """Raise `ConstraintViolation` if the table called `name` repeats `key`."""
-    if not repeated_keys(rows, key).isEmpty():
-        raise ConstraintViolation(f"{name} is not unique on ({', '.join(key)})")
+def require_unique(rows: DataFrame, keys: Sequence[Sequence[str]], name: str) -> None:
+    """Raise `ConstraintViolation` if the table called `name` repeats any of `keys`."""
+    broken = union_all(repeated_keys(rows, key).selectExpr(f"'{', '.join(key)}' AS key") for key in keys).first()
+    if broken:
+        raise ConstraintViolation(f"{name} is not unique on ({broken.key})")

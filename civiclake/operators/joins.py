@@ -39,8 +39,11 @@ def lookup(rows: DataFrame, parent: DataFrame, key: Sequence[str], condition: st
 
 
 def with_presence(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`: whether the row's values in the columns of `keys` occur there. Null keys never do."""
-    known = keys.distinct().withColumn(flag, F.lit(True))
+    """Add `flag`: whether the row's values in the columns of `keys`, which has no repeats, occur there.
+
+    Null keys never do.
+    """
+    known = keys.withColumn(flag, F.lit(True))
     return lookup(rows, known, keys.columns).withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 

@@ -75,16 +75,17 @@ def next_id(stored: DataFrame | None, column: str) -> int:
 
 
 def assign_keys(
-    batch: DataFrame, stored: DataFrame | None, key: Sequence[str], order_by: str, name: str
+    batch: DataFrame, stored: DataFrame | None, key: Sequence[str], order_by: str, name: str, start: int = 1
 ) -> DataFrame:
     """Give surrogate ids to the batch's natural keys (nulls equal) that `stored` doesn't hold yet.
 
-    New keys are numbered without gaps, after the highest stored id, in order of their lowest `order_by`.
+    New keys are numbered without gaps, in order of their lowest `order_by`, from `start` or else from after the
+    highest stored id.
     """
     keys = batch.groupBy(*key).agg(F.min(order_by).alias("_arrival"))
     if stored is not None:
         keys = join_nulls_equal(keys, stored.select(*key), key, "left_anti")
-    return numbered(keys, ["_arrival", *key], name, next_id(stored, name)).select(name, *key)
+    return numbered(keys, ["_arrival", *key], name, max(start, next_id(stored, name))).select(name, *key)
 
 
 def insert_if_absent(

@@ -2,7 +2,7 @@
 
 The join never compares all pairs. It follows the prefix filter (Chaudhuri et al., ICDE 2006) with signatures of
 two trigrams (Wang et al., SIGMOD 2016) and a bitmap bound (Sandes et al., 2017). None of the three can lose a
-qualifying pair.
+qualifying pair. Trigrams are compared by 55-bit hashes, far more than any alphabet's trigrams need to stay apart.
 """
 
 import math
@@ -20,8 +20,8 @@ from civiclake.scratch import materialize
 CLASSES = 3
 # Longer names sign with single trigrams, because their pairs would grow quadratically.
 MAX_PAIRED_TRIGRAMS = 128
-# Only this many of the commonest trigrams are ranked, which bounds their broadcast at a few megabytes.
-RANKED_TRIGRAMS = 100_000
+# Trigram frequencies are counted in this many hash slots, so the table that every task gets has a fixed size.
+FREQUENCY_SLOTS = 1 << 14
 # The similarity at which the search for a name's best partner starts.
 CLOSE = 0.6
 # Keeps floating-point error in a bound on the side of admitting a candidate.
@@ -95,18 +95,18 @@ def _similar_pairs(
         .distinct()
     )
 
-    described = ["id", "words", "trigrams", *scope]
+    described = ["id", "words", "tokens", *scope]
     return (
         candidates.join(probing.select(*described), "id")
         .join(offered.selectExpr(*(f"{column} AS other_{column}" for column in described)), "other_id")
         .where(" AND ".join(["true", *(f"{column} <=> other_{column}" for column in scope)]))
-        .select(*scope, "words", "other_words", set_similarity("trigrams", "other_trigrams").alias("similaridade"))
+        .select(*scope, "words", "other_words", set_similarity("tokens", "other_tokens").alias("similaridade"))
         .where(F.col("similaridade") >= threshold)
     )
 
 
 def _index(sides: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
-    """Describe each distinct name by an `id`, its `trigrams` from rarest to commonest, and a 128-bit sketch.
+    """Describe each distinct name by an `id`, its trigram `tokens` from rarest to commonest, and a 128-bit sketch.
 
     Bit `n` of its `sides` says whether it occurs in the `n`th frame.
     """
@@ -114,21 +114,32 @@ def _index(sides: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
     tagged = union_all(side.selectExpr(*scope, "words", f"{1 << bit} AS sides") for bit, side in enumerate(sides))
     # Names are short and their trigrams many, so the shuffle's size says little about the work that follows it.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    names = tagged.groupBy(*scope, "words").agg(F.bit_or("sides").alias("sides")).repartition(tasks, "words")
-    # Three 21-bit code points fit one long exactly.
-    packed = " | ".join(f"shiftleft(bigint(ascii(substr(text, {n + 1}, 1))), {21 * n})" for n in range(3))
-    pieces = materialize(names).withColumn("text", F.explode(trigrams("words"))).withColumn("trigram", F.expr(packed))
-    commonest = pieces.groupBy("trigram").count().orderBy(F.desc("count"), "trigram").limit(RANKED_TRIGRAMS)
-    bit = "shiftleft(1L, hash(trigram) & 63)"
+    names = materialize(
+        tagged.where("words != ''")
+        .groupBy("words", *scope)
+        .agg(F.bit_or("sides").alias("sides"))
+        .repartition(tasks, "words")
+        .withColumn("hashes", F.transform(trigrams("words"), lambda trigram: F.xxhash64(trigram)))
+    )
+    counts = names.select(F.explode("hashes").alias("h")).groupBy(F.expr(f"pmod(h, {FREQUENCY_SLOTS})")).count()
+    frequencies = dict(counts.collect())
+    levels = [round(5 * math.log2(frequencies.get(slot, 1))) for slot in range(FREQUENCY_SLOTS)]
+
+    # A token is a trigram's hash under a top byte that grows with its frequency, so tokens sort rarest first.
+    level = f"from_json('{levels}', 'array<bigint>')[int(pmod(h, {FREQUENCY_SLOTS}))]"
+    tokens = f"sort_array(transform(hashes, h -> shiftleft({level}, 55) | shiftrightunsigned(h, 9)))"
+    sketch = "aggregate(hashes, 0L, (bits, h) -> bits | if(h & 64 = {}, shiftleft(1L, int(h & 63)), 0))"
     return materialize(
-        pieces.join(F.broadcast(commonest), "trigram", "left")
-        .groupBy(*scope, "words", "sides")
-        .agg(
-            F.expr("sort_array(collect_list(struct(count, trigram))).trigram AS trigrams"),
-            F.expr(f"bit_or(if(hash(trigram) & 64 = 0, {bit}, 0)) AS low_bits"),
-            F.expr(f"bit_or(if(hash(trigram) & 64 = 0, 0, {bit})) AS high_bits"),
+        names.selectExpr(
+            "monotonically_increasing_id() AS id",
+            *scope,
+            "words",
+            "sides",
+            "size(hashes) AS size",
+            f"{tokens} AS tokens",
+            f"{sketch.format(0)} AS low_bits",
+            f"{sketch.format(64)} AS high_bits",
         )
-        .selectExpr("*", "size(trigrams) AS size", "monotonically_increasing_id() AS id")
     )
 
 
@@ -148,13 +159,13 @@ def _signatures(names: DataFrame, threshold: float, scope: Sequence[str], probin
 
     singles = (
         names.where(f"{smallest_probe} < {shortest} OR {largest_probe} > {longest}")
-        .selectExpr(*carried, f"xxhash64({place}) AS place", f"slice(trigrams, 1, {spare} + 1) AS rarest")
+        .selectExpr(*carried, f"xxhash64({place}) AS place", f"slice(tokens, 1, {spare} + 1) AS rarest")
         .selectExpr("*", "posexplode(rarest) AS (last, second)")
         .selectExpr(*carried, "xxhash64(place, second) AS signature", "size - last AS room")
     )
     pairs = (
         names.where(f"{largest_probe} >= {shortest} AND {smallest_probe} <= {longest}")
-        .selectExpr(*carried, f"xxhash64({place}) AS place", f"slice(trigrams, 1, {spare} + {CLASSES + 1}) AS rarest")
+        .selectExpr(*carried, f"xxhash64({place}) AS place", f"slice(tokens, 1, {spare} + {CLASSES + 1}) AS rarest")
         .selectExpr("*", "posexplode(rarest) AS (last, second)")
         .selectExpr("*", "explode(slice(rarest, 1, last)) AS first")
         .where(f"pmod(hash(first), {CLASSES}) = pmod(hash(second), {CLASSES})")

@@ -179,7 +179,8 @@ def check_municipality_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each municipality code, and flag it if malformed, out of range or at odds with its state."""
     tables = Inputs(spark, data_dir)
     state, local = split_municipality_code("codigo_ibge")
-    return with_presence(tables["municipios"], dimension(tables, "uf", "codigo AS codigo_uf"), "uf_existe").select(
+    states = dimension(tables, "uf", "codigo AS codigo_uf").distinct()
+    return with_presence(tables["municipios"], states, "uf_existe").select(
         "codigo_ibge",
         "codigo_uf",
         is_municipality_code("codigo_ibge").alias("bem_formado"),

@@ -93,6 +93,8 @@ def csv_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
             "_header",
             "posexplode_outer(if(falha IS NULL, slice(_records, 2, size(_records)), NULL)) AS (_index, texto)",
         )
+        # Files differ widely in size, so their records are evened out before the costly part.
+        .hint("rebalance")
         .withColumn("_fields", fields(F.col("texto")))
         .selectExpr("*", "_index + 1 AS linha", "texto IS NOT NULL AND size(_fields) != size(_header) AS _ragged")
     )
@@ -130,9 +132,9 @@ def read_csv(
 
 
 def _typed(texts: DataFrame, layout: CsvLayout, carried: list[str]) -> DataFrame:
-    ragged = F.col("_ragged")
-    cleaned = texts.withColumns({name: F.when(~ragged, layout.dialect.clean(F.col(name))) for name in layout.columns})
-    values = {name: layout.dialect.parse(F.col(name), data_type) for name, data_type in layout.columns.items()}
-    unparsed = [F.when(F.col(name).isNotNull() & values[name].isNull(), name) for name in sorted(values)]
-    errors = F.when(ragged, F.lit(["campos"])).otherwise(F.array_compact(F.array(*unparsed)))
-    return cleaned.select(*carried, *(value.alias(name) for name, value in values.items()), errors.alias("erros"))
+    dialect, whole = layout.dialect, F.expr("NOT _ragged")
+    given = {f"_given_{name}": F.when(whole, dialect.clean(F.col(name))) for name in layout.columns}
+    values = {name: dialect.parse(F.col(f"_given_{name}"), data_type) for name, data_type in layout.columns.items()}
+    unparsed = ", ".join(f"if(_given_{name} IS NOT NULL AND {name} IS NULL, '{name}', '')" for name in sorted(values))
+    errors = f"if(_ragged, array('campos'), array_remove(array({unparsed}), '')) AS erros"
+    return texts.withColumns(given).withColumns(values).selectExpr(*carried, *values, errors)

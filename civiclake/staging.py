@@ -1,13 +1,13 @@
-"""Which source rows count. Every job that reads a corrected or replayed source goes through these views."""
+"""Which source rows count, and which dimension entries their codes mean. Jobs share these views, so they agree."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.joins import complete
+from civiclake.operators.joins import complete, lookup
 from civiclake.operators.latest import latest_per_key, top_per_key
-from civiclake.operators.temporal import join_as_of
+from civiclake.operators.temporal import join_as_of, join_valid_version
 from civiclake.sources.inputs import Tables, dimension
 
 MUNICIPALITY = ("codigo_ibge",)
@@ -22,7 +22,8 @@ STALLED = "status = 'Paralisada'"
 
 ELECTION = ("ano_eleicao", "tipo_eleicao")
 BALLOT = (*ELECTION, "turno", "codigo_cargo")
-CANDIDATE = (*BALLOT, "id_parlamentar")
+# Keys start with their most varied column, because a sort settles most comparisons on the first one alone.
+CANDIDATE = ("id_parlamentar", *BALLOT)
 CANDIDATE_PLACE = (*CANDIDATE, "codigo_ibge")
 CANDIDATE_ZONE = (*CANDIDATE_PLACE, "zona_eleitoral")
 ORDINARY = "tipo_eleicao = 'Ordinária'"
@@ -90,6 +91,21 @@ def elections(tables: Tables) -> DataFrame:
     return top_per_key(entries, ELECTION, "id_eleicao", 1, "_listing").drop("_listing")
 
 
+def with_party_version(rows: DataFrame, tables: Tables, day: str) -> DataFrame:
+    """Add `id_partido`: the version of each row's `sigla_partido` that was valid on its `day`."""
+    versions = dimension(tables, "partido", "sigla AS sigla_partido", "id AS id_partido", *PARTY_VALIDITY)
+    dated = versions.where("vigencia_inicio IS NOT NULL")
+    return join_valid_version(rows, dated, ["sigla_partido"], day, PARTY_VALIDITY, tie_break="id_partido")
+
+
+def with_ballot_ids(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the ids of each row's election, office (with its `esfera`) and party as it stood on election day."""
+    dated = lookup(rows, elections(tables), ELECTION)
+    offices = dimension(tables, "cargo", "codigo AS codigo_cargo", "id AS id_cargo", "esfera")
+    first_listed = latest_per_key(offices, ["codigo_cargo"], ["-id_cargo"])
+    return lookup(with_party_version(dated, tables, "data_eleicao"), first_listed, ["codigo_cargo"])
+
+
 def current_candidacies(candidaturas: DataFrame) -> DataFrame:
     """The last version of each known person's candidacy for an office in an election."""
     return latest_per_key(candidaturas.where(complete(PERSON)), [*ELECTION, "codigo_cargo", *PERSON])

@@ -4,42 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiclake.operators.joins import union_all
+from civiclake.operators.joins import join_nulls_equal, union_all
 from civiclake.plans.marts import located_only
-from civiclake.streaming.feeds import Feed, backfill
+from civiclake.scratch import materialize
+from civiclake.streaming.feeds import Feed, catch_up
 from civiclake.streaming.sink import LiveTable, start
-from civiclake.warehouse.store import Warehouse
+from civiclake.warehouse.store import Transaction, Warehouse
 
 SUMMARY = LiveTable("live/amendments_by_municipality", ("codigo_ibge", "ano_loa"))
+SIGHTINGS = "live/amendment_sightings"
+
+
+def _first_sightings(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The authors and types, one per row, that a batch is first to show in their municipality-year."""
+    sightings = (
+        batch.selectExpr(*SUMMARY.key, "stack(2, id_parlamentar, NULL, NULL, tipo_emenda) AS (autor, tipo)")
+        .where("autor IS NOT NULL OR tipo IS NOT NULL")
+        .distinct()
+    )
+    if SIGHTINGS not in warehouse:
+        return sightings
+    seen = warehouse[SIGHTINGS].join(batch.select(*SUMMARY.key).distinct(), list(SUMMARY.key), "left_semi")
+    return join_nulls_equal(sightings, seen, sightings.columns, "left_anti")
 
 
 def follow_amendments(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Update `SUMMARY` for the municipality-years that each batch touches. No row is ever too late.
 
-    Distinct authors and types are counted exactly, as first sightings. Each is a state entry of its own, so a
-    municipality with very many authors is spread over all tasks instead of growing one set.
+    Distinct authors and types are counted exactly, as first sightings, which `SIGHTINGS` remembers. A streaming
+    `dropDuplicates` would do the same, but it sends every repeat of a value to one task.
     """
-    rows = located_only(feed.read(warehouse.spark, "emendas"))
-    first_sightings = (
-        rows.selectExpr(*SUMMARY.key, "stack(2, id_parlamentar, NULL, NULL, tipo_emenda) AS (novo_autor, novo_tipo)")
-        .where("novo_autor IS NOT NULL OR novo_tipo IS NOT NULL")
-        .dropDuplicates()
-    )
-    summary = (
-        union_all([rows, first_sightings])
-        .groupBy(*SUMMARY.key)
-        .agg(
-            F.expr("count(id) AS total_emendas"),
-            F.expr("sum(valor_empenhado) AS total_empenhado"),
-            F.expr("sum(valor_pago) AS total_pago"),
-            F.expr("count(novo_autor) AS total_parlamentares"),
-            F.expr("count(novo_tipo) AS tipos_emenda"),
-            F.expr("max(data_carga) AS ultima_carga"),
+
+    def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
+        sightings = materialize(_first_sightings(warehouse, batch))
+        parts = [
+            batch.selectExpr(
+                *SUMMARY.key,
+                "1 AS total_emendas",
+                "valor_empenhado AS total_empenhado",
+                "valor_pago AS total_pago",
+                "data_carga AS ultima_carga",
+            ),
+            sightings.selectExpr(
+                *SUMMARY.key, "int(autor IS NOT NULL) AS total_parlamentares", "int(tipo IS NOT NULL) AS tipos_emenda"
+            ),
+        ]
+        if SUMMARY.name in warehouse:
+            parts.append(SUMMARY.read(warehouse, only=batch.select(*SUMMARY.key).distinct()))
+        summary = (
+            union_all(parts)
+            .groupBy(*SUMMARY.key)
+            .agg(
+                F.expr("sum(total_emendas) AS total_emendas"),
+                F.expr("cast(sum(total_empenhado) AS decimal(25,2)) AS total_empenhado"),
+                F.expr("cast(sum(total_pago) AS decimal(25,2)) AS total_pago"),
+                F.expr("coalesce(sum(total_parlamentares), 0) AS total_parlamentares"),
+                F.expr("coalesce(sum(tipos_emenda), 0) AS tipos_emenda"),
+                F.expr("max(ultima_carga) AS ultima_carga"),
+            )
         )
-    )
-    return start(summary, warehouse, feed, "amendments", SUMMARY.update)
+        changes.append(SIGHTINGS, sightings)
+        SUMMARY.update(changes, summary, batch_id)
+
+    return start(located_only(feed.read(warehouse.spark, "emendas")), warehouse, feed, "amendments", apply)
 
 
-def stream_amendment_summary(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_amendment_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Stream the amendments into their summary per municipality and budget year, without full refreshes."""
-    return SUMMARY.read(backfill(spark, data_dir, "emendas", follow_amendments, batches))
+    warehouse = Warehouse(spark, warehouse_dir)
+    catch_up(warehouse, data_dir, "emendas", follow_amendments, batches)
+    return SUMMARY.read(warehouse)

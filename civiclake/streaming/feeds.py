@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiclake.scratch import fresh_folder
 from civiclake.sources.inputs import SOURCE_SCHEMAS, Inputs
 from civiclake.warehouse.store import Warehouse
 
@@ -34,16 +33,19 @@ class Feed:
 Follower = Callable[[Warehouse, Feed], StreamingQuery]
 
 
-def backfill(spark: SparkSession, data_dir: str, table: str, follow: Follower, batches: int) -> Warehouse:
-    """Pass a stored source table through a stream into a new warehouse, in `batches` ranges of ascending id.
+def catch_up(warehouse: Warehouse, data_dir: str, table: str, follow: Follower, batches: int) -> None:
+    """Pass the rows that a stored source table has gained through a stream, in `batches` ranges of ascending id.
 
-    The stream stops after each range and resumes from its checkpoint for the next.
+    The rows go unchanged into the warehouse's own feed, `<root>/feeds/<table>`. The stream stops after each range
+    and resumes from its checkpoint for the next.
     """
+    spark, feed = warehouse.spark, Feed(f"{warehouse.root}/feeds/{table}")
     rows = Inputs(spark, data_dir)[table]
-    warehouse, feed = Warehouse(spark), Feed(fresh_folder(spark, f"{table}-feed"))
+    if warehouse.has_files(f"feeds/{table}/*.parquet"):
+        delivered = spark.read.schema("id bigint").parquet(feed.path).agg(F.max("id")).first()[0]
+        rows = rows if delivered is None else rows.where(F.col("id") > delivered)
     first, last = rows.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)").first()
     step = (last - first) // batches + 1
     for start in range(first, last + 1, step):
         rows.where(F.col("id").between(start, min(start + step - 1, last))).write.mode("append").parquet(feed.path)
         follow(warehouse, feed).awaitTermination()
-    return warehouse

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civiclake.loads.files import with_fingerprint
 from civiclake.staging import FILE_NAME
-from civiclake.streaming.feeds import Feed, backfill
+from civiclake.streaming.feeds import Feed, catch_up
 from civiclake.streaming.sink import start
 from civiclake.warehouse.store import Transaction, Warehouse
 
@@ -28,7 +28,10 @@ def follow_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     return start(feed.read(warehouse.spark, "arquivos"), warehouse, feed, "files", apply)
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Stream the landed files into the raw store, skipping names already held, and list the files taken."""
-    warehouse = backfill(spark, data_dir, "arquivos", follow_files, batches)
+    warehouse = Warehouse(spark, warehouse_dir)
+    catch_up(warehouse, data_dir, "arquivos", follow_files, batches)
     return warehouse[RAW_FILES].select("id", *FILE_NAME, "recebido_em", "tamanho", "hash_arquivo")

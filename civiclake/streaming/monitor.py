@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiclake.streaming.feeds import Feed, backfill
+from civiclake.streaming.feeds import Feed, catch_up
 from civiclake.streaming.sink import LiveTable, start
 from civiclake.warehouse.store import Warehouse
 
@@ -39,6 +39,10 @@ def follow_load_log(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     return start(windows, warehouse, feed, "load_log", WINDOWS.update)
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_load_monitor(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Stream the load log into sliding seven-day windows per source, flagging those that keep failing."""
-    return WINDOWS.read(backfill(spark, data_dir, "controle_carga", follow_load_log, batches))
+    warehouse = Warehouse(spark, warehouse_dir)
+    catch_up(warehouse, data_dir, "controle_carga", follow_load_log, batches)
+    return WINDOWS.read(warehouse)

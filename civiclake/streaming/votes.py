@@ -10,8 +10,8 @@ from civiclake.functions.numbers import sums
 from civiclake.operators.joins import complete
 from civiclake.scratch import materialize
 from civiclake.session import run_together
-from civiclake.staging import CANDIDATE, CANDIDATE_PLACE, CANDIDATE_ZONE, total_or_zones
-from civiclake.streaming.feeds import Feed, backfill
+from civiclake.staging import BALLOT, CANDIDATE, CANDIDATE_PLACE, CANDIDATE_ZONE, total_or_zones
+from civiclake.streaming.feeds import Feed, catch_up
 from civiclake.streaming.sink import LiveTable, start
 from civiclake.warehouse.store import Transaction, Warehouse
 
@@ -68,9 +68,13 @@ def follow_votes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 def current_tally(warehouse: Warehouse) -> DataFrame:
     """The stored totals, without the candidates whose votes were all taken back."""
-    return TALLY.read(warehouse).where("municipios > 0")
+    return TALLY.read(warehouse).where("municipios > 0").selectExpr(*BALLOT, "id_parlamentar", "votos", "municipios")
 
 
-def stream_vote_tally(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_vote_tally(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Stream the election results into each candidate's total votes and number of municipalities."""
-    return current_tally(backfill(spark, data_dir, "votacao", follow_votes, batches))
+    warehouse = Warehouse(spark, warehouse_dir)
+    catch_up(warehouse, data_dir, "votacao", follow_votes, batches)
+    return current_tally(warehouse)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civiclake.loads.runner import quarantine_of
 from civiclake.loads.works import with_key_check
 from civiclake.staging import STALLED, WORK, WORK_RECENCY
-from civiclake.streaming.feeds import Feed, backfill
+from civiclake.streaming.feeds import Feed, catch_up
 from civiclake.streaming.sink import LiveTable, start
 from civiclake.warehouse.store import Transaction, Warehouse
 
@@ -41,6 +41,10 @@ def follow_works(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     return start(with_key_check(feed.read(warehouse.spark, "obras")), warehouse, feed, "works", apply)
 
 
-def stream_work_status(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_work_status(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Stream the snapshots into each work's current state, its first report and the first time it stalled."""
-    return WORK_STATES.read(backfill(spark, data_dir, "obras", follow_works, batches)).drop("id")
+    warehouse = Warehouse(spark, warehouse_dir)
+    catch_up(warehouse, data_dir, "obras", follow_works, batches)
+    return WORK_STATES.read(warehouse).drop("id")

@@ -10,7 +10,7 @@ import json
 import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self.root = str(root or fresh_folder(spark, "warehouse")).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._last_seen = {"version": 0, "tables": {}, "marks": {}}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._scan(name, self._state()["tables"][name])
@@ -60,6 +61,19 @@ class Warehouse(Mapping[str, DataFrame]):
             changes.replace(name, rows, partition_by)
         return self[name]
 
+    def has_files(self, pattern: str) -> bool:
+        """Whether any path under the root matches a glob pattern."""
+        return bool(self._glob(pattern))
+
+    def unused_folders(self) -> list[str]:
+        """The written folders that no table uses any more, for a retention job to remove while no load runs."""
+        unused = []
+        for name, table in self._state()["tables"].items():
+            used = {folder.partition("/")[0] for folder in table["folders"]}
+            writes = (found.getPath() for found in self._glob(f"{name}/write_id=*"))
+            unused += [path.toString() for path in writes if path.getName() not in used]
+        return unused
+
     def _scan(self, name: str, table: dict) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
         if not table["folders"]:
@@ -73,25 +87,27 @@ class Warehouse(Mapping[str, DataFrame]):
         return self._files.globStatus(self._path(f"{self.root}/{pattern}")) or []
 
     def _state(self) -> dict:
+        """The newest commit. The folder of commits is listed only when one has appeared since the last look."""
+        state = self._last_seen
+        if state["version"] and not self._files.exists(self._commit_file(state["version"] + 1)):
+            return state
         commits = self._glob("_commits/*.json")
-        if not commits:
-            return {"version": 0, "tables": {}, "marks": {}}
-        stream = self._files.open(commits[len(commits) - 1].getPath())
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        if commits:
+            with closing(self._files.open(commits[len(commits) - 1].getPath())) as stream:
+                state = self._last_seen = json.loads(stream.readAllBytes())
+        return state
+
+    def _commit_file(self, version: int):
+        return self._path(f"{self.root}/_commits/{version:012d}.json")
 
     def _save_state(self, state: dict) -> None:
         draft = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
-        final = self._path(f"{self.root}/_commits/{state['version']:012d}.json")
-        stream = self._files.create(draft, False)
-        try:
+        final = self._commit_file(state["version"])
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(state).encode())
-        finally:
-            stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"Another process is writing to the warehouse at {self.root}")
+        self._last_seen = state
 
 
 class Transaction:
@@ -144,7 +160,7 @@ class Transaction:
 
     def _next_state(self) -> dict:
         state = self.warehouse._state()
-        tables = state["tables"]
+        tables = dict(state["tables"])
         for name, mode, table in list(self._writes):
             kept = []
             if mode != _REPLACE and name in tables:

@@ -26,6 +26,13 @@ def test_writes_appear_together_or_not_at_all(spark, warehouse):
     warehouse.publish("a", frame(spark, SCHEMA, [(1, "new")]))
     assert tuples(Warehouse(spark, warehouse.root)["a"]) == [(1, "new")]
     assert tuples(reader) == [(1, "old")]
+    assert tuples(spark.read.parquet(*warehouse.unused_folders()), "v") == [("lost",), ("old",)]
+
+
+def test_a_reader_sees_what_another_handle_commits(spark, warehouse):
+    for value in "abc":
+        Warehouse(spark, warehouse.root).publish("t", frame(spark, SCHEMA, [(1, value)]))
+        assert tuples(warehouse["t"]) == [(1, value)]
 
 
 def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):

@@ -95,3 +95,12 @@ def test_compaction_drops_only_older_versions(spark, warehouse):
             table.update(changes, frame(spark, "k int, v string", rows), batch_id)
     assert tuples(table.read(warehouse)) == [(None, "c"), (1, "d")]
     assert tuples(warehouse["live"], "v") == [("a",), ("c",), ("d",)]
+
+
+def test_catching_up_streams_only_the_rows_that_a_table_has_gained(spark, make_inputs, warehouse):
+    def counted(rows):
+        folder = make_inputs(emendas=[{"codigo_ibge": "1", "tipo_emenda": "Pix"}] * rows)
+        summary = amendments.stream_amendment_summary(spark, folder, warehouse.root, batches=1)
+        return tuples(summary, "total_emendas", "tipos_emenda")
+
+    assert [counted(2), counted(2), counted(5)] == [[(2, 1)], [(2, 1)], [(5, 1)]]
