@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from civiclake.jobs import find_jobs
+from civiclake.loads.files import land
 from civiclake.operators.constraints import ConstraintViolation
 from civiclake.quality.catalogue import WAREHOUSE_RULES
 from civiclake.quality.checks import quality_report
@@ -72,6 +73,11 @@ def _check(arguments: argparse.Namespace) -> None:
     raise_on_errors(results)
 
 
+def _land(arguments: argparse.Namespace) -> None:
+    delivery = (arguments.source_id, arguments.layout, arguments.encoding, arguments.force)
+    print(f"Files landed: {land(build_session(arguments.master), arguments.folder, arguments.data, *delivery)}")
+
+
 def _follow(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(arguments.master), arguments.warehouse)
     feed = Feed(arguments.feed, arguments.interval, arguments.max_files)
@@ -149,6 +155,14 @@ def _parser() -> argparse.ArgumentParser:
     checked.add_argument("--data", help=data)
     checked.add_argument("--warehouse", help=warehouse)
 
+    landing = command("land", _land, "add a folder of downloaded files to the source table of landed files")
+    landing.add_argument("folder")
+    landing.add_argument("--data", required=True, help=data)
+    landing.add_argument("--source-id", required=True, type=int, help="id of the source that delivered them")
+    landing.add_argument("--layout", required=True, choices=("emendas", "obras", "financas", "localidades", "malhas"))
+    landing.add_argument("--encoding", default="UTF-8", choices=("UTF-8", "ISO-8859-1"))
+    landing.add_argument("--force", action="store_true", help="also take files whose name is already held")
+
     follow = command("follow", _follow, "stream a feed of one source table into the warehouse")
     follow.add_argument("table", choices=FOLLOWERS)
     follow.add_argument("--feed", required=True, help="folder in which the table's Parquet files arrive")

@@ -1,4 +1,4 @@
-"""Fingerprints of landed files, and which of them still need loading."""
+"""Landing delivered files, fingerprinting them, and finding those that still need loading."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from civiclake.functions.identifiers import fingerprint
 from civiclake.operators.joins import lookup, with_presence
 from civiclake.operators.latest import latest_per_key
+from civiclake.operators.merge import next_id
 from civiclake.operators.ordered import with_previous
-from civiclake.scratch import materialize
+from civiclake.scratch import materialize, materialize_counted
 from civiclake.sources.inputs import Inputs
+from civiclake.sources.landing import read_folder
 from civiclake.staging import FILE_NAME
 from civiclake.warehouse.store import Warehouse
 
@@ -21,6 +23,29 @@ def with_fingerprint(files: DataFrame) -> DataFrame:
     return files.withColumns({"tamanho": F.expr("bigint(length(conteudo))"), "hash_arquivo": fingerprint("conteudo")})
 
 
+def land(
+    spark: SparkSession,
+    folder: str,
+    data_dir: str,
+    source_id: int,
+    layout: str,
+    encoding: str = "UTF-8",
+    force: bool = False,
+) -> int:
+    """Append a folder's files to the source table `arquivos`, and return how many were taken.
+
+    A file whose name the source has delivered before is passed over, unless `force` delivers it again.
+    """
+    tables = Inputs(spark, data_dir)
+    held = tables.existing("arquivos")
+    files = read_folder(spark, folder, source_id, layout, encoding, first_id=next_id(held, "id"))
+    if held is not None and not force:
+        files = files.join(held, list(FILE_NAME), "left_anti").select(held.columns)
+    files, count = materialize_counted(files)
+    files.write.mode("append").parquet(tables.path("arquivos"))
+    return count
+
+
 def file_manifest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every file's fingerprint, whether it changed since its name's last delivery, and its first copy."""
     files = with_fingerprint(Inputs(spark, data_dir)["arquivos"])

@@ -62,14 +62,19 @@ class LoadResult(NamedTuple):
     merged: DataFrame | None
 
 
-def write_merged(changes: Transaction, table: str, merged: DataFrame, partition_by: str | None = None) -> Written:
-    """Store an `upsert` result without its `acao`. Only partitions in which a row changed are rewritten."""
+def write_merged(
+    changes: Transaction, table: str, merged: DataFrame, partition_by: str | None = None, whole: bool = False
+) -> Written:
+    """Store an `upsert` result without its `acao`.
+
+    Only partitions in which a row changed are rewritten, unless the `whole` table is new.
+    """
     changed = f"acao IN ('{INSERTED}', '{UPDATED}')"
     merged, counts = materialize_measured(
         merged, inserted=f"count_if(acao = '{INSERTED}')", updated=f"count_if(acao = '{UPDATED}')"
     )
     rows = merged.drop("acao")
-    if table not in changes.warehouse:
+    if whole or table not in changes.warehouse:
         changes.replace(table, rows, [partition_by] if partition_by else [])
     elif partition_by:
         touched = merged.where(changed).select(partition_by).distinct()

@@ -73,9 +73,10 @@ def assemble_outline(segments: pd.DataFrame) -> pd.DataFrame:
 
 
 def _encloses(segments: np.ndarray, x: float, y: float) -> bool:
-    """Whether a ray going east from just above (x, y) crosses an odd number of the segments."""
+    """Whether a ray going east from just above (x, y) crosses an odd number of the segments not ending there."""
     x1, y1, x2, y2 = segments[(segments[:, 1] > y) != (segments[:, 3] > y)].T
-    return bool(np.count_nonzero(x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)) % 2)
+    side = (x1 - x) * (y2 - y) - (x2 - x) * (y1 - y)
+    return bool(np.count_nonzero(np.where(y1 < y2, side > 0, side < 0)) % 2)
 
 
 def _trace_rings(segments: np.ndarray) -> list[list[tuple]]:
@@ -90,7 +91,7 @@ def _trace_rings(segments: np.ndarray) -> list[list[tuple]]:
         if len(ends) > 2:
             # Where parts touch, turn across the wedges that lie inside the shape, so that rings never cross.
             ends.sort(key=lambda end: np.arctan2(y - vertices[end ^ 1][1], x - vertices[end ^ 1][0]))
-            if _encloses(np.delete(segments, [end // 2 for end in ends], axis=0), x, y):
+            if _encloses(segments, x, y):
                 ends = ends[1:] + ends[:1]
         onward.update(zip(ends[0::2] + ends[1::2], ends[1::2] + ends[0::2]))
 

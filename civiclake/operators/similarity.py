@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.text import name_words, set_similarity, trigrams
 from civiclake.operators.joins import join_nulls_equal, union_all
 from civiclake.operators.latest import top_per_key
-from civiclake.scratch import materialize
+from civiclake.scratch import materialize, materialize_counted
 
 # Trigrams fall into this many classes, so any CLASSES + 1 shared trigrams include two of one class.
 CLASSES = 3
@@ -22,6 +22,7 @@ CLASSES = 3
 MAX_PAIRED_TRIGRAMS = 128
 # Trigram frequencies are counted in this many hash slots, so the table that every task gets has a fixed size.
 FREQUENCY_SLOTS = 1 << 14
+NAMES_PER_TASK = 100_000
 # The similarity at which the search for a name's best partner starts.
 CLOSE = 0.6
 # Keeps floating-point error in a bound on the side of admitting a candidate.
@@ -112,15 +113,13 @@ def _index(sides: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
     """
     spark = sides[0].sparkSession
     tagged = union_all(side.selectExpr(*scope, "words", f"{1 << bit} AS sides") for bit, side in enumerate(sides))
-    # Names are short and their trigrams many, so the shuffle's size says little about the work that follows it.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    names = materialize(
-        tagged.where("words != ''")
-        .groupBy("words", *scope)
-        .agg(F.bit_or("sides").alias("sides"))
-        .repartition(tasks, "words")
-        .withColumn("hashes", F.transform(trigrams("words"), lambda trigram: F.xxhash64(trigram)))
+    names, count = materialize_counted(
+        tagged.where("words != ''").groupBy("words", *scope).agg(F.bit_or("sides").alias("sides"))
     )
+    # Names are short and their signatures many, so tasks are sized by the number of names and not by their bytes.
+    tasks = max(spark.sparkContext.defaultParallelism, count // NAMES_PER_TASK)
+    hashes = F.transform(trigrams("words"), lambda trigram: F.xxhash64(trigram))
+    names = names.repartition(tasks, "words").withColumn("hashes", hashes)
     counts = names.select(F.explode("hashes").alias("h")).groupBy(F.expr(f"pmod(h, {FREQUENCY_SLOTS})")).count()
     frequencies = dict(counts.collect())
     levels = [round(5 * math.log2(frequencies.get(slot, 1))) for slot in range(FREQUENCY_SLOTS)]

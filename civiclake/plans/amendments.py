@@ -10,7 +10,7 @@ from civiclake.operators.joins import lookup, union_all
 from civiclake.operators.latest import latest_per_key, top_per_key
 from civiclake.plans.marts import located_only, summarize_amendments
 from civiclake.sources.inputs import Inputs, Tables, dimension
-from civiclake.staging import MUNICIPALITY, MUNICIPALITY_YEAR, PERSON, current_works, with_population
+from civiclake.staging import MUNICIPALITY, MUNICIPALITY_YEAR, PERSON, coded_entries, current_works, with_population
 
 # Distinct-count sketches have 2 ** SKETCH_BITS registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -65,9 +65,9 @@ def enrich_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Inputs(spark, data_dir)
     places = tables["municipios"].selectExpr("codigo_ibge", "nome AS municipio", "codigo_uf AS uf_do_municipio")
-    regions = dimension(tables, "regiao", "codigo AS codigo_regiao", "nome AS regiao")
-    states = dimension(tables, "uf", "codigo AS codigo_uf", "sigla AS uf", "codigo_regiao")
-    budget_functions = dimension(tables, "funcao", "codigo AS codigo_funcao", "nome AS funcao")
+    regions = coded_entries(tables, "regiao", "codigo AS codigo_regiao", "nome AS regiao")
+    states = coded_entries(tables, "uf", "codigo AS codigo_uf", "sigla AS uf", "codigo_regiao")
+    budget_functions = coded_entries(tables, "funcao", "codigo AS codigo_funcao", "nome AS funcao")
 
     rows = lookup(tables["emendas"], places, MUNICIPALITY)
     rows = lookup(rows, tables["pessoas"].select(*PERSON, "nome_completo"), PERSON)

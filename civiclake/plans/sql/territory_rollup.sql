@@ -1,9 +1,12 @@
-WITH places AS (
+WITH entries AS (
+    SELECT DISTINCT ON (tabela, codigo) * FROM dimensoes ORDER BY id
+),
+places AS (
     SELECT m.* EXCLUDE (geom), codigo_regiao, populacao_total, pib_total,
         if(populacao_total IS NULL, NULL, pib_total) AS paired_gdp,
         if(pib_total IS NULL, NULL, populacao_total) AS paired_people
     FROM municipios AS m
-    LEFT JOIN dimensoes ON tabela = 'uf' AND codigo = codigo_uf
+    LEFT JOIN entries ON tabela = 'uf' AND codigo = codigo_uf
     LEFT JOIN (
         SELECT DISTINCT ON (codigo_ibge) * FROM demografia
         ORDER BY ano_referencia DESC, list_position(['Censo', 'Estimativa', 'PNAD'], fonte_dado) NULLS LAST, id DESC

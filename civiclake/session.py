@@ -20,7 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -6,6 +6,7 @@ replay repeats a whole row.
 
 from collections.abc import Iterator, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +108,7 @@ class Inputs(Tables):
         self.extracted_before = extracted_before
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
         if self.extracted_before and "data_carga" in rows.columns:
             return split_by_extraction(rows, self.extracted_before)[0]
         return rows
@@ -118,6 +119,19 @@ class Inputs(Tables):
     def __len__(self) -> int:
         return len(SOURCE_SCHEMAS)
 
+    def path(self, name: str) -> str:
+        """Where a source table is kept."""
+        return f"{self.data_dir}/{name}.parquet"
+
+    def existing(self, name: str) -> DataFrame | None:
+        """A source table, or None if nothing has been written to it yet."""
+        try:
+            return self[name]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
 
 def split_by_extraction(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The fact rows extracted before `cutoff`, and the rest."""

@@ -84,6 +84,11 @@ def current_works(obras: DataFrame) -> DataFrame:
     return latest_per_key(obras.where(complete(WORK)), WORK, WORK_RECENCY)
 
 
+def coded_entries(tables: Tables, kind: str, *columns: str) -> DataFrame:
+    """Select from a small dimension's entries, keeping only the first where a `codigo` is listed twice."""
+    return top_per_key(dimension(tables, kind, "*"), ["codigo"], "id", 1, "_listing").selectExpr(*columns)
+
+
 def elections(tables: Tables) -> DataFrame:
     """Each election's `id_eleicao` and `data_eleicao`, from the first entry where it is listed twice."""
     columns = ("ano AS ano_eleicao", "tipo AS tipo_eleicao", "id AS id_eleicao", "data_1turno AS data_eleicao")
@@ -101,9 +106,8 @@ def with_party_version(rows: DataFrame, tables: Tables, day: str) -> DataFrame:
 def with_ballot_ids(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the ids of each row's election, office (with its `esfera`) and party as it stood on election day."""
     dated = lookup(rows, elections(tables), ELECTION)
-    offices = dimension(tables, "cargo", "codigo AS codigo_cargo", "id AS id_cargo", "esfera")
-    first_listed = latest_per_key(offices, ["codigo_cargo"], ["-id_cargo"])
-    return lookup(with_party_version(dated, tables, "data_eleicao"), first_listed, ["codigo_cargo"])
+    offices = coded_entries(tables, "cargo", "codigo AS codigo_cargo", "id AS id_cargo", "esfera")
+    return lookup(with_party_version(dated, tables, "data_eleicao"), offices, ["codigo_cargo"])
 
 
 def current_candidacies(candidaturas: DataFrame) -> DataFrame:

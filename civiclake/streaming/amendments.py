@@ -24,7 +24,7 @@ def _first_sightings(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     )
     if SIGHTINGS not in warehouse:
         return sightings
-    seen = warehouse[SIGHTINGS].join(batch.select(*SUMMARY.key).distinct(), list(SUMMARY.key), "left_semi")
+    seen = join_nulls_equal(warehouse[SIGHTINGS], batch.select(*SUMMARY.key).distinct(), SUMMARY.key, "left_semi")
     return join_nulls_equal(sightings, seen, sightings.columns, "left_anti")
 
 

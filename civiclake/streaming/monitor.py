@@ -12,6 +12,8 @@ WINDOWS = LiveTable("live/load_windows", ("id_fonte", "inicio"))
 WINDOW_LENGTH = "7 days"
 # A window raises an alert with this many failures, if they are also at least half of its runs.
 MIN_FAILURES = 3
+# Every state partition costs files in every batch, and this state is small, so the stream sets its own number.
+STATE_PARTITIONS = 4
 
 
 def follow_load_log(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -19,8 +21,10 @@ def follow_load_log(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     There is no watermark, because late entries must count and the state grows by only a row per source and day.
     """
+    session = warehouse.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
     windows = (
-        feed.read(warehouse.spark, "controle_carga")
+        feed.read(session, "controle_carga")
         .groupBy("id_fonte", F.window("executado_em", WINDOW_LENGTH, "1 day"))
         .agg(
             F.expr("count(*) AS execucoes"),

@@ -84,6 +84,8 @@ def rough_dir(spark, tiny_dir, tmp_path_factory) -> str:
                     row[column] = None
         if table in ("votacao", "obras", "setoriais"):
             rows += chance.choices(rows, k=len(rows) // 10)
+        if table == "dimensoes":
+            rows += [{**row, "id": row["id"] + 1000, "nome": "Listed again"} for row in rows[::2]]
         chance.shuffle(rows)
         write_table(folder / f"{table}.parquet", table, rows)
     return str(folder)

@@ -26,6 +26,19 @@ def test_stored_tables_can_be_shown(tiny_dir, warehouse, capsys):
     assert capsys.readouterr().out.split() == ["indicators/fato_financas"]
 
 
+def test_a_name_lands_once_unless_forced(spark, tmp_path):
+    downloads, data = tmp_path / "downloads", str(tmp_path / "data")
+    downloads.mkdir()
+    command = ["land", str(downloads), "--data", data, "--source-id", "7", "--layout", "emendas"]
+    for text, options in (("first", []), ("second", []), ("third", ["--force"])):
+        (downloads / "a b.csv").write_text(text)
+        assert main([*command, *options]) == 0
+    landed = spark.read.parquet(f"{data}/arquivos.parquet")
+    assert tuples(landed, "id", "nome_arquivo", "string(conteudo)") == [
+        (1, "a b.csv", "first"), (2, "a b.csv", "third")
+    ]
+
+
 def test_a_feed_can_be_followed(warehouse, tmp_path):
     write_table(tmp_path / "feed" / "first.parquet", "arquivos", [{}, {}])
     assert main(["follow", "arquivos", "--feed", str(tmp_path / "feed"), "--warehouse", warehouse.root]) == 0

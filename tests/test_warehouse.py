@@ -83,6 +83,8 @@ def test_inserts_obey_constraints_and_can_be_read_along_their_keys(spark, tiny_d
     for years in ([2022, 2020], [2024]):
         insert(warehouse, "dim_eleicao", frame(spark, "ano int, tipo string", [(year, "Ordinária") for year in years]))
     assert tuples(warehouse["dim_eleicao"], "id_eleicao", "ano") == [(1, 2020), (2, 2022), (3, 2024)]
+    insert(warehouse, "fato_emenda", frame(spark, "ano_loa int, tipo_emenda string", [(2024, "Pix")]))
+    assert tuples(warehouse["fato_emenda"], "id", "ano_loa", "valor_pago") == [(1, 2024, Decimal(0))]
 
 
 def test_seeding_matches_inserting_one_by_one(spark, any_dir):
