@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import complete, union_all, with_presence
+from civiclake.scratch import spill
 
 
 class ConstraintViolation(Exception):
@@ -15,8 +16,10 @@ class ConstraintViolation(Exception):
 def flag(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     """Add each {reason: SQL condition} that is true of a row to its `motivos`, kept sorted and distinct."""
     found = ", ".join(f"if({condition}, '{reason}', '')" for reason, condition in conditions.items())
-    earlier = "motivos" if "motivos" in rows.columns else "array('')"
-    return rows.withColumn("motivos", F.expr(f"sort_array(array_remove(array_union({earlier}, array({found})), ''))"))
+    earlier = "motivos" if "motivos" in rows.columns else "array()"
+    extended = f"sort_array(array_remove(array_union({earlier}, array({found})), ''))"
+    any_found = " OR ".join(f"({condition})" for condition in conditions.values())
+    return rows.withColumn("motivos", F.expr(f"if({any_found}, {extended}, {earlier})"))
 
 
 def flag_orphans(rows: DataFrame, parent_keys: DataFrame, reason: str, required: bool = False) -> DataFrame:
@@ -25,10 +28,20 @@ def flag_orphans(rows: DataFrame, parent_keys: DataFrame, reason: str, required:
     return flag(with_presence(rows, parent_keys, "_known"), {reason: f"{given} AND NOT _known"}).drop("_known")
 
 
-def flag_repeats(rows: DataFrame, key: Sequence[str], reason: str, among: DataFrame) -> DataFrame:
-    """Flag every row whose `key` occurs more than once in `among`: the unflagged rows, and any stored ones."""
-    repeated = repeated_keys(among, key).select(*key)
-    return flag(with_presence(rows, repeated, "_repeated"), {reason: "_repeated"}).drop("_repeated")
+def flag_listed(rows: DataFrame, bad_keys: DataFrame, reason: str) -> DataFrame:
+    """Flag every row whose key is among the distinct `bad_keys`."""
+    return flag(with_presence(rows, bad_keys, "_listed"), {reason: "_listed"}).drop("_listed")
+
+
+def unknown_keys(rows: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """The distinct non-null keys of `rows` that `parent_keys` lacks, as a scratch table.
+
+    They are usually few enough to broadcast even when the parent is not, which spares a large fact its shuffle.
+    """
+    key = parent_keys.columns
+    # Spark would push an anti-join below the aggregate, and so shuffle every row after all.
+    used = with_presence(rows.where(complete(key)).select(*key).distinct(), parent_keys, "_known")
+    return spill(used.where("NOT _known").drop("_known"))[0]
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:

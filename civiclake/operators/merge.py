@@ -82,9 +82,14 @@ def assign_keys(
     New keys are numbered without gaps, in order of their lowest `order_by`, from `start` or else from after the
     highest stored id.
     """
-    keys = batch.groupBy(*key).agg(F.min(order_by).alias("_arrival"))
+    sightings = batch.selectExpr(*key, f"{order_by} AS _arrival", "false AS _stored")
     if stored is not None:
-        keys = join_nulls_equal(keys, stored.select(*key), key, "left_anti")
+        sightings = union_all([sightings, stored.selectExpr(*key, "true AS _stored")])
+    keys = (
+        sightings.groupBy(*key)
+        .agg(F.expr("min(_arrival) AS _arrival"), F.expr("bool_or(_stored) AS _stored"))
+        .where("NOT _stored")
+    )
     return numbered(keys, ["_arrival", *key], name, max(start, next_id(stored, name))).select(name, *key)
 
 

@@ -47,8 +47,9 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def spill(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write `rows` to a scratch Parquet table, and return that table and its row count.
 
-    Loops call this once per pass. A checkpoint inherits the size estimate of its plan, and estimates multiply at
-    every join until planning stalls on the arithmetic; a table starts again from its true size.
+    It is slower than a checkpoint, but Spark knows a table's true size, while a checkpoint inherits its plan's
+    estimate. That matters in two places. A result that turns out small is broadcast to the large table it is joined
+    with, which then isn't shuffled. And in a loop, estimates multiply at every join until planning stalls.
     """
     spark, written = rows.sparkSession, Observation()
     folder = fresh_folder(spark, "spill")

@@ -50,10 +50,12 @@ class LiveTable:
 
     def read(self, warehouse: Warehouse, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or with `only` those that agree with one of its rows on its (key) columns."""
-        versions = warehouse[self.name]
-        if only is not None:
-            versions = versions.join(only, only.columns, "left_semi")
-        return latest_per_key(versions, self.key, ["lote"]).drop("lote")
+        return latest_per_key(self.versions(warehouse, only), self.key, ["lote"]).drop("lote")
+
+    def versions(self, warehouse: Warehouse, only: DataFrame | None = None) -> DataFrame:
+        """Like `read`, but with the older versions still stored, and the batch (`lote`) that wrote each."""
+        rows = warehouse[self.name]
+        return rows if only is None else rows.join(only, only.columns, "left_semi")
 
     def update(self, changes: Transaction, rows: DataFrame, batch_id: int) -> None:
         """Make `rows`, at most one per key, the current version of their keys."""

@@ -23,13 +23,13 @@ def _zones_before_and_after(warehouse: Warehouse, batch: DataFrame) -> DataFrame
     """Every zone of the candidate-places in a batch, with its result as stored and as it stands now."""
     results = batch.selectExpr(*CANDIDATE_ZONE, "id", "votos", "false AS stored")
     if ZONE_RESULTS.name in warehouse:
-        known = ZONE_RESULTS.read(warehouse, only=batch.selectExpr(*CANDIDATE_PLACE).distinct())
-        results = results.unionByName(known.selectExpr("*", "true AS stored"))
+        known = ZONE_RESULTS.versions(warehouse, only=batch.selectExpr(*CANDIDATE_PLACE).distinct())
+        results = results.unionByName(known.drop("lote").selectExpr("*", "true AS stored"))
     return results.groupBy(*CANDIDATE_ZONE).agg(
         F.expr("max(id) AS id"),
         F.expr("max_by(votos, id) AS votos"),
         F.expr("max(id) FILTER (WHERE stored) AS id_antes"),
-        F.expr("max(votos) FILTER (WHERE stored) AS votos_antes"),
+        F.expr("max_by(votos, id) FILTER (WHERE stored) AS votos_antes"),
     )
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
 
-from civiclake.operators.constraints import flag, flag_orphans, flag_repeats
+from civiclake.operators.constraints import flag, flag_listed, flag_orphans, repeated_keys
 from civiclake.sources.inputs import Tables
 from civiclake.warehouse.schema import LOAD_TIME, TABLES, Field, Table
 
@@ -60,6 +60,6 @@ def check_unique_keys(rows: DataFrame, table: Table, stored: DataFrame) -> DataF
     """Flag, as 'repetido:<columns>', every row that shares a unique key with another new or a stored row."""
     flagged = rows
     for key in table.unique_keys:
-        among = rows.select(*key).union(stored.select(*key))
-        flagged = flag_repeats(flagged, key, f"repetido:{'+'.join(key)}", among)
+        repeated = repeated_keys(rows.select(*key).union(stored.select(*key)), key).select(*key)
+        flagged = flag_listed(flagged, repeated, f"repetido:{'+'.join(key)}")
     return flagged

@@ -20,6 +20,8 @@ from civiclake.scratch import fresh_folder
 
 _COMMIT_LOCK = threading.Lock()
 _REPLACE, _APPEND, _REPLACE_PARTITIONS = "replace", "append", "replace_partitions"
+# A partitioned write sorts anyway. Sorting by municipality too lets a lookup skip most of each file.
+_LOOKUP_COLUMN = "codigo_ibge"
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -110,6 +112,14 @@ class Warehouse(Mapping[str, DataFrame]):
         self._last_seen = state
 
 
+class Rehearsal(Warehouse):
+    """A warehouse on which jobs do all their work, files included, but stop short of every commit."""
+
+    @contextmanager
+    def transaction(self) -> Iterator["Transaction"]:
+        yield Transaction(self)
+
+
 class Transaction:
     """Writes that stay invisible to the warehouse's readers until `commit`. Each returns its row count."""
 
@@ -150,6 +160,8 @@ class Transaction:
         # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
         arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
         counted = arranged.observe(written, F.expr("count(*) AS rows"))
+        if partition_by and _LOOKUP_COLUMN in rows.columns:
+            counted = counted.sortWithinPartitions(*partition_by, _LOOKUP_COLUMN)
         counted.write.parquet(f"{self.warehouse.root}/{name}/{folder}", partitionBy=list(partition_by) or None)
 
         leaves = self.warehouse._glob("/".join([name, folder, *(f"{column}=*" for column in partition_by)]))

@@ -50,6 +50,11 @@ def test_empty_tables_keep_their_types(spark, warehouse, partition_by):
     assert (stored.dtypes, stored.count()) == ([("year", "smallint"), ("v", "string")], 0)
 
 
+def test_partitions_are_sorted_by_municipality(spark, warehouse):
+    rows = frame(spark, "year int, codigo_ibge string", [(1, code) for code in "31524"])
+    assert [row.codigo_ibge for row in warehouse.publish("t", rows, ["year"]).collect()] == list("12345")
+
+
 def test_rows_of_another_layout_cannot_be_appended(spark, warehouse):
     warehouse.publish("t", frame(spark, SCHEMA, [(1, "a")]))
     with pytest.raises(ValueError, match="stored as"), warehouse.transaction() as changes:
