@@ -1,12 +1,13 @@
 """Exact trigram search and similarity joins.
 
 The join never compares all pairs. It follows the prefix filter (Chaudhuri et al., ICDE 2006) with signatures of
-two trigrams (Wang et al., SIGMOD 2016) and a bitmap bound (Sandes et al., 2017). None of the three can lose a
-qualifying pair. Trigrams are compared by 55-bit hashes, far more than any alphabet's trigrams need to stay apart.
+several trigrams (Wang et al., SIGMOD 2016) and a bitmap bound (Sandes et al., 2017). None of the three can lose a
+qualifying pair. Trigrams are compared by 53-bit hashes, far more than any alphabet's trigrams need to stay apart.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,13 @@ from civiclake.operators.joins import join_nulls_equal, union_all
 from civiclake.operators.latest import top_per_key
 from civiclake.scratch import materialize, materialize_counted
 
-# Trigrams fall into this many classes, so any CLASSES + 1 shared trigrams include two of one class.
+# Trigrams fall into three classes, by the vowels among their first two letters. Overlapping trigrams, which mostly
+# occur together and so make a weak signature, then almost never share a class.
 CLASSES = 3
-# Longer names sign with single trigrams, because their pairs would grow quadratically.
-MAX_PAIRED_TRIGRAMS = 128
+_CLASS_OF_TRIGRAM = "pmod(int(contains('aeiou', substr(t, 1, 1))) - int(contains('aeiou', substr(t, 2, 1))), 3)"
+# Wider signatures are more numerous but far more selective. For each width above 1: the number of distinct names
+# from which it pays, and the most trigrams that a name may have before it would get too many signatures.
+WIDER_SIGNATURES = {2: (50_000, 128), 3: (3_000_000, 56)}
 # Trigram frequencies are counted in this many hash slots, so the table that every task gets has a fixed size.
 FREQUENCY_SLOTS = 1 << 14
 NAMES_PER_TASK = 100_000
@@ -34,12 +38,11 @@ def search(rows: DataFrame, name: str, terms: Sequence[str], threshold: float, l
 
     Adds `busca` (the term), `similaridade` and `posicao`.
     """
-    asked = rows.sparkSession.range(1).select(F.explode(F.lit(sorted(set(terms))).cast("array<string>")))
-    wanted = asked.select(F.struct(F.col("col").alias("busca"), trigrams(name_words("col")).alias("_wanted")))
+    wanted = F.array(*(F.struct(term, trigrams(name_words(term))) for term in map(F.lit, sorted(set(terms)))))
     scored = (
         rows.where(f"{name} IS NOT NULL")
         .withColumn("_offered", trigrams(name_words(name)))
-        .select("*", F.inline(wanted.toDF("term").agg(F.collect_list("term")).scalar()))
+        .select("*", F.inline(wanted.cast("array<struct<busca:string, _wanted:array<string>>>")))
         .withColumn("similaridade", set_similarity("_offered", "_wanted"))
         .where(F.col("similaridade") >= threshold)
         .drop("_offered", "_wanted")
@@ -48,18 +51,19 @@ def search(rows: DataFrame, name: str, terms: Sequence[str], threshold: float, l
 
 
 def similar_words(
-    left: DataFrame, right: DataFrame | None, threshold: float, scope: Sequence[str] = ()
+    left: DataFrame, right: DataFrame | None, threshold: float, scope: Sequence[str] = (), width: int | None = None
 ) -> DataFrame:
     """Find every pair of distinct `words` values (see `name_words`) with at least `threshold` similarity.
 
     Returns the `scope` columns, on which both sides must agree (nulls equal), the left `words`, the right
     `other_words` and `similaridade`. Without `right`, each pair of different left values is given once. Equal
-    values are merged first, so a name that fills a third of a table costs as much as any other.
+    values are merged first, so a name that fills a third of a table costs as much as any other. The signature
+    `width` changes only the speed, and by default follows the number of names.
     """
-    names = _index([left] if right is None else [left, right], scope)
+    index = _Index.of([left] if right is None else [left, right], scope, width)
     if right is None:
-        return _similar_pairs(names, names, threshold, scope, "a.id < b.id")
-    return _similar_pairs(names.where("sides & 1 != 0"), names.where("sides & 2 != 0"), threshold, scope)
+        return index.pairs(index.side(0), index.side(0), threshold, "a.id < b.id")
+    return index.pairs(index.side(0), index.side(1), threshold)
 
 
 def closest_words(left: DataFrame, right: DataFrame, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
@@ -67,109 +71,117 @@ def closest_words(left: DataFrame, right: DataFrame, threshold: float, scope: Se
 
     A low threshold prunes little, so it is tried only for the values that have no close partner.
     """
-    names = _index([left, right], scope)
-    probing, offered = names.where("sides & 1 != 0"), names.where("sides & 2 != 0")
-    pairs = _similar_pairs(probing, offered, max(threshold, CLOSE), scope)
+    index = _Index.of([left, right], scope)
+    pairs = index.pairs(index.side(0), index.side(1), max(threshold, CLOSE))
     if threshold < CLOSE:
         pairs = materialize(pairs)
-        unmatched = join_nulls_equal(probing, pairs, [*scope, "words"], "left_anti")
-        pairs = pairs.union(_similar_pairs(unmatched, offered, threshold, scope))
+        unmatched = join_nulls_equal(index.side(0), pairs, [*scope, "words"], "left_anti")
+        pairs = pairs.union(index.pairs(unmatched, index.side(1), threshold))
     return top_per_key(pairs, [*scope, "words"], "similaridade DESC", 1, "_rank", keep_ties=True).drop("_rank")
 
 
-def _similar_pairs(
-    probing: DataFrame, offered: DataFrame, threshold: float, scope: Sequence[str], condition: str = "true"
-) -> DataFrame:
-    """Join two parts of an `_index` on their signatures, then score the few pairs that pass the bounds."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The similarity threshold must be above 0 and at most 1")
-    probes = _signatures(probing, threshold, scope, probing=True)
-    offers = _signatures(offered, threshold, scope, probing=False)
-    sizes = "(a.size + b.size)"
-    needed = f"{threshold / (1 + threshold) - SLACK}D * {sizes}"
-    differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
-    plausible = f"least(a.room, b.room) >= {needed} AND {sizes} - ({differing}) >= 2 * {needed}"
-    candidates = (
-        probes.alias("a")
-        .join(offers.alias("b").hint("merge"), F.expr(f"a.signature = b.signature AND {plausible} AND {condition}"))
-        .selectExpr("a.id AS id", "b.id AS other_id")
-        .distinct()
-    )
-
-    described = ["id", "words", "tokens", *scope]
-    return (
-        candidates.join(probing.select(*described), "id")
-        .join(offered.selectExpr(*(f"{column} AS other_{column}" for column in described)), "other_id")
-        .where(" AND ".join(["true", *(f"{column} <=> other_{column}" for column in scope)]))
-        .select(*scope, "words", "other_words", set_similarity("tokens", "other_tokens").alias("similaridade"))
-        .where(F.col("similaridade") >= threshold)
-    )
+@dataclass(frozen=True)
+class _Index:
+    """Distinct names, each with an `id`, a 128-bit sketch and its trigrams as `tokens`, sorted rarest first.
 
+    A token holds, from its highest bits down, how common the trigram is, its hash and its class.
+    """
 
-def _index(sides: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
-    """Describe each distinct name by an `id`, its trigram `tokens` from rarest to commonest, and a 128-bit sketch.
+    names: DataFrame
+    scope: Sequence[str]
+    width: int
 
-    Bit `n` of its `sides` says whether it occurs in the `n`th frame.
-    """
-    spark = sides[0].sparkSession
-    tagged = union_all(side.selectExpr(*scope, "words", f"{1 << bit} AS sides") for bit, side in enumerate(sides))
-    names, count = materialize_counted(
-        tagged.where("words != ''").groupBy("words", *scope).agg(F.bit_or("sides").alias("sides"))
-    )
-    # Names are short and their signatures many, so tasks are sized by the number of names and not by their bytes.
-    tasks = max(spark.sparkContext.defaultParallelism, count // NAMES_PER_TASK)
-    hashes = F.transform(trigrams("words"), lambda trigram: F.xxhash64(trigram))
-    names = names.repartition(tasks, "words").withColumn("hashes", hashes)
-    counts = names.select(F.explode("hashes").alias("h")).groupBy(F.expr(f"pmod(h, {FREQUENCY_SLOTS})")).count()
-    frequencies = dict(counts.collect())
-    levels = [round(5 * math.log2(frequencies.get(slot, 1))) for slot in range(FREQUENCY_SLOTS)]
-
-    # A token is a trigram's hash under a top byte that grows with its frequency, so tokens sort rarest first.
-    level = f"from_json('{levels}', 'array<bigint>')[int(pmod(h, {FREQUENCY_SLOTS}))]"
-    tokens = f"sort_array(transform(hashes, h -> shiftleft({level}, 55) | shiftrightunsigned(h, 9)))"
-    sketch = "aggregate(hashes, 0L, (bits, h) -> bits | if(h & 64 = {}, shiftleft(1L, int(h & 63)), 0))"
-    return materialize(
-        names.selectExpr(
+    @classmethod
+    def of(cls, sides: Sequence[DataFrame], scope: Sequence[str], width: int | None = None) -> "_Index":
+        tagged = union_all(side.selectExpr(*scope, "words", f"{1 << bit} AS sides") for bit, side in enumerate(sides))
+        names, count = materialize_counted(
+            tagged.where("words != ''").groupBy("words", *scope).agg(F.bit_or("sides").alias("sides"))
+        )
+        # Names are short and their signatures many, so tasks are sized by the number of names and not by their bytes.
+        tasks = max(names.sparkSession.sparkContext.defaultParallelism, count // NAMES_PER_TASK)
+        names = names.repartition(tasks, "words").withColumn("trigrams", trigrams("words"))
+
+        slot = f"pmod(hash(t), {FREQUENCY_SLOTS})"
+        frequencies = dict(names.selectExpr("explode(trigrams) AS t").groupBy(F.expr(slot)).count().collect())
+        levels = [round(5 * math.log2(frequencies.get(number, 1))) for number in range(FREQUENCY_SLOTS)]
+        level = f"from_json('{levels}', 'array<bigint>')[{slot}]"
+        token = f"shiftleft({level}, 55) | shiftleft(shiftrightunsigned(xxhash64(t), 11), 2) | {_CLASS_OF_TRIGRAM}"
+        sketch = "aggregate(tokens, 0L, (bits, t) -> bits | if(t & 256 = {}, shiftleft(1L, int(t div 4 % 64)), 0))"
+        described = names.withColumn("tokens", F.expr(f"sort_array(transform(trigrams, t -> {token}))")).selectExpr(
             "monotonically_increasing_id() AS id",
             *scope,
             "words",
             "sides",
-            "size(hashes) AS size",
-            f"{tokens} AS tokens",
+            "tokens",
+            "size(tokens) AS size",
             f"{sketch.format(0)} AS low_bits",
-            f"{sketch.format(64)} AS high_bits",
+            f"{sketch.format(256)} AS high_bits",
+        )
+        paying = [wide for wide, (names_needed, _) in WIDER_SIGNATURES.items() if count >= names_needed]
+        return cls(materialize(described), scope, width or max(paying, default=1))
+
+    def side(self, number: int) -> DataFrame:
+        """The names that came from one of the indexed frames."""
+        return self.names.where(f"sides & {1 << number} != 0")
+
+    def pairs(self, probing: DataFrame, offered: DataFrame, threshold: float, condition: str = "true") -> DataFrame:
+        """Join two parts of the index on their signatures, then score the few pairs that pass the bounds."""
+        if not 0 < threshold <= 1:
+            raise ValueError("The similarity threshold must be above 0 and at most 1")
+        probes = self._signatures(probing, threshold, reach=1).alias("a")
+        # Spark cannot tell how many rows the signatures become, so it must not choose to broadcast them.
+        offers = self._signatures(offered, threshold, reach=threshold - SLACK).alias("b").hint("merge")
+        sizes = "(a.size + b.size)"
+        needed = f"{threshold / (1 + threshold) - SLACK}D * {sizes}"
+        differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+        plausible = f"least(a.room, b.room) >= {needed} AND {sizes} - ({differing}) >= 2 * {needed}"
+        candidates = (
+            probes.join(offers, F.expr(f"a.signature = b.signature AND {condition} AND {plausible}"))
+            .selectExpr("a.id AS id", "b.id AS other_id")
+            .distinct()
         )
-    )
-
 
-def _signatures(names: DataFrame, threshold: float, scope: Sequence[str], probing: bool) -> DataFrame:
-    """Give each name signatures of which it shares at least one with every name similar enough to it.
+        described = ["id", "words", "tokens", *self.scope]
+        return (
+            candidates.join(probing.select(*described), "id")
+            .join(offered.selectExpr(*(f"{column} AS other_{column}" for column in described)), "other_id")
+            .where(" AND ".join(["true", *(f"{column} <=> other_{column}" for column in self.scope)]))
+            .select(*self.scope, "words", "other_words", set_similarity("tokens", "other_tokens").alias("similaridade"))
+            .where(F.col("similaridade") >= threshold)
+        )
 
-    A probing name signs with pairs of its rarest trigrams, or with single ones if it is very short or very long.
-    An offered name signs in every way that a possible partner does. `room` is the most trigrams that two names can
-    share if this signature is their first in common.
-    """
-    shortest, longest = math.floor(CLASSES / threshold + SLACK) + 1, MAX_PAIRED_TRIGRAMS
-    reach = 1 if probing else threshold - SLACK
-    smallest_probe, largest_probe = f"ceil(size * {reach}D)", f"floor(size / {reach}D)"
-    spare = f"size - int(ceil(size * {threshold - SLACK}D))"
-    carried = ("id", "size", "low_bits", "high_bits")
-    place = f"to_json(struct({', '.join(scope)}))" if scope else "0"
-
-    singles = (
-        names.where(f"{smallest_probe} < {shortest} OR {largest_probe} > {longest}")
-        .selectExpr(*carried, f"xxhash64({place}) AS place", f"slice(tokens, 1, {spare} + 1) AS rarest")
-        .selectExpr("*", "posexplode(rarest) AS (last, second)")
-        .selectExpr(*carried, "xxhash64(place, second) AS signature", "size - last AS room")
-    )
-    pairs = (
-        names.where(f"{largest_probe} >= {shortest} AND {smallest_probe} <= {longest}")
-        .selectExpr(*carried, f"xxhash64({place}) AS place", f"slice(tokens, 1, {spare} + {CLASSES + 1}) AS rarest")
-        .selectExpr("*", "posexplode(rarest) AS (last, second)")
-        .selectExpr("*", "explode(slice(rarest, 1, last)) AS first")
-        .where(f"pmod(hash(first), {CLASSES}) = pmod(hash(second), {CLASSES})")
-        .selectExpr(
-            *carried, "xxhash64(place, first, second) AS signature", f"least(size, size - last + {CLASSES}) AS room"
+    def _signatures(self, names: DataFrame, threshold: float, reach: float) -> DataFrame:
+        """Give each name signatures of which it shares at least one with every name similar enough to it.
+
+        A pair of names is found at the widest signature that the probing one's size allows. So each name signs at
+        every width used by a probe of between `reach` and 1 / `reach` times its own size.
+        """
+        smallest, largest = f"ceil(size * {reach}D)", f"floor(size / {reach}D)"
+        signed = []
+        for width in range(self.width, 1, -1):
+            shortest = math.floor(CLASSES * (width - 1) / threshold + SLACK) + 1
+            longest = WIDER_SIGNATURES[width][1]
+            some_probe_fits = f"greatest({smallest}, {shortest}) <= least({largest}, {longest})"
+            signed.append(self._sign(names.where(some_probe_fits), threshold, width))
+            names = names.where(f"{smallest} < {shortest} OR {largest} > {longest}")
+        return union_all([*signed, self._sign(names, threshold, 1)])
+
+    def _sign(self, names: DataFrame, threshold: float, width: int) -> DataFrame:
+        """Sign with every `width` tokens of one class among a name's rarest.
+
+        Of the first `CLASSES * (width - 1) + 1` tokens that two names share, `width` are of one class. `room` is the
+        most tokens that the two can share if this signature is their first in common.
+        """
+        extra = CLASSES * (width - 1)
+        unshared = f"size - int(ceil(size * {threshold - SLACK}D))"
+        carried = ("id", "size", "low_bits", "high_bits")
+        place = f"xxhash64(to_json(struct({', '.join(self.scope)})))" if self.scope else "0L"
+        picked = names.selectExpr(
+            *carried, f"{place} AS place", f"slice(tokens, 1, {unshared} + {extra + 1}) AS rarest"
         )
-    )
-    return singles.union(pairs)
+        picked = picked.selectExpr("*", "posexplode(rarest) AS (at0, token0)")
+        for n in range(1, width):
+            rarer = f"posexplode(slice(rarest, 1, at{n - 1})) AS (at{n}, token{n})"
+            picked = picked.selectExpr("*", rarer).where(f"token{n} % 4 = token0 % 4")
+        signature = f"xxhash64(place, {', '.join(f'token{n}' for n in range(width))})"
+        return picked.selectExpr(*carried, f"{signature} AS signature", f"least(size, size - at0 + {extra}) AS room")

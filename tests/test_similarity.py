@@ -32,16 +32,16 @@ def scores(pairs, threshold):
 @pytest.mark.parametrize("threshold", [0.1, 0.3, 0.5, 0.6, 0.8, 1.0])
 def test_join_finds_every_pair_that_brute_force_does(spark, threshold):
     left, right = invented_names(1), invented_names(2)
-    found = similar_words(
-        frame(spark, "words string", zip(left * 2)), frame(spark, "words string", zip(right)), threshold
-    )
-    assert tuples(found) == scores(product(left, right), threshold)
+    sides = frame(spark, "words string", zip(left * 2)), frame(spark, "words string", zip(right))
+    expected = scores(product(left, right), threshold)
+    for width in (1, 2, 3):
+        assert tuples(similar_words(*sides, threshold, width=width)) == expected
 
 
 @pytest.mark.parametrize("threshold", [0.4, 0.8])
 def test_self_join_gives_each_pair_once(spark, spread, threshold):
     names = invented_names(3)
-    found = similar_words(frame(spark, "words string", zip([*names, None])), None, threshold)
+    found = similar_words(frame(spark, "words string", zip([*names, None])), None, threshold, width=2)
     ordered = tuples(found, "least(words, other_words)", "greatest(words, other_words)", "similaridade")
     assert ordered == scores(combinations(names, 2), threshold)
 
