@@ -25,6 +25,8 @@ from civiclake.streaming.votes import TALLY, ZONE_RESULTS, current_tally, follow
 from civiclake.streaming.works import WORK_STATES, follow_works
 from civiclake.warehouse.store import Warehouse
 
+PREVIEW_ROWS, PREVIEW_WIDTH = 40, 40
+
 FOLLOWERS = {
     "arquivos": follow_files,
     "emendas": follow_amendments,
@@ -97,6 +99,14 @@ def _show(arguments: argparse.Namespace) -> None:
         raise UsageError(f"The warehouse has no table {arguments.table}")
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(arguments.master), arguments.warehouse)
+    warehouse.create_views()
+    for name in LIVE_READERS.keys() & warehouse.keys():
+        LIVE_READERS[name](warehouse).createOrReplaceTempView(name.replace("/", "_"))
+    _deliver(warehouse.spark.sql(arguments.query), arguments.output)
+
+
 def _find_job(name: str) -> Callable:
     jobs = find_jobs()
     if name not in jobs:
@@ -125,7 +135,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show()
+        rows.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -175,6 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--warehouse", required=True, help=warehouse)
     show.add_argument("--output", help=output)
     show.add_argument("--unused", action="store_true", help="list the data folders that no table uses any more")
+
+    sql = command("sql", _sql, "query the warehouse in Spark SQL, writing _ for the / in table names")
+    sql.add_argument("query")
+    sql.add_argument("--warehouse", required=True, help=warehouse)
+    sql.add_argument("--output", help=output)
     return parser
 
 

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -63,7 +63,7 @@ class LoadResult(NamedTuple):
 
 
 def write_merged(
-    changes: Transaction, table: str, merged: DataFrame, partition_by: str | None = None, whole: bool = False
+    changes: Transaction, table: str, merged: DataFrame, partition_by: Sequence[str] = (), whole: bool = False
 ) -> Written:
     """Store an `upsert` result without its `acao`.
 
@@ -75,10 +75,10 @@ def write_merged(
     )
     rows = merged.drop("acao")
     if whole or table not in changes.warehouse:
-        changes.replace(table, rows, [partition_by] if partition_by else [])
+        changes.replace(table, rows, partition_by)
     elif partition_by:
-        touched = merged.where(changed).select(partition_by).distinct()
-        changes.replace_partitions(table, join_nulls_equal(rows, touched, [partition_by], "left_semi"), [partition_by])
+        touched = merged.where(changed).select(*partition_by).distinct()
+        changes.replace_partitions(table, join_nulls_equal(rows, touched, partition_by, "left_semi"), partition_by)
     elif any(counts.values()):
         changes.replace(table, rows)
     return Written(**counts, merged=merged)

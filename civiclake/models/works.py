@@ -15,7 +15,7 @@ PREDICTORS = {"budget": "ln(valor_total)", "planned_days": "ln(date_diff(data_pr
 def predict_stalled_works(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: str = "2023-01-01"
 ) -> DataFrame:
-    """The risk that each work first reported from `since` on stalls, judged from its first report alone."""
+    """The risk that each work first reported from `since` on stalls, estimated from its first report alone."""
     first_report = "min(struct(data_referencia, id, eixo, executor, valor_total, data_inicio, data_previsao_fim))"
     measures = with_missing_flags(PREDICTORS)
     works = (

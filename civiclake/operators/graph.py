@@ -15,7 +15,7 @@ MAX_ARCS_IN_MEMORY = 2_000_000
 def connected_components(edges: DataFrame, max_arcs: int = MAX_ARCS_IN_MEMORY) -> DataFrame:
     """Label the nodes of a two-column edge list, as (`node`, `component`); the label is one of the members.
 
-    Each pass contracts whatever a partition can connect by itself into one root, then links the roots that
+    Each pass collapses whatever a partition can connect by itself into one root, then links the roots that
     different partitions gave to the same node. Roots are picked by a fresh random rank, so the graph shrinks
     by a constant factor per pass and even a single long chain needs only logarithmically many. Any split of the
     arcs is correct, so a node with a third of all edges is simply spread over several tasks.

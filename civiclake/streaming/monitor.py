@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civiclake.session import session_with
 from civiclake.streaming.feeds import Feed, catch_up
 from civiclake.streaming.sink import LiveTable, start
 from civiclake.warehouse.store import Warehouse
@@ -21,8 +22,7 @@ def follow_load_log(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     There is no watermark, because late entries must count and the state grows by only a row per source and day.
     """
-    session = warehouse.spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    session = session_with(warehouse.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS})
     windows = (
         feed.read(session, "controle_carga")
         .groupBy("id_fonte", F.window("executado_em", WINDOW_LENGTH, "1 day"))

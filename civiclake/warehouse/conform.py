@@ -1,5 +1,6 @@
 """Bring rows to a declared table: defaults, types, lengths, required values and keys."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -56,10 +57,10 @@ def check_foreign_keys(rows: DataFrame, table: Table, parents: Tables) -> DataFr
     return rows
 
 
-def check_unique_keys(rows: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    """Flag, as 'repetido:<columns>', every row that shares a unique key with another new or a stored row."""
+def check_unique_keys(rows: DataFrame, keys: Sequence[Sequence[str]], stored: DataFrame) -> DataFrame:
+    """Flag, as 'repetido:<columns>', every row that shares one of `keys` with another new or a stored row."""
     flagged = rows
-    for key in table.unique_keys:
+    for key in keys:
         repeated = repeated_keys(rows.select(*key).union(stored.select(*key)), key).select(*key)
         flagged = flag_listed(flagged, repeated, f"repetido:{'+'.join(key)}")
     return flagged

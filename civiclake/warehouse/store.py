@@ -63,6 +63,11 @@ class Warehouse(Mapping[str, DataFrame]):
             changes.replace(name, rows, partition_by)
         return self[name]
 
+    def create_views(self) -> None:
+        """Make the tables, as they stand now, available to `spark.sql`. A "/" in a name becomes "_"."""
+        for name, table in self._state()["tables"].items():
+            self._scan(name, table).createOrReplaceTempView(f"`{name.replace('/', '_')}`")
+
     def has_files(self, pattern: str) -> bool:
         """Whether any path under the root matches a glob pattern."""
         return bool(self._glob(pattern))

@@ -19,7 +19,7 @@ def small_integer(text):
     return int(text)
 
 
-def judge(record, places):
+def check_record(record, places):
     if record is None:
         return "campos", NO_VALUES
     values = {name: record.get(name, "0" if name in AMOUNTS else "").strip(" ") or None for name in NO_VALUES}
@@ -35,15 +35,15 @@ def judge(record, places):
     return (None, values) if values["codigo_ibge"] in {None, *places} else ("municipio", NO_VALUES)
 
 
-def judged_files(data_dir):
-    """The amendment files, oldest first, each with its hash, its judged records and the accepted ones."""
+def checked_files(data_dir):
+    """The amendment files, oldest first, each with its hash, its checked records and the accepted ones."""
     places = {row["codigo_ibge"] for row in source_rows(data_dir, "municipios")}
     files = [file for file in source_rows(data_dir, "arquivos") if file["conjunto"] == "emendas"]
     for file in files:
         records = plain.csv_records(file, "ano_loa")
         file["readable"], file["hash"] = records is not None, sha256(file["conteudo"]).hexdigest()
-        file["judged"] = [judge(record, places) for record in records or []]
-        file["accepted"] = [values for reason, values in file["judged"] if reason is None]
+        file["checked"] = [check_record(record, places) for record in records or []]
+        file["accepted"] = [values for reason, values in file["checked"] if reason is None]
     return sorted(files, key=lambda file: file["id"])
 
 
@@ -55,8 +55,8 @@ def total(rows, column):
 def test_records_are_stored_or_quarantined(spark, any_dir, warehouse):
     expected = [
         {"id_arquivo": file["id"], "linha": line, "motivo": reason, **values}
-        for file in judged_files(any_dir)
-        for line, (reason, values) in enumerate(file["judged"], start=1)
+        for file in checked_files(any_dir)
+        for line, (reason, values) in enumerate(file["checked"], start=1)
     ]
     assert_same_rows(dicts(amendments.load_amendments(spark, any_dir, warehouse.root)), expected)
 
@@ -82,8 +82,8 @@ def test_the_first_reason_wins_and_only_omitted_amounts_default(spark, make_inpu
 
 def test_every_file_is_audited(spark, any_dir, warehouse):
     expected = []
-    for file in judged_files(any_dir):
-        read, good = len(file["judged"]), len(file["accepted"])
+    for file in checked_files(any_dir):
+        read, good = len(file["checked"]), len(file["accepted"])
         status = "Falha" if not file["readable"] else "Parcial" if good < read else "Sucesso"
         origin = (file["id"], file["id_fonte"], "fato_emenda", file["nome_arquivo"], file["hash"])
         expected.append((*origin, read, good, 0, read - good, status, status == "Falha", True))
@@ -99,7 +99,7 @@ def test_a_file_with_only_a_header_succeeds(spark, make_inputs):
 
 def test_each_file_version_is_loaded_once_despite_stops_and_reruns(spark, any_dir, warehouse):
     versions = {
-        (file["id_fonte"], file["nome_arquivo"], file["hash"]): file["accepted"] for file in judged_files(any_dir)
+        (file["id_fonte"], file["nome_arquivo"], file["hash"]): file["accepted"] for file in checked_files(any_dir)
     }
     expected = sorted(
         (*version, len(rows), total(rows, "valor_empenhado")) for version, rows in versions.items() if rows
@@ -118,7 +118,7 @@ def test_only_delivered_source_years_are_replaced(spark, any_dir, warehouse):
     stored, batch = defaultdict(list), defaultdict(list)
     for row in source_rows(any_dir, "emendas"):
         stored[row["id_fonte"], row["ano_loa"]].append(row)
-    for file in {(file["id_fonte"], file["nome_arquivo"]): file for file in judged_files(any_dir)}.values():
+    for file in {(file["id_fonte"], file["nome_arquivo"]): file for file in checked_files(any_dir)}.values():
         for row in file["accepted"]:
             batch[file["id_fonte"], row["ano_loa"]].append(row)
     expected = Counter(

@@ -19,11 +19,13 @@ def test_a_job_takes_options_and_writes_its_result(spark, tiny_dir, tmp_path):
     assert tuples(spark.read.parquet(output), "max(posicao)") == [(2,)]
 
 
-def test_stored_tables_can_be_shown(tiny_dir, warehouse, capsys):
+def test_stored_tables_can_be_shown_and_queried(tiny_dir, warehouse, capsys):
     assert main(["run", "fiscal_indicators", "--data", tiny_dir, "--warehouse", warehouse.root]) == 0
     capsys.readouterr()
     assert main(["show", "--warehouse", warehouse.root]) == 0
     assert capsys.readouterr().out.split() == ["indicators/fato_financas"]
+    assert main(["sql", "SELECT min(ano) FROM indicators_fato_financas", "--warehouse", warehouse.root]) == 0
+    assert "2019" in capsys.readouterr().out
 
 
 def test_a_name_lands_once_unless_forced(spark, tmp_path):

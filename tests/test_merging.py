@@ -108,6 +108,12 @@ def test_components_do_not_depend_on_how_arcs_are_split(spark, case):
     assert len(labels) == sum(map(len, groups.values()))
 
 
+def test_components_do_not_need_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    labels = connected_components(spark.range(2000).selectExpr("id", "id + 1"))
+    assert tuples(labels, "count(*)", "count(DISTINCT component)") == [(2001, 1)]
+
+
 def test_chains_end_or_loop(spark):
     links = [(1, 2), (2, 3), (3, None), (4, 99), (5, 6), (6, 7), (7, 6), (8, 8), (9, 3)]
     ends = chain_ends(frame(spark, "id long, next long", links), "id", "next", "last")

@@ -13,7 +13,7 @@ from civiclake.sources.inputs import Inputs
 from civiclake.warehouse.conform import apply_defaults, conform
 from civiclake.warehouse.schema import TABLES
 from civiclake.warehouse.setup import create_warehouse, seed_dimensions
-from civiclake.warehouse.star import insert, with_children, with_parents
+from civiclake.warehouse.star import insert, merge, with_children, with_parents
 from civiclake.warehouse.store import Transaction
 from tests import plain
 from tests.support import frame, source_rows, tuples
@@ -87,6 +87,27 @@ def test_inserts_obey_constraints_and_can_be_read_along_their_keys(spark, tiny_d
     assert tuples(warehouse["fato_emenda"], "id", "ano_loa", "valor_pago") == [(1, 2024, Decimal(0))]
 
 
+def test_a_merge_keeps_ids_and_stamps_updates(spark, tiny_dir, warehouse):
+    def people(*rows):
+        # These people are made up for the test.
+        return frame(spark, "titulo_eleitor string, nome_completo string, genero string", rows)
+
+    create_warehouse(spark, tiny_dir, warehouse.root)
+    insert(warehouse, "dim_parlamentar", people(("a", "Ana", "Feminino"), ("b", "Bia", None)))
+    batch = people(("a", "Ana Lima", None), ("c", "Caio", None)).drop("genero")
+    report = merge(warehouse, "dim_parlamentar", batch, ["titulo_eleitor"]).report
+    assert (report.registros_inseridos, report.registros_atualizados) == (1, 1)
+    for refused in (people(("b", None, None)), people((None, "Duda", None), (None, "Edu", None))):
+        with pytest.raises(ConstraintViolation):
+            merge(warehouse, "dim_parlamentar", refused, ["titulo_eleitor"])
+    shown = ("id_parlamentar", "nome_completo", "genero", "updated_at > created_at")
+    assert tuples(warehouse["dim_parlamentar"], *shown) == [
+        (1, "Ana Lima", "Feminino", True),
+        (2, "Bia", None, False),
+        (3, "Caio", None, False),
+    ]
+
+
 def test_seeding_matches_inserting_one_by_one(spark, any_dir):
     extra_keys = {
         "uf": ["sigla"], "fonte": ["sigla"], "eleicao": ["ano", "tipo"], "partido": ["sigla", "vigencia_inicio"]
