@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.joins import join_nulls_equal, lookup
 from civiclake.operators.latest import latest_per_key, top_per_key
+from civiclake.scratch import spill
 
 
 def holds_on(day: str, start: str, end: str, inclusive_end: bool = False) -> str:
@@ -53,13 +54,15 @@ def join_valid_version(
     """Attach the version of each row's key that holds on its `day`; nulls where none does.
 
     Versions may overlap: the latest start wins, then the first in the SQL order `tie_break`. The contest is
-    settled once per distinct key and day, so the rows themselves are never multiplied or ranked.
+    settled once per distinct key and day, so the rows themselves are never multiplied or ranked, and while the
+    winners are few, not even shuffled.
     """
     start, end = period
     asked = rows.select(*key, day).dropna().distinct()
     valid = join_nulls_equal(asked, versions, key, condition=holds_on(day, start, end, inclusive_end))
     winners = top_per_key(valid, [*key, day], f"{start} DESC NULLS LAST, {tie_break}", 1, "_choice")
-    return lookup(rows, winners.drop("_choice", start, end), [*key, day])
+    winners, _ = spill(winners.drop("_choice", start, end))
+    return lookup(rows, winners, [*key, day])
 
 
 def build_history(snapshots: DataFrame, key: Sequence[str], day: str, tracked: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from civiclake.functions.numbers import sums
 from civiclake.operators.joins import lookup, union_all
 from civiclake.operators.latest import latest_per_key, top_per_key
 from civiclake.plans.marts import located_only, summarize_amendments
+from civiclake.scratch import spill
 from civiclake.sources.inputs import Inputs, Tables, dimension
 from civiclake.staging import MUNICIPALITY, MUNICIPALITY_YEAR, PERSON, coded_entries, current_works, with_population
 
@@ -37,7 +38,9 @@ def with_lineage(fact: DataFrame, tables: Tables, target: str) -> DataFrame:
     last_loads = latest_per_key(successes, ["id_fonte"], ["executado_em", "id"]).selectExpr(
         "id_fonte", "id AS id_carga", "executado_em", "arquivo_origem"
     )
-    return lookup(fact, sources.join(last_loads, "id_fonte", "full"), ["id_fonte"])
+    # Stored, the row per source is known to be small, so the fact isn't shuffled on its few, very uneven sources.
+    lineage, _ = spill(sources.join(last_loads, "id_fonte", "full"))
+    return lookup(fact, lineage, ["id_fonte"])
 
 
 def slice_amendments(
