@@ -68,7 +68,7 @@ def parse_day(text: str):
 def csv_records(file: dict, required: str) -> list[dict | None] | None:
     """A file's records by column name, None for one with a wrong field count; None if it can't be read."""
     try:
-        text = file["conteudo"].decode(file["codificacao"]).removeprefix("﻿")
+        text = file["conteudo"].decode(file["codificacao"]).removeprefix("\ufeff")
     except UnicodeDecodeError:
         return None
     lines = [line for line in csv.reader(io.StringIO(text, newline=""), delimiter=";") if line]

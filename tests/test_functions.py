@@ -39,7 +39,7 @@ def test_ratio_is_exact_and_null_where_it_cannot_be_given(spark, pairs):
     assert [row[0] for row in rows.collect()] == [exact(*pair) for pair in pairs]
 
 
-NAMES = ["São Paulo", "ESPÍRITO  Santo ", "São José", "Straße Œuvre Łódź", "İzmir", "ΟΔΌΣ", "Йошкар-Ола"]
+NAMES = ["São Paulo", "ESPÍRITO  Santo ", "Sa\u0303o Jose\u0301", "Straße Œuvre Łódź", "İzmir", "ΟΔΌΣ", "Йошкар-Ола"]
 NAMES += ["Việt Nam", "한국어 이름", "ガ𝐀😀x", "d'Oeste 2", "a a", "", " - "]
 
 
@@ -50,7 +50,7 @@ def test_fold_matches_unicode_decomposition(spark):
 
 
 def test_normalize_name_collapses_any_white_space(spark):
-    assert evaluate(spark, "string", ["\t Zé  DA\nSilva "], normalize_name("x")) == ["ze da silva"]
+    assert evaluate(spark, "string", ["\t Zé\u00a0 DA\nSilva "], normalize_name("x")) == ["ze da silva"]
 
 
 def test_trigrams_are_those_of_each_padded_word(spark):
