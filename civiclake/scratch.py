@@ -33,8 +33,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Materialize `rows` and evaluate the named SQL aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    observed, observation = _observed(rows, aggregates)
     return materialize(observed), observation.get
 
 
@@ -51,7 +50,18 @@ def spill(rows: DataFrame) -> tuple[DataFrame, int]:
     estimate. That matters in two places. A result that turns out small is broadcast to the large table it is joined
     with, which then isn't shuffled. And in a loop, estimates multiply at every join until planning stalls.
     """
-    spark, written = rows.sparkSession, Observation()
-    folder = fresh_folder(spark, "spill")
-    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), written.get["rows"]
+    stored, measures = spill_measured(rows, rows_seen="count(*)")
+    return stored, measures["rows_seen"]
+
+
+def spill_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Spill `rows` and evaluate the named SQL aggregates over them in the same pass."""
+    observed, observation = _observed(rows, aggregates)
+    folder = fresh_folder(rows.sparkSession, "spill")
+    observed.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
+
+
+def _observed(rows: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())), observation
