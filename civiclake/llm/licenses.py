@@ -113,7 +113,7 @@ def _spellings_pattern(key: list[str]) -> str:
 
 
 class Scanner:
-    """Aligns each template with the stretch of text around every occurrence of one of its key phrases."""
+    """Pins a template to every occurrence of one of its key phrases, and aligns the words on either side."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
         self.templates, self.min_coverage = templates, min_coverage
@@ -121,8 +121,9 @@ class Scanner:
         owners = defaultdict(list)
         for number, template in enumerate(templates):
             wording = _spaced(self.template_words[number])
-            for key in (_spaced(_split(key)[0]) for key in template.keys):
-                owners[key].append((number, wording.count(" ", 0, wording.index(key) + len(key) - 1)))
+            for key, _ in map(_split, template.keys):
+                first = wording.count(" ", 0, wording.index(_spaced(key)))
+                owners[_spaced(key)].append((number, range(first, first + len(key))))
         self.keys = ahocorasick.Automaton()
         for key, owned_by in owners.items():
             self.keys.add_word(key, owned_by)
@@ -146,20 +147,22 @@ class Scanner:
 
     def _alignments(self, words: list[str]) -> Iterator[tuple[int, int, int, int, float]]:
         """For each good alignment: missing less aligned words, template, first and last word, and coverage."""
-        for number, origin in set(self._placements(words)):
+        for number, key, found in self._placements(words):
             wanted = self.template_words[number]
             slack = len(wanted) // 4 + 3
-            start = max(origin - slack, 0)
-            pairs = patience_align(words[start : origin + len(wanted) + slack], wanted)
-            if pairs and (coverage := len(pairs) / len(wanted)) >= self.min_coverage:
-                yield len(wanted) - 2 * len(pairs), number, start + pairs[0][0], start + pairs[-1][0], coverage
-
-    def _placements(self, words: list[str]) -> Iterator[tuple[int, int]]:
-        """For each key phrase in a text: a template that has it, and the word at which that template would begin."""
+            start, end = max(found.start - key.start - slack, 0), found.stop + len(wanted) - key.stop + slack
+            before = patience_align(words[start : found.start], wanted[: key.start])
+            after = patience_align(words[found.stop : end], wanted[key.stop :])
+            aligned = [*(start + at for at, _ in before), *found, *(found.stop + at for at, _ in after)]
+            if (coverage := len(aligned) / len(wanted)) >= self.min_coverage:
+                yield len(wanted) - 2 * len(aligned), number, aligned[0], aligned[-1], coverage
+
+    def _placements(self, words: list[str]) -> Iterator[tuple[int, range, range]]:
+        """For each key phrase in a text: a template that has it, and its place in that template and in the text."""
         wording, counted_to, words_before = _spaced(words), 0, 0
         for end, owned_by in self.keys.iter(wording) if self.templates else ():
             counted_to, words_before = end, words_before + wording.count(" ", counted_to, end)
-            yield from ((number, words_before - key_end) for number, key_end in owned_by)
+            yield from ((number, key, range(words_before - len(key), words_before)) for number, key in owned_by)
 
 
 def _spaced(words: list[str]) -> str:
