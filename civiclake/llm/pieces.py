@@ -31,7 +31,7 @@ from civiclake.llm.arrays import (
 from civiclake.llm.documents import text_bytes, with_computed
 
 # Words up to each of these lengths work through their agendas side by side. A longer word gets a heap of its own.
-_AGENDA_WIDTHS = (2, 4, 6, 8, 12, 16, 32, 64)
+AGENDA_WIDTHS = (2, 4, 6, 8, 12, 16, 32, 64)
 _OFFSET_BITS = 6
 _NO_CANDIDATE = np.iinfo(np.int32).max
 _ABSORBED = -1
@@ -49,7 +49,7 @@ def encode_pieces(documents: DataFrame, model_file: str, dropout: float = 0.1, s
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
-    encode = partial(_encode, Vocabulary(model_file), int(dropout * (1 << 63)))
+    encode = partial(_encode, Vocabulary(model_file), dropout)
     key = F.xxhash64(F.lit(seed).cast("bigint"), F.col("doc_id").cast("bigint"))
     return with_computed(documents, "piece_ids array<int>", lambda: encode, text_bytes(), key)
 
@@ -107,15 +107,17 @@ class Vocabulary:
         return self.pairs.get_indexer(left.astype(np.int64) * self.size + right)
 
 
-class _Segmentation:
+class Segmentation:
     """The symbols of some texts, each stored at the position of its first character.
 
     No piece spans two characters that are never neighbours in the vocabulary, so the stretches between such places,
     which are roughly words, have independent agendas.
     """
 
-    def __init__(self, vocabulary: Vocabulary, points: np.ndarray, offsets: np.ndarray, keys: np.ndarray, cutoff: int):
-        self.vocabulary, self.cutoff = vocabulary, cutoff
+    def __init__(
+        self, vocabulary: Vocabulary, points: np.ndarray, offsets: np.ndarray, keys: np.ndarray, dropout: float
+    ) -> None:
+        self.vocabulary, self.cutoff = vocabulary, int(dropout * (1 << 63))
         self.symbols = vocabulary.character_ids.take(points, mode="clip")
         lengths = np.diff(offsets)
         self.salts = np.repeat(keys, lengths) + counting_within(lengths).view(np.uint64) * GOLDEN
@@ -128,7 +130,7 @@ class _Segmentation:
     def merge_all(self) -> np.ndarray:
         edges = np.flatnonzero(self.opens_word)
         starts, lengths, shortest = edges[:-1], np.diff(edges), 2
-        for width in _AGENDA_WIDTHS:
+        for width in AGENDA_WIDTHS:
             chosen = (shortest <= lengths) & (lengths <= width)
             self._merge_side_by_side(starts[chosen], lengths[chosen], width)
             shortest = width + 1
@@ -190,11 +192,11 @@ class _Segmentation:
         return after
 
 
-def _encode(vocabulary: Vocabulary, cutoff: int, texts: pa.Array, keys: pa.Array) -> list[pa.Array]:
+def _encode(vocabulary: Vocabulary, dropout: float, texts: pa.Array, keys: pa.Array) -> list[pa.Array]:
     prefixed = [text and f" {text}" for text in decoded(texts)]
     joined, offsets = "".join(prefixed), offsets_of(list(map(len, prefixed)))
     points = np.frombuffer(joined.encode("utf-32-le"), "<i4")
-    symbols = _Segmentation(vocabulary, points, offsets, keys.to_numpy().view(np.uint64), cutoff).merge_all()
+    symbols = Segmentation(vocabulary, points, offsets, keys.to_numpy().view(np.uint64), dropout).merge_all()
 
     positions = np.flatnonzero(symbols != _ABSORBED)
     symbols = symbols[positions]
