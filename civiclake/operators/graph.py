@@ -12,28 +12,30 @@ from civiclake.scratch import materialize, spill
 MAX_ARCS_IN_MEMORY = 2_000_000
 
 
-def connected_components(edges: DataFrame, max_arcs: int = MAX_ARCS_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame, max_arcs: int = MAX_ARCS_IN_MEMORY, count: int | None = None) -> DataFrame:
     """Label the nodes of a two-column edge list, as (`node`, `component`); the label is one of the members.
 
-    Each pass collapses whatever a partition can connect by itself into one root, then links the roots that
-    different partitions gave to the same node. Roots are picked by a fresh random rank, so the graph shrinks
-    by a constant factor per pass and even a single long chain needs only logarithmically many. Any split of the
-    arcs is correct, so a node with a third of all edges is simply spread over several tasks.
+    Each pass collapses whatever a task can connect by itself into one root, then links the roots that different tasks
+    gave to the same node. Roots are picked by a fresh random rank, so the graph shrinks by a constant factor per pass
+    and even a single long chain needs only logarithmically many. The last pass is the one with at most `max_arcs`
+    left. Any split of the arcs is correct, so a node with a third of all edges is simply spread over several tasks.
+
+    Edges that are stored already need not be stored again: pass their `count`, or a bound on it.
     """
-    node_type = edges.schema[0].dataType.simpleString()
-    levels, remaining = [], True
-    while remaining:
+    node_type, levels = edges.schema[0].dataType.simpleString(), []
+    if count is None:
+        edges, count = spill(edges.toDF("a", "b"))
+    while True:
         arcs = edges.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        label = partial(label_arcs, seed=len(levels), max_arcs=max_arcs)
-        roots = materialize(
-            arcs.hint("rebalance", "node")
-            .sortWithinPartitions("node")
-            .mapInPandas(label, f"node {node_type}, root {node_type}")
-        )
+        label, schema = partial(label_arcs, seed=len(levels), max_arcs=max_arcs), f"node {node_type}, root {node_type}"
+        if 2 * count <= max_arcs:
+            levels.append(spill(arcs.coalesce(1).mapInPandas(label, schema).toDF("node", "component"))[0])
+            break
+        roots = materialize(arcs.hint("rebalance", "node").sortWithinPartitions("node").mapInPandas(label, schema))
         chosen = F.min("root").alias("component")
         levels.append(roots.groupBy("node").agg(chosen))
         rivals = with_group_totals(roots, ["node"], chosen).where("root != component")
-        edges, remaining = spill(rivals.select("root", "component").distinct())
+        edges, count = spill(rivals.select("root", "component").distinct())
 
     labels = levels.pop()
     for finer in reversed(levels):
