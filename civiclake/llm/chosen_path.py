@@ -1,9 +1,11 @@
 """The chosen-path search for similar sets, after Christiani, Pagh and Sivertsen, "Scalable and robust set similarity
 join" (2018).
 
-Each node of a tree picks a few minwise tokens of its own, and its members go to the child that their values name. Similar
-sets tend to stay together. A node that has become small is compared exhaustively; a large one branches again, twice
-over, so that depth costs little recall. Independent trees are grown until the target recall is met.
+Each node of a tree picks a few minwise tokens of its own, and its members go to the child that their values name.
+Similar sets tend to stay together. A node that has become small is compared exhaustively; a large one branches again,
+twice over, so that depth costs little recall. Independent trees are grown until the target recall is met.
+
+Spark branches the nodes that are too large for a task. A task then grows the subtree below each of the others.
 """
 
 import math
@@ -17,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.arrays import opens_run
+from civiclake.llm.arrays import flat_bytes, opens_run
 from civiclake.llm.documents import SLICE_BYTES, whole_groups
-from civiclake.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE, agreeing_sketches
+from civiclake.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE
 from civiclake.operators.joins import join_nulls_equal, union_all
 from civiclake.scratch import spill_measured
 
@@ -51,28 +53,30 @@ def plan_forest(threshold: float, recall: float) -> Forest:
     return Forest(next(trees for trees in count(1) if lost_in_tree**trees @ sharing <= 1 - recall), min_tokens)
 
 
-def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
+def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int, node_size: int) -> DataFrame:
     """Edges (`member`, `root`) that connect the sets (`member`, `sketch`) which may be similar.
 
-    Each node gives at most one edge per member, never all its pairs. A node that is still large at the last level is
-    a crowd of near copies, which more tokens would not part. All its members are connected.
+    Each node gives one edge per member, with the node's `size`, and never all its pairs. A task takes nodes of up to
+    `node_size` members. A node that is still no leaf at the last level is a crowd of near copies, which more tokens
+    would not part. All its members are connected.
     """
     sketches = sets.select("member", "sketch")
-    growing, branches, leaves = sketches.withColumn("node", F.lit(0)), forest.trees, []
-    for _ in range(LEVELS):
+    growing, branches, handy = sketches.withColumn("node", F.lit(0)), forest.trees, []
+    for levels_below in reversed(range(LEVELS)):
         placed, measures = spill_measured(_shared_children(growing, branches), largest="coalesce(max(size), 0)")
-        leaves.append(placed.where(F.col("size") <= leaf_size))
-        crowded = placed.where(F.col("size") > leaf_size)
-        if measures["largest"] <= leaf_size:
+        handy.append(placed.where(F.col("size") <= node_size).withColumn("levels", F.lit(levels_below)))
+        crowded = placed.where(F.col("size") > node_size)
+        if measures["largest"] <= node_size:
             break
         growing, branches = crowded.join(sketches, "member"), BRANCHES
 
-    # Most trees find the same small groups, and each group is compared once.
-    groups = union_all(leaves).groupBy("node").agg(F.sort_array(F.collect_list("member")).alias("members"))
-    members = groups.select("members").distinct().selectExpr("xxhash64(members) AS group", "explode(members) AS member")
-    agreeing = partial(agreeing_sketches, min_tokens=forest.min_tokens)
-    compared = link_within_groups(members.join(sketches, "member"), "sketch", agreeing, "member")
-    return union_all(each.select("member", "root") for each in (compared, crowded))
+    # Most trees find the same leaves, and each is compared once.
+    nodes = union_all(handy).groupBy("node", "levels").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    group = f"xxhash64(members, levels, if(size(members) > {leaf_size}, node, 0)) AS group"
+    members = nodes.selectExpr(group, "levels", "members").distinct().withColumn("member", F.explode("members"))
+    subtree = partial(_grow_subtree, min_tokens=forest.min_tokens, leaf_size=leaf_size)
+    grown = link_within_groups(members.drop("members").join(sketches, "member"), "sketch", subtree, "member")
+    return union_all(each.select("member", "root", "size") for each in (grown, crowded))
 
 
 def _shared_children(nodes: DataFrame, branches: int) -> DataFrame:
@@ -89,25 +93,56 @@ def _shared_children(nodes: DataFrame, branches: int) -> DataFrame:
     return join_nulls_equal(children, shared, ["node"])
 
 
+def _grow_subtree(node: pa.RecordBatch, min_tokens: int, leaf_size: int) -> np.ndarray:
+    """For each member of a node, the first member that the subtree below connects it with."""
+    sketches = flat_bytes(node["sketch"])[0].view(TOKEN_TYPE).reshape(-1, SKETCH_TOKENS)
+    roots, chance = np.arange(len(sketches)), np.random.default_rng(abs(node["group"][0].as_py()))
+
+    def unite(members: np.ndarray) -> None:
+        roots[np.isin(roots, roots[members], kind="table")] = roots[members].min()
+
+    def grow(members: np.ndarray, levels: int) -> None:
+        if np.ptp(roots[members]) == 0:
+            return
+        tokens = sketches[members]
+        if len(members) <= leaf_size:
+            firsts = first_connected((tokens[:, None] == tokens).sum(axis=2, dtype=np.int16) >= min_tokens)
+            for first in np.flatnonzero(np.bincount(firsts) > 1):
+                unite(members[firsts == first])
+        elif levels == 0:
+            unite(members)
+        else:
+            for chosen in chance.integers(SKETCH_TOKENS, size=(BRANCHES, TOKENS_PER_BRANCH)):
+                order = np.lexsort(tokens[:, chosen].T)
+                for child in np.split(members[order], np.flatnonzero(opens_run(*tokens[:, chosen][order].T))[1:]):
+                    grow(child, levels - 1)
+
+    grow(roots.copy(), node["levels"][0].as_py())
+    return roots
+
+
 def link_within_groups(
-    rows: DataFrame, content: str, compare: Callable[[pa.Array], np.ndarray], order: str
+    rows: DataFrame, content: str, connect: Callable[[pa.RecordBatch], np.ndarray], order: str
 ) -> DataFrame:
-    """Compare the `content` of all rows of each `group`, which must be small, and give each `member` a `root`.
+    """Give each `member` the `size` of its `group`, which must fit in a task, and a `root` within it.
 
-    `compare` returns a matrix of links. The root is the first member by `order` that the links connect it with.
+    `connect` gets a group's rows sorted by `order`, and returns the position of each one's root. `content` names the
+    column whose bytes decide how many groups are held at once.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "group", content, SLICE_BYTES):
-            edges, contents = [*np.flatnonzero(opens_run(batch["group"].to_numpy())), len(batch)], batch[content]
-            roots = [first + _first_connected(compare(contents[first:end])) for first, end in zip(edges, edges[1:])]
-            yield pa.record_batch({"member": batch["member"], "root": batch["member"].take(np.concatenate(roots))})
+            firsts = np.flatnonzero(opens_run(batch["group"].to_numpy()))
+            sizes, members = np.diff(firsts, append=len(batch)), batch["member"]
+            roots = np.concatenate([first + connect(batch.slice(first, size)) for first, size in zip(firsts, sizes)])
+            yield pa.record_batch({"member": members, "root": members.take(roots), "size": np.repeat(sizes, sizes)})
 
     ordered = rows.repartition("group").sortWithinPartitions("group", F.expr(order))
-    return ordered.select("group", "member", content).mapInArrow(link, "member bigint, root bigint")
+    return ordered.mapInArrow(link, "member bigint, root bigint, size bigint")
 
 
-def _first_connected(linked: np.ndarray) -> np.ndarray:
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it reaches."""
     roots = np.full(len(linked), -1)
     for root in range(len(linked)):
         reached = [root] if roots[root] < 0 else []

@@ -9,17 +9,20 @@ the hub are connected already. Only the others are then compared with every bloc
 linear work and no link is lost.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.chosen_path import candidate_links, link_within_groups, plan_forest
+from civiclake.llm.chosen_path import candidate_links, first_connected, link_within_groups, plan_forest
 from civiclake.llm.documents import KEY, attach, keyed_texts, text_bytes, with_computed
 from civiclake.llm.shingles import SKETCH_SCHEMA, similar_texts, sketch_texts
 from civiclake.operators.graph import connected_components
-from civiclake.operators.joins import join_nulls_equal, lookup, with_group_totals
+from civiclake.operators.joins import join_nulls_equal, lookup, union_all, with_group_totals
 from civiclake.operators.latest import top_per_key
 from civiclake.scratch import spill, spill_measured
 
@@ -34,18 +37,19 @@ def mark_near_duplicates(
     shingle_words: int = 5,
     recall: float = 0.9999,
     leaf_size: int = 64,
+    node_size: int = 16_384,
     block_size: int = 768,
 ) -> DataFrame:
     """Add `n_shingles`, `component_id`, `kept` and `n_rows`.
 
     Two documents are linked when the Jaccard similarity of their shingle sets is at least `threshold`; equality
     counts. Each such pair is found with probability `recall` or more, and no other pair is ever linked.
-    `component_id` is the least `doc_id` that links reach, and `kept` marks that document. `leaf_size` and `block_size`
-    bound how many sketches and texts are compared at once.
+    `component_id` is the least `doc_id` that links reach, and `kept` marks that document. Tree nodes of up to
+    `leaf_size` sketches are compared exhaustively. A task holds `node_size` sketches or two blocks of `block_size` texts.
 
-    Null, empty and blank texts have no shingles, are linked with nothing and are kept. Rows equal in id and text are one
-    document, which `n_rows` counts; texts that share an id are separate documents. A null id ranks last. Texts of any
-    length are read whole. Clashing columns and empty tables are treated as `civiclake.llm.documents` describes.
+    Null, empty and blank texts have no shingles, are linked with nothing and are kept. Rows equal in id and text are
+    one document, which `n_rows` counts; texts that share an id are separate documents. A null id ranks last. Texts of
+    any length are read whole. Clashing columns and empty tables are treated as `civiclake.llm.documents` describes.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
@@ -56,10 +60,12 @@ def mark_near_duplicates(
     firsts = top_per_key(rows.where("n_shingles > 0"), ["fingerprint"], "doc_id NULLS LAST, text_hash", 1, "place")
     sets, _ = spill(firsts.drop("place"))
 
-    candidates, _ = spill(candidate_links(sets, plan_forest(threshold, recall), leaf_size))
-    similar = partial(similar_texts, width=shingle_words, threshold=Fraction(threshold).limit_denominator(10**6))
-    links = _confirmed_links(_neighbourhood_texts(candidates, sets, documents, block_size), similar)
-    return attach(documents, _verdicts(rows, sets, links), "inner")
+    def connect(block: pa.RecordBatch) -> np.ndarray:
+        return first_connected(similar_texts(block["text"], shingle_words, Fraction(threshold).limit_denominator()))
+
+    candidates = candidate_links(sets, plan_forest(threshold, recall), leaf_size, node_size)
+    components = _confirmed_components(_neighbourhood_texts(candidates, sets, documents, block_size), connect)
+    return attach(documents, _verdicts(rows, sets, components), "inner")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -74,15 +80,19 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 def _neighbourhood_texts(candidates: DataFrame, sets: DataFrame, documents: DataFrame, block_size: int) -> DataFrame:
     """Each candidate's text and its `share` of a block, with the `hub` and number of `blocks` of its neighbourhood.
 
-    The hub is the member that the trees placed in most nodes: the closer to a crowd's centre, the longer a set stays.
+    The hub is the member with the most company in the trees: the nearer a set is to a crowd's centre, the more often
+    it branches with the crowd.
     """
-    neighbourhoods = connected_components(candidates.where("member != root").distinct()).toDF("member", "component")
+    candidates, count = spill(candidates)
+    neighbourhoods = connected_components(candidates.where("member != root").drop("size"), count=count)
+    known = union_all([neighbourhoods.toDF("member", "component"), candidates, sets.select("member", *KEY, "n_shingles")])
     members = (
-        neighbourhoods.join(candidates.groupBy("member").agg(F.count("*").alias("nodes")), "member")
-        .join(sets.select("member", *KEY, "n_shingles"), "member")
+        known.groupBy("member")
+        .agg(F.sum("size").alias("company"), *(F.max(name).alias(name) for name in ("component", *KEY, "n_shingles")))
+        .where("component IS NOT NULL")
         .withColumn("share", F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT, F.lit(1)) / block_size)
     )
-    hub = F.max(F.struct("nodes", "member"))["member"].alias("hub")
+    hub = F.max(F.struct("company", "member"))["member"].alias("hub")
     described = with_group_totals(members, ["component"], hub, _blocks_needed().alias("blocks"))
     texts = attach(documents.select("doc_id", "text"), described, "inner")
     return texts.select("member", "hub", "blocks", "share", text_bytes().alias("text")).dropDuplicates(["member"])
@@ -93,7 +103,8 @@ def _blocks_needed() -> Column:
     return F.ceil(F.sum(F.least("share", F.lit(1)).cast("decimal(12, 9)"))).cast("int")
 
 
-def _confirmed_links(members: DataFrame, similar) -> DataFrame:
+def _confirmed_components(members: DataFrame, connect: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """(`member`, `component`) for the linked members. A component is named after one of them, which may be left out."""
     members, measures = spill_measured(members, most_blocks="coalesce(max(blocks), 0)")
 
     def own(blocks: str) -> Column:
@@ -107,25 +118,24 @@ def _confirmed_links(members: DataFrame, similar) -> DataFrame:
         return spread.select(F.xxhash64("hub", "across", "down").alias("group"), "member", "hub", "text")
 
     def link(rows: DataFrame) -> DataFrame:
-        return link_within_groups(rows, "text", similar, "member != hub")
+        return link_within_groups(rows, "text", connect, "member != hub").where("member != root").drop("size")
 
     with_hub = F.when(F.col("member") == F.col("hub"), every("blocks")).otherwise(own("blocks"))
-    links = link(tiles(members, with_hub, F.lit([0])))
+    links, _ = spill(link(tiles(members, with_hub, F.lit([0]))))
     if measures["most_blocks"] > 1:
-        links, _ = spill(links)
         large = members.where("blocks > 1")
-        loose, n_loose = spill(large.join(links, "member").where("root != hub"))
+        loose, n_loose = spill(large.join(links.toDF("member", "hub"), ["member", "hub"], "left_anti"))
         if n_loose:
             counts = loose.groupBy("hub").agg(_blocks_needed().alias("loose_blocks"))
             large, loose = (join_nulls_equal(rows, counts, ["hub"]) for rows in (large, loose))
             everyone = tiles(large, own("blocks"), every("loose_blocks"))
-            links = links.union(link(everyone.union(tiles(loose, every("blocks"), own("loose_blocks")))))
-    return links.where("member != root")
+            further = link(everyone.union(tiles(loose, every("blocks"), own("loose_blocks"))))
+            links = connected_components(links.union(further))
+    return links.toDF("member", "component")
 
 
-def _verdicts(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+def _verdicts(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     """One row per `KEY`, with the columns that `mark_near_duplicates` adds."""
-    components = connected_components(links).toDF("member", "component")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), *KEY)
     labelled = lookup(sets.select("member", "fingerprint", rank.alias("rank")), components, ["member"])
     led = with_group_totals(

@@ -50,12 +50,6 @@ def sketch_texts(texts: pa.Array, width: int) -> tuple:
     )
 
 
-def agreeing_sketches(sketches: pa.Array, min_tokens: int) -> np.ndarray:
-    """A matrix that says which sketches have at least `min_tokens` tokens in common."""
-    tokens = flat_bytes(sketches)[0].view(TOKEN_TYPE).reshape(-1, SKETCH_TOKENS)
-    return (tokens[:, None] == tokens).sum(axis=2, dtype=np.int16) >= min_tokens
-
-
 def similar_texts(texts: pa.Array, width: int, threshold: Fraction) -> np.ndarray:
     """A matrix that says which texts' full sets have a Jaccard similarity of at least `threshold`.
 

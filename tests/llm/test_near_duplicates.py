@@ -50,13 +50,15 @@ def test_the_threshold_is_exact_and_chains_join(spark):
     assert verdicts(mark_near_duplicates(documents(spark, texts), 0.85)) == by_brute_force(texts, 85)
 
 
-def test_a_crowd_cut_into_blocks_loses_no_link(spark, spread):
+@pytest.mark.parametrize("node_size", [10, 1000])
+def test_a_crowd_cut_into_blocks_loses_no_link(spark, spread, node_size):
     base, drifted = prose("crowd", 400), edited(prose("crowd", 400), "drift", 8)
     texts = [edited(base, seed, 1 + seed % 9) for seed in range(120)] + [edited(drifted, seed, 1) for seed in range(30)]
     texts += [prose("copies", 50)] * 100 + [prose(seed, 30) for seed in range(50)]
     expected = by_brute_force(texts, 85)
     assert len({group for _, group, _ in expected[:150]}) > 10
-    assert verdicts(mark_near_duplicates(documents(spark, texts), 0.85, leaf_size=4, block_size=20)) == expected
+    marked = mark_near_duplicates(documents(spark, texts), 0.85, leaf_size=4, node_size=node_size, block_size=20)
+    assert verdicts(marked) == expected
 
 
 def test_sketches_estimate_similarity_with_independent_tokens():
@@ -70,7 +72,7 @@ def test_trees_add_recall_up_to_the_target(spark):
     sets = frame(spark, "member bigint, sketch binary", enumerate(sketches(pairs_at_the_threshold(400))))
 
     def recall(forest: Forest) -> float:
-        return candidate_links(sets, forest, 64).where("member != root").distinct().count() / 400
+        return candidate_links(sets, forest, 64, 1000).where("member != root").distinct().count() / 400
 
     forest = plan_forest(0.85, 0.99)
     assert recall(forest._replace(trees=1)) == pytest.approx(0.85**3, abs=0.08)
