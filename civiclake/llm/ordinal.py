@@ -5,14 +5,18 @@ P(grade > k) = sigmoid(score - threshold[k]). Sharing the weights keeps those pr
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-# A feature that correlates this strongly with some grade is penalised at the nominal rate.
-_STRONG_CORRELATION = 0.3
+from civiclake.llm.arrays import offsets_of
+
+# A feature whose correlation with some grade is this many standard errors from zero is penalised at the nominal rate.
+_STRONG_EVIDENCE = 6.0
+# About the curvature of one example's loss near the optimum. It only sets the scale on which the optimiser steps.
+_TYPICAL_CURVATURE = 0.01
 
 
 class Features(NamedTuple):
@@ -28,8 +32,8 @@ class Features(NamedTuple):
         products[filled] = np.add.reduceat(weights.take(self.columns) * self.values, self.offsets[:-1][filled])
         return products
 
-    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, np.repeat(row_weights, np.diff(self.offsets)) * self.values)
+    def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
+        return np.bincount(self.columns, np.repeat(row_weights, np.diff(self.offsets)) * self.values, width)
 
 
 @dataclass(frozen=True)
@@ -53,46 +57,71 @@ class OrdinalModel:
 
 
 def fit_cumulative_link(
-    features: Features, ratings: np.ndarray, width: int, penalty: float = 0.01, max_steps: int = 150
+    batches: Sequence[Features],
+    ratings: np.ndarray,
+    width: int,
+    penalty: float = 0.01,
+    max_features: int = 1 << 15,
+    max_steps: int = 150,
 ) -> OrdinalModel:
-    """Maximise the likelihood of the ratings under a ridge penalty. `width` is the number of columns.
+    """Maximise the likelihood of the ratings of all examples in `batches`, which have `width` columns.
 
-    There are far more features than ratings, so each feature is penalised less the more it correlates with a grade.
-    The thresholds stay ordered because the gaps between them are fitted as logarithms.
+    There are far more features than ratings. So only the `max_features` whose link to some grade is surest get a
+    weight, and the ridge penalty on each is lighter the surer that link is. The thresholds stay ordered because the
+    gaps between them are fitted as logarithms.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
     weights, cuts = np.zeros(width, np.float32), len(grades) - 1
     if not cuts:
         return OrdinalModel(grades, np.zeros(0), weights)
-    used = np.bincount(features.columns, minlength=width) > 0
-    features = features._replace(columns=(np.cumsum(used) - 1)[features.columns])
-    scales = (_best_correlations(features, levels) / _STRONG_CORRELATION) ** 2
+    evidence, squares = _evidence(batches, levels, width)
+    used = np.argsort(-evidence, kind="stable")[: min(max_features, np.count_nonzero(evidence > 1e-3))]
+    features, penalties = _only_columns(batches, used, width), penalty * (_STRONG_EVIDENCE / evidence[used]) ** 4
+    scales = 1 / np.sqrt(penalties + _TYPICAL_CURVATURE * squares[used])
 
     def thresholds(point: np.ndarray) -> np.ndarray:
         return np.cumsum([point[0], *np.exp(point[1:cuts])])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        free, edges = point[cuts:], np.array([-np.inf, *thresholds(point), np.inf])
-        scores = features.times(free * scales)
+        fitted, edges = point[cuts:] * scales, np.array([-np.inf, *thresholds(point), np.inf])
+        scores = features.times(fitted)
         reaches, exceeds = _sigmoid(scores - edges[levels]), _sigmoid(scores - edges[levels + 1])
         likelihood = np.maximum(reaches - exceeds, 1e-12)
         from_above, from_below = (np.bincount(levels, tail * (1 - tail) / likelihood) for tail in (reaches, exceeds))
         by_gap = np.cumsum((from_above[1:] - from_below[:-1])[::-1])[::-1] * [1, *np.exp(point[1:cuts])]
-        by_weight = features.column_sums(reaches + exceeds - 1) * scales + penalty * free
-        return penalty / 2 * free @ free - np.log(likelihood).sum(), np.concatenate((by_gap, by_weight))
+        by_weight = (features.column_sums(reaches + exceeds - 1, len(used)) + penalties * fitted) * scales
+        return penalties @ fitted**2 / 2 - np.log(likelihood).sum(), np.concatenate((by_gap, by_weight))
 
     best = _minimize(objective, np.zeros(cuts + len(scales)), max_steps)
     weights[used] = best[cuts:] * scales
     return OrdinalModel(grades, thresholds(best), weights)
 
 
-def _best_correlations(features: Features, levels: np.ndarray) -> np.ndarray:
-    """Each column's largest absolute correlation with having one particular grade."""
-    totals = features.column_sums(np.ones(len(levels)))
-    spread = np.bincount(features.columns, np.square(features.values, dtype=float)) - totals**2 / len(levels)
-    centred = ((levels == level) - np.mean(levels == level) for level in range(levels.max() + 1))
-    covariances = [np.abs(features.column_sums(each)) / np.linalg.norm(each) for each in centred]
-    return np.max(covariances, axis=0) / np.sqrt(np.maximum(spread, 1e-9))
+def _evidence(batches: Sequence[Features], levels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each column's strongest correlation with having one particular grade, in standard errors; its sum of squares."""
+    shares = np.bincount(levels)[:, None] / len(levels)
+    sums, squares, unseen = np.zeros((len(shares), width)), np.zeros(width), levels
+    for batch in batches:
+        own, unseen = np.split(unseen, [len(batch.offsets) - 1])
+        squares += np.bincount(batch.columns, np.square(batch.values, dtype=float), width)
+        for level, level_sums in enumerate(sums):
+            level_sums += batch.column_sums(own == level, width)
+    totals = sums.sum(axis=0)
+    variances = np.maximum(squares / len(levels) - np.square(totals / len(levels)), 1e-12)
+    sums -= shares * totals
+    sums /= np.sqrt(shares * (1 - shares) * len(levels))
+    return np.abs(sums, out=sums).max(axis=0) / np.sqrt(variances), squares
+
+
+def _only_columns(batches: Sequence[Features], used: np.ndarray, width: int) -> Features:
+    """All examples in one matrix, whose columns are those `used`."""
+    renumbered, parts = np.full(width, -1), []
+    renumbered[used] = np.arange(len(used))
+    for offsets, columns, values in batches:
+        kept = np.flatnonzero(renumbered[columns] >= 0)
+        parts.append((np.diff(np.searchsorted(kept, offsets)), renumbered[columns[kept]], values[kept]))
+    lengths, columns, values = map(np.concatenate, zip(*parts))
+    return Features(offsets_of(lengths), columns, values)
 
 
 def _minimize(objective: Callable, point: np.ndarray, max_steps: int) -> np.ndarray:

@@ -12,6 +12,7 @@ from civiclake.llm.words import WordSplitter
 
 FEATURE_BITS = 20
 _LONGEST_SHAPE = 12
+_EXAMPLES_AT_ONCE = 1000
 
 
 def train_grader(
@@ -32,9 +33,12 @@ def train_grader(
     if not table.num_rows:
         return OrdinalModel(np.array([float(default_grade)]), np.zeros(0), np.zeros(1 << FEATURE_BITS, np.float32))
 
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    features = Features(offsets_of(columns.value_lengths()), columns.flatten().to_numpy(), values.flatten().to_numpy())
-    return fit_cumulative_link(features, table["grade"].to_numpy(), 1 << FEATURE_BITS)
+    batches = [_as_features(batch["columns"], batch["values"]) for batch in table.to_batches(_EXAMPLES_AT_ONCE)]
+    return fit_cumulative_link(batches, table["grade"].to_numpy(), 1 << FEATURE_BITS)
+
+
+def _as_features(columns: pa.Array, values: pa.Array) -> Features:
+    return Features(offsets_of(columns.value_lengths()), columns.flatten().to_numpy(), values.flatten().to_numpy())
 
 
 def grade_documents(

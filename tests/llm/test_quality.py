@@ -16,7 +16,7 @@ def test_fit_recovers_the_weights_and_thresholds_that_made_the_ratings(tmp_path)
     ratings = 1.0 + np.searchsorted(thresholds, values @ weights + chance.logistic(size=len(values)))
     features = Features(np.arange(len(values) + 1) * 3, np.tile(np.arange(3), len(values)), values.ravel())
 
-    fit_cumulative_link(features, ratings, 3).save(tmp_path / "model.npz")
+    fit_cumulative_link([features], ratings, 3).save(tmp_path / "model.npz")
     model = OrdinalModel.load(tmp_path / "model.npz")
     assert list(model.grades) == [1, 2, 3, 4, 5]
     assert np.allclose(model.weights, weights, atol=0.1) and np.allclose(model.thresholds, thresholds, atol=0.1)
@@ -30,7 +30,7 @@ def test_held_out_documents_are_graded_well(spark, large_dir):
     graded = grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model, CLEAN)
     means = graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int")), F.avg("expected_grade")).orderBy("grade")
     _, kept, expected = zip(*means.collect())
-    assert kept[CLEAN] > 0.98 and kept[JUNK] < 0.02 and kept[TOXIC] < 0.4
+    assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.02 and kept[TOXIC] < 0.25
     assert expected[JUNK] < 0.5 < expected[TOXIC] < 1.5 < expected[CLEAN]
 
 
