@@ -7,6 +7,7 @@ a retried task or another partitioning gives the same pieces.
 """
 
 import heapq
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -28,13 +29,14 @@ from civiclake.llm.arrays import (
     mix_one,
     offsets_of,
 )
-from civiclake.llm.documents import text_bytes, with_computed
+from civiclake.llm.documents import SLICE_BYTES, text_bytes, with_computed
 
 # Words up to each of these lengths work through their agendas side by side. A longer word gets a heap of its own.
 AGENDA_WIDTHS = (2, 4, 6, 8, 12, 16, 32, 64)
 _OFFSET_BITS = 6
 _NO_CANDIDATE = np.iinfo(np.int32).max
 _ABSORBED = -1
+_LONGEST_SEARCH = 100
 
 
 def encode_pieces(documents: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
@@ -49,7 +51,7 @@ def encode_pieces(documents: DataFrame, model_file: str, dropout: float = 0.1, s
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
-    encode = partial(_encode, Vocabulary(model_file), dropout)
+    encode = partial(encode_texts, Vocabulary(model_file), dropout)
     key = F.xxhash64(F.lit(seed).cast("bigint"), F.col("doc_id").cast("bigint"))
     return with_computed(documents, "piece_ids array<int>", lambda: encode, text_bytes(), key)
 
@@ -101,13 +103,17 @@ class Vocabulary:
         self.pairs = pd.Index([left * self.size + right for left, right in merges], dtype=np.int64)
         self.merged = np.array([*merges.values(), _ABSORBED], np.int32)
         self.priority = np.where(self.merged < 0, _NO_CANDIDATE, ranks[self.merged] << _OFFSET_BITS).astype(np.int32)
+        self.candidates = {pair: (int(ranks[piece]), piece) for pair, piece in merges.items() if piece != _ABSORBED}
+
+    def symbols_of(self, points: np.ndarray) -> np.ndarray:
+        return self.character_ids.take(points, mode="clip")
 
     def find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Where each pair of symbols stands in `merged` and `priority`; -1, their last entry, if nowhere."""
         return self.pairs.get_indexer(left.astype(np.int64) * self.size + right)
 
 
-class Segmentation:
+class _Segmentation:
     """The symbols of some texts, each stored at the position of its first character.
 
     No piece spans two characters that are never neighbours in the vocabulary, so the stretches between such places,
@@ -118,7 +124,7 @@ class Segmentation:
         self, vocabulary: Vocabulary, points: np.ndarray, offsets: np.ndarray, keys: np.ndarray, dropout: float
     ) -> None:
         self.vocabulary, self.cutoff = vocabulary, int(dropout * (1 << 63))
-        self.symbols = vocabulary.character_ids.take(points, mode="clip")
+        self.symbols = vocabulary.symbols_of(points)
         lengths = np.diff(offsets)
         self.salts = np.repeat(keys, lengths) + counting_within(lengths).view(np.uint64) * GOLDEN
         self.following = np.arange(1, len(points) + 2)
@@ -156,58 +162,73 @@ class Segmentation:
             pieces = self.vocabulary.merged[self.pairs[left]]
             taken = np.flatnonzero(mix(self.salts[left] + pieces.astype(np.uint64)) >> 1 >= self.cutoff)
             words, left = words[taken], left[taken]
-            agenda[self.following[left] - starts[words], words] = _NO_CANDIDATE
-            after = self._join(left, pieces[taken])
+            right = self.following[left]
+            after = self.following[right]
+            agenda[right - starts[words], words] = _NO_CANDIDATE
+            self.symbols[left], self.symbols[right] = pieces[taken], _ABSORBED
+            self.following[left], self.preceding[after] = after, left
             inner = np.flatnonzero(~self.opens_word[after])
             offer(words[inner], left[inner], after[inner])
             inner = np.flatnonzero(~self.opens_word[left])
             offer(words[inner], self.preceding[left[inner]], left[inner])
 
     def _merge_with_heap(self, start: int, end: int) -> None:
-        vocabulary, agenda = self.vocabulary, []
+        symbols, salts = self.symbols[start:end].tolist(), self.salts[start:end].tolist()
+        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
+        candidates, agenda = self.vocabulary.candidates, []
 
         def offer(left: int, right: int) -> None:
-            key = int(self.symbols[left]) * vocabulary.size + int(self.symbols[right])
-            self.pairs[left] = pair = vocabulary.pairs.get_loc(key) if key in vocabulary.pairs else -1
-            if vocabulary.merged[pair] >= 0:
-                heapq.heappush(agenda, (int(vocabulary.priority[pair]), int(left), pair))
+            if candidate := candidates.get((symbols[left], symbols[right])):
+                heapq.heappush(agenda, (candidate[0], left, right, candidate))
 
-        for position in range(start, end - 1):
+        for position in range(len(symbols) - 1):
             offer(position, position + 1)
         while agenda:
-            _, left, pair = heapq.heappop(agenda)
-            piece, current = int(vocabulary.merged[pair]), self.symbols[left] != _ABSORBED and self.pairs[left] == pair
-            if current and mix_one(int(self.salts[left]) + piece) >> 1 >= self.cutoff:
-                if (after := self._join(left, piece)) < end:
+            _, left, right, candidate = heapq.heappop(agenda)
+            stands = candidates.get((symbols[left], symbols[right])) is candidate
+            if stands and mix_one(salts[left] + candidate[1]) >> 1 >= self.cutoff:
+                symbols[left], symbols[right], after = candidate[1], _ABSORBED, following[right]
+                following[left], preceding[after] = after, left
+                if after < len(symbols):
                     offer(left, after)
-                if left > start:
-                    offer(self.preceding[left], left)
-
-    def _join(self, left, pieces):
-        """Merge the symbols at `left` with their right neighbours, and return the positions after them."""
-        right = self.following[left]
-        after = self.following[right]
-        self.symbols[left], self.symbols[right] = pieces, _ABSORBED
-        self.following[left], self.preceding[after] = after, left
-        return after
+                if left > 0:
+                    offer(preceding[left], left)
+        self.symbols[start:end] = symbols
 
 
-def _encode(vocabulary: Vocabulary, dropout: float, texts: pa.Array, keys: pa.Array) -> list[pa.Array]:
+def encode_texts(vocabulary: Vocabulary, dropout: float, texts: pa.Array, keys: pa.Array) -> list[pa.Array]:
+    """The column of `piece_ids` for some texts, each with the key of its dropout."""
     prefixed = [text and f" {text}" for text in decoded(texts)]
-    joined, offsets = "".join(prefixed), offsets_of(list(map(len, prefixed)))
-    points = np.frombuffer(joined.encode("utf-32-le"), "<i4")
-    symbols = Segmentation(vocabulary, points, offsets, keys.to_numpy().view(np.uint64), dropout).merge_all()
-
-    positions = np.flatnonzero(symbols != _ABSORBED)
-    symbols = symbols[positions]
-    unknown = symbols == vocabulary.unknown
-    rare = points[positions[unknown]]
-    counts = np.ones(len(symbols), np.int64)
-    counts[unknown] += np.searchsorted([0x80, 0x800, 0x10000], rare, "right")
-    ids = np.repeat(symbols, counts)
-    rare_bytes = np.frombuffer(rare.tobytes().decode("utf-32-le").encode(), np.uint8)
-    ids[ids == vocabulary.unknown] = vocabulary.byte_ids[rare_bytes]
-    return [list_array(ids, offsets_of(counts)[np.searchsorted(positions, offsets)])]
+    offsets, keys = offsets_of(list(map(len, prefixed))), keys.to_numpy().view(np.uint64)
+    points = np.frombuffer("".join(prefixed).encode("utf-32-le"), "<i4")
+    ids, ids_before = [], np.zeros_like(offsets)
+    for start, end in _whole_words(vocabulary, points):
+        within = np.clip(offsets, start, end) - start
+        resumed = keys + np.maximum(start - offsets[:-1], 0).view(np.uint64) * GOLDEN
+        symbols = _Segmentation(vocabulary, points[start:end], within, resumed, dropout).merge_all()
+        pieces, counts = _with_byte_fallback(vocabulary, symbols, points[start:end])
+        ids.append(pieces)
+        ids_before += offsets_of(counts)[within]
+    return [list_array(np.concatenate(ids), ids_before)]
+
+
+def _whole_words(vocabulary: Vocabulary, points: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut long texts into stretches of about `SLICE_BYTES` characters, at places that no piece spans."""
+    start = 0
+    for probe in range(SLICE_BYTES, len(points), SLICE_BYTES):
+        symbols = vocabulary.symbols_of(points[probe : probe + _LONGEST_SEARCH])
+        for gap in np.flatnonzero(vocabulary.find_pairs(symbols[:-1], symbols[1:]) < 0)[:1]:
+            yield start, (start := probe + int(gap) + 1)
+    yield start, len(points)
+
+
+def _with_byte_fallback(vocabulary: Vocabulary, symbols: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ids, with each unknown character spelled in UTF-8 bytes, and how many ids each character starts."""
+    unknown, counts = symbols == vocabulary.unknown, (symbols != _ABSORBED).astype(np.int64)
+    counts[unknown] += np.searchsorted([0x80, 0x800, 0x10000], points[unknown], "right")
+    ids, spelled = np.repeat(symbols, counts), points[unknown].tobytes().decode("utf-32-le").encode()
+    ids[ids == vocabulary.unknown] = vocabulary.byte_ids[np.frombuffer(spelled, np.uint8)]
+    return ids, counts
 
 
 def _decode(vocabulary: Vocabulary, lists: pa.Array) -> list[pa.Array]:
