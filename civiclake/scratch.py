@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Materialize `rows` and evaluate the named SQL aggregates over them in the same pass."""
-    observed, observation = _observed(rows, aggregates)
-    return materialize(observed), observation.get
+    measured, observation = observed(rows, aggregates)
+    return materialize(measured), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -56,12 +57,13 @@ def spill(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def spill_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Spill `rows` and evaluate the named SQL aggregates over them in the same pass."""
-    observed, observation = _observed(rows, aggregates)
+    measured, observation = observed(rows, aggregates)
     folder = fresh_folder(rows.sparkSession, "spill")
-    observed.write.parquet(folder)
+    measured.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
 
 
-def _observed(rows: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """Have the next action on the returned rows also evaluate the named SQL aggregates."""
     observation = Observation()
     return rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())), observation

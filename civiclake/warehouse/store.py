@@ -9,17 +9,23 @@ is ever overwritten or deleted. One process writes to a warehouse at a time.
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civiclake.scratch import fresh_folder
+from civiclake.scratch import fresh_folder, observed
+
+# Once a partition has this many folders of one generation, an append merges them into one of the next generation. So
+# the number of folders, and how often a row is rewritten, both grow with the logarithm of the number of appends.
+FOLDERS_PER_GENERATION = 8
 
 _COMMIT_LOCK = threading.Lock()
-_REPLACE, _APPEND, _REPLACE_PARTITIONS = "replace", "append", "replace_partitions"
 # A partitioned write sorts anyway. Sorting by municipality too lets a lookup skip most of each file.
 _LOOKUP_COLUMN = "codigo_ibge"
 
@@ -50,6 +56,14 @@ class Warehouse(Mapping[str, DataFrame]):
         """Read a progress marker that was committed together with some data."""
         return self._state()["marks"].get(name, default)
 
+    def marks(self, prefix: str) -> dict:
+        return {name: value for name, value in self._state()["marks"].items() if name.startswith(prefix)}
+
+    def last_writes(self, name: str) -> dict[str, str]:
+        """The id of the newest write to each partition of a table, such as "ano=2024"; "" if it is not partitioned."""
+        folders = self._state()["tables"].get(name, {}).get("folders", [])
+        return {_partition(folder): _write_id(folder) for folder in folders}
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Commit the block's writes together, or none of them if it raises."""
@@ -63,22 +77,23 @@ class Warehouse(Mapping[str, DataFrame]):
             changes.replace(name, rows, partition_by)
         return self[name]
 
+    def set_mark(self, name: str, value) -> None:
+        """Commit one marker by itself."""
+        with self.transaction() as changes:
+            changes.set_mark(name, value)
+
     def create_views(self) -> None:
         """Make the tables, as they stand now, available to `spark.sql`. A "/" in a name becomes "_"."""
         for name, table in self._state()["tables"].items():
             self._scan(name, table).createOrReplaceTempView(f"`{name.replace('/', '_')}`")
 
-    def has_files(self, pattern: str) -> bool:
-        """Whether any path under the root matches a glob pattern."""
-        return bool(self._glob(pattern))
-
     def unused_folders(self) -> list[str]:
         """The written folders that no table uses any more, for a retention job to remove while no load runs."""
         unused = []
         for name, table in self._state()["tables"].items():
-            used = {folder.partition("/")[0] for folder in table["folders"]}
+            used = set(map(_write_id, table["folders"]))
             writes = (found.getPath() for found in self._glob(f"{name}/write_id=*"))
-            unused += [path.toString() for path in writes if path.getName() not in used]
+            unused += [path.toString() for path in writes if _write_id(path.getName()) not in used]
         return unused
 
     def _scan(self, name: str, table: dict) -> DataFrame:
@@ -90,17 +105,27 @@ class Warehouse(Mapping[str, DataFrame]):
         rows = reader.parquet(*(f"{base}/{folder}" for folder in table["folders"]))
         return rows.selectExpr(*(f"`{column}`" for column in columns))
 
+    def _written(self, name: str, write_id: str, schema: StructType, partition_by: Sequence[str]) -> dict:
+        """Describe what one write has left on disk as a table."""
+        folder = f"write_id={write_id}"
+        leaves = self._glob("/".join([name, folder, *(f"{column}=*" for column in partition_by)]))
+        folders = [folder + leaf.getPath().toString().partition(folder)[2] for leaf in leaves]
+        return {"schema": schema.jsonValue(), "partition_by": list(partition_by), "folders": folders}
+
     def _glob(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path(f"{self.root}/{pattern}")) or []
 
     def _state(self) -> dict:
-        """The newest commit. The folder of commits is listed only when one has appeared since the last look."""
+        """The newest commit. Commits are numbered without gaps, so it is found without listing them."""
         state = self._last_seen
-        if state["version"] and not self._files.exists(self._commit_file(state["version"] + 1)):
-            return state
-        commits = self._glob("_commits/*.json")
-        if commits:
-            with closing(self._files.open(commits[len(commits) - 1].getPath())) as stream:
+        version = state["version"]
+        while self._files.exists(self._commit_file(version + 1)):
+            stride = 1
+            while self._files.exists(self._commit_file(version + 2 * stride)):
+                stride *= 2
+            version += stride
+        if version > state["version"]:
+            with closing(self._files.open(self._commit_file(version))) as stream:
                 state = self._last_seen = json.loads(stream.readAllBytes())
         return state
 
@@ -117,36 +142,87 @@ class Warehouse(Mapping[str, DataFrame]):
         self._last_seen = state
 
 
-class Rehearsal(Warehouse):
-    """A warehouse on which jobs do all their work, files included, but stop short of every commit."""
-
-    @contextmanager
-    def transaction(self) -> Iterator["Transaction"]:
-        yield Transaction(self)
+class _Write(NamedTuple):
+    name: str
+    table: dict
+    # Which stored folders stay in the table; None if the write starts the table anew.
+    remains: Callable[[str], bool] | None
+    # The folders that it merges. If another transaction has merged one of them first, this write is dropped.
+    merges: frozenset[str] = frozenset()
 
 
 class Transaction:
-    """Writes that stay invisible to the warehouse's readers until `commit`. Each returns its row count."""
+    """Writes that stay invisible to the warehouse's readers until `commit`. Most return their row count."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self._writes: list[tuple[str, str, dict]] = []
+        self._writes: list[_Write] = []
         self._marks: dict = {}
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Make `rows` the whole table."""
-        return self._write(name, _REPLACE, rows, partition_by)
-
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Add `rows` to the table, creating it if need be."""
-        return self._write(name, _APPEND, rows, partition_by)
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
-        """Replace the partitions in which `rows` has a row. The others are neither read nor rewritten."""
-        return self._write(name, _REPLACE_PARTITIONS, rows, partition_by)
-
-    def set_mark(self, name: str, value: int | str) -> None:
-        """Record progress, to be committed together with the writes."""
+        table, written = self._write(name, rows, partition_by)
+        self._writes.append(_Write(name, table, None))
+        return written
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> int:
+        """Add `rows` to the table, creating it if need be. When folders are merged, `condense` may drop spent rows."""
+        table, written = self._write(name, rows, partition_by)
+        self._writes.append(_Write(name, table, lambda _: True))
+        for generation in count():
+            peers = [each for each in self._next_state()["tables"][name]["folders"] if _generation(each) == generation]
+            crowding = Counter(map(_partition, peers))
+            full = [folder for folder in peers if crowding[_partition(folder)] >= FOLDERS_PER_GENERATION]
+            if not full:
+                return written
+            together = condense(self.warehouse._scan(name, {**table, "folders": full}))
+            merged, _ = self._write(name, together, partition_by, generation + 1)
+            self._writes.append(_Write(name, merged, lambda _: True, frozenset(full)))
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable[int] = ()
+    ) -> int:
+        """Replace the partitions in which `rows` has a row, and those whose first column is among `emptied`.
+
+        The others are neither read nor rewritten.
+        """
+        table, written = self._write(name, rows, partition_by)
+        replaced = {*map(_partition, table["folders"]), *(f"{partition_by[0]}={value}" for value in emptied)}
+        self._writes.append(_Write(name, table, _outside(replaced)))
+        return written
+
+    def replace_sifted(
+        self,
+        name: str,
+        rows: DataFrame,
+        stays: str,
+        columns: Sequence[str],
+        partition_by: Sequence[str],
+        aggregates: Mapping[str, str],
+        whole: bool = False,
+    ) -> tuple[DataFrame, dict]:
+        """Write `rows` in a single pass, storing the `columns` of those for which the SQL condition `stays` holds.
+
+        They replace the `whole` table, or else every partition in which `rows` has any row. Returns the other rows,
+        which were written beside the table, and the named SQL `aggregates` over all rows.
+        """
+        kept_id, aside_id = _new_write_id(), _new_write_id()
+        sifted = rows.withColumn("write_id", F.when(F.expr(stays), kept_id).otherwise(aside_id))
+        measures = _save(sifted, f"{self.warehouse.root}/{name}", ["write_id", *partition_by], aggregates)
+        kept = self.warehouse._written(name, kept_id, rows.select(*columns).schema, partition_by)
+        aside = self.warehouse._written(name, aside_id, rows.schema, partition_by)
+        delivered = set(map(_partition, kept["folders"] + aside["folders"]))
+        self._writes.append(_Write(name, kept, None if whole else _outside(delivered)))
+        return self.warehouse._scan(name, aside), measures
+
+    def set_mark(self, name: str, value) -> None:
+        """Record progress, as any JSON value, to be committed together with the writes. None removes the mark."""
         self._marks[name] = value
 
     def read(self, name: str) -> DataFrame:
@@ -160,38 +236,56 @@ class Transaction:
                 self.warehouse._save_state(self._next_state())
             self._writes, self._marks = [], {}
 
-    def _write(self, name: str, mode: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
-        folder, written = f"write_id={uuid.uuid4().hex}", Observation()
-        # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        counted = arranged.observe(written, F.expr("count(*) AS rows"))
-        if partition_by and _LOOKUP_COLUMN in rows.columns:
-            counted = counted.sortWithinPartitions(*partition_by, _LOOKUP_COLUMN)
-        counted.write.parquet(f"{self.warehouse.root}/{name}/{folder}", partitionBy=list(partition_by) or None)
-
-        leaves = self.warehouse._glob("/".join([name, folder, *(f"{column}=*" for column in partition_by)]))
-        folders = [folder + leaf.getPath().toString().partition(folder)[2] for leaf in leaves]
-        table = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "folders": folders}
-        self._writes.append((name, mode, table))
-        return written.get["rows"]
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], generation: int = 0) -> tuple[dict, int]:
+        write_id = _new_write_id(generation)
+        measures = _save(rows, f"{self.warehouse.root}/{name}/write_id={write_id}", partition_by, {"rows": "count(*)"})
+        table = self.warehouse._written(name, write_id, rows.schema, partition_by)
+        return table if measures["rows"] else {**table, "folders": []}, measures["rows"]
 
     def _next_state(self) -> dict:
         state = self.warehouse._state()
         tables = dict(state["tables"])
-        for name, mode, table in list(self._writes):
+        for name, table, remains, merges in list(self._writes):
             kept = []
-            if mode != _REPLACE and name in tables:
+            if remains and name in tables:
                 if _layout(tables[name]) != _layout(table):
                     raise ValueError(f"{name} is stored as {_layout(tables[name])}, not as {_layout(table)}")
-                replaced = {_partition(f) for f in table["folders"]} if mode == _REPLACE_PARTITIONS else set()
-                kept = [folder for folder in tables[name]["folders"] if _partition(folder) not in replaced]
+                if not merges.issubset(tables[name]["folders"]):
+                    continue
+                kept = [folder for folder in tables[name]["folders"] if remains(folder) and folder not in merges]
             tables[name] = {**table, "folders": kept + table["folders"]}
-        return {"version": state["version"] + 1, "tables": tables, "marks": state["marks"] | self._marks}
+        marks = {name: value for name, value in (state["marks"] | self._marks).items() if value is not None}
+        return {"version": state["version"] + 1, "tables": tables, "marks": marks}
 
 
-def _layout(table: dict) -> tuple[str, list[str]]:
-    return StructType.fromJson(table["schema"]).simpleString(), table["partition_by"]
+def _save(rows: DataFrame, path: str, partition_by: Sequence[str], aggregates: Mapping[str, str]) -> dict:
+    # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
+    measured, observation = observed(rows.hint("rebalance", *partition_by) if partition_by else rows, aggregates)
+    if partition_by and _LOOKUP_COLUMN in rows.columns:
+        measured = measured.sortWithinPartitions(*partition_by, _LOOKUP_COLUMN)
+    measured.write.parquet(path, "append", list(partition_by) or None)
+    return observation.get
+
+
+def _new_write_id(generation: int = 0) -> str:
+    return f"{uuid.uuid4().hex}-{generation}"
+
+
+def _write_id(folder: str) -> str:
+    return folder.partition("/")[0].removeprefix("write_id=")
+
+
+def _generation(folder: str) -> int:
+    return int(_write_id(folder).partition("-")[2] or 0)
 
 
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
+
+
+def _outside(partitions: set[str]) -> Callable[[str], bool]:
+    return lambda folder: partitions.isdisjoint((_partition(folder), _partition(folder).partition("/")[0]))
+
+
+def _layout(table: dict) -> tuple[str, list[str]]:
+    return StructType.fromJson(table["schema"]).simpleString(), table["partition_by"]
