@@ -12,6 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.scratch import spill
+
+# A tile pairs about this many rows of either side.
+TILE_ROWS = 1000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -38,6 +43,12 @@ def lookup(rows: DataFrame, parent: DataFrame, key: Sequence[str], condition: st
     return join_nulls_equal(rows, parent.where(complete(key)), key, "left", condition)
 
 
+def sparse_lookup(rows: DataFrame, parent: DataFrame, key: str, stand_in: str) -> DataFrame:
+    """`lookup` on a key that many rows lack. They travel under the SQL `stand_in`, so they don't meet in one task."""
+    probing = rows.withColumn("_probe", F.coalesce(key, F.expr(stand_in)))
+    return lookup(probing, parent.withColumnRenamed(key, "_probe"), ["_probe"], f"{key} IS NOT NULL").drop("_probe")
+
+
 def with_presence(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether the row's values in the columns of `keys`, which has no repeats, occur there.
 
@@ -50,3 +61,27 @@ def with_presence(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 def with_group_totals(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of its group to every row. Unlike a window, this never gathers a group in one task."""
     return join_nulls_equal(rows, rows.groupBy(*key).agg(*aggregates), key)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, condition: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Join many to many on `key`, as the sides `a` and `b`, and spread the keys that make many pairs over many tasks.
+
+    Adaptive execution sees only a key's bytes, not its pairs. Here each side of such a key is cut into parts, and every
+    two parts meet in a tile of their own. No pair is lost or repeated. Both sides are computed twice.
+    """
+    sides = union_all([left.selectExpr(key, "1 AS a"), right.selectExpr(key, "1 AS b")])
+    parts = (F.expr(f"int(ceil(count({side}) / {tile_rows})) AS _{side}_parts") for side in "ab")
+    sized = sides.groupBy(key).agg(*parts, F.expr("count(a) * count(b) AS pairs"))
+    heavy, _ = spill(sized.where(F.col("pairs") > tile_rows**2).drop("pairs"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(heavy, key, "left").selectExpr(
+            *rows.columns,
+            f"pmod(hash({', '.join(rows.columns)}), coalesce(_{own}_parts, 1)) AS _{own}_part",
+            f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1)) AS _{other}_part",
+        )
+
+    same_tile = " AND ".join(f"a.{column} = b.{column}" for column in (key, "_a_part", "_b_part"))
+    # Spark cannot tell how many rows the tiles hold, so it must not choose to broadcast them.
+    offers = tiled(right, "b", "a").alias("b").hint("merge")
+    return tiled(left, "a", "b").alias("a").join(offers, F.expr(f"{same_tile} AND ({condition})"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import name_words, set_similarity, trigrams
-from civiclake.operators.joins import join_nulls_equal, union_all
+from civiclake.operators.joins import join_in_tiles, join_nulls_equal, union_all
 from civiclake.operators.latest import top_per_key
 from civiclake.scratch import materialize, materialize_counted
 
@@ -21,9 +21,9 @@ from civiclake.scratch import materialize, materialize_counted
 # occur together and so make a weak signature, then almost never share a class.
 CLASSES = 3
 _CLASS_OF_TRIGRAM = "pmod(int(contains('aeiou', substr(t, 1, 1))) - int(contains('aeiou', substr(t, 2, 1))), 3)"
-# Wider signatures are more numerous but far more selective. For each width above 1: the number of distinct names
-# from which it pays, and the most trigrams that a name may have before it would get too many signatures.
-WIDER_SIGNATURES = {2: (50_000, 128), 3: (3_000_000, 56)}
+# Wider signatures are more numerous but far more selective, so every name takes the widest that its size allows. For
+# each width above 1: the most trigrams that a name may have before it would get too many signatures.
+MOST_TRIGRAMS = {3: 56, 2: 128}
 # Trigram frequencies are counted in this many hash slots, so the table that every task gets has a fixed size.
 FREQUENCY_SLOTS = 1 << 14
 NAMES_PER_TASK = 100_000
@@ -50,17 +50,14 @@ def search(rows: DataFrame, name: str, terms: Sequence[str], threshold: float, l
     return top_per_key(scored, ["busca"], f"similaridade DESC, {key}", limit, "posicao")
 
 
-def similar_words(
-    left: DataFrame, right: DataFrame | None, threshold: float, scope: Sequence[str] = (), width: int | None = None
-) -> DataFrame:
+def similar_words(left: DataFrame, right: DataFrame | None, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
     """Find every pair of distinct `words` values (see `name_words`) with at least `threshold` similarity.
 
     Returns the `scope` columns, on which both sides must agree (nulls equal), the left `words`, the right
     `other_words` and `similaridade`. Without `right`, each pair of different left values is given once. Equal
-    values are merged first, so a name that fills a third of a table costs as much as any other. The signature
-    `width` changes only the speed, and by default follows the number of names.
+    values are merged first, so a name that fills a third of a table costs as much as any other.
     """
-    index = _Index.of([left] if right is None else [left, right], scope, width)
+    index = _Index.of([left] if right is None else [left, right], scope)
     if right is None:
         return index.pairs(index.side(0), index.side(0), threshold, "a.id < b.id")
     return index.pairs(index.side(0), index.side(1), threshold)
@@ -89,10 +86,9 @@ class _Index:
 
     names: DataFrame
     scope: Sequence[str]
-    width: int
 
     @classmethod
-    def of(cls, sides: Sequence[DataFrame], scope: Sequence[str], width: int | None = None) -> "_Index":
+    def of(cls, sides: Sequence[DataFrame], scope: Sequence[str]) -> "_Index":
         tagged = union_all(side.selectExpr(*scope, "words", f"{1 << bit} AS sides") for bit, side in enumerate(sides))
         names, count = materialize_counted(
             tagged.where("words != ''").groupBy("words", *scope).agg(F.bit_or("sides").alias("sides"))
@@ -117,8 +113,7 @@ class _Index:
             f"{sketch.format(0)} AS low_bits",
             f"{sketch.format(256)} AS high_bits",
         )
-        paying = [wide for wide, (names_needed, _) in WIDER_SIGNATURES.items() if count >= names_needed]
-        return cls(materialize(described), scope, width or max(paying, default=1))
+        return cls(materialize(described), scope)
 
     def side(self, number: int) -> DataFrame:
         """The names that came from one of the indexed frames."""
@@ -128,15 +123,13 @@ class _Index:
         """Join two parts of the index on their signatures, then score the few pairs that pass the bounds."""
         if not 0 < threshold <= 1:
             raise ValueError("The similarity threshold must be above 0 and at most 1")
-        probes = self._signatures(probing, threshold, reach=1).alias("a")
-        # Spark cannot tell how many rows the signatures become, so it must not choose to broadcast them.
-        offers = self._signatures(offered, threshold, reach=threshold - SLACK).alias("b").hint("merge")
+        probes, offers = self._signatures(probing, threshold, 1), self._signatures(offered, threshold, threshold - SLACK)
         sizes = "(a.size + b.size)"
         needed = f"{threshold / (1 + threshold) - SLACK}D * {sizes}"
         differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
         plausible = f"least(a.room, b.room) >= {needed} AND {sizes} - ({differing}) >= 2 * {needed}"
         candidates = (
-            probes.join(offers, F.expr(f"a.signature = b.signature AND {condition} AND {plausible}"))
+            join_in_tiles(probes, offers, "signature", f"{condition} AND {plausible}")
             .selectExpr("a.id AS id", "b.id AS other_id")
             .distinct()
         )
@@ -158,9 +151,8 @@ class _Index:
         """
         smallest, largest = f"ceil(size * {reach}D)", f"floor(size / {reach}D)"
         signed = []
-        for width in range(self.width, 1, -1):
+        for width, longest in MOST_TRIGRAMS.items():
             shortest = math.floor(CLASSES * (width - 1) / threshold + SLACK) + 1
-            longest = WIDER_SIGNATURES[width][1]
             some_probe_fits = f"greatest({smallest}, {shortest}) <= least({largest}, {longest})"
             signed.append(self._sign(names.where(some_probe_fits), threshold, width))
             names = names.where(f"{smallest} < {shortest} OR {largest} > {longest}")

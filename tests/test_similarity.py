@@ -2,8 +2,13 @@ import random
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
+from civiclake.functions.text import name_words, trigrams
+from civiclake.operators.joins import join_in_tiles
+from civiclake.operators.minhash import band_matches, nearly_equal_words
 from civiclake.operators.similarity import closest_words, search, similar_words
+from civiclake.sources.inputs import Inputs
 from tests import plain
 from tests.support import frame, tuples
 
@@ -33,19 +38,42 @@ def scores(pairs, threshold):
 def test_join_finds_every_pair_that_brute_force_does(spark, threshold):
     left, right = invented_names(1), invented_names(2)
     sides = frame(spark, "words string", zip(left * 2)), frame(spark, "words string", zip(right))
-    expected = scores(product(left, right), threshold)
-    for width in (1, 2, 3):
-        assert tuples(similar_words(*sides, threshold, width=width)) == expected
+    assert tuples(similar_words(*sides, threshold)) == scores(product(left, right), threshold)
 
 
 @pytest.mark.parametrize("threshold", [0.4, 0.8])
 def test_self_join_gives_each_pair_once(spark, spread, threshold):
     names = invented_names(3)
-    found = similar_words(frame(spark, "words string", zip([*names, None])), None, threshold, width=2)
+    found = similar_words(frame(spark, "words string", zip([*names, None])), None, threshold)
     ordered = tuples(found, "least(words, other_words)", "greatest(words, other_words)", "similaridade")
     assert ordered == scores(combinations(names, 2), threshold)
 
 
+def test_minhash_finds_nearly_all_pairs_and_no_others(spark):
+    names = sorted({name for seed in range(6) for name in invented_names(seed)})
+    found = nearly_equal_words(frame(spark, "words string", zip([*names, *names, None])), 0.8)
+    ordered = tuples(found, "least(words, other_words)", "greatest(words, other_words)", "similaridade")
+    expected = scores(combinations(names, 2), 0.8)
+    assert set(ordered) <= set(expected)
+    assert len(ordered) == len(set(ordered)) >= 0.98 * len(expected) > 250
+
+
+def test_band_matches_grow_no_faster_than_the_pairs_that_are_found(spark, data_dir, large_dir):
+    def matches_per_pair(folder):
+        words = Inputs(spark, folder)["pessoas"].select(name_words("nome_completo").alias("words")).distinct()
+        names = words.select(F.xxhash64("words").alias("id"), trigrams("words").alias("trigrams")).repartition(8, "id")
+        return band_matches(names, 0.8, 0.995).count() / nearly_equal_words(words, 0.8).count()
+
+    assert matches_per_pair(large_dir) < 2 * matches_per_pair(data_dir)
+
+
+def test_a_key_with_many_pairs_is_spread_over_tasks_and_loses_none(spark, spread):
+    rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, 0, id div 2 + 1) AS k")
+    pairs = join_in_tiles(rows, rows, "k", "a.id < b.id", tile_rows=10)
+    assert tuples(pairs, "a.id", "b.id") == tuples(rows.join(rows.toDF("other", "k"), "k").where("id < other").drop("k"))
+    assert len({task for key, task in tuples(pairs, "a.k", "spark_partition_id()") if key == 0}) == 8
+
+
 def test_closest_partners_stay_within_their_scope(spark):
     asked, offered = invented_names(4), invented_names(5)
     scopes = {1: offered[::2], None: offered[1::7]}
