@@ -66,10 +66,13 @@ def replay_inserts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"position": np.array(refused, dtype=np.int64)})
 
 
-def assemble_outline(segments: pd.DataFrame) -> pd.DataFrame:
-    """Join one outline's (area, x1, y1, x2, y2) segments into a multipolygon."""
+def trace_rings(segments: pd.DataFrame) -> pd.DataFrame:
+    """Chain one connected piece's (area, x1, y1, x2, y2) segments into rings, each with the `size` it encloses."""
     ends = segments[["x1", "y1", "x2", "y2"]].sort_values(["x1", "y1", "x2", "y2"]).to_numpy()
-    return pd.DataFrame({"area": segments["area"].iloc[:1], "geom": [_nest_rings(_trace_rings(ends))]})
+    rings = [np.array(ring) for ring in _chain_segments(ends)]
+    sizes = [abs(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2 for x, y in ((ring - ring[0]).T for ring in rings)]
+    area = segments["area"].iloc[[0] * len(rings)]
+    return pd.DataFrame({"area": area, "vertices": [ring.tolist() for ring in rings], "size": sizes})
 
 
 def _encloses(segments: np.ndarray, x: float, y: float) -> bool:
@@ -79,7 +82,7 @@ def _encloses(segments: np.ndarray, x: float, y: float) -> bool:
     return bool(np.count_nonzero(np.where(y1 < y2, side > 0, side < 0)) % 2)
 
 
-def _trace_rings(segments: np.ndarray) -> list[list[tuple]]:
+def _chain_segments(segments: np.ndarray) -> list[list[tuple]]:
     """Chain segments into simple closed rings. End `2 * n` of segment `n` is its start, the next its finish."""
     vertices = [tuple(vertex) for vertex in segments.reshape(-1, 2).tolist()]
     meeting = defaultdict(list)
@@ -108,23 +111,3 @@ def _trace_rings(segments: np.ndarray) -> list[list[tuple]]:
                 rings.append(ring)
             path[vertex] = None
     return rings
-
-
-def _nest_rings(rings: list[list[tuple]]) -> list:
-    """Group rings that never cross into polygons: a ring inside an odd number of others is a hole."""
-    arrays = [np.array(ring) for ring in rings]
-    edges = [np.hstack([ring[:-1], ring[1:]]) for ring in arrays]
-    low = np.array([ring.min(axis=0) for ring in arrays])
-    high = np.array([ring.max(axis=0) for ring in arrays])
-    around = []
-    for index, ring in enumerate(arrays):
-        boxed = np.flatnonzero((low <= low[index]).all(axis=1) & (high >= high[index]).all(axis=1))
-        probe = (ring[0] + ring[1]) / 2
-        around.append([other for other in boxed if other != index and _encloses(edges[other], *probe)])
-
-    polygons = {index: [ring.tolist()] for index, ring in enumerate(arrays) if len(around[index]) % 2 == 0}
-    for index in sorted(set(range(len(rings))) - set(polygons)):
-        outlines = [other for other in around[index] if other in polygons]
-        innermost = max(outlines, key=lambda other: len(around[other]), default=index)
-        polygons.setdefault(innermost, []).append(arrays[index].tolist())
-    return list(polygons.values())
