@@ -27,6 +27,7 @@ INDEX_PREDICTORS = {
     "life_expectancy": "esperanca_vida",
 }
 PEER_FEATURES = ("ln(populacao_total)", "double(idhm)", "double(gini)", "double(pct_pobreza)")
+_CENTRES, _PRIOR = "grupo int, centro array<double>", {"grupo": 0, "centro": [0] * len(PEER_FEATURES)}
 
 
 def estimate_idhm(
@@ -52,7 +53,8 @@ def cluster_municipalities(
 ) -> DataFrame:
     """Learn peer groups from each municipality's last census: size, development, inequality and poverty.
 
-    `distancia` is the distance from the group's mean, in standard deviations. The scaling and the means are stored.
+    `distancia` is the distance from the group's mean, in standard deviations. The scaling and the means are stored;
+    without any census, they are those of one unscaled group at the origin.
     """
     tables, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     censuses = tables["demografia"].where(
@@ -67,6 +69,7 @@ def cluster_municipalities(
         deviations=f"array({', '.join(f'stddev_pop({feature})' for feature in PEER_FEATURES)})",
     )
     if moments["count"] == 0:
+        _save_groups(warehouse, [(feature, 0, 1) for feature in PEER_FEATURES], literal_rows(spark, [_PRIOR], _CENTRES))
         return latest.selectExpr("codigo_ibge", "ano_referencia", "0 AS grupo", "0D AS distancia")
     scaling = list(zip(PEER_FEATURES, moments["means"], moments["deviations"]))
     scaled = ", ".join(f"({sql} - {mean!r}D) / {spread!r}D" if spread else "0D" for sql, mean, spread in scaling)
@@ -81,11 +84,15 @@ def cluster_municipalities(
     grouped = KMeans(k=groups, seed=seed, featuresCol="vector", predictionCol="grupo").fit(vectors).transform(vectors)
 
     centre = F.array(*(F.avg(F.col("features")[axis]) for axis in range(len(PEER_FEATURES))))
-    scaling_rows = (dict(zip(("atributo", "media", "desvio"), row)) for row in scaling)
-    with warehouse.transaction() as changes:
-        changes.replace(PEER_SCALING, literal_rows(spark, scaling_rows, "atributo string, media double, desvio double"))
-        changes.replace(PEER_CENTRES, grouped.groupBy("grupo").agg(centre.alias("centro")))
+    _save_groups(warehouse, scaling, grouped.groupBy("grupo").agg(centre.alias("centro")))
     squares = " + ".join(f"pow(features[{axis}] - centro[{axis}], 2)" for axis in range(len(PEER_FEATURES)))
     return grouped.join(warehouse[PEER_CENTRES], "grupo").selectExpr(
         "codigo_ibge", "ano_referencia", "grupo", f"sqrt({squares}) AS distancia"
     )
+
+
+def _save_groups(warehouse: Warehouse, scaling: list[tuple], centres: DataFrame) -> None:
+    rows = (dict(zip(("atributo", "media", "desvio"), row)) for row in scaling)
+    with warehouse.transaction() as changes:
+        changes.replace(PEER_SCALING, literal_rows(warehouse.spark, rows, "atributo string, media double, desvio double"))
+        changes.replace(PEER_CENTRES, centres)

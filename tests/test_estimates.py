@@ -66,6 +66,15 @@ def test_winners_are_ranked_above_losers(spark, data_dir, warehouse):
     assert saved_model(warehouse, "probabilidade").stages[-1].numClasses == 2
 
 
+def test_without_training_rows_the_prior_is_saved_and_used(spark, make_inputs, warehouse):
+    folder = make_inputs(candidaturas=[{"id_parlamentar": 1, "codigo_ibge": "1"}], demografia=[{"populacao_total": 9}])
+    assert tuples(predict_elected(spark, folder, warehouse.root), "round(probabilidade, 6)") == [(0.5,)]
+    assert tuples(estimate_idhm(spark, folder, warehouse.root), "round(idhm_estimado, 6)") == [(0.5,)]
+    assert saved_model(warehouse, "idhm_estimado").stages[-1].intercept == pytest.approx(0.5)
+    cluster_municipalities(spark, folder, warehouse.root)
+    assert tuples(warehouse[PEER_CENTRES]) == [(0, [0, 0, 0, 0])]
+
+
 def test_works_that_stall_are_ranked_above_the_others(spark, large_dir):
     scored = predict_stalled_works(spark, large_dir).select("paralisada", "risco").toPandas()
     assert len(scored) >= 1000
