@@ -35,16 +35,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    """A sibling of `spark` that differs only in `settings`, so that nothing else running on it is affected."""
-    sibling = spark.newSession()
-    defaults = sibling.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if defaults.get(name) != value:
-            sibling.conf.set(name, value)
-    return sibling
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle.
 

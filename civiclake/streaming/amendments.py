@@ -1,5 +1,7 @@
 """The amendment summary, kept current from the daily feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,12 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from civiclake.operators.joins import join_nulls_equal, union_all
 from civiclake.plans.marts import located_only
 from civiclake.scratch import materialize
-from civiclake.streaming.feeds import Feed, catch_up
+from civiclake.session import run_together
+from civiclake.streaming.feeds import Feed
 from civiclake.streaming.sink import LiveTable, start
 from civiclake.warehouse.store import Transaction, Warehouse
 
-SUMMARY = LiveTable("live/amendments_by_municipality", ("codigo_ibge", "ano_loa"))
-SIGHTINGS = "live/amendment_sightings"
+_PLACE_YEAR = ("codigo_ibge", "ano_loa")
+SUMMARY = LiveTable("live/amendments_by_municipality", _PLACE_YEAR, bucket_by=_PLACE_YEAR)
+SIGHTINGS = LiveTable("live/amendment_sightings", (*_PLACE_YEAR, "autor", "tipo"), bucket_by=_PLACE_YEAR)
+COUNTED = LiveTable("live/amendment_ids", (*_PLACE_YEAR, "id"), bucket_by=_PLACE_YEAR)
+
+
+def _uncounted(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """A producer that stops halfway sends its files again, so an id may arrive twice."""
+    rows = batch.dropDuplicates(list(COUNTED.key))
+    if COUNTED.name not in warehouse:
+        return rows
+    return rows.join(COUNTED.versions(warehouse, batch.select(*_PLACE_YEAR).distinct()), list(COUNTED.key), "left_anti")
 
 
 def _first_sightings(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -22,9 +35,9 @@ def _first_sightings(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
         .where("autor IS NOT NULL OR tipo IS NOT NULL")
         .distinct()
     )
-    if SIGHTINGS not in warehouse:
+    if SIGHTINGS.name not in warehouse:
         return sightings
-    seen = join_nulls_equal(warehouse[SIGHTINGS], batch.select(*SUMMARY.key).distinct(), SUMMARY.key, "left_semi")
+    seen = SIGHTINGS.versions(warehouse, only=batch.select(*SUMMARY.key).distinct())
     return join_nulls_equal(sightings, seen, sightings.columns, "left_anti")
 
 
@@ -35,7 +48,8 @@ def follow_amendments(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     `dropDuplicates` would do the same, but it sends every repeat of a value to one task.
     """
 
-    def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
+    def apply(changes: Transaction, arrived: DataFrame, batch_id: int) -> None:
+        batch = materialize(_uncounted(warehouse, arrived))
         sightings = materialize(_first_sightings(warehouse, batch))
         parts = [
             batch.selectExpr(
@@ -63,16 +77,16 @@ def follow_amendments(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
                 F.expr("max(ultima_carga) AS ultima_carga"),
             )
         )
-        changes.append(SIGHTINGS, sightings)
-        SUMMARY.update(changes, summary, batch_id)
+        updates = ((COUNTED, batch.select(*COUNTED.key)), (SIGHTINGS, sightings), (SUMMARY, summary))
+        run_together(warehouse.spark, (partial(table.update, changes, rows, batch_id) for table, rows in updates))
 
     return start(located_only(feed.read(warehouse.spark, "emendas")), warehouse, feed, "amendments", apply)
 
 
 def stream_amendment_summary(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the amendments into their summary per municipality and budget year, without full refreshes."""
     warehouse = Warehouse(spark, warehouse_dir)
-    catch_up(warehouse, data_dir, "emendas", follow_amendments, batches)
+    follow_amendments(warehouse, Feed.of_table(data_dir, "emendas", files_per_batch)).awaitTermination()
     return SUMMARY.read(warehouse)

@@ -1,19 +1,15 @@
 """Feeds: folders into which Parquet files of one source table keep arriving."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from civiclake.sources.inputs import SOURCE_SCHEMAS, Inputs
-from civiclake.warehouse.store import Warehouse
+from civiclake.sources.inputs import SOURCE_SCHEMAS
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Where a stream reads from, and at what pace.
+    """Where a stream reads from, and at what pace. The stream's checkpoint remembers which files it has read.
 
     With an `interval` such as "5 minutes" the stream keeps running; without one it stops when it has caught up.
     """
@@ -22,30 +18,15 @@ class Feed:
     interval: str | None = None
     max_files_per_batch: int | None = None
 
+    @classmethod
+    def of_table(cls, data_dir: str, table: str, max_files_per_batch: int | None = None) -> "Feed":
+        """A source table, read in place. New rows must arrive as new files in its folder."""
+        # A stream cannot name a single file, but a pattern matches a file as well as a folder.
+        return cls(f"{data_dir}/{{{table}.parquet}}", max_files_per_batch=max_files_per_batch)
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The feed as a stream with the declared schema of the source `table`."""
         reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path)
-
-
-Follower = Callable[[Warehouse, Feed], StreamingQuery]
-
-
-def catch_up(warehouse: Warehouse, data_dir: str, table: str, follow: Follower, batches: int) -> None:
-    """Pass the rows that a stored source table has gained through a stream, in `batches` ranges of ascending id.
-
-    The rows go unchanged into the warehouse's own feed, `<root>/feeds/<table>`. The stream stops after each range
-    and resumes from its checkpoint for the next.
-    """
-    spark, feed = warehouse.spark, Feed(f"{warehouse.root}/feeds/{table}")
-    rows = Inputs(spark, data_dir)[table]
-    if warehouse.has_files(f"feeds/{table}/*.parquet"):
-        delivered = spark.read.schema("id bigint").parquet(feed.path).agg(F.max("id")).first()[0]
-        rows = rows if delivered is None else rows.where(F.col("id") > delivered)
-    first, last = rows.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)").first()
-    step = (last - first) // batches + 1
-    for start in range(first, last + 1, step):
-        rows.where(F.col("id").between(start, min(start + step - 1, last))).write.mode("append").parquet(feed.path)
-        follow(warehouse, feed).awaitTermination()

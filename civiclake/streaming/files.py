@@ -5,33 +5,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiclake.loads.files import with_fingerprint
+from civiclake.scratch import spill
 from civiclake.staging import FILE_NAME
-from civiclake.streaming.feeds import Feed, catch_up
-from civiclake.streaming.sink import start
+from civiclake.streaming.feeds import Feed
+from civiclake.streaming.sink import LiveTable, start
 from civiclake.warehouse.store import Transaction, Warehouse
 
 RAW_FILES = "raw/arquivos"
+HELD_NAMES = LiveTable("live/file_names", FILE_NAME, bucket_by=FILE_NAME)
 
 
 def follow_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Append the first delivery of each source and file name to `RAW_FILES`, and skip later ones for good.
+    """Append the first delivery of each source and file name to `RAW_FILES`, and skip later ones for good."""
 
-    The store itself is the memory of names, and only its two key columns are read to consult it.
-    """
-
-    def apply(changes: Transaction, batch: DataFrame, _: int) -> None:
+    def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy(*FILE_NAME).agg(F.expr("min(id) AS id"))
-        if RAW_FILES in warehouse:
-            firsts = firsts.join(warehouse[RAW_FILES], list(FILE_NAME), "left_anti")
-        changes.append(RAW_FILES, with_fingerprint(batch.join(firsts, "id", "left_semi")), ["id_fonte"])
+        if HELD_NAMES.name in warehouse:
+            held = HELD_NAMES.versions(warehouse, only=batch.select(*FILE_NAME).distinct())
+            firsts = firsts.join(held, list(FILE_NAME), "left_anti")
+        firsts, _ = spill(firsts)
+        HELD_NAMES.update(changes, firsts, batch_id)
+        taken = batch.join(firsts, "id", "left_semi").dropDuplicates(["id"])
+        changes.append(RAW_FILES, with_fingerprint(taken), ["id_fonte"])
 
     return start(feed.read(warehouse.spark, "arquivos"), warehouse, feed, "files", apply)
 
 
 def stream_file_ingest(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the landed files into the raw store, skipping names already held, and list the files taken."""
     warehouse = Warehouse(spark, warehouse_dir)
-    catch_up(warehouse, data_dir, "arquivos", follow_files, batches)
+    follow_files(warehouse, Feed.of_table(data_dir, "arquivos", files_per_batch)).awaitTermination()
     return warehouse[RAW_FILES].select("id", *FILE_NAME, "recebido_em", "tamanho", "hash_arquivo")

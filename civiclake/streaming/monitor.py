@@ -4,27 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiclake.session import session_with
-from civiclake.streaming.feeds import Feed, catch_up
+from civiclake.streaming.feeds import Feed
 from civiclake.streaming.sink import LiveTable, start
 from civiclake.warehouse.store import Warehouse
 
-WINDOWS = LiveTable("live/load_windows", ("id_fonte", "inicio"))
+WINDOWS = LiveTable("live/load_windows", ("id_fonte", "inicio"), bucket_by=("id_fonte",))
 WINDOW_LENGTH = "7 days"
 # A window raises an alert with this many failures, if they are also at least half of its runs.
 MIN_FAILURES = 3
-# Every state partition costs files in every batch, and this state is small, so the stream sets its own number.
-STATE_PARTITIONS = 4
 
 
 def follow_load_log(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Update `WINDOWS`, one per source and starting day, as runs are logged.
 
-    There is no watermark, because late entries must count and the state grows by only a row per source and day.
+    There is no watermark, because late entries must count. The state grows by an id per run, so that one sent twice
+    counts once, and by a row per source and day.
     """
-    session = session_with(warehouse.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS})
     windows = (
-        feed.read(session, "controle_carga")
+        feed.read(warehouse.spark, "controle_carga")
+        .dropDuplicates(["id"])
         .groupBy("id_fonte", F.window("executado_em", WINDOW_LENGTH, "1 day"))
         .agg(
             F.expr("count(*) AS execucoes"),
@@ -44,9 +42,9 @@ def follow_load_log(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 
 def stream_load_monitor(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the load log into sliding seven-day windows per source, flagging those that keep failing."""
     warehouse = Warehouse(spark, warehouse_dir)
-    catch_up(warehouse, data_dir, "controle_carga", follow_load_log, batches)
+    follow_load_log(warehouse, Feed.of_table(data_dir, "controle_carga", files_per_batch)).awaitTermination()
     return WINDOWS.read(warehouse)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,26 +39,38 @@ def start(
 class LiveTable:
     """A keyed table that a stream updates without rewriting it.
 
-    A batch appends only the new versions of the rows it changed, and `read` shows each key's newest version. Every
-    `compact_every` batches the table is rewritten without the older ones.
+    A batch appends only the new versions of the rows it changed, and `read` shows each key's newest version; older ones
+    go when the store merges folders. The rows lie in buckets by a hash of `bucket_by`, a part of the key, and a batch
+    reads only the buckets that it touches. There are as many as the session had shuffle partitions at the first batch.
     """
 
     name: str
     key: Sequence[str]
-    partition_by: Sequence[str] = ()
-    compact_every: int = 20
+    bucket_by: Sequence[str]
 
     def read(self, warehouse: Warehouse, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or with `only` those that agree with one of its rows on its (key) columns."""
-        return latest_per_key(self.versions(warehouse, only), self.key, ["lote"]).drop("lote")
+        return self._newest(self.versions(warehouse, only)).drop("lote")
 
     def versions(self, warehouse: Warehouse, only: DataFrame | None = None) -> DataFrame:
         """Like `read`, but with the older versions still stored, and the batch (`lote`) that wrote each."""
         rows = warehouse[self.name]
-        return rows if only is None else rows.join(only, only.columns, "left_semi")
+        if only is not None:
+            (touched,) = only.agg(F.collect_set(self._bucket(warehouse))).first()
+            rows = rows.where(F.col("balde").isin(touched)).join(only, only.columns, "left_semi")
+        return rows.drop("balde")
 
     def update(self, changes: Transaction, rows: DataFrame, batch_id: int) -> None:
         """Make `rows`, at most one per key, the current version of their keys."""
-        changes.append(self.name, rows.withColumn("lote", F.lit(batch_id).cast("bigint")), self.partition_by)
-        if (batch_id + 1) % self.compact_every == 0:
-            changes.replace(self.name, latest_per_key(changes.read(self.name), self.key, ["lote"]), self.partition_by)
+        placed = rows.withColumns({"lote": F.lit(batch_id).cast("bigint"), "balde": self._bucket(changes.warehouse)})
+        changes.append(self.name, placed, ["balde"], condense=self._newest)
+        changes.set_mark(f"buckets/{self.name}", self._buckets(changes.warehouse))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.key, ["lote"])
+
+    def _buckets(self, warehouse: Warehouse) -> int:
+        return warehouse.mark(f"buckets/{self.name}") or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _bucket(self, warehouse: Warehouse) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self._buckets(warehouse)))

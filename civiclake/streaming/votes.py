@@ -11,12 +11,12 @@ from civiclake.operators.joins import complete
 from civiclake.scratch import materialize
 from civiclake.session import run_together
 from civiclake.staging import BALLOT, CANDIDATE, CANDIDATE_PLACE, CANDIDATE_ZONE, total_or_zones
-from civiclake.streaming.feeds import Feed, catch_up
+from civiclake.streaming.feeds import Feed
 from civiclake.streaming.sink import LiveTable, start
 from civiclake.warehouse.store import Transaction, Warehouse
 
-ZONE_RESULTS = LiveTable("live/zone_results", CANDIDATE_ZONE, partition_by=("ano_eleicao",))
-TALLY = LiveTable("live/vote_tally", CANDIDATE)
+ZONE_RESULTS = LiveTable("live/zone_results", CANDIDATE_ZONE, bucket_by=("ano_eleicao", "codigo_ibge"))
+TALLY = LiveTable("live/vote_tally", CANDIDATE, bucket_by=("id_parlamentar",))
 
 
 def _zones_before_and_after(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -72,9 +72,9 @@ def current_tally(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_vote_tally(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the election results into each candidate's total votes and number of municipalities."""
     warehouse = Warehouse(spark, warehouse_dir)
-    catch_up(warehouse, data_dir, "votacao", follow_votes, batches)
+    follow_votes(warehouse, Feed.of_table(data_dir, "votacao", files_per_batch)).awaitTermination()
     return current_tally(warehouse)

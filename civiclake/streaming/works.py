@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from civiclake.loads.runner import quarantine_of
 from civiclake.loads.works import with_key_check
 from civiclake.staging import STALLED, WORK, WORK_RECENCY
-from civiclake.streaming.feeds import Feed, catch_up
+from civiclake.streaming.feeds import Feed
 from civiclake.streaming.sink import LiveTable, start
 from civiclake.warehouse.store import Transaction, Warehouse
 
-WORK_STATES = LiveTable("live/work_status", WORK)
+WORK_STATES = LiveTable("live/work_status", WORK, bucket_by=WORK)
 _SNAPSHOT = (*WORK_RECENCY, "status", "valor_executado", "pct_execucao_fisica")
 _FIRST_DATES = ("primeira_referencia", "primeira_paralisacao")
 
@@ -42,9 +42,9 @@ def follow_works(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 
 def stream_work_status(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the snapshots into each work's current state, its first report and the first time it stalled."""
     warehouse = Warehouse(spark, warehouse_dir)
-    catch_up(warehouse, data_dir, "obras", follow_works, batches)
+    follow_works(warehouse, Feed.of_table(data_dir, "obras", files_per_batch)).awaitTermination()
     return WORK_STATES.read(warehouse).drop("id")

@@ -2,6 +2,7 @@
 
 import random
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from civiclake.loads.runner import quarantine_of
 from civiclake.streaming import amendments, files, monitor, votes, works
 from civiclake.streaming.feeds import Feed
 from civiclake.streaming.sink import LiveTable
+from civiclake.warehouse import store
 from civiclake.warehouse.store import Transaction
 from tests.support import assert_same_rows, dicts, frame, run_sql, source_rows, tuples, write_table
 
@@ -54,13 +56,14 @@ def test_stops_before_and_after_a_commit_lose_and_repeat_nothing(rough_dir, ware
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
             patch.setattr(Transaction, "commit", stop)
             follow(warehouse, feed).awaitTermination()
-    follow(warehouse, deliver(table, rows[-third:])).awaitTermination()
+    follow(warehouse, deliver(table, rows[-third:] + rows[:5])).awaitTermination()
     follow(warehouse, feed).awaitTermination()
 
     expected = run_sql(equivalent_sql()[name], rough_dir)
     assert_same_rows(dicts(read(warehouse).select(*expected[0])), expected)
     if table == "obras":
-        keyless = sorted((row["id"],) for row in rows if None in (row["id_obra_externo"], row["codigo_ibge"]))
+        sent = rows + rows[:5]
+        keyless = sorted((row["id"],) for row in sent if None in (row["id_obra_externo"], row["codigo_ibge"]))
         assert tuples(warehouse[quarantine_of(works.WORK_STATES.name)], "id") == keyless
 
 
@@ -88,8 +91,10 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, deliver):
     assert tuples(amendments.SUMMARY.read(warehouse), "total_emendas", "total_parlamentares") == [(1, 1)]
 
 
-def test_compaction_drops_only_older_versions(spark, warehouse):
-    table = LiveTable("live", ["k"], compact_every=2)
+def test_compaction_drops_only_older_versions(spark, warehouse, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(store, "FOLDERS_PER_GENERATION", 2)
+    table = LiveTable("live", ["k"], bucket_by=["k"])
     for batch_id, rows in enumerate([[(1, "a"), (None, "b")], [(None, "c")], [(1, "d")]]):
         with warehouse.transaction() as changes:
             table.update(changes, frame(spark, "k int, v string", rows), batch_id)
@@ -97,10 +102,29 @@ def test_compaction_drops_only_older_versions(spark, warehouse):
     assert tuples(warehouse["live"], "v") == [("a",), ("c",), ("d",)]
 
 
-def test_catching_up_streams_only_the_rows_that_a_table_has_gained(spark, make_inputs, warehouse):
-    def counted(rows):
-        folder = make_inputs(emendas=[{"codigo_ibge": "1", "tipo_emenda": "Pix"}] * rows)
-        summary = amendments.stream_amendment_summary(spark, folder, warehouse.root, batches=1)
-        return tuples(summary, "total_emendas", "tipos_emenda")
-
-    assert [counted(2), counted(2), counted(5)] == [[(2, 1)], [(2, 1)], [(5, 1)]]
+def test_a_small_batch_reads_only_its_own_bucket(warehouse, deliver):
+    def follow(*codes):
+        rows = [{"codigo_ibge": code, "id_parlamentar": 1} for code in codes]
+        amendments.follow_amendments(warehouse, deliver("emendas", rows)).awaitTermination()
+
+    follow("mine")
+    (own_bucket,) = {file.parent.name for file in Path(warehouse.root, "live").rglob("*.parquet")}
+    follow(*map(str, range(200)))
+    others = [file for file in Path(warehouse.root, "live").rglob("*.parquet") if file.parent.name != own_bucket]
+    for file in others:
+        # Deliberately corrupted for the test: reading one of these files would fail.
+        file.write_bytes(b"unreadable")
+    follow("mine")
+    mine = frame(warehouse.spark, "codigo_ibge string, ano_loa smallint", [("mine", 2024)])
+    assert others and tuples(amendments.SUMMARY.read(warehouse, mine), "total_emendas", "total_parlamentares") == [(2, 1)]
+
+
+def test_lower_ids_and_a_half_published_batch_count_once_they_arrive(spark, tmp_path, warehouse):
+    def total_after(file_name, *ids):
+        write_table(tmp_path / "emendas.parquet" / file_name, "emendas", [{"id": n, "codigo_ibge": "1"} for n in ids])
+        return amendments.stream_amendment_summary(spark, str(tmp_path), warehouse.root).first().total_emendas
+
+    assert total_after("first.parquet", 1, 3) == 2
+    assert total_after("late.parquet", 2) == 3
+    assert total_after("part-1-of-2.parquet", 8, 9) == 5
+    assert total_after("sent-again.parquet", 6, 7, 8, 9) == 7
