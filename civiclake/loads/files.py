@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.identifiers import fingerprint
+from civiclake.loads.audit import known_runs
 from civiclake.operators.joins import lookup, with_presence
 from civiclake.operators.latest import latest_per_key
 from civiclake.operators.merge import next_id
@@ -37,9 +38,9 @@ def land(
     A file whose name the source has delivered before is passed over, unless `force` delivers it again.
     """
     tables = Inputs(spark, data_dir)
-    held = tables.existing("arquivos")
+    held = tables.or_empty("arquivos")
     files = read_folder(spark, folder, source_id, layout, encoding, first_id=next_id(held, "id"))
-    if held is not None and not force:
+    if not force:
         files = files.join(held, list(FILE_NAME), "left_anti").select(held.columns)
     files, count = materialize_counted(files)
     files.write.mode("append").parquet(tables.path("arquivos"))
@@ -57,15 +58,14 @@ def file_manifest(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return Warehouse(spark, warehouse_dir).publish(MANIFEST, manifest)
 
 
-def pending_files(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
-    """The newest delivery of each file name, unless the load log shows a success with those very bytes.
+def newest_deliveries(arquivos: DataFrame) -> DataFrame:
+    """The id, layout and hash of the newest delivery of each file name."""
+    return latest_per_key(with_fingerprint(arquivos).select("id", "conjunto", *FILE_VERSION), FILE_NAME)
 
-    `motivo` is 'novo' (never tried), 'alterado' (other bytes were loaded) or 'repetir' (no run succeeded). With
-    `force`, loaded files are listed too, as 'forcado'.
-    """
-    tables = Inputs(spark, data_dir)
-    newest = latest_per_key(with_fingerprint(tables["arquivos"]).select("id", *FILE_VERSION), FILE_NAME)
-    runs = tables["controle_carga"].withColumnRenamed("arquivo_origem", "nome_arquivo")
+
+def still_pending(newest: DataFrame, load_log: DataFrame, force: bool = False) -> DataFrame:
+    """Those of the `newest_deliveries` that `pending_files` lists."""
+    runs = load_log.withColumnRenamed("arquivo_origem", "nome_arquivo")
     history = runs.groupBy(*FILE_NAME).agg(F.expr("count(*) AS runs"), F.expr("bool_or(status = 'Sucesso') AS loaded"))
     loaded_versions = runs.where("status = 'Sucesso'").select(*FILE_VERSION).distinct()
     files = with_presence(lookup(newest, history, FILE_NAME), loaded_versions, "done")
@@ -73,5 +73,17 @@ def pending_files(spark: SparkSession, data_dir: str, force: bool = False) -> Da
         WHEN done THEN 'forcado' WHEN runs IS NULL THEN 'novo' WHEN loaded THEN 'alterado' ELSE 'repetir'
     END"""
     return (files if force else files.where("NOT done")).selectExpr(
-        "id", *FILE_VERSION, "coalesce(runs, 0) AS tentativas", f"{reason} AS motivo"
+        *newest.columns, "coalesce(runs, 0) AS tentativas", f"{reason} AS motivo"
     )
+
+
+def pending_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, force: bool = False
+) -> DataFrame:
+    """The newest delivery of each file name, unless the load log shows a success with those very bytes.
+
+    `motivo` is 'novo' (never tried), 'alterado' (other bytes were loaded) or 'repetir' (no run succeeded). With
+    `force`, loaded files are listed too, as 'forcado'. With a warehouse, its own runs count as well.
+    """
+    newest = newest_deliveries(Inputs(spark, data_dir)["arquivos"])
+    return still_pending(newest, known_runs(spark, data_dir, warehouse_dir), force).drop("conjunto")

@@ -1,56 +1,33 @@
 """The frame shared by all loads: extract, transform, quarantine, load, and an audit row either way."""
 
 import logging
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.dates import utc_now
-from civiclake.operators.constraints import ConstraintViolation
+from civiclake.loads.audit import FAILED, PARTIAL, SUCCEEDED, LoadReport, post_runs, record_run
+from civiclake.operators.constraints import ConstraintViolation, require_unique
 from civiclake.operators.joins import join_nulls_equal
 from civiclake.operators.merge import INSERTED, UPDATED
-from civiclake.scratch import materialize_measured
+from civiclake.scratch import materialize_measured, spill_measured
 from civiclake.session import run_together
-from civiclake.sources.literals import literal_rows
 from civiclake.warehouse.store import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
-SUCCEEDED, PARTIAL, FAILED = "Sucesso", "Parcial", "Falha"
-
-RUN_LOG = "audit/execucoes"
-_RUN_LOG_SCHEMA = """
-    id_execucao string, tabela_destino string, inicio timestamp_ntz, fim timestamp_ntz,
-    registros_brutos bigint, registros_inseridos bigint, registros_atualizados bigint, registros_erros bigint,
-    status string, erro_mensagem string"""
-
-
-@dataclass
-class LoadReport:
-    """What one run of a load did; also its row in the run log."""
-
-    tabela_destino: str
-    id_execucao: str = field(default_factory=lambda: uuid.uuid4().hex)
-    inicio: datetime = field(default_factory=utc_now)
-    fim: datetime | None = None
-    registros_brutos: int = 0
-    registros_inseridos: int = 0
-    registros_atualizados: int = 0
-    registros_erros: int = 0
-    status: str = FAILED
-    erro_mensagem: str | None = None
-
 
 class Written(NamedTuple):
-    """How many rows a load step inserted and updated, and the result of its `upsert` if it made one."""
+    """How many rows a load step inserted and updated, and the result of its `upsert` if it made one.
+
+    `superseded` counts the accepted source records that it left out in favour of newer ones.
+    """
 
     inserted: int = 0
     updated: int = 0
+    superseded: int = 0
     merged: DataFrame | None = None
 
 
@@ -65,15 +42,16 @@ class LoadResult(NamedTuple):
 def write_merged(
     changes: Transaction, table: str, merged: DataFrame, partition_by: Sequence[str] = (), whole: bool = False
 ) -> Written:
-    """Store an `upsert` result without its `acao`.
+    """Store an `upsert` result without its last column, which says what happened to each row.
 
     Only partitions in which a row changed are rewritten, unless the `whole` table is new.
     """
-    changed = f"acao IN ('{INSERTED}', '{UPDATED}')"
+    action = merged.columns[-1]
+    changed = f"{action} IN ('{INSERTED}', '{UPDATED}')"
     merged, counts = materialize_measured(
-        merged, inserted=f"count_if(acao = '{INSERTED}')", updated=f"count_if(acao = '{UPDATED}')"
+        merged, inserted=f"count_if({action} = '{INSERTED}')", updated=f"count_if({action} = '{UPDATED}')"
     )
-    rows = merged.drop("acao")
+    rows = merged.drop(action)
     if whole or table not in changes.warehouse:
         changes.replace(table, rows, partition_by)
     elif partition_by:
@@ -98,51 +76,107 @@ def run_load(
     rejected: str = "motivo IS NOT NULL",
     records: str = "1",
     strict: bool = False,
+    quarantine: str | None = None,
+    audit: Callable[[Transaction, LoadReport, DataFrame], None] | None = None,
 ) -> LoadResult:
-    """Run one load into `table`. Its rows, its quarantine and its audit row are committed together.
+    """Run one load into `table`. Its rows, its quarantine and its report are committed together.
 
-    The transformed rows are computed once. Those for which the SQL condition `rejected` holds go to the table's
-    quarantine, or fail the load if it is `strict`; `load` writes the others. `records` is the SQL for how many source
-    records a transformed row stands for. A failure is logged as a run of its own and raised, and changes no table.
+    The transformed rows are computed once, into a scratch table. Those for which the SQL condition `rejected` holds go
+    to `quarantine`, by default the table's own, or fail the load if it is `strict`. `load` writes the others, while
+    `audit` sees them all. `records` is the SQL for how many source records a transformed row stands for. A failure is
+    logged as a run of its own and raised, and changes no table.
     """
-    report = LoadReport(table)
-    try:
-        checked, counts = materialize_measured(
-            transform(extract()),
-            raw=f"coalesce(sum({records}), 0)",
-            errors=f"count_if(({rejected}) AND {records} > 0)",
-            quarantined=f"count_if({rejected})",
+    with _reported(warehouse, table) as (changes, report):
+        checked, counts = spill_measured(transform(extract()), **_counts(rejected, records))
+        steps = [lambda: load(changes, checked.where(f"({rejected}) IS NOT TRUE"))]
+        if _has_rejections(report, counts, strict):
+            refused = _refused(checked, rejected, report)
+            steps.append(lambda: changes.append(quarantine or quarantine_of(table), refused))
+        if audit:
+            steps.append(lambda: audit(changes, report, checked))
+        written = run_together(warehouse.spark, steps)[0]
+        report.registros_inseridos, report.registros_atualizados, report.registros_substituidos, merged = written
+    return LoadResult(report, checked, merged)
+
+
+def run_bulk_load(
+    warehouse: Warehouse,
+    table: str,
+    checked: Callable[[], DataFrame],
+    columns: Sequence[str],
+    partition_by: Sequence[str],
+    rejected: str = "motivo IS NOT NULL",
+    records: str = "1",
+    superseded: str = "0",
+    strict: bool = False,
+    whole: bool = False,
+    unique: Sequence[str] = (),
+) -> DataFrame:
+    """Like `run_load`, for a fact too large to write twice: the `checked` rows go straight to the table's folder.
+
+    The `columns` of the accepted ones replace the `whole` table, or else every partition that was delivered, even one
+    whose rows were all rejected. A row stands for `records` source records, and accounts for `superseded` more; one
+    that stands for none is not stored. A repeated `unique` key fails the load. Returns the rejected rows.
+    """
+    stays = f"({rejected}) IS NOT TRUE AND {records} > 0"
+    measures = {"stored": f"count_if({stays})", "superseded": f"coalesce(sum({superseded}), 0)"}
+    with _reported(warehouse, table) as (changes, report):
+        aside, counts = changes.replace_sifted(
+            table, checked(), stays, columns, partition_by, measures | _counts(rejected, records), whole
         )
-        report.registros_brutos, report.registros_erros = counts["raw"], counts["errors"]
-        if strict and counts["quarantined"]:
-            raise ConstraintViolation(f"{counts['quarantined']} rows break the constraints of {table}")
+        if unique:
+            require_unique(changes.read(table), [unique], table)
+        if _has_rejections(report, counts, strict):
+            changes.append(quarantine_of(table), _refused(aside, rejected, report))
+        report.registros_brutos += counts["superseded"]
+        report.registros_inseridos, report.registros_substituidos = counts["stored"], counts["superseded"]
+    return aside.where(rejected)
+
+
+def _counts(rejected: str, records: str) -> dict[str, str]:
+    return {
+        "raw": f"coalesce(sum({records}), 0)",
+        "errors": f"coalesce(sum(if({rejected}, {records}, 0)), 0)",
+        "quarantined": f"count_if({rejected})",
+    }
+
+
+def _has_rejections(report: LoadReport, counts: dict, strict: bool) -> bool:
+    """Enter the `_counts` in the report, and fail a `strict` load that has any."""
+    report.registros_brutos, report.registros_erros = counts["raw"], counts["errors"]
+    if strict and counts["quarantined"]:
+        raise ConstraintViolation(f"{counts['quarantined']} rows break the constraints of {report.tabela_destino}")
+    report.status = PARTIAL if counts["quarantined"] else SUCCEEDED
+    return report.status == PARTIAL
+
 
+def _refused(rows: DataFrame, rejected: str, report: LoadReport) -> DataFrame:
+    return rows.where(rejected).withColumn("id_execucao", F.lit(report.id_execucao))
+
+
+@contextmanager
+def _reported(warehouse: Warehouse, table: str) -> Iterator[tuple[Transaction, LoadReport]]:
+    report = LoadReport(table)
+    try:
         with warehouse.transaction() as changes:
-            steps = [lambda: load(changes, checked.where(f"({rejected}) IS NOT TRUE"))]
-            if counts["quarantined"]:
-                refused = checked.where(rejected).withColumn("id_execucao", F.lit(report.id_execucao))
-                steps.append(lambda: changes.append(quarantine_of(table), refused))
-            written = run_together(warehouse.spark, steps)[0]
-            report.registros_inseridos, report.registros_atualizados = written.inserted, written.updated
-            _finish(changes, report, PARTIAL if counts["quarantined"] else SUCCEEDED)
+            yield changes, report
+            accepted = report.registros_brutos - report.registros_erros
+            report.registros_carregados = accepted - report.registros_substituidos
+            record_run(changes, report)
     except Exception as error:
         _record_failure(warehouse, report, error)
         raise
     logger.info("%s", report)
-    return LoadResult(report, checked, written.merged)
-
-
-def _finish(changes: Transaction, report: LoadReport, status: str) -> None:
-    report.status, report.fim = status, utc_now()
-    changes.append(RUN_LOG, literal_rows(changes.warehouse.spark, [asdict(report)], _RUN_LOG_SCHEMA))
+    post_runs(warehouse)
 
 
 def _record_failure(warehouse: Warehouse, report: LoadReport, error: Exception) -> None:
-    report.registros_inseridos = report.registros_atualizados = 0
-    report.erro_mensagem = f"{type(error).__name__}: {error}"
+    report.registros_carregados = report.registros_inseridos = report.registros_atualizados = report.arquivos = 0
+    report.status, report.erro_mensagem = FAILED, f"{type(error).__name__}: {error}"
     try:
         with warehouse.transaction() as changes:
-            _finish(changes, report, FAILED)
+            record_run(changes, report)
+        post_runs(warehouse)
     except Exception:
         logger.exception("The failure of the load into %s could not be recorded", report.tabela_destino)
     logger.error("%s", report)

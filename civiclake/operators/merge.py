@@ -24,22 +24,25 @@ def upsert(
     batch: DataFrame,
     key: Sequence[str],
     recency: Sequence[str] = (),
+    ties_win: bool = False,
     delivered: str | None = None,
     on_insert: Mapping[str, str] | None = None,
+    name: str = "acao",
 ) -> DataFrame:
-    """Merge a batch into a table, both with one row per key (nulls equal), and say in `acao` what happened.
+    """Merge a batch into a table, both with one row per key (nulls equal), and say in a last column what happened.
 
     A batch row overwrites every column it has, even with null; the target's other columns stay.
 
-    - `recency`: columns by which a batch row must be newer than the stored one, or else be ignored.
+    - `recency`: columns by which a batch row must be newer than the stored one (or as new, if `ties_win`) to count.
     - `delivered`: a batch column that lists, row by row, the only columns to overwrite.
     - `on_insert`: SQL values, for new rows, of columns that the batch lacks.
+    - `name`: the name of that last column.
     """
     old = target.selectExpr("struct(*) AS _old")
     new = batch.selectExpr("struct(*) AS _new")
     same_key = " AND ".join(f"_old.{column} <=> _new.{column}" for column in key)
     age = "struct(" + ", ".join("{0}." + column for column in recency) + ")"
-    newer = f"{age.format('_new')} > {age.format('_old')}" if recency else "true"
+    newer = f"{age.format('_new')} {'>=' if ties_win else '>'} {age.format('_old')}" if recency else "true"
     action = (
         f"CASE WHEN _new IS NULL THEN '{KEPT}' WHEN _old IS NULL THEN '{INSERTED}' "
         f"WHEN {newer} THEN '{UPDATED}' ELSE '{IGNORED}' END"
@@ -49,13 +52,13 @@ def upsert(
     def merged(column: str) -> str:
         if column not in offered:
             return f"if(_old IS NULL, {(on_insert or {}).get(column, 'NULL')}, _old.{column})"
-        overwrite = f"acao IN ('{INSERTED}', '{UPDATED}')"
+        overwrite = f"{name} IN ('{INSERTED}', '{UPDATED}')"
         if delivered and column not in key:
             overwrite += f" AND array_contains(_new.{delivered}, '{column}')"
         return f"if({overwrite}, _new.{column}, _old.{column})"
 
-    paired = old.join(new, F.expr(same_key), "full").withColumn("acao", F.expr(action))
-    return paired.selectExpr(*(f"{merged(column)} AS {column}" for column in target.columns), "acao")
+    paired = old.join(new, F.expr(same_key), "full").withColumn(name, F.expr(action))
+    return paired.selectExpr(*(f"{merged(column)} AS {column}" for column in target.columns), name)
 
 
 def touch_updated(merged: DataFrame, now: datetime | str) -> DataFrame:
@@ -74,6 +77,11 @@ def next_id(stored: DataFrame | None, column: str) -> int:
     return 1 if stored is None else (stored.agg(F.max(column)).first()[0] or 0) + 1
 
 
+def with_fresh_ids(rows: DataFrame, name: str, start: int) -> DataFrame:
+    """Give every row an id of `start` or more without a shuffle. Like a database sequence, it may leave gaps."""
+    return rows.withColumn(name, F.monotonically_increasing_id() + start)
+
+
 def assign_keys(
     batch: DataFrame, stored: DataFrame | None, key: Sequence[str], order_by: str, name: str, start: int = 1
 ) -> DataFrame:

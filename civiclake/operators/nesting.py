@@ -1,29 +1,53 @@
 """Child rows gathered into lists on their parents."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from civiclake.operators.joins import with_group_totals
 from civiclake.operators.ordered import numbered
 
+# Children are sorted in chunks: those whose first column agrees in all but this many low bits, or in this many letters.
+CHUNK_BITS, CHUNK_LETTERS = 20, 4
 
-def nest_children(parents: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:
+
+def nest_children(
+    parents: DataFrame, key: str, children: Mapping[str, DataFrame], hidden: Sequence[str] = ()
+) -> DataFrame:
     """Add one list per child table, ordered by the child's columns; empty, never null, without children.
 
-    Every list is built before it is joined, so children never multiply each other, and rows without a parent
-    are never gathered. A list lives in one output row: where a parent's may not fit, use `paged_children`.
+    `hidden` columns take part in the order but are not listed. Every list is built before it is joined, so children
+    never multiply each other, and rows without a parent are never gathered. A parent with many children has them sorted
+    in chunks by many tasks, and one task only strings the chunks together. But a list lives in one output row: where it
+    may not fit, use `paged_children`.
     """
     nested = parents
     for name, child in children.items():
-        element = F.struct(*(column for column in child.columns if column != key))
-        owned = child.join(parents.select(key), key, "left_semi")
-        lists = owned.groupBy(key).agg(F.sort_array(F.collect_list(element)).alias(name))
-        nested = nested.join(lists, key, "left")
+        chunks = sorted_chunks(child.join(parents.select(key), key, "left_semi"), key, hidden)
+        listed = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "elements")))["elements"])
+        nested = nested.join(chunks.groupBy(key).agg(listed.alias(name)), key, "left")
     return nested.withColumns({name: F.expr(f"coalesce({name}, array())") for name in children})
 
 
+def sorted_chunks(child: DataFrame, key: str, hidden: Sequence[str] = ()) -> DataFrame:
+    """Each key's children as sorted lists of `elements`, which follow each other in the order of `chunk`."""
+    fields = [field for field in child.schema if field.name != key]
+    elements = F.sort_array(F.collect_list(F.struct(*(field.name for field in fields))))
+    if hidden:
+        elements = F.transform(elements, lambda element: element.dropFields(*hidden))
+    # Grouping by a struct keeps Spark from reusing a partitioning by the key alone.
+    chunks = child.groupBy(F.struct(key, _chunk_of(fields[0]).alias("chunk")).alias("place"))
+    return chunks.agg(elements.alias("elements")).select("place.*", "elements")
+
+
+def _chunk_of(first: StructField) -> Column:
+    if isinstance(first.dataType, IntegralType):
+        return F.shiftright(F.col(first.name).cast("bigint"), CHUNK_BITS)
+    return F.left(first.name, F.lit(CHUNK_LETTERS)) if first.dataType.typeName() == "string" else F.col(first.name)
+
+
 def paged_children(child: DataFrame, key: str, name: str, page_size: int) -> DataFrame:
     """Cut each key's ordered children into lists of at most `page_size`, as `pagina` (from 1) of `paginas`.
 

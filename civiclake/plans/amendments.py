@@ -1,11 +1,13 @@
 """Analyses of budget amendments."""
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import sums
+from civiclake.loads.audit import known_runs
 from civiclake.operators.joins import lookup, union_all
 from civiclake.operators.latest import latest_per_key, top_per_key
 from civiclake.plans.marts import located_only, summarize_amendments
@@ -89,9 +91,9 @@ def enrich_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def amendment_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each amendment to its source and to that source's last successful load."""
-    tables = Inputs(spark, data_dir)
+def amendment_lineage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Trace each amendment to its source and to that source's last successful load, a warehouse's own included."""
+    tables = ChainMap({"controle_carga": known_runs(spark, data_dir, warehouse_dir)}, Inputs(spark, data_dir))
     return with_lineage(tables["emendas"].select("id", "id_fonte", "data_carga"), tables, "fato_emenda")
 
 

@@ -1,11 +1,14 @@
 """One nested record per municipality or politician, for profile pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import sums
+from civiclake.operators.joins import union_all
 from civiclake.operators.nesting import nest_children, paged_children
-from civiclake.sources.inputs import Inputs
-from civiclake.staging import CANDIDATE, current_works, votes_by_municipality
+from civiclake.plans import sectors
+from civiclake.sources.inputs import Inputs, Tables
+from civiclake.staging import CANDIDATE, PERSON, current_works, votes_by_municipality
 
 _LISTED_AMENDMENT = ("codigo_ibge", "id", "ano_loa", "tipo_emenda", "valor_pago")
 
@@ -30,15 +33,40 @@ def municipality_amendment_pages(spark: SparkSession, data_dir: str, page_size:
     return paged_children(known, "codigo_ibge", "emendas", page_size)
 
 
-def person_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each politician with complete lists of their candidacies, vote totals per ballot and amendments."""
+def municipality_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each municipality with its yearly series of health, education, jobs, utilities, crime and government."""
     tables = Inputs(spark, data_dir)
-    key = "id_parlamentar"
-    children = {
-        "candidaturas": tables["candidaturas"].selectExpr(
-            key, "id", "ano_eleicao", "codigo_cargo", "sigla_partido", "situacao_turno"
-        ),
+    series = {
+        "saude": sectors.build_health(tables),
+        "educacao": sectors.build_education(tables),
+        "emprego": sectors.build_employment(tables),
+        "infraestrutura": sectors.build_infrastructure(tables),
+        "seguranca": sectors.build_crime(tables),
+        "gestao": sectors.build_government(tables),
+    }
+    return nest_children(tables["municipios"].select("codigo_ibge", "nome"), "codigo_ibge", series)
+
+
+def _person_lists(tables: Tables) -> dict[str, DataFrame]:
+    candidacy = ("id", "ano_eleicao", "codigo_cargo", "sigla_partido", "situacao_turno")
+    return {
+        "candidaturas": tables["candidaturas"].select(*PERSON, *candidacy),
         "votacoes": votes_by_municipality(tables["votacao"]).groupBy(*CANDIDATE).agg(*sums("votos")),
-        "emendas": tables["emendas"].selectExpr(key, "id", "ano_loa", "codigo_ibge", "valor_pago"),
+        "emendas": tables["emendas"].select(*PERSON, "id", "ano_loa", "codigo_ibge", "valor_pago"),
     }
-    return nest_children(tables["pessoas"].select(key, "nome_completo"), key, children)
+
+
+def person_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each politician with complete lists of their candidacies, vote totals per ballot and amendments."""
+    tables = Inputs(spark, data_dir)
+    return nest_children(tables["pessoas"].select(*PERSON, "nome_completo"), *PERSON, _person_lists(tables))
+
+
+def person_dossier_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """A politician's three lists in pages. `lista` names the one that a row holds a page of; the other two are null."""
+    tables = Inputs(spark, data_dir)
+    lists = {name: rows.join(tables["pessoas"], *PERSON, "left_semi") for name, rows in _person_lists(tables).items()}
+    pages = union_all(
+        paged_children(rows, *PERSON, name, page_size).withColumn("lista", F.lit(name)) for name, rows in lists.items()
+    )
+    return pages.select(*PERSON, "lista", "pagina", "paginas", *lists)

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.loads.audit import known_runs
 from civiclake.operators.joins import with_group_totals
 from civiclake.sources.inputs import Inputs
 from civiclake.warehouse.calendar import calendar
 
 
-def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs, failures, error rate and last success for each source and target table."""
+def load_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Runs, failures, error rate and last success for each source and target table, a warehouse's own runs included."""
     key = ["id_fonte", "tabela_destino"]
     last_success = F.expr("max(executado_em) FILTER (WHERE status = 'Sucesso') AS sucesso")
     counted = "FILTER (WHERE registros_erros IS NOT NULL AND registros_brutos IS NOT NULL)"
     return (
-        with_group_totals(Inputs(spark, data_dir)["controle_carga"], key, last_success)
+        with_group_totals(known_runs(spark, data_dir, warehouse_dir), key, last_success)
         .groupBy(*key)
         .agg(
             F.expr("count(*) AS execucoes"),
@@ -28,10 +29,12 @@ def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_calendar(spark: SparkSession, data_dir: str, locale: str = "pt") -> DataFrame:
+def load_calendar(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, locale: str = "pt"
+) -> DataFrame:
     """Runs, failures and rows read on every calendar day from the first load to the last, idle days included."""
     daily = (
-        Inputs(spark, data_dir)["controle_carga"]
+        known_runs(spark, data_dir, warehouse_dir)
         .groupBy(F.expr("date(executado_em) AS data"))
         .agg(
             F.expr("count(*) AS execucoes"),

@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.dates import moment
 from civiclake.functions.geometry import MULTIPOLYGON
+from civiclake.sources.literals import literal_rows
 
 Tables = Mapping[str, DataFrame]
 
@@ -85,6 +85,9 @@ SOURCE_SCHEMAS = {
             tem_plano_diretor:boolean, tem_conselho_saude:boolean, tem_guarda_municipal:boolean,
             total_servidores:int>,
         {_LINEAGE}""",
+    "avaliacoes": f"""
+        id bigint, codigo_ibge string, ano smallint, ideb_anos_iniciais decimal(3,1), ideb_anos_finais decimal(3,1),
+        taxa_aprovacao decimal(5,2), taxa_abandono decimal(5,2), taxa_distorcao_idade decimal(5,2), {_LINEAGE}""",
     "arquivos": """
         id bigint, id_fonte bigint, conjunto string, nome_arquivo string, codificacao string,
         recebido_em timestamp_ntz, conteudo binary""",
@@ -97,21 +100,14 @@ SOURCE_SCHEMAS = {
 
 
 class Inputs(Tables):
-    """The source tables of one folder, by name.
+    """The source tables of one folder, by name."""
 
-    With `extracted_before`, the facts show only the rows whose `data_carga` is earlier than that time.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, extracted_before: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self.extracted_before = extracted_before
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
-        if self.extracted_before and "data_carga" in rows.columns:
-            return split_by_extraction(rows, self.extracted_before)[0]
-        return rows
+        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
         return iter(SOURCE_SCHEMAS)
@@ -123,20 +119,14 @@ class Inputs(Tables):
         """Where a source table is kept."""
         return f"{self.data_dir}/{name}.parquet"
 
-    def existing(self, name: str) -> DataFrame | None:
-        """A source table, or None if nothing has been written to it yet."""
+    def or_empty(self, name: str) -> DataFrame:
+        """A source table, which has no rows if nothing has been written to it yet."""
         try:
             return self[name]
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-
-
-def split_by_extraction(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    """The fact rows extracted before `cutoff`, and the rest."""
-    early = F.col("data_carga") < moment(cutoff)
-    return rows.where(early), rows.where(~early)
+            return literal_rows(self.spark, [], SOURCE_SCHEMAS[name])
 
 
 def dimension(tables: Tables, kind: str, *columns: str) -> DataFrame:

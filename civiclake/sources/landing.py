@@ -29,7 +29,7 @@ def read_folder(
 def deliveries(files: DataFrame, layout: str) -> DataFrame:
     """The landed files of one layout, with their `id` as `id_arquivo`."""
     return files.where(F.col("conjunto") == layout).selectExpr(
-        "id AS id_arquivo", "id_fonte", "nome_arquivo", "codificacao", "conteudo"
+        "id AS id_arquivo", "id_fonte", "nome_arquivo", "recebido_em", "codificacao", "conteudo"
     )
 
 

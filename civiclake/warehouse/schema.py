@@ -3,6 +3,7 @@
 Parquet enforces none of this. `civiclake.operators.constraints` checks it when rows are written.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from civiclake.functions.geometry import MULTIPOLYGON, POINT
@@ -27,12 +28,18 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its primary key."""
+    """A table whose first field is its primary key.
+
+    `natural_key` (nulls equal) recognises a row from one load to the next. Where rows may be `repeated`, it is not
+    unique.
+    """
 
     name: str
     fields: tuple[Field, ...]
     unique: tuple[tuple[str, ...], ...] = ()
     partition_by: tuple[str, ...] = ()
+    natural_key: tuple[str, ...] = ()
+    repeated: bool = False
 
     @property
     def primary_key(self) -> str:
@@ -54,15 +61,25 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def too_long(self, columns: Collection[str]) -> str:
+        """The SQL condition that one of `columns` exceeds its declared length."""
+        limited = (field for field in self.fields if field.max_length and field.name in columns)
+        return " OR ".join(f"length({field.name}) > {field.max_length}" for field in limited)
+
 
 # Every table, parents before children.
 TABLES: dict[str, Table] = {}
 
 
-def _declare(name: str, *groups: list[Field], unique: str = "", partition_by: str = "") -> None:
+def _declare(
+    name: str, *groups: list[Field], unique: str = "", partition_by: str = "", grain: str = "", repeated: bool = False
+) -> None:
+    """Declare a table. A fact's natural key is its `grain`, or else its `unique` key."""
     key, *others = (field for group in groups for field in group)
     keys = (tuple(unique.split()),) if unique else ()
-    TABLES[name] = Table(name, (replace(key, required=True), *others), keys, tuple(partition_by.split()))
+    natural_key = tuple((grain or unique).split()) if key.name == "id" else (key.name,)
+    fields = (replace(key, required=True), *others)
+    TABLES[name] = Table(name, fields, keys, tuple(partition_by.split()), natural_key, repeated)
 
 
 def _of(data_type: str, names: str, **traits) -> list[Field]:
@@ -73,10 +90,6 @@ def _text(max_length: int | None, names: str, **traits) -> list[Field]:
     return _of("string", names, max_length=max_length, **traits)
 
 
-def _family(data_type: str, prefix: str, suffixes: str, **traits) -> list[Field]:
-    return [Field(f"{prefix}_{suffix}", data_type, **traits) for suffix in suffixes.split()]
-
-
 def _refers(parent: str, required: bool = False, name: str | None = None) -> list[Field]:
     key = TABLES[parent].fields[0]
     return [Field(name or key.name, key.type, required, key.max_length, parent=parent)]
@@ -206,6 +219,7 @@ _declare(
     _refers("dim_fonte"),
     _stamps("created_at"),
     partition_by="id_eleicao",
+    grain="id_parlamentar codigo_ibge id_eleicao id_cargo",
 )
 _declare(
     "fato_votacao",
@@ -220,6 +234,7 @@ _declare(
     _refers("dim_fonte"),
     _stamps("created_at"),
     partition_by="id_eleicao",
+    grain="id_parlamentar codigo_ibge id_eleicao turno id_cargo zona_eleitoral",
 )
 _declare(
     "fato_emenda",
@@ -231,12 +246,15 @@ _declare(
     _text(200, "nome_autor"),
     *(_refers(parent) for parent in ("dim_municipio", "dim_uf", "dim_funcao_orcamentaria")),
     _text(200, "programa acao"),
-    _family(MONEY, "valor", "empenhado liquidado pago resto_pagar", default="0"),
+    _of(MONEY, "valor_empenhado valor_liquidado valor_pago valor_resto_pagar", default="0"),
     _text(50, "situacao"),
     _text(20, "beneficiario_cnpj"),
     _text(200, "beneficiario_nome"),
     _LINEAGE,
     partition_by="ano_loa",
+    grain="numero_emenda codigo_ibge ano_loa id_fonte tipo_emenda nome_autor beneficiario_cnpj situacao"
+    " codigo_funcao valor_empenhado valor_pago",
+    repeated=True,
 )
 _declare(
     "fato_obra_pac",
@@ -254,14 +272,17 @@ _declare(
     _of("date", "data_inicio data_previsao_fim data_conclusao"),
     _of("decimal(10,7)", "latitude longitude"),
     _LINEAGE,
+    grain="id_obra_externo codigo_ibge",
 )
 _declare(
     "fato_financas",
     _YEARLY,
     _of("int", "populacao_ref"),
-    _family(MONEY, "receita", "total corrente tributaria iss iptu itbi transferencias fpm icms fundeb capital"),
-    _family(MONEY, "despesa", "total corrente pessoal custeio capital investimento"),
-    _family(MONEY, "despesa", "saude educacao assistencia urbanismo seguranca saneamento"),
+    _of(MONEY, "receita_total receita_corrente receita_tributaria receita_iss receita_iptu receita_itbi"),
+    _of(MONEY, "receita_transferencias receita_fpm receita_icms receita_fundeb receita_capital"),
+    _of(MONEY, "despesa_total despesa_corrente despesa_pessoal despesa_custeio despesa_capital despesa_investimento"),
+    _of(MONEY, "despesa_saude despesa_educacao despesa_assistencia despesa_urbanismo despesa_seguranca"),
+    _of(MONEY, "despesa_saneamento"),
     _of(_PERCENT, "pct_pessoal_rcl pct_saude pct_educacao"),
     _of(MONEY, "superavit_primario divida_consolidada"),
     _text(1, "capag"),
@@ -275,12 +296,12 @@ _declare(
     _refers("dim_municipio", required=True),
     _of("smallint", "ano_referencia", required=True),
     _text(30, "fonte_dado"),
-    _family("int", "populacao", "total urbana rural masculina feminina"),
+    _of("int", "populacao_total populacao_urbana populacao_rural populacao_masculina populacao_feminina"),
     _of("decimal(10,2)", "densidade_demografica"),
     _of(_PERCENT, "taxa_urbanizacao"),
     _of(MONEY, "pib_total"),
     _of("decimal(12,2)", "pib_per_capita"),
-    _family(MONEY, "pib", "agropecuaria industria servicos administracao"),
+    _of(MONEY, "pib_agropecuaria pib_industria pib_servicos pib_administracao"),
     _of(_INDEX, "idhm idhm_educacao idhm_renda idhm_longevidade gini"),
     _of("decimal(10,2)", "salario_medio_mensal renda_per_capita"),
     _of(_PERCENT, "pct_pobreza pct_extrema_pobreza taxa_ocupacao"),
@@ -300,6 +321,7 @@ _declare(
     _of(MONEY, "valor", required=True),
     _LINEAGE,
     partition_by="ano",
+    grain="codigo_ibge ano mes tipo_transferencia",
 )
 _declare(
     "fato_saude",
@@ -309,7 +331,7 @@ _declare(
     _of("int", "internacoes_sus obitos_geral nascidos_vivos"),
     _of("decimal(6,2)", "mortalidade_infantil"),
     _of(_PERCENT, "cobertura_vacinal"),
-    _family(MONEY, "repasse", "fns_total pab mac"),
+    _of(MONEY, "repasse_fns_total repasse_pab repasse_mac"),
     _LINEAGE,
     unique="codigo_ibge ano",
     partition_by="ano",
@@ -318,12 +340,13 @@ _declare(
     "fato_educacao",
     _YEARLY,
     _of("int", "total_escolas"),
-    _family("int", "escolas", "municipais estaduais federais privadas"),
-    _family("int", "matriculas", "total creche pre_escola fundamental medio eja"),
+    _of("int", "escolas_municipais escolas_estaduais escolas_federais escolas_privadas"),
+    _of("int", "matriculas_total matriculas_creche matriculas_pre_escola matriculas_fundamental matriculas_medio"),
+    _of("int", "matriculas_eja"),
     _of("int", "total_docentes docentes_superior"),
     _of("decimal(3,1)", "ideb_anos_iniciais ideb_anos_finais"),
-    _family(_PERCENT, "taxa", "aprovacao abandono distorcao_idade"),
-    _family(MONEY, "repasse", "fnde_total pnae pdde"),
+    _of(_PERCENT, "taxa_aprovacao taxa_abandono taxa_distorcao_idade"),
+    _of(MONEY, "repasse_fnde_total repasse_pnae repasse_pdde"),
     _LINEAGE,
     unique="codigo_ibge ano",
     partition_by="ano",
@@ -336,9 +359,13 @@ _declare(
     _of(MONEY, "massa_salarial"),
     _of("decimal(10,2)", "salario_medio"),
     _of("int", "total_estabelecimentos familias_cadastro_unico"),
-    *(_of("int", f"beneficiarios_{benefit}") + _of(MONEY, f"valor_{benefit}") for benefit in ("bolsa_familia", "bpc")),
+    _of("int", "beneficiarios_bolsa_familia"),
+    _of(MONEY, "valor_bolsa_familia"),
+    _of("int", "beneficiarios_bpc"),
+    _of(MONEY, "valor_bpc"),
     _LINEAGE,
     partition_by="ano",
+    grain="codigo_ibge ano mes",
 )
 _declare(
     "fato_infraestrutura",
@@ -359,6 +386,7 @@ _declare(
     _of("decimal(6,2)", "taxa_homicidios_100k"),
     _LINEAGE,
     partition_by="ano",
+    grain="codigo_ibge ano mes",
 )
 _declare(
     "fato_meio_ambiente",
@@ -371,6 +399,7 @@ _declare(
     _text(30, "bioma_predominante"),
     _LINEAGE,
     partition_by="ano",
+    grain="codigo_ibge ano",
 )
 _declare(
     "fato_gestao_municipal",
@@ -378,7 +407,7 @@ _declare(
     _text(200, "nome_prefeito"),
     _text(25, "partido_prefeito"),
     _text(200, "vice_prefeito"),
-    _family("boolean", "tem", "plano_diretor conselho_saude conselho_educacao conselho_meio_ambiente"),
+    _of("boolean", "tem_plano_diretor tem_conselho_saude tem_conselho_educacao tem_conselho_meio_ambiente"),
     _of("boolean", "tem_guarda_municipal"),
     _of("int", "total_servidores servidores_estatutarios servidores_comissionados"),
     _of("smallint", "total_vereadores"),
@@ -393,6 +422,8 @@ _declare(
     _refers("dim_partido", required=True),
     _of("date", "data_filiacao data_desfiliacao"),
     _text(100, "motivo"),
+    grain="id_parlamentar data_filiacao data_desfiliacao motivo id_partido",
+    repeated=True,
 )
 _declare(
     "hist_mandato",
@@ -401,6 +432,8 @@ _declare(
     *(_refers(parent) for parent in ("dim_municipio", "dim_uf", "dim_partido")),
     _of("date", "inicio_mandato fim_mandato"),
     _text(30, "situacao", default="Exercício"),
+    grain="id_parlamentar id_cargo codigo_ibge codigo_uf inicio_mandato fim_mandato situacao",
+    repeated=True,
 )
 _declare(
     "controle_carga",
@@ -408,7 +441,7 @@ _declare(
     _refers("dim_fonte", required=True),
     _text(60, "tabela_destino", required=True),
     _of("date", "data_referencia"),
-    _family("int", "registros", "brutos inseridos atualizados erros"),
+    _of("int", "registros_brutos registros_inseridos registros_atualizados registros_erros"),
     _text(None, "arquivo_origem"),
     _text(64, "hash_arquivo"),
     _of("int", "duracao_segundos"),

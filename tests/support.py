@@ -30,6 +30,7 @@ NEVER_NULL = {
     "financas": {"codigo_ibge": "1100001", "ano": 2022, **_LOADED},
     "demografia": {"codigo_ibge": "1100001", "ano_referencia": 2022, **_LOADED},
     "setoriais": {"tema": "saude", "codigo_ibge": "1100001", "ano": 2022, **_LOADED},
+    "avaliacoes": {"codigo_ibge": "1100001", "ano": 2021, **_LOADED},
     "arquivos": {
         "id_fonte": 1,
         "conjunto": "emendas",

@@ -2,9 +2,14 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from hashlib import sha256
 
+import pytest
+
 from civiclake.loads import amendments
+from civiclake.loads.audit import RUN_LOG
 from civiclake.loads.files import pending_files
-from civiclake.loads.runner import RUN_LOG, quarantine_of
+from civiclake.loads.runner import quarantine_of
+from civiclake.sources.inputs import Inputs
+from civiclake.warehouse.store import Transaction
 from tests import plain
 from tests.support import assert_same_rows, dicts, source_rows, tuples
 
@@ -97,14 +102,22 @@ def test_a_file_with_only_a_header_succeeds(spark, make_inputs):
     assert tuples(audit, "id_arquivo", "registros_brutos", "status") == [(1, 0, "Sucesso"), (2, 0, "Falha")]
 
 
-def test_each_file_version_is_loaded_once_despite_stops_and_reruns(spark, any_dir, warehouse):
+def test_each_file_version_is_loaded_once_despite_stops_and_reruns(spark, any_dir, warehouse, monkeypatch):
+    def stop(_):
+        raise OSError("power cut")
+
     versions = {
         (file["id_fonte"], file["nome_arquivo"], file["hash"]): file["accepted"] for file in checked_files(any_dir)
     }
     expected = sorted(
         (*version, len(rows), total(rows, "valor_empenhado")) for version, rows in versions.items() if rows
     )
-    assert tuples(amendments.resume_amendment_load(spark, any_dir, warehouse.root)) == expected
+    tables = Inputs(spark, any_dir)
+    amendments.load_new_versions(warehouse, tables, tables["arquivos"].where("recebido_em < '2025-07-01'"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Transaction, "commit", stop)
+        amendments.load_new_amendments(spark, any_dir, warehouse.root)
+    assert tuples(amendments.load_new_amendments(spark, any_dir, warehouse.root)) == expected
 
     files = warehouse[amendments.VERSIONED_RECORDS].inputFiles()
     assert tuples(amendments.load_new_amendments(spark, any_dir, warehouse.root)) == expected

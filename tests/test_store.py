@@ -4,9 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from civiclake.loads.runner import RUN_LOG, Written, quarantine_of, run_load
+from civiclake.loads.audit import RUN_LOG
+from civiclake.loads.runner import Written, quarantine_of, run_load
 from civiclake.operators.constraints import ConstraintViolation
+from civiclake.plans.monitoring import load_health
 from civiclake.scratch import fresh_folder, shared_folder
+from civiclake.warehouse import store
 from civiclake.warehouse.store import Warehouse
 from tests.support import frame, tuples
 
@@ -44,6 +47,28 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     assert set(before) & set(warehouse["t"].inputFiles()) == {file for file in before if "year=2" not in file}
 
 
+def test_many_appends_leave_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_GENERATION", 3)
+    first_year, folders = warehouse.publish("t", frame(spark, SCHEMA, [(1, "a")]), ["year"]).inputFiles(), []
+    for number in range(18):
+        with warehouse.transaction() as changes:
+            changes.append("t", frame(spark, SCHEMA, [(2, str(number))]), ["year"])
+        folders.append(len({file.rpartition("/")[0] for file in warehouse["t"].inputFiles() if "year=2" in file}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4, 3, 4, 5, 2]
+    reopened = Warehouse(spark, warehouse.root)["t"]
+    assert tuples(reopened.where("year = 2"), "int(v)") == list(zip(range(18)))
+    assert set(first_year) < set(reopened.inputFiles())
+
+
+def test_two_open_transactions_do_not_merge_the_same_rows_twice(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_GENERATION", 2)
+    warehouse.publish("t", frame(spark, SCHEMA, [(1, "a")]))
+    with warehouse.transaction() as first, warehouse.transaction() as second:
+        first.append("t", frame(spark, SCHEMA, [(1, "b")]))
+        second.append("t", frame(spark, SCHEMA, [(1, "c")]))
+    assert tuples(warehouse["t"], "v") == [("a",), ("b",), ("c",)]
+
+
 @pytest.mark.parametrize("partition_by", [[], ["year"]])
 def test_empty_tables_keep_their_types(spark, warehouse, partition_by):
     stored = warehouse.publish("t", frame(spark, SCHEMA, []), partition_by)
@@ -95,7 +120,7 @@ def test_a_load_reports_and_logs_its_counts(warehouse):
     assert tuples(warehouse[RUN_LOG].where("status = 'Parcial'"), "inicio", "fim") == [(report.inicio, report.fim)]
 
 
-def test_a_failed_load_is_logged_and_changes_nothing(warehouse):
+def test_a_failed_load_is_logged_and_changes_nothing(spark, make_inputs, warehouse):
     def fail_after_writing(changes, rows):
         changes.replace("t", rows)
         raise OSError("disk full")
@@ -109,3 +134,4 @@ def test_a_failed_load_is_logged_and_changes_nothing(warehouse):
     assert quarantine_of("t") not in warehouse
     failures = tuples(warehouse[RUN_LOG].where("status = 'Falha'"), "substring_index(erro_mensagem, ':', 1)")
     assert failures == [("ConstraintViolation",), ("OSError",)]
+    assert tuples(load_health(spark, make_inputs(), warehouse.root), "execucoes", "falhas") == [(3, 2)]

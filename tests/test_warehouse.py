@@ -85,6 +85,8 @@ def test_inserts_obey_constraints_and_can_be_read_along_their_keys(spark, tiny_d
     assert tuples(warehouse["dim_eleicao"], "id_eleicao", "ano") == [(1, 2020), (2, 2022), (3, 2024)]
     insert(warehouse, "fato_emenda", frame(spark, "ano_loa int, tipo_emenda string", [(2024, "Pix")]))
     assert tuples(warehouse["fato_emenda"], "id", "ano_loa", "valor_pago") == [(1, 2024, Decimal(0))]
+    merge(warehouse, "fato_emenda", frame(spark, "id bigint, acao string", [(1, "Creche")]), ["id"])
+    assert tuples(warehouse["fato_emenda"], "id", "acao") == [(1, "Creche")]
 
 
 def test_a_merge_keeps_ids_and_stamps_updates(spark, tiny_dir, warehouse):
@@ -139,10 +141,20 @@ def test_a_failed_seeding_shows_no_table_and_can_be_rerun(spark, tiny_dir, wareh
         patch.setattr(Transaction, "append", fail_at_states)
         seed_dimensions(spark, tiny_dir, warehouse.root, official=True)
     assert list(warehouse) == []
-    stored = seed_dimensions(spark, tiny_dir, warehouse.root, runs=1, official=True)
+    stored = seed_dimensions(spark, tiny_dir, warehouse.root, official=True)
     assert dict(stored.groupBy("tabela").count().collect()) == {"regiao": 5, "uf": 27, "fonte": 10, "cargo": 11}
 
 
+def test_seeding_fills_a_created_star_once(spark, tiny_dir, warehouse):
+    create_warehouse(spark, tiny_dir, warehouse.root)
+    seed_dimensions(spark, tiny_dir, warehouse.root)
+    entries = seed_dimensions(spark, tiny_dir, warehouse.root)
+    seeded = dict(entries.where("rodada = 1").groupBy("tabela").count().collect())
+    for name in ("dim_regiao", "dim_fonte", "dim_eleicao", "dim_cargo"):
+        assert warehouse[name].count() == seeded[name.removeprefix("dim_")]
+    assert not warehouse["dim_uf"].isEmpty()
+
+
 def test_profile_takes_whole_rows_and_prefers_the_census(spark, make_inputs):
     folder = make_inputs(
         dimensoes=[{"tabela": "regiao", "codigo": 1}, {"codigo": 11, "codigo_regiao": 1}, {"codigo": 12}],
