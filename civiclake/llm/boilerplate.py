@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.llm.documents import KEY, attach
 from civiclake.operators.joins import join_nulls_equal
+from civiclake.scratch import spill
 
 _PADDING = " \t\r"
 
@@ -28,12 +29,14 @@ def drop_boilerplate_lines(
     Texts of any length are read whole. Null ids, clashing columns and empty tables are treated as
     `civiclake.llm.documents` describes.
     """
-    pages = documents.where(F.col("text").isNotNull()).select(
+    hashed = documents.where(F.col("text").isNotNull()).select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         F.col(host).alias("host"),
         F.transform(_lines(), _line_hash).alias("lines"),
     )
+    # The hashes are a small part of the text and are needed three times.
+    pages, _ = spill(hashed)
     lines = pages.select(*KEY, "host", F.posexplode_outer("lines").alias("position", "line")).dropna(subset="line")
     dropped = (
         join_nulls_equal(lines, _boilerplate(pages, max_ratio, min_pages), ["line", "host"])
