@@ -53,12 +53,11 @@ def plan_forest(threshold: float, recall: float) -> Forest:
     return Forest(next(trees for trees in count(1) if lost_in_tree**trees @ sharing <= 1 - recall), min_tokens)
 
 
-def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int, node_size: int) -> DataFrame:
-    """Edges (`member`, `root`) that connect the sets (`member`, `sketch`) which may be similar.
+def candidate_clusters(sets: DataFrame, forest: Forest, leaf_size: int, node_size: int) -> DataFrame:
+    """The clusters of sets (`member`, `sketch`) that some tree connects, in the form of `link_within_groups`.
 
-    Each node gives one edge per member, with the node's `size`, and never all its pairs. A task takes nodes of up to
-    `node_size` members. A node that is still no leaf at the last level is a crowd of near copies, which more tokens
-    would not part. All its members are connected.
+    A task takes nodes of up to `node_size` members. A node that is still no leaf at the last level is a crowd, which
+    more tokens would hardly part. All its members are connected.
     """
     sketches = sets.select("member", "sketch")
     growing, branches, handy = sketches.withColumn("node", F.lit(0)), forest.trees, []
@@ -76,7 +75,7 @@ def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int, node_size:
     members = nodes.selectExpr(group, "levels", "members").distinct().withColumn("member", F.explode("members"))
     subtree = partial(_grow_subtree, min_tokens=forest.min_tokens, leaf_size=leaf_size)
     grown = link_within_groups(members.drop("members").join(sketches, "member"), "sketch", subtree, "member")
-    return union_all(each.select("member", "root", "size") for each in (grown, crowded))
+    return grown.where("size > 1").unionByName(crowded.withColumnRenamed("node", "cluster"))
 
 
 def _shared_children(nodes: DataFrame, branches: int) -> DataFrame:
@@ -124,7 +123,7 @@ def _grow_subtree(node: pa.RecordBatch, min_tokens: int, leaf_size: int) -> np.n
 def link_within_groups(
     rows: DataFrame, content: str, connect: Callable[[pa.RecordBatch], np.ndarray], order: str
 ) -> DataFrame:
-    """Give each `member` the `size` of its `group`, which must fit in a task, and a `root` within it.
+    """Divide each `group`, which must fit in a task. Gives every `member` its `cluster`, and its `root` and `size`.
 
     `connect` gets a group's rows sorted by `order`, and returns the position of each one's root. `content` names the
     column whose bytes decide how many groups are held at once.
@@ -135,10 +134,12 @@ def link_within_groups(
             firsts = np.flatnonzero(opens_run(batch["group"].to_numpy()))
             sizes, members = np.diff(firsts, append=len(batch)), batch["member"]
             roots = np.concatenate([first + connect(batch.slice(first, size)) for first, size in zip(firsts, sizes)])
-            yield pa.record_batch({"member": members, "root": members.take(roots), "size": np.repeat(sizes, sizes)})
+            found = {"member": members, "root": members.take(roots), "size": np.bincount(roots)[roots]}
+            yield pa.record_batch({"group": batch["group"], **found})
 
     ordered = rows.repartition("group").sortWithinPartitions("group", F.expr(order))
-    return ordered.mapInArrow(link, "member bigint, root bigint, size bigint")
+    linked = ordered.mapInArrow(link, "group bigint, member bigint, root bigint, size bigint")
+    return linked.withColumn("cluster", F.xxhash64("group", "root")).drop("group")
 
 
 def first_connected(linked: np.ndarray) -> np.ndarray:

@@ -1,33 +1,24 @@
 """Group documents whose word shingles nearly coincide.
 
 1. Sketch every text, and let one member stand for all texts with the same set.
-2. Grow chosen-path trees over the sketches. What they connect is a *neighbourhood*; most documents are in none.
-3. Fetch the texts of the neighbourhoods only, and confirm links there on the full sets.
-
-A large neighbourhood is cut into blocks that each get a copy of its most central member, the *hub*. Members that reach
-the hub are connected already. Only the others are then compared with every block, so a crowd of near copies costs
-linear work and no link is lost.
+2. Grow chosen-path trees over the sketches, which give clusters of candidates. Most documents are in none.
+3. Fetch the texts of the candidates only, and confirm their links on the full sets.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.chosen_path import candidate_links, first_connected, link_within_groups, plan_forest
-from civiclake.llm.documents import KEY, attach, keyed_texts, text_bytes, with_computed
-from civiclake.llm.shingles import SKETCH_SCHEMA, similar_texts, sketch_texts
-from civiclake.operators.graph import connected_components
-from civiclake.operators.joins import join_nulls_equal, lookup, union_all, with_group_totals
+from civiclake.llm.chosen_path import candidate_clusters, plan_forest
+from civiclake.llm.confirmation import Similarity, confirmed_components
+from civiclake.llm.documents import KEY, attach, keyed_texts, with_computed
+from civiclake.llm.shingles import SKETCH_SCHEMA, sketch_texts
+from civiclake.operators.joins import lookup, with_group_totals
 from civiclake.operators.latest import top_per_key
-from civiclake.scratch import spill, spill_measured
+from civiclake.scratch import spill
 
-# A block holds fewer documents if they have more shingles than this on average.
-_SHINGLES_PER_DOCUMENT = 750
 _ADDED = ("n_shingles", "component_id", "kept", "n_rows")
 
 
@@ -45,7 +36,7 @@ def mark_near_duplicates(
     Two documents are linked when the Jaccard similarity of their shingle sets is at least `threshold`; equality
     counts. Each such pair is found with probability `recall` or more, and no other pair is ever linked.
     `component_id` is the least `doc_id` that links reach, and `kept` marks that document. Tree nodes of up to
-    `leaf_size` sketches are compared exhaustively. A task holds `node_size` sketches or two blocks of `block_size` texts.
+    `leaf_size` sketches are compared exhaustively. A task holds `node_size` sketches or twice `block_size` texts.
 
     Null, empty and blank texts have no shingles, are linked with nothing and are kept. Rows equal in id and text are
     one document, which `n_rows` counts; texts that share an id are separate documents. A null id ranks last. Texts of
@@ -60,12 +51,10 @@ def mark_near_duplicates(
     firsts = top_per_key(rows.where("n_shingles > 0"), ["fingerprint"], "doc_id NULLS LAST, text_hash", 1, "place")
     sets, _ = spill(firsts.drop("place"))
 
-    def connect(block: pa.RecordBatch) -> np.ndarray:
-        return first_connected(similar_texts(block["text"], shingle_words, Fraction(threshold).limit_denominator()))
-
-    candidates = candidate_links(sets, plan_forest(threshold, recall), leaf_size, node_size)
-    components = _confirmed_components(_neighbourhood_texts(candidates, sets, documents, block_size), connect)
-    return attach(documents, _verdicts(rows, sets, components), "inner")
+    clusters = candidate_clusters(sets, plan_forest(threshold, recall), leaf_size, node_size)
+    similarity = Similarity(Fraction(threshold).limit_denominator(), shingle_words)
+    components = confirmed_components(clusters, sets, documents, similarity, block_size)
+    return attach(documents, _decisions(rows, sets, components), "inner")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -77,64 +66,7 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     return kept.where("n_rows = 1").union(kept.where("n_rows > 1").dropDuplicates(["doc_id", "text"])).drop(*_ADDED)
 
 
-def _neighbourhood_texts(candidates: DataFrame, sets: DataFrame, documents: DataFrame, block_size: int) -> DataFrame:
-    """Each candidate's text and its `share` of a block, with the `hub` and number of `blocks` of its neighbourhood.
-
-    The hub is the member with the most company in the trees: the nearer a set is to a crowd's centre, the more often
-    it branches with the crowd.
-    """
-    candidates, count = spill(candidates)
-    neighbourhoods = connected_components(candidates.where("member != root").drop("size"), count=count)
-    known = union_all([neighbourhoods.toDF("member", "component"), candidates, sets.select("member", *KEY, "n_shingles")])
-    members = (
-        known.groupBy("member")
-        .agg(F.sum("size").alias("company"), *(F.max(name).alias(name) for name in ("component", *KEY, "n_shingles")))
-        .where("component IS NOT NULL")
-        .withColumn("share", F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT, F.lit(1)) / block_size)
-    )
-    hub = F.max(F.struct("company", "member"))["member"].alias("hub")
-    described = with_group_totals(members, ["component"], hub, _blocks_needed().alias("blocks"))
-    texts = attach(documents.select("doc_id", "text"), described, "inner")
-    return texts.select("member", "hub", "blocks", "share", text_bytes().alias("text")).dropDuplicates(["member"])
-
-
-def _blocks_needed() -> Column:
-    """Summed as decimals, so that the order of the rows cannot change it between two attempts of a task."""
-    return F.ceil(F.sum(F.least("share", F.lit(1)).cast("decimal(12, 9)"))).cast("int")
-
-
-def _confirmed_components(members: DataFrame, connect: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """(`member`, `component`) for the linked members. A component is named after one of them, which may be left out."""
-    members, measures = spill_measured(members, most_blocks="coalesce(max(blocks), 0)")
-
-    def own(blocks: str) -> Column:
-        return F.array(F.pmod(F.hash("member", F.lit(blocks)), blocks))
-
-    def every(blocks: str) -> Column:
-        return F.sequence(F.lit(0), F.col(blocks) - 1)
-
-    def tiles(rows: DataFrame, across: Column, down: Column) -> DataFrame:
-        spread = rows.withColumn("across", F.explode(across)).withColumn("down", F.explode(down))
-        return spread.select(F.xxhash64("hub", "across", "down").alias("group"), "member", "hub", "text")
-
-    def link(rows: DataFrame) -> DataFrame:
-        return link_within_groups(rows, "text", connect, "member != hub").where("member != root").drop("size")
-
-    with_hub = F.when(F.col("member") == F.col("hub"), every("blocks")).otherwise(own("blocks"))
-    links, _ = spill(link(tiles(members, with_hub, F.lit([0]))))
-    if measures["most_blocks"] > 1:
-        large = members.where("blocks > 1")
-        loose, n_loose = spill(large.join(links.toDF("member", "hub"), ["member", "hub"], "left_anti"))
-        if n_loose:
-            counts = loose.groupBy("hub").agg(_blocks_needed().alias("loose_blocks"))
-            large, loose = (join_nulls_equal(rows, counts, ["hub"]) for rows in (large, loose))
-            everyone = tiles(large, own("blocks"), every("loose_blocks"))
-            further = link(everyone.union(tiles(loose, every("blocks"), own("loose_blocks"))))
-            links = connected_components(links.union(further))
-    return links.toDF("member", "component")
-
-
-def _verdicts(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def _decisions(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     """One row per `KEY`, with the columns that `mark_near_duplicates` adds."""
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), *KEY)
     labelled = lookup(sets.select("member", "fingerprint", rank.alias("rank")), components, ["member"])
@@ -143,7 +75,7 @@ def _verdicts(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataFr
     )
     distinct = rows.groupBy(*KEY, "n_shingles", "fingerprint").agg(F.count("*").alias("n_rows"))
     first = F.coalesce("first", rank)
-    verdicts = lookup(distinct, led.select("fingerprint", "first"), ["fingerprint"]).select(
+    decisions = lookup(distinct, led.select("fingerprint", "first"), ["fingerprint"]).select(
         *KEY, "n_shingles", first["doc_id"].alias("component_id"), (first == rank).alias("kept"), "n_rows"
     )
-    return spill(verdicts)[0]
+    return spill(decisions)[0]

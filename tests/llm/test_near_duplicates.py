@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from civiclake.llm.chosen_path import Forest, candidate_links, plan_forest
+from civiclake.llm import confirmation
+from civiclake.llm.chosen_path import Forest, candidate_clusters, plan_forest
 from civiclake.llm.jobs import near_duplicate_groups
 from civiclake.llm.near_duplicates import mark_near_duplicates
 from civiclake.llm.shingles import TOKEN_TYPE, sketch_texts
@@ -29,7 +30,7 @@ def by_brute_force(texts: list[str | None], percent: int) -> list[tuple[int, int
     return [(len(each), group, group == number) for number, (each, group) in enumerate(zip(sets, groups))]
 
 
-def verdicts(marked) -> list[tuple[int, int, bool]]:
+def decisions(marked) -> list[tuple[int, int, bool]]:
     return [(row["n_shingles"], row["component_id"], row["kept"]) for row in by_id(marked)]
 
 
@@ -47,7 +48,7 @@ def test_the_threshold_is_exact_and_chains_join(spark):
     texts = pairs_at_the_threshold(20) + [" ".join(prose("below", 104).split()[:length]) for length in (104, 88)]
     texts += [" ".join(words[start : start + 200]) for start in range(200, 0, -10)]
     texts += ["One two", "one\x0bTWO ", "one two one", "É", "é", "a\xa0b", "a b", "", "", None, "x " * 50, "x " * 5]
-    assert verdicts(mark_near_duplicates(documents(spark, texts), 0.85)) == by_brute_force(texts, 85)
+    assert decisions(mark_near_duplicates(documents(spark, texts), 0.85)) == by_brute_force(texts, 85)
 
 
 @pytest.mark.parametrize("node_size", [10, 1000])
@@ -58,7 +59,18 @@ def test_a_crowd_cut_into_blocks_loses_no_link(spark, spread, node_size):
     expected = by_brute_force(texts, 85)
     assert len({group for _, group, _ in expected[:150]}) > 10
     marked = mark_near_duplicates(documents(spark, texts), 0.85, leaf_size=4, node_size=node_size, block_size=20)
-    assert verdicts(marked) == expected
+    assert decisions(marked) == expected
+
+
+def test_long_chains_and_pages_of_one_template_are_not_compared_all_with_all(spark, monkeypatch):
+    words, template, links, shipped = prose("chain", 9000).split(), prose("template", 80), confirmation._links, []
+    texts = [" ".join(words[start : start + 100]) for start in range(0, 7200, 6)]
+    texts += [f"{template} {prose(seed, 15)}" for seed in range(1200)]
+    monkeypatch.setattr(confirmation, "_links", lambda tiles, how: shipped.append(tiles.count()) or links(tiles, how))
+    marked = mark_near_duplicates(documents(spark, texts), 0.85, block_size=24)
+    assert by_id(marked, "component_id") == [0] * 1200 + list(range(1200, 2400))
+    # Comparing all blocks of either group with each other would move every text 100 times.
+    assert sum(shipped) < 12 * len(texts)
 
 
 def test_sketches_estimate_similarity_with_independent_tokens():
@@ -72,7 +84,7 @@ def test_trees_add_recall_up_to_the_target(spark):
     sets = frame(spark, "member bigint, sketch binary", enumerate(sketches(pairs_at_the_threshold(400))))
 
     def recall(forest: Forest) -> float:
-        return candidate_links(sets, forest, 64, 1000).where("member != root").distinct().count() / 400
+        return candidate_clusters(sets, forest, 64, 1000).select("root").distinct().count() / 400
 
     forest = plan_forest(0.85, 0.99)
     assert recall(forest._replace(trees=1)) == pytest.approx(0.85**3, abs=0.08)
@@ -82,4 +94,4 @@ def test_trees_add_recall_up_to_the_target(spark):
 
 def test_job_matches_brute_force(spark, tiny_dir):
     texts = [row["text"] for row in sorted(source_rows(tiny_dir, "documents"), key=lambda row: row["doc_id"])]
-    assert verdicts(near_duplicate_groups(spark, tiny_dir)) == by_brute_force(texts, 85)
+    assert decisions(near_duplicate_groups(spark, tiny_dir)) == by_brute_force(texts, 85)
