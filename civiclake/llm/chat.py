@@ -1,8 +1,8 @@
 """Format conversations of typed content parts for training. Spark expressions only.
 
-A turn is written as `<|im_start|>role\\ncontent<|im_end|>\\n`. Text parts are copied into the content and every other part
-becomes a placeholder such as `<|image|>`. All control strings begin with `<|`, so a backslash after each `<` that could
-begin one keeps a text from forging them, and is easily undone.
+A turn is written as `<|im_start|>role\\ncontent<|im_end|>\\n`. Text parts are copied into the content and every other
+part becomes a placeholder such as `<|image|>`. All control strings begin with `<|`, so a backslash after each `<` that
+could begin one keeps a text from forging them, and is easily undone.
 """
 
 from collections.abc import Sequence

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.llm.documents import text_bytes, with_computed
@@ -34,7 +34,7 @@ class Match(NamedTuple):
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
 ) -> DataFrame:
-    """Add `licenses`, every licence found in a text with its character span, and the `license` and `category` that rule.
+    """Add `licenses`, every licence in a text with its character span, and the `license` and `category` that rule.
 
     Coverage is the share of a template's words that align with the text; case, punctuation and comment markers do not
     count. Where matches overlap, the one with most aligned less missing words wins, then the earlier template. The most
@@ -46,10 +46,11 @@ def scan_licenses(
     """
     scanned = with_computed(documents, _MATCHES, lambda: Scanner(templates, min_coverage).scan_all, text_bytes())
     grants = F.lit([category for category in CATEGORIES if category != "proprietary"])
-    ranked = F.transform(
-        "licenses", lambda match, place: F.struct(F.array_position(grants, match.category), -place, match.alias("match"))
-    )
-    ruling = F.array_max(ranked)["match"]
+
+    def ranked(match: Column, place: Column) -> Column:
+        return F.struct(F.array_position(grants, match["category"]), -place, match.alias("match"))
+
+    ruling = F.array_max(F.transform("licenses", ranked))["match"]
     return scanned.withColumns({"license": ruling["license"], "category": ruling["category"]})
 
 

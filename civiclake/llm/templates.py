@@ -13,16 +13,17 @@ LITERAL, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT, PRONOUN_SLOT = range(5)
 # English words whose type does not depend on their case. The literals are common first words of a sentence, which are
 # no names although they are capitalised.
 _TYPED_WORDS = {
-    NUMBER_SLOT: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-        seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""",
+    NUMBER_SLOT: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+        sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
+        million""",
     UNIT_SLOT: "mm cm km mg kg ml lb lbs oz ft mph foot feet inch inches percent",
     PRONOUN_SLOT: "he him his she her hers",
-    LITERAL: """a an the this that there it i we you they each every if when while after before then and but in on at for
-        to of how what which who why is are do does find""",
+    LITERAL: """a an the this that there it i we you they each every if when while after before then and but in on at
+        for to of how what which who why is are do does find""",
 }
 # Units whose plural takes an "s".
-_COUNTED_UNITS = """second minute hour day week month year centimeter centimetre meter metre kilometer kilometre yard mile
-    gram kilogram ounce pound ton liter litre gallon cup degree cent dollar euro"""
+_COUNTED_UNITS = """second minute hour day week month year centimeter centimetre meter metre kilometer kilometre yard
+    mile gram kilogram ounce pound ton liter litre gallon cup degree cent dollar euro"""
 
 
 class Reading(NamedTuple):

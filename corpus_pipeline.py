@@ -5,6 +5,8 @@ works on all of `docs`. All but the last return `DOCUMENT_COLUMNS`; other input
 names. Null ids, languages, sources and lengths are carried along, no text is ever cut, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from civiclake.llm.near_duplicates import drop_near_duplicates
 from civiclake.llm.pieces import encode_pieces
 from civiclake.llm.quality import grade_documents
 from civiclake.scratch import spill
+from civiclake.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs, _ = spill(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

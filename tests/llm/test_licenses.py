@@ -73,7 +73,8 @@ def test_spellings(text, license):
 def test_the_most_restrictive_grant_rules(spark):
     texts = ["All rights reserved. Under the MIT License.", "CC BY 4.0, CC BY-NC 4.0, CC BY-NC 3.0", "CC0 1.0 " * 500]
     rows = by_id(scan_licenses(documents(spark, texts)))
-    assert [(row["license"], len(row["licenses"])) for row in rows] == [("MIT", 2), ("CC-BY-NC-4.0", 3), ("CC0-1.0", 500)]
+    ruling = [(row["license"], len(row["licenses"])) for row in rows]
+    assert ruling == [("MIT", 2), ("CC-BY-NC-4.0", 3), ("CC0-1.0", 500)]
 
 
 def test_job_finds_exactly_the_notices_in_the_corpus(spark, data_dir):

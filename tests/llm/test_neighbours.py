@@ -66,5 +66,6 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0]), (4, [-1.0, -1.0]), (None, [9.0, 9.0])]
     rows = frame(spark, VECTORS, [*enumerate(odd, 10), *usable]).selectExpr("*", "0 AS list_id", "0 AS score")
     index = build_index(rows)
-    assert tuples(search(index, rows.where("vec_id = 1 OR vec_id >= 10"))) == [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, -1)]
+    found = search(index, rows.where("vec_id = 1 OR vec_id >= 10"))
+    assert tuples(found) == [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, -1)]
     assert tuples(search(index, rows.limit(0))) == tuples(search(build_index(rows.limit(0)), rows)) == []

@@ -23,7 +23,7 @@ LEAKED = {300: f"{prose(300, 100)} {ITEM} {prose(301, 100)}"}
 @pytest.fixture
 def corpus_dir(spark, tmp_path) -> str:
     texts = [*(CLEAN | JUNK | TOXIC | BLANK | DUPLICATES | LEAKED).items(), (2, CLEAN[2])]
-    rows = [(key, text and f"{text}\nfollow us", None, "site" if key and key % 2 else None, None) for key, text in texts]
+    rows = [(key, text and f"{text}\nfollow us", None, "a" if key and key % 2 else None, None) for key, text in texts]
     labels = [(key, int(key not in JUNK), int(key in TOXIC)) for key in (*range(20), *range(102, 118))]
     tables = {
         "documents": frame(spark, SCHEMA, rows).selectExpr("*", "false AS kept", "true AS contaminated", "0 AS n_rows"),
