@@ -16,6 +16,7 @@ from civiclake.scratch import spill
 
 # A tile pairs about this many rows of either side.
 TILE_ROWS = 1000
+_SAMPLED_PER_TILE = 50
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -63,15 +64,19 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], *aggregates: Column)
     return join_nulls_equal(rows, rows.groupBy(*key).agg(*aggregates), key)
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, key: str, condition: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, condition: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Join many to many on `key`, as the sides `a` and `b`, and spread the keys that make many pairs over many tasks.
 
     Adaptive execution sees only a key's bytes, not its pairs. Here each side of such a key is cut into parts, and every
-    two parts meet in a tile of their own. No pair is lost or repeated. Both sides are computed twice.
+    two parts meet in a tile of their own. A sample tells which keys to cut; whatever it says, no pair is lost or
+    repeated.
     """
-    sides = union_all([left.selectExpr(key, "1 AS a"), right.selectExpr(key, "1 AS b")])
-    parts = (F.expr(f"int(ceil(count({side}) / {tile_rows})) AS _{side}_parts") for side in "ab")
-    sized = sides.groupBy(key).agg(*parts, F.expr("count(a) * count(b) AS pairs"))
+    one_in = max(tile_rows // _SAMPLED_PER_TILE, 1)
+    sample = union_all([left.selectExpr(key, f"{one_in} AS a"), right.selectExpr(key, f"{one_in} AS b")])
+    parts = (F.expr(f"int(ceil(sum({side}) / {tile_rows})) AS _{side}_parts") for side in "ab")
+    sized = sample.sample(1 / one_in, seed=0).groupBy(key).agg(*parts, F.expr("double(sum(a)) * sum(b) AS pairs"))
     heavy, _ = spill(sized.where(F.col("pairs") > tile_rows**2).drop("pairs"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:

@@ -98,7 +98,7 @@ class _Index:
         names = names.repartition(tasks, "words").withColumn("trigrams", trigrams("words"))
 
         slot = f"pmod(hash(t), {FREQUENCY_SLOTS})"
-        frequencies = dict(names.selectExpr("explode(trigrams) AS t").groupBy(F.expr(slot)).count().collect())
+        frequencies = dict(names.selectExpr("explode_outer(trigrams) AS t").groupBy(F.expr(slot)).count().collect())
         levels = [round(5 * math.log2(frequencies.get(number, 1))) for number in range(FREQUENCY_SLOTS)]
         level = f"from_json('{levels}', 'array<bigint>')[{slot}]"
         token = f"shiftleft({level}, 55) | shiftleft(shiftrightunsigned(xxhash64(t), 11), 2) | {_CLASS_OF_TRIGRAM}"
@@ -123,7 +123,8 @@ class _Index:
         """Join two parts of the index on their signatures, then score the few pairs that pass the bounds."""
         if not 0 < threshold <= 1:
             raise ValueError("The similarity threshold must be above 0 and at most 1")
-        probes, offers = self._signatures(probing, threshold, 1), self._signatures(offered, threshold, threshold - SLACK)
+        probes = self._signatures(probing, threshold, reach=1)
+        offers = self._signatures(offered, threshold, reach=threshold - SLACK)
         sizes = "(a.size + b.size)"
         needed = f"{threshold / (1 + threshold) - SLACK}D * {sizes}"
         differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
@@ -150,30 +151,32 @@ class _Index:
         every width used by a probe of between `reach` and 1 / `reach` times its own size.
         """
         smallest, largest = f"ceil(size * {reach}D)", f"floor(size / {reach}D)"
-        signed = []
+        widths, unserved = [], "true"
         for width, longest in MOST_TRIGRAMS.items():
             shortest = math.floor(CLASSES * (width - 1) / threshold + SLACK) + 1
             some_probe_fits = f"greatest({smallest}, {shortest}) <= least({largest}, {longest})"
-            signed.append(self._sign(names.where(some_probe_fits), threshold, width))
-            names = names.where(f"{smallest} < {shortest} OR {largest} > {longest}")
-        return union_all([*signed, self._sign(names, threshold, 1)])
+            widths.append(f"if({unserved} AND {some_probe_fits}, {width}, 0)")
+            unserved += f" AND ({smallest} < {shortest} OR {largest} > {longest})"
+        listed = F.expr(f"array_remove(array({', '.join(widths)}, if({unserved}, 1, 0)), 0)")
+        return self._sign(names.withColumn("width", F.explode(listed)), threshold)
 
-    def _sign(self, names: DataFrame, threshold: float, width: int) -> DataFrame:
+    def _sign(self, names: DataFrame, threshold: float) -> DataFrame:
         """Sign with every `width` tokens of one class among a name's rarest.
 
         Of the first `CLASSES * (width - 1) + 1` tokens that two names share, `width` are of one class. `room` is the
         most tokens that the two can share if this signature is their first in common.
         """
-        extra = CLASSES * (width - 1)
+        extra = f"{CLASSES} * (width - 1)"
         unshared = f"size - int(ceil(size * {threshold - SLACK}D))"
         carried = ("id", "size", "low_bits", "high_bits")
         place = f"xxhash64(to_json(struct({', '.join(self.scope)})))" if self.scope else "0L"
         picked = names.selectExpr(
-            *carried, f"{place} AS place", f"slice(tokens, 1, {unshared} + {extra + 1}) AS rarest"
+            *carried, "width", f"{place} AS place", f"slice(tokens, 1, {unshared} + {extra} + 1) AS rarest"
         )
         picked = picked.selectExpr("*", "posexplode(rarest) AS (at0, token0)")
-        for n in range(1, width):
-            rarer = f"posexplode(slice(rarest, 1, at{n - 1})) AS (at{n}, token{n})"
+        widest = max(MOST_TRIGRAMS)
+        for n in range(1, widest):
+            rarer = f"posexplode(if(width > {n}, slice(rarest, 1, at{n - 1}), array(token0))) AS (at{n}, token{n})"
             picked = picked.selectExpr("*", rarer).where(f"token{n} % 4 = token0 % 4")
-        signature = f"xxhash64(place, {', '.join(f'token{n}' for n in range(width))})"
+        signature = f"xxhash64(place, {', '.join(f'token{n}' for n in range(widest))})"
         return picked.selectExpr(*carried, f"{signature} AS signature", f"least(size, size - at0 + {extra}) AS room")

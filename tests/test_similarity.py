@@ -70,7 +70,8 @@ def test_band_matches_grow_no_faster_than_the_pairs_that_are_found(spark, data_d
 def test_a_key_with_many_pairs_is_spread_over_tasks_and_loses_none(spark, spread):
     rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, 0, id div 2 + 1) AS k")
     pairs = join_in_tiles(rows, rows, "k", "a.id < b.id", tile_rows=10)
-    assert tuples(pairs, "a.id", "b.id") == tuples(rows.join(rows.toDF("other", "k"), "k").where("id < other").drop("k"))
+    expected = rows.join(rows.toDF("other", "k"), "k").where("id < other")
+    assert tuples(pairs, "a.id", "b.id") == tuples(expected, "id", "other")
     assert len({task for key, task in tuples(pairs, "a.k", "spark_partition_id()") if key == 0}) == 8
 
 
