@@ -24,6 +24,7 @@ from civiclake.scratch import observed
 from civiclake.session import run_together
 from civiclake.sources.inputs import Inputs
 from civiclake.sources.literals import literal_rows
+from civiclake.warehouse.conform import apply_defaults
 from civiclake.warehouse.schema import TABLES
 from civiclake.warehouse.store import Transaction, Warehouse
 
@@ -141,9 +142,9 @@ def _post(warehouse: Warehouse, reports: dict[str, dict]) -> None:
 
 
 def _extend_log(changes: Transaction, entries: DataFrame) -> None:
-    given, fields = set(entries.columns), TABLES[LOAD_LOG].fields
-    typed = (f"try_cast({each.name if each.name in given else 'NULL'} AS {each.type}) AS {each.name}" for each in fields)
-    rows, observation = observed(entries.selectExpr(*typed), {"last_id": "max(id)"})
+    table = TABLES[LOAD_LOG]
+    typed = (F.col(each.name).try_cast(each.type).alias(each.name) for each in table.fields)
+    rows, observation = observed(apply_defaults(entries, table, utc_now()).select(*typed), {"last_id": "max(id)"})
     if changes.append(LOAD_LOG, rows):
         changes.set_mark(_LAST_ID, observation.get["last_id"])
 

@@ -93,6 +93,7 @@ def cluster_municipalities(
 
 def _save_groups(warehouse: Warehouse, scaling: list[tuple], centres: DataFrame) -> None:
     rows = (dict(zip(("atributo", "media", "desvio"), row)) for row in scaling)
+    scales = literal_rows(warehouse.spark, rows, "atributo string, media double, desvio double")
     with warehouse.transaction() as changes:
-        changes.replace(PEER_SCALING, literal_rows(warehouse.spark, rows, "atributo string, media double, desvio double"))
+        changes.replace(PEER_SCALING, scales)
         changes.replace(PEER_CENTRES, centres)

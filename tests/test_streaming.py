@@ -116,7 +116,8 @@ def test_a_small_batch_reads_only_its_own_bucket(warehouse, deliver):
         file.write_bytes(b"unreadable")
     follow("mine")
     mine = frame(warehouse.spark, "codigo_ibge string, ano_loa smallint", [("mine", 2024)])
-    assert others and tuples(amendments.SUMMARY.read(warehouse, mine), "total_emendas", "total_parlamentares") == [(2, 1)]
+    assert others
+    assert tuples(amendments.SUMMARY.read(warehouse, mine), "total_emendas", "total_parlamentares") == [(2, 1)]
 
 
 def test_lower_ids_and_a_half_published_batch_count_once_they_arrive(spark, tmp_path, warehouse):
