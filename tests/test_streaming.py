@@ -103,8 +103,10 @@ def test_compaction_drops_only_older_versions(spark, warehouse, configure, monke
 
 
 def test_a_small_batch_reads_only_its_own_bucket(warehouse, deliver):
+    ids = count()
+
     def follow(*codes):
-        rows = [{"codigo_ibge": code, "id_parlamentar": 1} for code in codes]
+        rows = [{"id": next(ids), "codigo_ibge": code, "id_parlamentar": 1} for code in codes]
         amendments.follow_amendments(warehouse, deliver("emendas", rows)).awaitTermination()
 
     follow("mine")
