@@ -26,8 +26,8 @@ def drop_boilerplate_lines(
     A host's pages are its distinct texts: repeated rows and copies count once, so fetching an article many times does
     not make it boilerplate. A line counts once per page, and a ratio equal to the limit stays. Rows with a null host
     form one site. A null text stays null, has no lines and is no page; an empty text is a page with one blank line.
-    Texts of any length are read whole. Null ids, clashing columns and empty tables are treated as
-    `civiclake.llm.documents` describes.
+    Texts of any length are read whole. Null ids are carried along, input columns named like the added ones are
+    replaced, and an empty table stays empty.
     """
     hashed = documents.where(F.col("text").isNotNull()).select(
         "doc_id",

@@ -46,8 +46,8 @@ def find_contamination(
 
     An item shorter than a window must match whole. One of fewer than `shortest_item` words proves nothing and is
     ignored, and so is a window that is mostly slots. Null and empty texts match nothing. Repeated items are reported
-    once, repeated documents each; null ids are carried along. Texts of any length are read whole. Clashing columns and
-    empty tables are treated as `civiclake.llm.documents` describes.
+    once, repeated documents each; null ids are carried along. Texts of any length are read whole. Reaching a limit
+    exactly counts. Input columns named like the added ones are replaced, and an empty table stays empty.
     """
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct())
     known, _ = spill(items.mapInArrow(partial(_item_windows, widths=range(shortest_item, window + 1)), _WINDOWS))

@@ -41,8 +41,8 @@ def scan_licenses(
     restrictive grant rules, the first of equals. A reservation of rights rules only if there is no grant.
 
     Null and empty texts have no licences, and a null `license`. Texts of any length are scanned whole, and repeated
-    rows each on their own. Null ids, clashing columns and empty tables are treated as `civiclake.llm.documents`
-    describes.
+    rows each on their own. Null ids are carried along, input columns named like the added ones are replaced, and an
+    empty table stays empty.
     """
     scanned = with_computed(documents, _MATCHES, lambda: Scanner(templates, min_coverage).scan_all, text_bytes())
     grants = F.lit([category for category in CATEGORIES if category != "proprietary"])

@@ -40,7 +40,7 @@ def mark_near_duplicates(
 
     Null, empty and blank texts have no shingles, are linked with nothing and are kept. Rows equal in id and text are
     one document, which `n_rows` counts; texts that share an id are separate documents. A null id ranks last. Texts of
-    any length are read whole. Clashing columns and empty tables are treated as `civiclake.llm.documents` describes.
+    any length are read whole. Input columns named like the added ones are replaced, and an empty table stays empty.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")

@@ -46,8 +46,8 @@ def encode_pieces(documents: DataFrame, model_file: str, dropout: float = 0.1, s
     the `sentencepiece` library, except that a literal "▁" is written as bytes so that it does not decode as a space.
 
     Null and empty texts have no pieces. Rows equal in id and text get equal pieces; copies under other ids get their
-    own. Texts of any length are encoded whole. Null ids, clashing columns and empty tables are treated as
-    `civiclake.llm.documents` describes.
+    own. Texts of any length are encoded whole. Of merges with equal scores the leftmost goes first. Null ids are
+    carried along, input columns named like the added ones are replaced, and an empty table stays empty.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")

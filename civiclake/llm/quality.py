@@ -47,8 +47,8 @@ def grade_documents(
     """Add `expected_grade`, `tail_probability` of at least `min_grade`, and `kept`: whether that is likely enough.
 
     A probability equal to `min_probability` keeps the row. A null, empty or blank text has the lowest grade for
-    certain. Texts of any length are read whole, and equal texts get equal results. Null ids, clashing columns and empty
-    tables are treated as `civiclake.llm.documents` describes.
+    certain. Texts of any length are read whole, and equal texts get equal results. Null ids are carried along, input
+    columns named like the added ones are replaced, and an empty table stays empty.
     """
     steps, reaching = np.diff(model.grades, prepend=0), np.flatnonzero(model.grades >= min_grade)[:1]
 

@@ -63,7 +63,8 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 400, bucket_byt
     change the result.
 
     A null text is empty. A repeated row repeats its text, so both copies lose it. Texts of any length are read whole.
-    Null ids, clashing columns and empty tables are treated as `civiclake.llm.documents` describes.
+    No occurrence is preferred, so there are no ties. Null ids are carried along, input columns named like the added
+    ones are replaced, and an empty table stays empty.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -38,8 +38,8 @@ def count_tokens(
     treated as that library does by default. Also adds `n_splices`, the seams between chunks, and `n_widenings`, how
     often an overlap had to be doubled. The chunk and overlap sizes do not change the count.
 
-    Null and empty texts have no tokens. Repeated rows are each counted. Null ids, clashing columns and empty tables
-    are treated as `civiclake.llm.documents` describes.
+    Null and empty texts have no tokens. Repeated rows are each counted. Null ids are carried along, input columns named
+    like the added ones are replaced, and an empty table stays empty.
     """
     if not 0 < overlap_chars < chunk_chars:
         raise ValueError("overlap_chars must be positive and less than chunk_chars")
