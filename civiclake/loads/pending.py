@@ -17,6 +17,8 @@ from civiclake.scratch import spill, spill_measured
 from civiclake.session import run_together
 from civiclake.sources.inputs import Inputs
 from civiclake.staging import FILE_NAME
+from civiclake.warehouse.deliveries import DELIVERED
+from civiclake.warehouse.rebuild import apply_delivery
 from civiclake.warehouse.store import Warehouse
 
 _LOADS = (
@@ -33,6 +35,7 @@ def load_pending_files(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     The log starts as the source table `controle_carga`. A file that fails, or has rejected records, stays `pendente`
     and is tried again next time, which repeats and undoes no record. Files of unknown layouts are passed over.
+    Where the star has been built, the files then go on into it as a delivery.
     """
     warehouse, tables = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
     post_runs(warehouse)
@@ -47,6 +50,8 @@ def load_pending_files(spark: SparkSession, data_dir: str, warehouse_dir: str |
         run_together(spark, due)
 
     log, name = warehouse[LOAD_LOG], ["id_fonte", "arquivo_origem"]
+    if f"{DELIVERED}arquivos" in warehouse:
+        apply_delivery(warehouse, {"arquivos": chosen})
     attempts = log.groupBy(*name).agg(F.expr("count(*) AS tentativas"))
     runs = lookup(log.where(F.col("id") >= first_run), attempts, name)
     return with_presence(runs, still_pending(newest, log).select(*FILE_NAME).toDF(*name), "pendente").selectExpr(

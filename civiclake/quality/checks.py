@@ -4,12 +4,13 @@ In the listings, `linhas` counts the rows behind each line, so a replayed row co
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.identifiers import MUNICIPALITY_CODE_RANGE, is_municipality_code, split_municipality_code
-from civiclake.operators.constraints import repeated_keys
+from civiclake.operators.constraints import repeated_keys, unknown_keys
 from civiclake.operators.joins import union_all, with_presence
 from civiclake.quality import catalogue
 from civiclake.quality.rules import (
@@ -24,6 +25,7 @@ from civiclake.quality.rules import (
     report,
 )
 from civiclake.scratch import materialize
+from civiclake.session import run_together
 from civiclake.sources.inputs import Inputs, dimension
 
 _TRANSFERS = "tema = 'transferencia'"
@@ -114,14 +116,12 @@ def _listing(
 ) -> DataFrame:
     """Stack the rules' failures. `columns` gives the SQL to show, from a rule and its table's id column."""
     tables = _CheckedTables(spark, data_dir)
-    return union_all(
-        rule.failures(tables).selectExpr(
-            f"'{rule.table}' AS tabela",
-            f"'{rule.bare_column}' AS coluna",
-            *columns(rule, _ROW_IDS.get(rule.table, "id")),
-        )
-        for rule in rules
-    )
+    return union_all(_listed(rule, rule.failures(tables), columns) for rule in rules)
+
+
+def _listed(rule: Rule, failures: DataFrame, columns: Callable[[Rule, str], list[str]]) -> DataFrame:
+    named = (f"'{rule.table}' AS tabela", f"'{rule.bare_column}' AS coluna")
+    return failures.selectExpr(*named, *columns(rule, _ROW_IDS.get(rule.table, "id")))
 
 
 def _count_repeats(lines: DataFrame) -> DataFrame:
@@ -139,9 +139,15 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows whose foreign key has no parent."""
-    orphans = _listing(spark, data_dir, FOREIGN_KEYS, lambda rule, row_id: [row_id, f"string({rule.column}) AS valor"])
-    return _count_repeats(orphans)
+    """List the rows whose foreign key has no parent. The few unknown keys are found first, so no fact is shuffled."""
+    tables = _CheckedTables(spark, data_dir)
+
+    def orphans(rule: Relationship) -> DataFrame:
+        rows, keys = tables[rule.table], tables[rule.parent].selectExpr(f"{rule.parent_column} AS {rule.column}")
+        failures = rows.join(unknown_keys(rows, keys), rule.column, "left_semi")
+        return _listed(rule, failures, lambda _, row_id: [row_id, f"string({rule.column}) AS valor"])
+
+    return _count_repeats(union_all(run_together(spark, (partial(orphans, rule) for rule in FOREIGN_KEYS))))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
