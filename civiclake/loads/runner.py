@@ -20,14 +20,10 @@ logger = logging.getLogger(__name__)
 
 
 class Written(NamedTuple):
-    """How many rows a load step inserted and updated, and the result of its `upsert` if it made one.
-
-    `superseded` counts the accepted source records that it left out in favour of newer ones.
-    """
+    """How many rows a load step inserted and updated, and the result of its `upsert` if it made one."""
 
     inserted: int = 0
     updated: int = 0
-    superseded: int = 0
     merged: DataFrame | None = None
 
 
@@ -95,7 +91,7 @@ def run_load(
         if audit:
             steps.append(lambda: audit(changes, report, checked))
         written = run_together(warehouse.spark, steps)[0]
-        report.registros_inseridos, report.registros_atualizados, report.registros_substituidos, merged = written
+        report.registros_inseridos, report.registros_atualizados, merged = written
     return LoadResult(report, checked, merged)
 
 

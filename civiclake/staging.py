@@ -116,14 +116,14 @@ def current_candidacies(candidaturas: DataFrame) -> DataFrame:
 
 
 def latest_zone_results(votacao: DataFrame) -> DataFrame:
-    """The last version of each candidate's result in a zone, with the number of source rows (`linhas`) behind it.
+    """The last version of each candidate's result in a zone.
 
     Votes are the largest table, so this is an aggregate and not a window: it needs no sort unless a text column
     is asked for, and columns that the caller doesn't use are never computed.
     """
     values = [column for column in votacao.columns if column not in (*CANDIDATE_ZONE, "id")]
     newest = [f"max_by({column}, id) AS {column}" for column in values]
-    return votacao.groupBy(*CANDIDATE_ZONE).agg(*map(F.expr, ["max(id) AS id", *newest, "count(*) AS linhas"]))
+    return votacao.groupBy(*CANDIDATE_ZONE).agg(*map(F.expr, ["max(id) AS id", *newest]))
 
 
 def counted_votes(votacao: DataFrame) -> DataFrame:
@@ -145,10 +145,9 @@ def total_or_zones(aggregate: str, condition: str = "true") -> str:
 def sum_zones(results: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Total valid `latest_zone_results` per candidate and municipality, never counting zones and a total twice.
 
-    `zonas` counts the zones used and `id` is the highest among the rows used. Each `carried` column takes the value
-    of the newest such row that gives one.
+    `zonas` counts the zones used. Each `carried` column takes the value of the newest row used that gives one.
     """
-    measures = {"votos": "sum(votos)", "zonas": "count(zona_eleitoral)", "id": "max(id)"}
+    measures = {"votos": "sum(votos)", "zonas": "count(zona_eleitoral)"}
     measures |= {column: f"max_by({column}, if({column} IS NULL, NULL, id))" for column in carried}
     totals = (F.expr(f"{total_or_zones(aggregate)} AS {name}") for name, aggregate in measures.items())
     return results.groupBy(*CANDIDATE_PLACE).agg(*totals)
