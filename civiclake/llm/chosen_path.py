@@ -73,8 +73,11 @@ def candidate_clusters(sets: DataFrame, forest: Forest, leaf_size: int, node_siz
     nodes = union_all(handy).groupBy("node", "levels").agg(F.sort_array(F.collect_list("member")).alias("members"))
     group = f"xxhash64(members, levels, if(size(members) > {leaf_size}, node, 0)) AS group"
     members = nodes.selectExpr(group, "levels", "members").distinct().withColumn("member", F.explode("members"))
+    # A member is in a node of many trees, but its sketch is looked up once.
+    listed = members.groupBy("member").agg(F.collect_list(F.struct("group", "levels")).alias("nodes"))
+    sketched = listed.join(sketches, "member").select("member", "sketch", F.inline("nodes"))
     subtree = partial(_grow_subtree, min_tokens=forest.min_tokens, leaf_size=leaf_size)
-    grown = link_within_groups(members.drop("members").join(sketches, "member"), "sketch", subtree, "member")
+    grown = link_within_groups(sketched, "sketch", subtree, "member")
     return grown.where("size > 1").unionByName(crowded.withColumnRenamed("node", "cluster"))
 
 

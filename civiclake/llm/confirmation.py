@@ -74,7 +74,8 @@ def _neighbourhoods(clusters: DataFrame, count: int, sets: DataFrame, block_size
     The hub is the member with the most company in the trees: the nearer a set is to a crowd's centre, the more often
     it branches with the crowd.
     """
-    components = connected_components(clusters.where("member != root").select("member", "root"), count=count)
+    edges = clusters.where("member != root").select("member", "root").distinct()
+    components = connected_components(edges, count=count)
     known = union_all([components.toDF("member", "component"), clusters, sets.select("member", *KEY, "n_shingles")])
     share = F.least(F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT, F.lit(1)) / block_size, F.lit(1))
     members = (
@@ -103,9 +104,12 @@ def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tiles_of_loose(members: DataFrame, loose: DataFrame, clusters: DataFrame, block_size: int) -> DataFrame:
     """Tiles in which each loose member meets its clusters. The large ones of a neighbourhood overlap, and go as one."""
-    scope = F.expr(f"if(size > {block_size}, hub, cluster) AS scope")
-    flagged = with_presence(members.select("member", "hub", "share"), loose, "loose")
-    scoped = flagged.join(clusters, "member").select(scope, "member", "share", "loose").distinct()
+    small_or_null = F.when(F.col("size") <= block_size, F.col("cluster")).alias("cluster")
+    listed = clusters.groupBy("member").agg(F.collect_set(F.struct(small_or_null)).alias("clusters"))
+    flagged = with_presence(members.select("member", "hub", "share"), loose, "loose").join(listed, "member")
+    scoped = flagged.select("*", F.inline("clusters")).select(
+        F.coalesce("cluster", "hub").alias("scope"), "member", "share", "loose"
+    )
     sizes = scoped.groupBy("scope").agg(
         F.expr("int(ceil(sum(share))) AS blocks"), F.expr("int(ceil(sum(if(loose, share, 0)))) AS loose_blocks")
     )
