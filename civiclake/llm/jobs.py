@@ -19,20 +19,22 @@ from civiclake.llm.token_counts import count_tokens
 
 COUNTING_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def labelled_grader(spark: SparkSession, data_dir: str) -> OrdinalModel:
-    """A model of the folder's `labels` on a scale of three grades: junk, well written but toxic, and clean.
+def graded_labels(labels: DataFrame) -> DataFrame:
+    """The flags `quality` and `toxic` as one `grade`: harmful, merely useless, or clean. Null if they leave it open."""
+    grade = f"CASE WHEN toxic = 1 THEN {TOXIC} WHEN quality = 0 THEN {JUNK} WHEN quality > toxic THEN {CLEAN} END"
+    return labels.selectExpr("doc_id", f"{grade} AS grade")
+
 
-    A label that does not settle the grade is left out. Without labels, every text counts as clean.
-    """
-    grade = f"CASE WHEN quality = 0 THEN {JUNK} WHEN toxic = 1 THEN {TOXIC} WHEN quality > toxic THEN {CLEAN} END"
-    ratings = read_table(spark, data_dir, "labels").selectExpr("doc_id", f"{grade} AS grade")
+def labelled_grader(spark: SparkSession, data_dir: str) -> OrdinalModel:
+    """A model of the folder's `labels`. Without labels, every text counts as clean."""
+    ratings = graded_labels(read_table(spark, data_dir, "labels"))
     return train_grader(read_table(spark, data_dir, "documents"), ratings, default_grade=CLEAN)
 
 

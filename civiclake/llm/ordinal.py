@@ -56,6 +56,27 @@ class OrdinalModel:
         return cls(**np.load(file))
 
 
+def fit_validated(
+    batches: Sequence[Features], ratings: np.ndarray, width: int, penalties: Sequence[float] = (1e-4, 1e-2, 1.0)
+) -> OrdinalModel:
+    """Fit all examples with the penalty that best predicts the last fifth of the batches from the others.
+
+    Consistent ratings call for a light penalty, and noisy ones for a heavy one. The `penalties` are tried in rising
+    order for as long as the ranked probability score improves. With fewer than five batches, the first is taken.
+    """
+    cut = len(batches) - len(batches) // 5
+    seen, held_out = np.split(ratings, [sum(len(batch.offsets) - 1 for batch in batches[:cut])])
+    chosen, least_error = penalties[0], np.inf
+    for penalty in penalties if len(held_out) else ():
+        model = fit_cumulative_link(batches[:cut], seen, width, penalty)
+        tails = np.concatenate([model.tails(batch) for batch in batches[cut:]])
+        error = np.square(tails - (held_out[:, None] >= model.grades)).sum()
+        if error >= least_error:
+            break
+        chosen, least_error = penalty, error
+    return fit_cumulative_link(batches, ratings, width, chosen)
+
+
 def fit_cumulative_link(
     batches: Sequence[Features],
     ratings: np.ndarray,

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from civiclake.llm.arrays import GOLDEN, decoded, list_array, mix, offsets_of, opens_run
 from civiclake.llm.documents import Kernel, bounded_sample, text_bytes, with_computed
-from civiclake.llm.ordinal import Features, OrdinalModel, fit_cumulative_link
+from civiclake.llm.ordinal import Features, OrdinalModel, fit_validated
 from civiclake.llm.words import WordSplitter
 
 FEATURE_BITS = 20
-_LONGEST_SHAPE = 12
-_EXAMPLES_AT_ONCE = 1000
+_LONGEST_WORD = 30
+_SMALLEST_BATCH, _LARGEST_BATCH = 20, 1000
 
 
 def train_grader(
@@ -21,8 +21,9 @@ def train_grader(
     """Fit a model to `ratings` (`doc_id`, numeric `grade`; higher is better) of some of the documents.
 
     At most `max_examples` ratings are used, a repeatable random sample. Their texts are read whole and turned into
-    features in Spark; only those features are collected. Ratings with a null or unknown id or without a finite grade
-    are ignored, and repeated ones each count. Without any rating, every text gets `default_grade`.
+    features in Spark; only those features are collected. A fifth of them is first held out to choose how strongly the
+    weights are penalised. Ratings with a null or unknown id or without a finite grade are ignored, and repeated ones
+    each count. Without any rating, every text gets `default_grade`.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().where(F.abs("grade") < np.inf)
     sample = bounded_sample(rated, "doc_id", max_examples, rated.count())
@@ -33,8 +34,9 @@ def train_grader(
     if not table.num_rows:
         return OrdinalModel(np.array([float(default_grade)]), np.zeros(0), np.zeros(1 << FEATURE_BITS, np.float32))
 
-    batches = [_as_features(batch["columns"], batch["values"]) for batch in table.to_batches(_EXAMPLES_AT_ONCE)]
-    return fit_cumulative_link(batches, table["grade"].to_numpy(), 1 << FEATURE_BITS)
+    batch_rows = min(max(table.num_rows // 5, _SMALLEST_BATCH), _LARGEST_BATCH)
+    batches = [_as_features(batch["columns"], batch["values"]) for batch in table.to_batches(batch_rows)]
+    return fit_validated(batches, table["grade"].to_numpy(), 1 << FEATURE_BITS)
 
 
 def _as_features(columns: pa.Array, values: pa.Array) -> Features:
@@ -69,15 +71,19 @@ def grade_documents(
 
 
 def hashed_features(splitter: WordSplitter, texts: list[str]) -> Features:
-    """Count tokens and their shapes: kind, case, length, and whether they repeat the token before.
+    """Count tokens and their shapes: their kind, and whether they are shouted, overlong or echo one of the last two.
 
-    A value is the square root of the feature's share of the tokens, so long and short texts have the same scale.
+    The shapes are coarse, so that a few ratings teach them. A value is the square root of the feature's share of the
+    tokens, so long and short texts have the same scale.
     """
     tokens = splitter.split(texts)
-    shapes = np.minimum(tokens.end - tokens.start, _LONGEST_SHAPE)
-    for trait in (tokens.kind, tokens.starts_upper, tokens.ends_upper, opens_run(tokens.row, tokens.hash)):
-        shapes = shapes << 3 | trait
-    hashes = np.stack((tokens.hash * GOLDEN, mix(shapes.view(np.uint64))))
+    echoes = np.zeros(len(tokens.row), bool)
+    for back in (1, 2):
+        echoes[back:] |= (tokens.hash[back:] == tokens.hash[:-back]) & (tokens.row[back:] == tokens.row[:-back])
+    shapes = tokens.kind.astype(np.uint64)
+    for trait in (tokens.ends_upper, tokens.end - tokens.start > _LONGEST_WORD, echoes):
+        shapes = shapes << 1 | trait
+    hashes = np.stack((tokens.hash * GOLDEN, mix(shapes)))
     cells = np.sort(tokens.row << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64), axis=None)
     firsts = np.flatnonzero(opens_run(cells))
     rows, columns = np.divmod(cells[firsts], 1 << FEATURE_BITS)

@@ -3,8 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from civiclake.llm.jobs import CLEAN, JUNK, TOXIC, quality_grades, read_table
-from civiclake.llm.ordinal import Features, OrdinalModel, fit_cumulative_link
+from civiclake.llm.jobs import CLEAN, JUNK, TOXIC, graded_labels, quality_grades, read_table
+from civiclake.llm.ordinal import Features, OrdinalModel, fit_cumulative_link, fit_validated
 from civiclake.llm.quality import grade_documents, train_grader
 from tests.llm.support import by_id, documents, prose
 from tests.support import frame, source_rows
@@ -23,15 +23,31 @@ def test_fit_recovers_the_weights_and_thresholds_that_made_the_ratings(tmp_path)
     assert (np.diff(model.tails(features), axis=1) <= 0).all()
 
 
+def test_noisy_ratings_get_a_heavy_penalty_and_consistent_ones_a_light_one():
+    chance = np.random.default_rng(2)
+    values = chance.normal(size=(5, 100, 60)) / 100
+    batches = [Features(np.arange(101) * 60, np.tile(np.arange(60), 100), part.ravel()) for part in values]
+    consistent, noisy = np.digitize(values[..., 0].ravel(), [-0.005, 0.005]), chance.integers(3, size=500)
+    for ratings, penalty in ((consistent, 1e-4), (noisy, 1.0)):
+        chosen = fit_validated(batches, ratings, 60, penalties=(1e-4, 1.0))
+        assert np.array_equal(chosen.weights, fit_cumulative_link(batches, ratings, 60, penalty).weights)
+
+
+def test_a_toxic_label_outweighs_the_quality_flag(spark):
+    flags = [(1, 0), (0, 0), (1, 1), (0, 1), (None, 1), (0, None), (1, None), (None, 0)]
+    labels = frame(spark, "doc_id bigint, quality int, toxic int", [(key, *each) for key, each in enumerate(flags)])
+    assert by_id(graded_labels(labels), "grade") == [CLEAN, JUNK, TOXIC, TOXIC, TOXIC, JUNK, None, None]
+
+
 def test_held_out_documents_are_graded_well(spark, large_dir):
     docs = read_table(spark, large_dir, "documents")
-    ratings = read_table(spark, large_dir, "labels").selectExpr("doc_id", "quality * (2 - toxic) AS grade")
+    ratings = graded_labels(read_table(spark, large_dir, "labels"))
     model = train_grader(docs, ratings.where("doc_id % 4 != 0"))
     graded = grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model, CLEAN)
     means = graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int")), F.avg("expected_grade")).orderBy("grade")
     _, kept, expected = zip(*means.collect())
-    assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.02 and kept[TOXIC] < 0.25
-    assert expected[JUNK] < 0.5 < expected[TOXIC] < 1.5 < expected[CLEAN]
+    assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.02 and kept[TOXIC] < 0.05
+    assert expected[TOXIC] < 0.5 < expected[JUNK] < 1.5 < expected[CLEAN]
 
 
 def test_training_uses_no_more_than_its_bound_and_needs_no_ratings(spark):
