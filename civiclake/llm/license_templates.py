@@ -57,6 +57,14 @@ required by applicable law or agreed to in writing, software distributed under t
 BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions: The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but
+is not required. Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software. This notice may not be removed or altered from any source distribution."""
+
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the
 Free Software Foundation, either version {version} of the License"""
 
@@ -71,6 +79,13 @@ _GNU_LICENSES = (
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
 )
 
+# SPDX identifiers that could be mistaken for something else, so they count only after the standard tag.
+_TAGGED = {
+    "public-domain": "Unlicense PDDL-1.0",
+    "permissive": "0BSD Apache-2.0 Artistic-2.0 BSL-1.0 ISC MIT MIT-0 ODC-By-1.0 PSF-2.0 Zlib",
+    "copyleft": "CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.3 MPL-2.0 ODbL-1.0",
+}
+
 _CREATIVE_COMMONS = (
     ("BY", "Attribution", "permissive"),
     ("BY-SA", "Attribution-ShareAlike", "copyleft"),
@@ -94,6 +109,7 @@ TEMPLATES = (
     Template("BSD-2-Clause", "permissive", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}", _BSD_KEYS),
     Template("BSD-3-Clause", "permissive", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}", _BSD_KEYS),
     Template("Apache-2.0", "permissive", _APACHE, ("Apache License", "apache.org/licenses")),
+    Template("Zlib", "permissive", _ZLIB, ("granted to anyone to use", "not be misrepresented")),
     Template("MPL-2.0", "copyleft", _MOZILLA, ("Mozilla Public License, v. 2.0",)),
     Template("Unlicense", "public-domain", _UNLICENSE, ("unencumbered software",)),
     _notice("MIT", "permissive", "MIT License", "under the"),
@@ -103,7 +119,13 @@ TEMPLATES = (
     _notice("Apache-2.0", "permissive", "Apache License, Version 2.0", "under the"),
     _notice("MPL-2.0", "copyleft", "Mozilla Public License, Version 2.0", "under the"),
     _notice("CC0-1.0", "public-domain", "CC0 1.0"),
+    _notice("CC0-1.0", "public-domain", "creativecommons.org/publicdomain/zero/1.0"),
     _notice("All-Rights-Reserved", "proprietary", "All rights reserved"),
+    *(
+        _notice(license, category, f"SPDX-License-Identifier: {license}")
+        for category, licenses in _TAGGED.items()
+        for license in licenses.split()
+    ),
     *(
         template
         for license, name, version in _GNU_LICENSES
@@ -116,7 +138,7 @@ TEMPLATES = (
     *(
         _notice(f"CC-{terms}-{version}", category, f"{name} {version}")
         for terms, spelled, category in _CREATIVE_COMMONS
-        for name in (f"CC {terms}", f"Creative Commons {spelled}")
+        for name in (f"CC {terms}", f"Creative Commons {spelled}", f"creativecommons.org/licenses/{terms}")
         for version in ("2.0", "3.0", "4.0")
     ),
 )

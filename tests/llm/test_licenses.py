@@ -55,6 +55,7 @@ def test_coverage_measures_edits_and_a_fragment_is_no_licence():
     assert match.license == "MIT" and 0.87 < match.coverage < 0.92
     assert found(text[: len(text) // 2]) == []
     assert found("She studied at MIT. License plates and all the rights she reserved are in the Apache River.") == []
+    assert found("The MIT server runs Apache 2.0 with zlib.") == []
 
 
 @pytest.mark.parametrize(
@@ -63,7 +64,11 @@ def test_coverage_measures_edits_and_a_fragment_is_no_licence():
         ("Distributed under the terms of the MIT licence", "MIT"),
         ("see GPLv3", "GPL-3.0"),
         ("SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+        ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("# SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: MIT-0", "MIT-0"),
         ("Photo: cc-by-nc-sa 4.0", "CC-BY-NC-SA-4.0"),
+        ('<a rel="license" href="https://creativecommons.org/licenses/by-nd/3.0/">', "CC-BY-ND-3.0"),
     ],
 )
 def test_spellings(text, license):
