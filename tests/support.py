@@ -57,10 +57,10 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def run_sql(sql: str, data_dir: str | Path) -> list[dict]:
-    """Run a query in an in-process DuckDB, with the source tables as views."""
+def run_sql(sql: str, data_dir: str | Path, tables: Iterable[str] = SOURCE_SCHEMAS) -> list[dict]:
+    """Run a query in an in-process DuckDB, with some of the folder's tables as views: by default the source tables."""
     with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
-        for table in SOURCE_SCHEMAS:
+        for table in tables:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         relation = connection.sql(sql)
         return [dict(zip(relation.columns, row)) for row in relation.fetchall()]
