@@ -1,5 +1,7 @@
 """Each operator applied, with production parameters, to its table in a data folder."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def equivalent_sql(job: str) -> str:
+    """A DuckDB query that gives the named job's rows by brute force. Only jobs whose result SQL can state have one."""
+    return (resources.files("civiclake.llm") / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+
+
 def graded_labels(labels: DataFrame) -> DataFrame:
     """The flags `quality` and `toxic` as one `grade`: harmful, merely useless, or clean. Null if they leave it open."""
     grade = f"CASE WHEN toxic = 1 THEN {TOXIC} WHEN quality = 0 THEN {JUNK} WHEN quality > toxic THEN {CLEAN} END"
