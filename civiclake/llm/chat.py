@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civiclake.operators.joins import join_nulls_equal
+from civiclake.scratch import spill
+
 TURN_START, TURN_END, _LINE_FEED_IN_ROLE = "<|im_start|>", "<|im_end|>\n", "<|line_feed|>"
 
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -102,11 +105,11 @@ def format_conversations(
     rendered = _render_turns(typed, visitor, trained_roles).withColumn("page", F.floor(F.col("turn") / turns_per_page))
 
     in_order = Window.partitionBy("conv_id", "page").orderBy(F.asc_nulls_last("turn"), "role", "content", "placed")
-    length = F.length("formatted")
+    length = F.length("header") + F.length("content") + len(TURN_END)
     offset = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - length
     pages = (
-        rendered.withColumn("formatted", F.concat("header", "content", F.lit(TURN_END)))
-        .withColumn("offset", offset)
+        rendered.withColumn("offset", offset)
+        .withColumn("formatted", F.concat("header", "content", F.lit(TURN_END)))
         .groupBy("conv_id", "page")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "formatted", "placed"))).alias("turns"))
     )
@@ -176,9 +179,10 @@ def digest_conversations(pages: DataFrame) -> DataFrame:
     """Read formatted pages back, and give each conversation checksums that an audit can compare with its source.
 
     `turns_sha256` covers role, line feed, text and line feed of every turn; `loss_sha256` and `loss_chars` cover the
-    text under the loss mask. SHA-256 cannot be merged from parts, so unlike formatting, this joins a conversation's
-    pages in one row.
+    text under the loss mask. A conversation of one page is hashed where it lies, and its text is not shuffled again.
+    SHA-256 cannot be merged from parts, so the pages of a longer one are joined in one row.
     """
+    longer, _ = spill(pages.groupBy("conv_id").agg(F.count("*").alias("n_pages")).where("n_pages > 1"))
     formatted, feed = F.col("formatted"), F.lit("\n")
     read = pages.withColumn("turns", read_turns(formatted)).select(
         "conv_id",
@@ -189,12 +193,17 @@ def digest_conversations(pages: DataFrame) -> DataFrame:
         F.length(formatted).alias("formatted_chars"),
         "n_attachment_tokens",
     )
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("page"), "page", "said", "trained")))
-    return read.groupBy("conv_id").agg(
+    alone = F.isnull("n_pages")
+    in_order = F.sort_array(F.collect_list(F.when(~alone, F.struct(F.isnull("page"), "page", "said", "trained"))))
+
+    def digest(text: str) -> Column:
+        return F.coalesce(F.max(F.when(alone, F.sha2(text, 256))), F.sha2(F.array_join(in_order[text], ""), 256))
+
+    return join_nulls_equal(read, longer, ["conv_id"], "left").groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
-        F.sha2(F.array_join(in_order["said"], ""), 256).alias("turns_sha256"),
+        digest("said").alias("turns_sha256"),
         F.sum(F.length("trained")).alias("loss_chars"),
-        F.sha2(F.array_join(in_order["trained"], ""), 256).alias("loss_sha256"),
+        digest("trained").alias("loss_sha256"),
         F.sum("formatted_chars").alias("formatted_chars"),
         F.try_sum("n_attachment_tokens").alias("n_attachment_tokens"),
     )
