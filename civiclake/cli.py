@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from civiclake.jobs import find_jobs
+from civiclake.loads.exports import EXPORTED_TABLES, import_csv
 from civiclake.loads.files import land
 from civiclake.operators.constraints import ConstraintViolation
 from civiclake.quality.catalogue import WAREHOUSE_RULES
@@ -80,6 +81,12 @@ def _land(arguments: argparse.Namespace) -> None:
     print(f"Files landed: {land(build_session(arguments.master), arguments.folder, arguments.data, *delivery)}")
 
 
+def _import(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(arguments.master), arguments.warehouse)
+    run = import_csv(warehouse, arguments.table, arguments.files, arguments.encoding, arguments.multiline)
+    print(f"Records: {run.registros_brutos} read, {run.registros_inseridos} new, {run.registros_erros} quarantined")
+
+
 def _follow(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(arguments.master), arguments.warehouse)
     feed = Feed(arguments.feed, arguments.interval, arguments.max_files)
@@ -173,6 +180,13 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--encoding", default="UTF-8", choices=("UTF-8", "ISO-8859-1"))
     landing.add_argument("--force", action="store_true", help="also take files whose name is already held")
 
+    export = command("import", _import, "deliver large CSV files of one source table, for the next update_warehouse")
+    export.add_argument("table", choices=EXPORTED_TABLES)
+    export.add_argument("files", help="a CSV file, a folder or a pattern")
+    export.add_argument("--warehouse", required=True, help=warehouse)
+    export.add_argument("--encoding", default="UTF-8", choices=("UTF-8", "ISO-8859-1"))
+    export.add_argument("--multiline", action="store_true", help="fields may span lines; a file is then read unsplit")
+
     follow = command("follow", _follow, "stream a feed of one source table into the warehouse")
     follow.add_argument("table", choices=FOLLOWERS)
     follow.add_argument("--feed", required=True, help="folder in which the table's Parquet files arrive")
