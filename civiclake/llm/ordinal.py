@@ -17,6 +17,7 @@ from civiclake.llm.arrays import offsets_of
 _STRONG_EVIDENCE = 6.0
 # About the curvature of one example's loss near the optimum. It only sets the scale on which the optimiser steps.
 _TYPICAL_CURVATURE = 0.01
+_TRIAL_BATCHES = 4
 
 
 class Features(NamedTuple):
@@ -59,18 +60,17 @@ class OrdinalModel:
 def fit_validated(
     batches: Sequence[Features], ratings: np.ndarray, width: int, penalties: Sequence[float] = (1e-4, 1e-2, 1.0)
 ) -> OrdinalModel:
-    """Fit all examples with the penalty that best predicts the last fifth of the batches from the others.
+    """Fit all examples with the penalty that best predicts the fifth batch from the first four.
 
     Consistent ratings call for a light penalty, and noisy ones for a heavy one. The `penalties` are tried in rising
     order for as long as the ranked probability score improves. With fewer than five batches, the first is taken.
     """
-    cut = len(batches) - len(batches) // 5
-    seen, held_out = np.split(ratings, [sum(len(batch.offsets) - 1 for batch in batches[:cut])])
+    starts = offsets_of([len(batch.offsets) - 1 for batch in batches])
     chosen, least_error = penalties[0], np.inf
-    for penalty in penalties if len(held_out) else ():
-        model = fit_cumulative_link(batches[:cut], seen, width, penalty)
-        tails = np.concatenate([model.tails(batch) for batch in batches[cut:]])
-        error = np.square(tails - (held_out[:, None] >= model.grades)).sum()
+    for penalty in penalties if len(batches) > _TRIAL_BATCHES else ():
+        seen, held_out, _ = np.split(ratings, starts[_TRIAL_BATCHES : _TRIAL_BATCHES + 2])
+        model = fit_cumulative_link(batches[:_TRIAL_BATCHES], seen, width, penalty)
+        error = np.square(model.tails(batches[_TRIAL_BATCHES]) - (held_out[:, None] >= model.grades)).sum()
         if error >= least_error:
             break
         chosen, least_error = penalty, error

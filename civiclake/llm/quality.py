@@ -21,7 +21,7 @@ def train_grader(
     """Fit a model to `ratings` (`doc_id`, numeric `grade`; higher is better) of some of the documents.
 
     At most `max_examples` ratings are used, a repeatable random sample. Their texts are read whole and turned into
-    features in Spark; only those features are collected. A fifth of them is first held out to choose how strongly the
+    features in Spark; only those features are collected. Some are first held out, to choose how strongly the
     weights are penalised. Ratings with a null or unknown id or without a finite grade are ignored, and repeated ones
     each count. Without any rating, every text gets `default_grade`.
     """
