@@ -1,31 +1,31 @@
 """Find benchmark items in a corpus, even where their numbers, names and units were changed.
 
 Both sides are rewritten as templates, and their windows are joined by hash. A filter of fixed size first discards
-nearly all windows of the corpus inside the scan, so only likely matches are shuffled.
+nearly all windows of the corpus inside the scan, so only likely matches are shuffled. A shared window is only a seed:
+it says where to lay an item over a document, and the two are then compared along the whole item.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.arrays import decoded, list_array
-from civiclake.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, text_slices
+from civiclake.llm.arrays import decoded
+from civiclake.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, text_bytes, text_slices, with_computed
 from civiclake.llm.templates import Canonicaliser, Reading
+from civiclake.operators.joins import join_nulls_equal
 from civiclake.scratch import spill
 
 # The filter has this many cells of 64 bits, 8 MB in all. A window sets the bits that these parts of its hash name.
 _FILTER_CELLS = 1 << 20
 _FILTER_SHIFTS = (40, 46, 52)
 
-_WINDOWS = (
-    f"{KEY_SCHEMA}, n_words int, templated boolean, hash bigint, token int, first_word int, last_word int, "
-    "slots array<bigint>"
-)
-_ITEM = ("item_id", "item_hash", "n_words")
+_WINDOWS = f"{KEY_SCHEMA}, templated boolean, width int, hash bigint, token int"
+_LEAKS = "leaks array<struct<item_id: bigint, n_words: int, coverage: double, reparameterised: boolean>>"
+_ITEM = ("item_id", "item_hash")
 
 
 def find_contamination(
@@ -38,55 +38,102 @@ def find_contamination(
 ) -> DataFrame:
     """Add `leaks`, the items of `benchmark` (`item_id`, `text`) that each document holds, and `contaminated`.
 
-    Windows of `window` tokens match word for word or as templates. Those at one displacement form an alignment. It
+    Runs of `window` or more tokens match word for word or as templates. Those at one displacement form an alignment. It
     counts if its slots are consistent: what was one name or number in the item is one in the document, and the other
     way round, for at least `min_consistency` of the pairings. An item has leaked when such alignments cover
     `min_words` of its words, or all. A leak has `item_id`, `n_words` covered, `coverage`, and `reparameterised`:
     whether a slot was filled differently.
 
     An item shorter than a window must match whole. One of fewer than `shortest_item` words proves nothing and is
-    ignored, and so is a window that is mostly slots. Null and empty texts match nothing. Repeated items are reported
-    once, repeated documents each; null ids are carried along. Texts of any length are read whole. Reaching a limit
-    exactly counts. Input columns named like the added ones are replaced, and an empty table stays empty.
+    ignored. Nor does an alignment of templates count if it is, as a whole, a mere list: it has no literal word, or
+    neither its literal words nor its different tokens would fill half a window.
+
+    Null and empty texts match nothing. Repeated items are reported once, repeated documents each; null ids are carried
+    along. Texts of any length are read whole. Reaching a limit exactly counts. Input columns named like the added ones
+    are replaced, and an empty table stays empty.
     """
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct())
-    known, _ = spill(items.mapInArrow(partial(_item_windows, widths=range(shortest_item, window + 1)), _WINDOWS))
-    widths = [width for (width,) in known.select(F.size("slots")).distinct().collect()]
-    scan = partial(_corpus_windows, widths=widths, filled_cells=_filter_cells(known))
-    seen = keyed_texts(documents).mapInArrow(scan, _WINDOWS).select(*KEY, "templated", "hash", "token", "slots")
-    renamed = {"doc_id": "item_id", "text_hash": "item_hash", "token": "item_token", "slots": "item_slots"}
-    matches = seen.join(known.withColumnsRenamed(renamed), ["hash", "templated"])
-
-    leaks = _leaks(_alignments(matches).where(F.col("consistency") >= min_consistency), min_words)
-    return attach(documents, leaks).withColumns(
-        {"leaks": F.coalesce("leaks", F.array()), "contaminated": F.col("leaks").isNotNull()}
-    )
-
-
-def _alignments(matches: DataFrame) -> DataFrame:
-    """Gather the matches at each displacement. There are no more of them than the item has windows."""
-    pairings = F.filter(F.arrays_zip("item_slots", "slots"), lambda pairing: pairing["item_slots"] != 0)
-    gathered = matches.groupBy(*KEY, *_ITEM, "templated", F.col("token") - F.col("item_token")).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("first_word", "last_word")))).alias("words"),
-        F.array_distinct(F.flatten(F.collect_set(pairings))).alias("pairings"),
-    )
-    values = F.least(*(F.size(F.array_distinct(f"pairings.{side}")) for side in ("item_slots", "slots")))
-    return gathered.withColumns(
-        {
-            "consistency": F.coalesce(F.try_divide(values, F.size("pairings")), F.lit(1.0)),
-            "changed": F.exists("pairings", lambda pairing: pairing["item_slots"] != pairing["slots"]),
-        }
-    )
-
-
-def _leaks(alignments: DataFrame, min_words: int) -> DataFrame:
-    covered = alignments.groupBy(*KEY, *_ITEM).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("covered"),
-        F.bool_or("changed").alias("reparameterised"),
-    )
-    leak = F.expr("struct(item_id, covered AS n_words, covered / n_words AS coverage, reparameterised)")
-    leaked = covered.where(F.col("covered") >= F.least("n_words", F.lit(min_words)))
-    return leaked.groupBy(*KEY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    candidates, _ = spill(_candidates(documents, items, range(shortest_item, window + 1)))
+    # Until they are confirmed, `leaks` holds the candidates. Only the texts that have some are read again.
+    suspects = attach(documents, candidates.withColumnRenamed("candidates", "leaks"))
+    text = F.when(F.col("leaks").isNotNull(), text_bytes()).otherwise(F.lit(b""))
+    confirm = partial(_confirm, window=window, min_words=min_words, min_consistency=min_consistency)
+    checked = with_computed(suspects, _LEAKS, lambda: partial(confirm, _canonicaliser()), text, F.col("leaks"))
+    return checked.withColumn("contaminated", F.size("leaks") > 0)
+
+
+def _candidates(documents: DataFrame, items: DataFrame, widths: range) -> DataFrame:
+    """For each `KEY` of a document, the items that share a seed with it and the displacements at which they do."""
+    known, _ = spill(items.mapInArrow(partial(_item_windows, widths=widths), _WINDOWS))
+    in_use = [width for (width,) in known.select("width").distinct().collect()]
+    scan = partial(_corpus_windows, widths=in_use, filled_cells=_filter_cells(known))
+    seen = keyed_texts(documents).mapInArrow(scan, _WINDOWS)
+    renamed = {"doc_id": "item_id", "text_hash": "item_hash", "token": "item_token"}
+    seeds = seen.join(known.withColumnsRenamed(renamed), ["hash", "templated", "width"])
+    placement = F.struct("templated", (F.col("token") - F.col("item_token")).alias("shift"))
+    placed = seeds.groupBy(*KEY, *_ITEM).agg(F.collect_set(placement).alias("placements"))
+    worded = join_nulls_equal(placed, items.withColumnsRenamed(renamed), _ITEM)
+    return worded.groupBy(*KEY).agg(F.collect_list(F.struct("item_id", "text", "placements")).alias("candidates"))
+
+
+@cache
+def _canonicaliser() -> Canonicaliser:
+    """One per process, since its tables take longer to build than a small task takes to run."""
+    return Canonicaliser()
+
+
+def _confirm(
+    canonicaliser: Canonicaliser,
+    texts: pa.Array,
+    candidates: pa.Array,
+    window: int,
+    min_words: int,
+    min_consistency: float,
+) -> list[list[list[tuple]]]:
+    """The leaks among each text's candidates, in order of item id."""
+    leaks = [[] for _ in range(len(texts))]
+    suspects = np.flatnonzero(candidates.is_valid())
+    pairs = pa.RecordBatch.from_struct_array(candidates.flatten())
+    if not len(pairs):
+        return [leaks]
+    in_texts = canonicaliser.readings(decoded(texts.take(suspects)))
+    owners = np.repeat(np.arange(len(suspects)), candidates.value_lengths().drop_null())
+    for batch in text_slices([pairs.append_column("suspect", pa.array(owners))]):
+        in_items = canonicaliser.readings(decoded(batch["text"]))
+        for number, pair in enumerate(batch.drop_columns("text").to_pylist()):
+            item = [reading.of_row(number) for reading in in_items]
+            document = [reading.of_row(pair["suspect"]) for reading in in_texts]
+            words, reparameterised = np.zeros(len(item[0].row), bool), False
+            for placement in pair["placements"]:
+                own, other = item[placement["templated"]], document[placement["templated"]]
+                tokens, changed = _align(own, other, placement["shift"], window, min_consistency)
+                words |= np.repeat(tokens, own.last_word - own.first_word + 1)
+                reparameterised |= changed
+            if (covered := int(words.sum())) >= min(len(words), min_words):
+                leak = (pair["item_id"], covered, covered / len(words), reparameterised)
+                leaks[suspects[pair["suspect"]]].append(leak)
+    return [[sorted(found, key=lambda leak: (leak[0] is not None, leak)) for found in leaks]]
+
+
+def _align(
+    item: Reading, document: Reading, shift: int, window: int, min_consistency: float
+) -> tuple[np.ndarray, bool]:
+    """Which tokens of an item count when it starts at token `shift` of a document, and whether a slot differs."""
+    length = len(item.symbol)
+    width, first, end = min(window, length), max(-shift, 0), min(length, len(document.symbol) - shift)
+    equal = np.zeros(length, bool)
+    equal[first:end] = item.symbol[first:end] == document.symbol[first + shift : end + shift]
+    run = np.cumsum(~equal)
+    matched = equal & (np.bincount(run, equal)[run] >= width)
+
+    slots = np.flatnonzero(matched & (item.value != 0))
+    pairings = set(zip(item.value[slots].tolist(), document.value[slots + shift].tolist()))
+    consistency = min(len(set(side)) for side in zip(*pairings)) / len(pairings) if pairings else 1
+    symbols = item.symbol[matched].tolist()
+    is_list = 2 * max(len(symbols) - len(slots), len(set(symbols))) < width
+    if is_list or consistency < min_consistency:
+        return np.zeros(length, bool), False
+    return matched, any(own != other for own, other in pairings)
 
 
 def _filter_cells(windows: DataFrame) -> list[np.ndarray]:
@@ -97,7 +144,7 @@ def _filter_cells(windows: DataFrame) -> list[np.ndarray]:
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch], widths: range) -> Iterator[pa.RecordBatch]:
-    canonicaliser = Canonicaliser()
+    canonicaliser = _canonicaliser()
     for batch in text_slices(batches):
         for templated, reading in enumerate(canonicaliser.readings(decoded(batch["text"]))):
             own_width = np.minimum(np.bincount(reading.row), widths[-1])
@@ -110,7 +157,7 @@ def _item_windows(batches: Iterator[pa.RecordBatch], widths: range) -> Iterator[
 def _corpus_windows(
     batches: Iterator[pa.RecordBatch], widths: list[int], filled_cells: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    canonicaliser, cells = Canonicaliser(), np.zeros(_FILTER_CELLS, np.uint64)
+    canonicaliser, cells = _canonicaliser(), np.zeros(_FILTER_CELLS, np.uint64)
     cells.put(filled_cells[0], filled_cells[1].view(np.uint64))
     for batch in text_slices(batches):
         for templated, reading in enumerate(canonicaliser.readings(decoded(batch["text"]))):
@@ -127,16 +174,13 @@ def _corpus_windows(
 def _describe(
     batch: pa.RecordBatch, reading: Reading, templated: bool, firsts: np.ndarray, hashes: np.ndarray, width: int
 ) -> pa.RecordBatch:
-    """Rows of `_WINDOWS` for those of the windows in which at least half the tokens are literal."""
+    """Rows of `_WINDOWS` for the seeds: the windows with a literal word, of which any alignment that counts has one."""
     rows, slots = reading.row[firsts], reading.value[firsts[:, None] + np.arange(width)]
     columns = {
         **{name: batch[name].take(rows) for name in KEY},
-        "n_words": (reading.last_word[np.searchsorted(reading.row, rows, "right") - 1] + 1).astype(np.int32),
         "templated": np.full(len(rows), templated),
+        "width": np.full(len(rows), width, np.int32),
         "hash": hashes.view(np.int64),
         "token": (firsts - np.searchsorted(reading.row, rows)).astype(np.int32),
-        "first_word": reading.first_word[firsts].astype(np.int32),
-        "last_word": reading.last_word[firsts + width - 1].astype(np.int32),
-        "slots": list_array(slots.ravel().view(np.int64), np.arange(len(rows) + 1) * width),
     }
-    return pa.record_batch(columns).filter(2 * np.count_nonzero(slots, axis=1) <= width)
+    return pa.record_batch(columns).filter((slots == 0).any(axis=1))

@@ -36,6 +36,11 @@ class Reading(NamedTuple):
     # A hash of what a slot replaced; 0 for a literal word.
     value: np.ndarray
 
+    def of_row(self, row: int) -> "Reading":
+        """The tokens of one text."""
+        first, end = np.searchsorted(self.row, (row, row + 1))
+        return Reading(*(column[first:end] for column in self))
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first token and the hash of every window that lies within one text."""
         hashes = hash_windows(self.symbol, width)

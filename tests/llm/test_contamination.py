@@ -38,6 +38,30 @@ def test_copies_and_consistent_variants_leak_and_lookalikes_do_not(spark, spread
     assert [row["contaminated"] for row in rows] == list(map(bool, cases.values()))
 
 
+def test_questions_that_are_mostly_slots_are_compared_whole(spark):
+    def numbers(first: int, count: int) -> str:
+        return ", ".join(map(str, range(first, first + count)))
+
+    items = [
+        (1, "Tom walks 5 miles in 2 hours and Ann walks 3 miles in 1 hour. Who is faster?"),
+        (2, "Tom drove 120 miles in 3 hours. What is his speed?"),
+        (3, "Tom ran 5 miles, Ann 3 miles, Ed 2 miles. Who won?"),
+        (None, f"Find the mean of {numbers(1, 30)} and 31"),
+    ]
+    cases = {
+        "Bo walks 7 km in 6 hours and Li walks 4 km in 1 hour. Who is faster?": [(1, 18, 1, True)],
+        "Li drove 90 km in 2 hours. What is her speed?": [(2, 11, 1, True)],
+        "Bo ran 9 km, Li 8 km, Al 4 km. Who won?": [(3, 12, 1, True)],
+        f"Find the mean of {numbers(50, 30)} and 99": [(None, 36, 1, True)],
+        "Bo walks 7 km in 7 km and Bo walks 7 km in 7 km. Who is faster?": [],
+        "Li drove 90 km in 2 hours. What is her name?": [],
+        f"{numbers(50, 30)} and 99": [],
+    }
+    docs = documents(spark, [f"{prose(1, 50)}. {text} {prose(2, 50)}" for text in cases])
+    found = by_id(find_contamination(docs, frame(spark, "item_id bigint, text string", items)), "leaks")
+    assert [[tuple(leak.values()) for leak in leaks] for leaks in found] == list(cases.values())
+
+
 def test_no_window_spans_two_documents_and_no_benchmark_finds_nothing(spark):
     words, items = SHORT.split(), frame(spark, "item_id bigint, text string", ITEMS)
     halves = frame(spark, "doc_id bigint, text string", enumerate([" ".join(words[:3]), " ".join(words[3:])]))
