@@ -4,12 +4,13 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """Wording that grants `license`. A match must contain one of the `keys`, which are phrases of the text."""
+    """Wording that grants `license`. The `keys` are phrases of the text; with `needs_key`, a match must hold one."""
 
     license: str
     category: str
     text: str
     keys: tuple[str, ...]
+    needs_key: bool = False
 
 
 # From the least to the most restrictive.
@@ -98,7 +99,7 @@ _CREATIVE_COMMONS = (
 
 def _notice(license: str, category: str, name: str, lead: str = "") -> Template:
     """A one-line notice, in which the licence's name must appear word for word."""
-    return Template(license, category, f"{lead} {name}".strip(), (name,))
+    return Template(license, category, f"{lead} {name}".strip(), (name,), needs_key=True)
 
 
 _BSD_KEYS = ("source and binary forms", "Redistributions of source code", "Redistributions in binary form")

@@ -39,6 +39,7 @@ def scan_licenses(
     Coverage is the share of a template's words that align with the text; case, punctuation and comment markers do not
     count. Where matches overlap, the one with most aligned less missing words wins, then the earlier template. The most
     restrictive grant rules, the first of equals. A reservation of rights rules only if there is no grant.
+    A one-line notice needs the licence's exact name; in a licence text or standard header, any words may differ.
 
     Null and empty texts have no licences, and a null `license`. Texts of any length are scanned whole, and repeated
     rows each on their own. Null ids are carried along, input columns named like the added ones are replaced, and an
@@ -113,8 +114,14 @@ def _spellings_pattern(key: list[str]) -> str:
     return f"(?:[^a-z1-9]|{'|'.join(sorted(_SKIPPED_WORDS))})*".join(f"(?:{word})" for word in words)
 
 
+def _rare_places(words: list[str], min_coverage: float) -> list[int]:
+    """The places of one word more than a match may miss, so that every match has one. Long words are taken as rare."""
+    may_miss = sum(kept / len(words) >= min_coverage for kept in range(len(words)))
+    return sorted(range(len(words)), key=lambda at: -len(words[at]))[: may_miss + 1]
+
+
 class Scanner:
-    """Pins a template to every occurrence of one of its key phrases, and aligns the words on either side."""
+    """Pins a template to every occurrence of its key phrases and rare words, and aligns the words on either side."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
         self.templates, self.min_coverage = templates, min_coverage
@@ -125,6 +132,10 @@ class Scanner:
             for key, _ in map(_split, template.keys):
                 first = wording.count(" ", 0, wording.index(_spaced(key)))
                 owners[_spaced(key)].append((number, range(first, first + len(key))))
+            if not template.needs_key:
+                for at in _rare_places(self.template_words[number], min_coverage):
+                    owners[_spaced([self.template_words[number][at]])].append((number, range(at, at + 1)))
+        self.word_counts = list(map(Counter, self.template_words))
         self.keys = ahocorasick.Automaton()
         for key, owned_by in owners.items():
             self.keys.add_word(key, owned_by)
@@ -132,34 +143,46 @@ class Scanner:
         self.any_key = "|".join(_spellings_pattern(key.split()) for key in owners)
 
     def scan_all(self, texts: pa.Array) -> list[list[list[Match]]]:
-        """Only the texts with a key phrase are split into words."""
+        """Only the texts with a key phrase or a rare word are split into words."""
         hinted = pc.match_substring_regex(texts, self.any_key, ignore_case=True).to_pylist()
         return [[self.scan(text.as_py().decode(errors="replace")) if hint else [] for text, hint in zip(texts, hinted)]]
 
     def scan(self, text: str) -> list[Match]:
         words, spans = _split(text)
         taken, matches = bytearray(len(words)), []
-        for _, number, first, last, coverage in sorted(self._alignments(words)):
+        for _, number, _, first, last, coverage in sorted(self._alignments(words)):
             if not any(taken[first : last + 1]):
                 taken[first : last + 1] = b"\1" * (last + 1 - first)
                 template = self.templates[number]
                 matches.append(Match(template.license, template.category, coverage, spans[first][0], spans[last][1]))
         return sorted(matches, key=lambda match: match.start)
 
-    def _alignments(self, words: list[str]) -> Iterator[tuple[int, int, int, int, float]]:
-        """For each good alignment: missing less aligned words, template, first and last word, and coverage."""
+    def _alignments(self, words: list[str]) -> Iterator[tuple[int, int, int, int, int, float]]:
+        """For each good alignment: missing less aligned words, template, length, first and last word, and coverage."""
+        settled = set()
         for number, key, found in self._placements(words):
-            wanted = self.template_words[number]
+            wanted, origin = self.template_words[number], found.start - key.start
+            if (number, origin) in settled:
+                continue
             slack = len(wanted) // 4 + 3
-            start, end = max(found.start - key.start - slack, 0), found.stop + len(wanted) - key.stop + slack
-            before = patience_align(words[start : found.start], wanted[: key.start])
-            after = patience_align(words[found.stop : end], wanted[key.stop :])
-            aligned = [*(start + at for at, _ in before), *found, *(found.stop + at for at, _ in after)]
+            start, end = max(origin - slack, 0), origin + len(wanted) + slack
+            # No more words can align than the two sides have in common.
+            if (self.word_counts[number] & Counter(words[start:end])).total() / len(wanted) < self.min_coverage:
+                continue
+            if origin >= 0 and words[origin : origin + len(wanted)] == wanted:
+                # No other pin can improve on an exact copy.
+                settled.add((number, origin))
+                aligned = range(origin, origin + len(wanted))
+            else:
+                before = patience_align(words[start : found.start], wanted[: key.start])
+                after = patience_align(words[found.stop : end], wanted[key.stop :])
+                aligned = [*(start + at for at, _ in before), *found, *(found.stop + at for at, _ in after)]
             if (coverage := len(aligned) / len(wanted)) >= self.min_coverage:
-                yield len(wanted) - 2 * len(aligned), number, aligned[0], aligned[-1], coverage
+                first, last = aligned[0], aligned[-1]
+                yield len(wanted) - 2 * len(aligned), number, last - first, first, last, coverage
 
     def _placements(self, words: list[str]) -> Iterator[tuple[int, range, range]]:
-        """For each key phrase in a text: a template that has it, and its place in that template and in the text."""
+        """For each key phrase or rare word in a text: a template that has it, and its place there and in the text."""
         wording, counted_to, words_before = _spaced(words), 0, 0
         for end, owned_by in self.keys.iter(wording) if self.templates else ():
             counted_to, words_before = end, words_before + wording.count(" ", counted_to, end)

@@ -58,6 +58,27 @@ def test_coverage_measures_edits_and_a_fragment_is_no_licence():
     assert found("The MIT server runs Apache 2.0 with zlib.") == []
 
 
+def test_an_edit_in_every_key_phrase_does_not_hide_a_licence_text():
+    # The edits are made up for the test.
+    header = next(template.text for template in TEMPLATES if template.license == "GPL-3.0")
+    mit = TEMPLATES[0].text.replace("hereby", "now").replace("associated", "its").replace("substantial", "large")
+    cases = {
+        "This is free and unencumbered code released into the public domain": ("Unlicense", 10 / 11),
+        header.replace("GNU General Public License", "GNU GPL"): ("GPL-3.0", 29 / 32),
+        mit: ("MIT", 160 / 163),
+    }
+    for text, expected in cases.items():
+        assert [(match.license, match.coverage) for match in found(text)] == [expected]
+
+
+def test_coverage_alone_decides_whichever_words_are_replaced():
+    words = "This is free and unencumbered software released into the public domain".split()
+    for n_edits, expected in ((2, ["Unlicense"]), (3, [])):
+        for places in combinations(range(len(words)), n_edits):
+            text = " ".join("other" if at in places else word for at, word in enumerate(words))
+            assert [match.license for match in found(text)] == expected
+
+
 @pytest.mark.parametrize(
     "text, license",
     [
