@@ -51,6 +51,18 @@ def test_every_stage_removes_its_own_cases(spark, corpus_dir, monkeypatch):
     assert {row["doc_id"]: library.decode(row["piece_ids"]) for row in encoded} == CLEAN
 
 
+def test_near_copies_lose_their_shared_lines_only_where_they_crowd_a_source(spark):
+    def copies(name: str, ids: range, n_sources: int) -> list[tuple]:
+        body = "\n".join(prose((name, line), 40) for line in range(10))
+        texts = {key: f"{body}\n{prose(key, 6)}" for key in ids} | {ids[0]: body}
+        return [(key, text, None, f"{name}{key % n_sources}", None) for key, text in texts.items()]
+
+    crowded, scattered = copies("crowded", range(40), 1), copies("scattered", range(100, 140), 10)
+    stripped, _ = spill(corpus_pipeline.strip_boilerplate(spark, frame(spark, SCHEMA, crowded + scattered), ""))
+    kept = {row["doc_id"]: row["text"] for row in dicts(corpus_pipeline.keep_one_of_each_group(spark, stripped, ""))}
+    assert kept == {0: "", **{key: prose(key, 6) for key in range(1, 40)}, 100: scattered[0][1]}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_textless_rows_and_an_empty_table(spark, corpus_dir, name, stage):
     docs = frame(spark, SCHEMA, [(None,) * 5, (1, "", None, None, None)]).selectExpr("*", "1 AS kept", "1 AS leaks")
