@@ -17,18 +17,19 @@ def connected_components(edges: DataFrame, max_arcs: int = MAX_ARCS_IN_MEMORY, c
 
     Each pass collapses whatever a task can connect by itself into one root, then links the roots that different tasks
     gave to the same node. Roots are picked by a fresh random rank, so the graph shrinks by a constant factor per pass
-    and even a single long chain needs only logarithmically many. The last pass is the one with at most `max_arcs`
-    left. Any split of the arcs is correct, so a node with a third of all edges is simply spread over several tasks.
+    and even a single long chain needs only logarithmically many. The first pass is always partitioned; once the links
+    between roots make at most `max_arcs` arcs, one task labels them. Any split of the arcs is correct, so a node with a
+    third of all edges is simply spread over several tasks.
 
     Edges that are stored already need not be stored again: pass their `count`, or a bound on it.
     """
     node_type, levels = edges.schema[0].dataType.simpleString(), []
     if count is None:
         edges, count = spill(edges.toDF("a", "b"))
-    while True:
+    while count or not levels:
         arcs = edges.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, other)")
         label, schema = partial(label_arcs, seed=len(levels), max_arcs=max_arcs), f"node {node_type}, root {node_type}"
-        if 2 * count <= max_arcs:
+        if levels and 2 * count <= max_arcs:
             levels.append(spill(arcs.coalesce(1).mapInPandas(label, schema).toDF("node", "component"))[0])
             break
         roots = materialize(arcs.hint("rebalance", "node").sortWithinPartitions("node").mapInPandas(label, schema))

@@ -114,6 +114,14 @@ def test_components_do_not_need_adaptive_execution(spark, configure):
     assert tuples(labels, "count(*)", "count(DISTINCT component)") == [(2001, 1)]
 
 
+def test_a_small_graph_is_contracted_before_one_task_finishes_it(spark, monkeypatch):
+    edges = spark.range(10_000).selectExpr("id % 100 AS a", "100 + id DIV 100 AS b")
+    gathered, coalesce = [], type(edges).coalesce
+    monkeypatch.setattr(type(edges), "coalesce", lambda rows, n: gathered.append(rows.count()) or coalesce(rows, n))
+    assert tuples(connected_components(edges), "count(*)", "count(DISTINCT component)") == [(200, 1)]
+    assert sum(gathered) < 200
+
+
 def test_chains_end_or_loop(spark):
     links = [(1, 2), (2, 3), (3, None), (4, 99), (5, 6), (6, 7), (7, 6), (8, 8), (9, 3)]
     ends = chain_ends(frame(spark, "id long, next long", links), "id", "next", "last")
