@@ -4,7 +4,6 @@ The module is pickled by value, so executors need numpy and pandas but not this
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,50 +63,3 @@ def replay_inserts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             else:
                 refused.append(position)
         yield pd.DataFrame({"position": np.array(refused, dtype=np.int64)})
-
-
-def trace_rings(segments: pd.DataFrame) -> pd.DataFrame:
-    """Chain one connected piece's (area, x1, y1, x2, y2) segments into rings, each with the `size` it encloses."""
-    ends = segments[["x1", "y1", "x2", "y2"]].sort_values(["x1", "y1", "x2", "y2"]).to_numpy()
-    rings = [np.array(ring) for ring in _chain_segments(ends)]
-    sizes = [abs(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2 for x, y in ((ring - ring[0]).T for ring in rings)]
-    area = segments["area"].iloc[[0] * len(rings)]
-    return pd.DataFrame({"area": area, "vertices": [ring.tolist() for ring in rings], "size": sizes})
-
-
-def _encloses(segments: np.ndarray, x: float, y: float) -> bool:
-    """Whether a ray going east from just above (x, y) crosses an odd number of the segments not ending there."""
-    x1, y1, x2, y2 = segments[(segments[:, 1] > y) != (segments[:, 3] > y)].T
-    side = (x1 - x) * (y2 - y) - (x2 - x) * (y1 - y)
-    return bool(np.count_nonzero(np.where(y1 < y2, side > 0, side < 0)) % 2)
-
-
-def _chain_segments(segments: np.ndarray) -> list[list[tuple]]:
-    """Chain segments into simple closed rings. End `2 * n` of segment `n` is its start, the next its finish."""
-    vertices = [tuple(vertex) for vertex in segments.reshape(-1, 2).tolist()]
-    meeting = defaultdict(list)
-    for end, vertex in enumerate(vertices):
-        meeting[vertex].append(end)
-
-    onward = {}
-    for (x, y), ends in meeting.items():
-        if len(ends) > 2:
-            # Where parts touch, turn across the wedges that lie inside the shape, so that rings never cross.
-            ends.sort(key=lambda end: np.arctan2(y - vertices[end ^ 1][1], x - vertices[end ^ 1][0]))
-            if _encloses(segments, x, y):
-                ends = ends[1:] + ends[:1]
-        onward.update(zip(ends[0::2] + ends[1::2], ends[1::2] + ends[0::2]))
-
-    rings, used = [], set()
-    for end in range(0, len(vertices), 2):
-        path = {vertices[end]: None}
-        while end // 2 not in used:
-            used.add(end // 2)
-            vertex, end = vertices[end ^ 1], onward[end ^ 1]
-            if vertex in path:
-                ring = [vertex, path.popitem()[0]]
-                while ring[-1] != vertex:
-                    ring.append(path.popitem()[0])
-                rings.append(ring)
-            path[vertex] = None
-    return rings
