@@ -20,6 +20,9 @@ JOBS = {
         jobs.near_duplicate_groups,
         jobs.texts_without_boilerplate,
         jobs.nearest_embeddings,
+        jobs.benchmark_search_results,
+        jobs.toxicity_scores,
+        jobs.embedding_clusters,
     )
 }
 

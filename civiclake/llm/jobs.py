@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from civiclake.llm.boilerplate import drop_boilerplate_lines
 from civiclake.llm.chat import format_conversations, text_parts
+from civiclake.llm.clustering import cluster_vectors, with_cluster_summaries
 from civiclake.llm.contamination import find_contamination
 from civiclake.llm.documents import text_bytes
 from civiclake.llm.encoders import tokenizer_path
+from civiclake.llm.lexical import build_lexical_index, rank_documents
 from civiclake.llm.licenses import scan_licenses
 from civiclake.llm.near_duplicates import mark_near_duplicates
 from civiclake.llm.neighbours import build_index, search
@@ -18,6 +20,7 @@ from civiclake.llm.pieces import decode_pieces, encode_pieces
 from civiclake.llm.quality import grade_documents, train_grader
 from civiclake.llm.repeats import remove_repeated_spans
 from civiclake.llm.token_counts import count_tokens
+from civiclake.llm.toxicity import score_toxicity, train_toxicity
 
 COUNTING_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -119,3 +122,26 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_ev
     """The `k` largest inner products, among all embeddings, of those whose id is a multiple of `query_every`."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return search(build_index(embeddings, k), embeddings.where(F.col("vec_id") % query_every == 0), k)
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The `k` documents that best match each benchmark item by BM25."""
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    ranked = rank_documents(build_lexical_index(read_table(spark, data_dir, "documents")), items, k)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, hold_out_every: int = 5) -> DataFrame:
+    """Each document's probability of being toxic, learnt without the labels of those that are `held_out`."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % hold_out_every == 0
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence"
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, dimensions: int = 64) -> DataFrame:
+    """Each embedding's cluster and squared distance, with the inertias and a checksum of its centroid."""
+    return with_cluster_summaries(cluster_vectors(read_table(spark, data_dir, "embeddings"), dimensions))

@@ -7,9 +7,11 @@ from civiclake.llm.jobs import equivalent_sql
 from tests.support import assert_same_rows, run_sql, source_rows, tuples
 
 
-@pytest.mark.parametrize("name", ["repeated_spans", "near_duplicate_groups", "texts_without_boilerplate"])
+@pytest.mark.parametrize(
+    "name", ["repeated_spans", "near_duplicate_groups", "texts_without_boilerplate", "benchmark_search_results"]
+)
 def test_job_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(equivalent_sql(name), data_dir, ["documents"])
+    expected = run_sql(equivalent_sql(name), data_dir, ["documents", "benchmark"])
     assert_same_rows(JOBS[name](spark, data_dir).toArrow().to_pylist(), expected)
 
 

@@ -15,6 +15,7 @@ from civiclake.llm.pieces import decode_pieces, encode_pieces
 from civiclake.llm.quality import grade_documents, train_grader
 from civiclake.llm.repeats import remove_repeated_spans
 from civiclake.llm.token_counts import count_tokens
+from civiclake.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.support import prose
 from tests.support import frame
 
@@ -44,6 +45,12 @@ def _grades(docs):
     return grade_documents(docs, train_grader(docs, frame(docs.sparkSession, "doc_id bigint, grade int", ratings)), 1)
 
 
+def _toxicity(docs):
+    flags = [(5, 1), (5, 1), (1, 0), (None, 1), (6, None), (99, 1)]
+    labels = frame(docs.sparkSession, "doc_id bigint, toxic int", flags)
+    return score_toxicity(docs, train_toxicity(docs, labels, min_evidence=None))
+
+
 def _round_trip(docs):
     return decode_pieces(encode_pieces(docs, tokenizer_path(PIECE_MODEL)), tokenizer_path(PIECE_MODEL))
 
@@ -82,6 +89,7 @@ CASES = {
         {TWICE: {"kept": True, "n_rows": 2}, SAME_ID: {"kept": True}, NAMELESS: {"component_id": None, "kept": True}},
     ),
     "boilerplate": (drop_boilerplate_lines, {"n_lines": 0, "n_dropped_lines": 0}, {"": {"n_lines": 1}}),
+    "toxicity": (_toxicity, {"score": 1 / 3, "vote": 0, "evidence": []}, {ROWS[8][1]: {"vote": pytest.approx(0.5)}}),
 }
 
 
