@@ -209,7 +209,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iter
     """How many texts hold each term. The position after the last term counts all texts."""
     vocabulary, holders = pd.Index(terms), np.zeros(len(terms) + 1, np.int64)
     for batch in text_slices(batches):
-        np.add.at(holders, term_counts(decoded(batch["text"]), vocabulary).columns, 1)
+        np.add.at(holders, term_counts(decoded(batch["text"]), vocabulary)[0].columns, 1)
         holders[-1] += len(batch)
     yield pa.record_batch({"position": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
