@@ -14,8 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.llm.arrays import decoded
-from civiclake.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, text_bytes, text_slices, with_computed
-from civiclake.llm.templates import Canonicaliser, Reading
+from civiclake.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    attach,
+    keyed_texts,
+    text_bytes,
+    text_slices,
+    unused_name,
+    with_computed,
+)
+from civiclake.llm.templates import NAME_SLOT, UNIT_SLOT, Canonicaliser, Reading
 from civiclake.operators.joins import join_nulls_equal
 from civiclake.scratch import spill
 
@@ -34,26 +43,27 @@ def find_contamination(
     window: int = 8,
     min_words: int = 13,
     min_consistency: float = 0.75,
-    shortest_item: int = 5,
+    shortest_phrase: int = 5,
 ) -> DataFrame:
     """Add `leaks`, the items of `benchmark` (`item_id`, `text`) that each document holds, and `contaminated`.
 
     Runs of `window` or more tokens match word for word or as templates. Those at one displacement form an alignment. It
-    counts if its slots are consistent: what was one name or number in the item is one in the document, and the other
-    way round, for at least `min_consistency` of the pairings. An item has leaked when such alignments cover
-    `min_words` of its words, or all. A leak has `item_id`, `n_words` covered, `coverage`, and `reparameterised`:
-    whether a slot was filled differently.
+    counts if its slots are consistent, for at least `min_consistency` of the pairings of each type: what was one name
+    or unit in the item is one in the document, and different names stay different. Numbers and pronouns are free, since
+    they coincide by chance. An item has leaked when such alignments cover `min_words` of its words, or all. A leak has
+    `item_id`, `n_words` covered, `coverage`, and `reparameterised`: whether a slot was filled differently.
 
-    An item shorter than a window must match whole. One of fewer than `shortest_item` words proves nothing and is
-    ignored. Nor does an alignment of templates count if it is, as a whole, a mere list: it has no literal word, or
-    neither its literal words nor its different tokens would fill half a window.
+    An item shorter than a window must match whole. One of fewer than `shortest_phrase` words could be part of any
+    sentence, so it must match word for word and fill its lines. Only items without any word cannot be looked for;
+    `unchecked_items` lists them. An alignment of templates does not count if it is, as a whole, a mere list: it has no
+    literal word, or neither its literal words nor its different tokens would fill half a window.
 
     Null and empty texts match nothing. Repeated items are reported once, repeated documents each; null ids are carried
     along. Texts of any length are read whole. Reaching a limit exactly counts. Input columns named like the added ones
     are replaced, and an empty table stays empty.
     """
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct())
-    candidates, _ = spill(_candidates(documents, items, range(shortest_item, window + 1)))
+    candidates, _ = spill(_candidates(documents, items, range(shortest_phrase, window + 1)))
     # Until they are confirmed, `leaks` holds the candidates. Only the texts that have some are read again.
     suspects = attach(documents, candidates.withColumnRenamed("candidates", "leaks"))
     text = F.when(F.col("leaks").isNotNull(), text_bytes()).otherwise(F.lit(b""))
@@ -62,11 +72,24 @@ def find_contamination(
     return checked.withColumn("contaminated", F.size("leaks") > 0)
 
 
+def unchecked_items(benchmark: DataFrame) -> DataFrame:
+    """The rows whose `text` is null or has no word or number, and so can be found in no document."""
+
+    def has_words(texts: pa.Array) -> list[np.ndarray]:
+        return [np.bincount(_canonicaliser().readings(decoded(texts))[0].row, minlength=len(texts)) > 0]
+
+    flag = unused_name()
+    return with_computed(benchmark, f"{flag} boolean", lambda: has_words, text_bytes()).where(~F.col(flag)).drop(flag)
+
+
 def _candidates(documents: DataFrame, items: DataFrame, widths: range) -> DataFrame:
-    """For each `KEY` of a document, the items that share a seed with it and the displacements at which they do."""
+    """For each `KEY` of a document, the items that share a seed with it and the displacements at which they do.
+
+    Seeds of these `widths` count anywhere; narrower ones only word for word and as whole lines.
+    """
     known, _ = spill(items.mapInArrow(partial(_item_windows, widths=widths), _WINDOWS))
-    in_use = [width for (width,) in known.select("width").distinct().collect()]
-    scan = partial(_corpus_windows, widths=in_use, filled_cells=_filter_cells(known))
+    in_use = known.select("templated", "width", F.col("width") < widths.start).distinct().collect()
+    scan = partial(_corpus_windows, shapes=list(map(tuple, in_use)), filled_cells=_filter_cells(known))
     seen = keyed_texts(documents).mapInArrow(scan, _WINDOWS)
     renamed = {"doc_id": "item_id", "text_hash": "item_hash", "token": "item_token"}
     seeds = seen.join(known.withColumnsRenamed(renamed), ["hash", "templated", "width"])
@@ -123,17 +146,29 @@ def _align(
     width, first, end = min(window, length), max(-shift, 0), min(length, len(document.symbol) - shift)
     equal = np.zeros(length, bool)
     equal[first:end] = item.symbol[first:end] == document.symbol[first + shift : end + shift]
+    # Any word after a number passes for a unit, so another one is no sign that a run which breaks off there goes on.
+    ends = np.flatnonzero(equal[:-1] & ~equal[1:] & (item.symbol[:-1] == UNIT_SLOT))
+    equal[ends] = item.value[ends] == document.value[ends + shift]
     run = np.cumsum(~equal)
     matched = equal & (np.bincount(run, equal)[run] >= width)
 
     slots = np.flatnonzero(matched & (item.value != 0))
-    pairings = set(zip(item.value[slots].tolist(), document.value[slots + shift].tolist()))
-    consistency = min(len(set(side)) for side in zip(*pairings)) / len(pairings) if pairings else 1
+    fillings = set(zip(item.symbol[slots].tolist(), item.value[slots].tolist(), document.value[slots + shift].tolist()))
     symbols = item.symbol[matched].tolist()
     is_list = 2 * max(len(symbols) - len(slots), len(set(symbols))) < width
-    if is_list or consistency < min_consistency:
+    if is_list or _consistency(fillings) < min_consistency:
         return np.zeros(length, bool), False
-    return matched, any(own != other for own, other in pairings)
+    return matched, any(own != other for _, own, other in fillings)
+
+
+def _consistency(fillings: set[tuple[int, int, int]]) -> float:
+    """The least share, of the (type, item's value, document's value) of one type, that do not contradict each other."""
+
+    def share(slot: int, side: int) -> float:
+        values = [filling[side] for filling in fillings if filling[0] == slot]
+        return len(set(values)) / len(values) if values else 1
+
+    return min(share(NAME_SLOT, 1), share(NAME_SLOT, 2), share(UNIT_SLOT, 1))
 
 
 def _filter_cells(windows: DataFrame) -> list[np.ndarray]:
@@ -147,28 +182,28 @@ def _item_windows(batches: Iterator[pa.RecordBatch], widths: range) -> Iterator[
     canonicaliser = _canonicaliser()
     for batch in text_slices(batches):
         for templated, reading in enumerate(canonicaliser.readings(decoded(batch["text"]))):
-            own_width = np.minimum(np.bincount(reading.row), widths[-1])
-            for width in widths:
+            own_width = np.minimum(np.bincount(reading.row), widths.stop - 1)
+            for width in widths if templated else range(1, widths.stop):
                 firsts, hashes = reading.windows(width)
                 wanted = own_width[reading.row[firsts]] == width
                 yield _describe(batch, reading, bool(templated), firsts[wanted], hashes[wanted], width)
 
 
 def _corpus_windows(
-    batches: Iterator[pa.RecordBatch], widths: list[int], filled_cells: list[np.ndarray]
+    batches: Iterator[pa.RecordBatch], shapes: list[tuple[bool, int, bool]], filled_cells: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     canonicaliser, cells = _canonicaliser(), np.zeros(_FILTER_CELLS, np.uint64)
     cells.put(filled_cells[0], filled_cells[1].view(np.uint64))
     for batch in text_slices(batches):
-        for templated, reading in enumerate(canonicaliser.readings(decoded(batch["text"]))):
-            for width in widths:
-                firsts, hashes = reading.windows(width)
-                for shift in _FILTER_SHIFTS:
-                    bits = cells.take(hashes.view(np.int64) & (_FILTER_CELLS - 1))
-                    likely = np.flatnonzero(bits >> (hashes >> shift & 63) & 1)
-                    firsts, hashes = firsts[likely], hashes[likely]
-                if len(firsts):
-                    yield _describe(batch, reading, bool(templated), firsts, hashes, width)
+        readings = canonicaliser.readings(decoded(batch["text"]))
+        for templated, width, whole_lines in shapes:
+            firsts, hashes = readings[templated].windows(width, whole_lines)
+            for shift in _FILTER_SHIFTS:
+                bits = cells.take(hashes.view(np.int64) & (_FILTER_CELLS - 1))
+                likely = np.flatnonzero(bits >> (hashes >> shift & 63) & 1)
+                firsts, hashes = firsts[likely], hashes[likely]
+            if len(firsts):
+                yield _describe(batch, readings[templated], templated, firsts, hashes, width)
 
 
 def _describe(

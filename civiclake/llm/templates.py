@@ -1,17 +1,18 @@
 """Rewrite texts as templates, in which numbers, names, units and pronouns are typed slots, and hash their windows."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
 from civiclake.llm.arrays import counting_within, hash_windows, opens_run
-from civiclake.llm.words import NUMBER, SYMBOL, WordSplitter
+from civiclake.llm.words import NUMBER, SYMBOL, WORD, Tokens, WordSplitter
 
 LITERAL, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT, PRONOUN_SLOT = range(5)
 
-# English words whose type does not depend on their case. The literals are common first words of a sentence, which are
-# no names although they are capitalised.
+# English words whose type depends neither on their case nor on their place. The literals often open a sentence or follow
+# a number, and are neither names nor units.
 _TYPED_WORDS = {
     NUMBER_SLOT: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
         sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
@@ -19,11 +20,13 @@ _TYPED_WORDS = {
     UNIT_SLOT: "mm cm km mg kg ml lb lbs oz ft mph foot feet inch inches percent",
     PRONOUN_SLOT: "he him his she her hers",
     LITERAL: """a an the this that there it i we you they each every if when while after before then and but in on at
-        for to of how what which who why is are do does find""",
+        for to of how what which who why is are do does find or by from with than as was were times plus minus per""",
 }
 # Units whose plural takes an "s".
 _COUNTED_UNITS = """second minute hour day week month year centimeter centimetre meter metre kilometer kilometre yard
     mile gram kilogram ounce pound ton liter litre gallon cup degree cent dollar euro"""
+# Arithmetic signs are words where they stand beside a number. Those that are also punctuation need one on either side.
+_SIGNS, _AMBIGUOUS_SIGNS = "+−×÷=^%", "-*/<>"
 
 
 class Reading(NamedTuple):
@@ -35,44 +38,74 @@ class Reading(NamedTuple):
     symbol: np.ndarray
     # A hash of what a slot replaced; 0 for a literal word.
     value: np.ndarray
+    opens_line: np.ndarray
 
     def of_row(self, row: int) -> "Reading":
         """The tokens of one text."""
         first, end = np.searchsorted(self.row, (row, row + 1))
         return Reading(*(column[first:end] for column in self))
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first token and the hash of every window that lies within one text."""
+    def windows(self, width: int, whole_lines: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The first token and the hash of every window that lies within one text, or of those that fill their lines."""
         hashes = hash_windows(self.symbol, width)
-        firsts = np.flatnonzero(self.row[: len(hashes)] == self.row[width - 1 :])
+        wanted = self.row[: len(hashes)] == self.row[width - 1 :]
+        if whole_lines:
+            wanted &= self.opens_line[: len(hashes)] & np.append(self.opens_line, True)[width:]
+        firsts = np.flatnonzero(wanted)
         return firsts, hashes[firsts]
 
 
 class Canonicaliser:
     def __init__(self) -> None:
         self.splitter = WordSplitter()
-        types = {word: slot for slot, words in _TYPED_WORDS.items() for word in words.split()}
-        types |= {f"{unit}{ending}": UNIT_SLOT for unit in _COUNTED_UNITS.split() for ending in ("", "s")}
-        self.listed = pd.Index(self.splitter.split(list(types)).hash)
-        self.types = np.array(list(types.values()), np.uint8)
+        self.splitter.kinds[[ord("\n"), ord("\r")]] = SYMBOL
+        typed = {word: (slot, word) for slot, words in _TYPED_WORDS.items() for word in words.split()}
+        typed |= {f"{unit}{ending}": (UNIT_SLOT, unit) for unit in _COUNTED_UNITS.split() for ending in ("", "s")}
+        types, singulars = zip(*typed.values())
+        self.listed, self.types = pd.Index(self._hashes(typed)), np.array(types, np.uint8)
+        self.singulars = self._hashes(singulars)
+        self.signs, self.ambiguous_signs, self.line_breaks = map(self._hashes, (_SIGNS, _AMBIGUOUS_SIGNS, "\n\r"))
 
     def readings(self, texts: list[str]) -> tuple[Reading, Reading]:
         """The texts word for word, and as templates. Both ignore punctuation, spacing and the case of literal words.
 
-        Names are known by their capitals, so only the first reading survives a change of case.
+        Names are known by their capitals, so only the first reading survives a change of case. A unit is a listed one,
+        or whatever else a number counts: the word right after it.
         """
-        words = self.splitter.split(texts)
-        words = words.take(np.flatnonzero(words.kind != SYMBOL))
+        words, opens_line = self._words(texts)
         place = counting_within(np.bincount(words.row))
-        verbatim = Reading(words.row, place, place, words.hash, np.zeros_like(words.hash))
+        verbatim = Reading(words.row, place, place, words.hash, np.zeros_like(words.hash), opens_line)
 
-        listed = self.listed.get_indexer(words.hash)
-        slots = np.where(listed >= 0, self.types[listed], words.starts_upper * np.uint8(NAME_SLOT))
+        listed, hashes = self.listed.get_indexer(words.hash), words.hash.copy()
+        known = np.flatnonzero(listed >= 0)
+        slots = words.starts_upper * np.uint8(NAME_SLOT)
+        slots[known], hashes[known] = self.types[listed[known]], self.singulars[listed[known]]
         slots[words.kind == NUMBER] = NUMBER_SLOT
+        apart = opens_run(words.row)
+        apart[1:] |= words.start[1:] - words.end[:-1] > 1
+        after = np.flatnonzero((slots[:-1] == NUMBER_SLOT) & ~apart[1:]) + 1
+        nameless = words.ends_upper[after] | ~words.starts_upper[after]
+        slots[after[(words.kind[after] == WORD) & (listed[after] < 0) & nameless]] = UNIT_SLOT
         # "1,234.5" and "Mary Ann" each fill one slot.
-        opens = opens_run(words.row, slots) | (slots == LITERAL)
-        opens[1:] |= words.start[1:] - words.end[:-1] > 1
+        opens = apart | opens_run(slots) | (slots == LITERAL)
         first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-        content, slots = np.diff(np.cumsum(words.hash)[last], prepend=np.uint64(0)), slots[first]
+        content, slots = np.diff(np.cumsum(hashes)[last], prepend=np.uint64(0)), slots[first]
         symbols, values = np.where(slots, slots, content), np.where(slots, content, 0)
-        return verbatim, Reading(words.row[first], place[first], place[last], symbols, values)
+        return verbatim, Reading(words.row[first], place[first], place[last], symbols, values, opens_line[first])
+
+    def _words(self, texts: list[str]) -> tuple[Tokens, np.ndarray]:
+        """The words, numbers and arithmetic signs, and whether each is the first of its line."""
+        tokens = self.splitter.split(texts)
+        kept, symbols = tokens.kind != SYMBOL, np.flatnonzero(tokens.kind == SYMBOL)
+        marks, words_before = tokens.hash[symbols], symbols - np.arange(len(symbols))
+        numbered_row = np.append(np.where(tokens.kind == NUMBER, tokens.row, -1)[kept], -1)
+        follows, precedes = (numbered_row[words_before + side] == tokens.row[symbols] for side in (-1, 0))
+        kept[symbols] = np.isin(marks, self.signs) & (follows | precedes)
+        kept[symbols] |= np.isin(marks, self.ambiguous_signs) & follows & precedes
+        chosen = np.flatnonzero(kept)
+        opens_line = np.append(opens_run(tokens.row[chosen]), True)
+        opens_line[chosen.searchsorted(symbols[np.isin(marks, self.line_breaks)])] = True
+        return tokens.take(chosen), opens_line[:-1]
+
+    def _hashes(self, words: Iterable[str]) -> np.ndarray:
+        return self.splitter.split(list(words)).hash

@@ -1,11 +1,12 @@
 """Leaks are found verbatim and re-parameterised. The questions are made up for the tests."""
 
+import random
 import re
 
-from civiclake.llm.contamination import find_contamination
+from civiclake.llm.contamination import find_contamination, unchecked_items
 from civiclake.llm.jobs import benchmark_leaks
 from tests.llm.support import by_id, documents, prose
-from tests.support import frame, source_rows
+from tests.support import frame, source_rows, tuples
 
 QUESTION = (
     "{0} walks {2} {4} with {1} and then rests. {6} gives {7} {3} apples because {5} is hungry. "
@@ -62,6 +63,58 @@ def test_questions_that_are_mostly_slots_are_compared_whole(spark):
     assert [[tuple(leak.values()) for leak in leaks] for leaks in found] == list(cases.values())
 
 
+def leaked_items(spark, items: list[str | None], texts: list[str]) -> list[list[int]]:
+    checked = find_contamination(documents(spark, texts), frame(spark, "item_id bigint, text string", enumerate(items)))
+    return [[leak["item_id"] for leak in leaks] for leaks in by_id(checked, "leaks")]
+
+
+def test_signs_count_and_any_unit_or_number_may_change(spark):
+    rectangle = "A rectangle is {} wide and {} long. What is the area of the rectangle?".format
+    cases = {
+        "She asked what is 2019, 2020, 2021 revenue like.": [],
+        "What is 4*9 + 12?": [0],
+        "What is 17 - 23 - 5?": [],
+        rectangle("4 m", "4 m"): [1],
+        rectangle("4 cm", "9 cm"): [1],
+        rectangle("1 yard", "3 yards"): [1],
+        rectangle("**5** cm", "**5** cm"): [1],
+        rectangle("4 apples", "9 volts"): [],
+    }
+    assert leaked_items(spark, ["What is 17 * 23 + 5?", rectangle("5 cm", "5 cm")], list(cases)) == list(cases.values())
+
+
+def test_a_short_item_leaks_as_a_whole_line_and_wordless_ones_are_reported(spark):
+    items = ["Who wrote Hamlet?", "Photosynthesis", "?!", "", None]
+    cases = {
+        "Who wrote Hamlet?": [0],
+        "Quiz\r\n - who wrote HAMLET\r\nphotosynthesis.": [0, 1],
+        "We all know who wrote Hamlet.\nPhotosynthesis needs light.": [],
+        "Who wrote Hamlet and why?\nWho wrote Macbeth?": [],
+    }
+    assert leaked_items(spark, items, list(cases)) == list(cases.values())
+    unchecked = unchecked_items(frame(spark, "item_id bigint, text string", enumerate(items)))
+    assert tuples(unchecked) == [(2, "?!"), (3, ""), (4, None)]
+
+
+def test_leaks_equal_a_comparison_of_templates_at_every_shift(spark):
+    chance, words = random.Random(3), "the of and in to for on at".split()
+
+    def leaks(item: list[str], text: list[str]) -> bool:
+        starts = [a for a in range(len(item) - 7) for b in range(len(text) - 7) if item[a : a + 8] == text[b : b + 8]]
+        return len({start + offset for start in starts for offset in range(8)}) >= 13
+
+    def filled(template: list[str]) -> str:
+        return " ".join(f"{chance.randrange(9)}," if token == "#" else token for token in template)
+
+    items, texts = [chance.choices([*words, "#"], k=24) for _ in range(6)], []
+    for item in items * 15:
+        changed = [chance.choice(words) if chance.random() < 0.1 else token for token in item[chance.randrange(8) :]]
+        texts.append(chance.choices(words, k=chance.randrange(9)) + changed)
+    expected = [[number for number, item in enumerate(items) if leaks(item, text)] for text in texts]
+    assert 20 < expected.count([]) < 70
+    assert leaked_items(spark, list(map(filled, items)), list(map(filled, texts))) == expected
+
+
 def test_no_window_spans_two_documents_and_no_benchmark_finds_nothing(spark):
     words, items = SHORT.split(), frame(spark, "item_id bigint, text string", ITEMS)
     halves = frame(spark, "doc_id bigint, text string", enumerate([" ".join(words[:3]), " ".join(words[3:])]))
