@@ -20,6 +20,7 @@ from civiclake.operators.joins import lookup
 from civiclake.scratch import spill
 
 _TRAINING_ROUNDS, _TRIAL_QUERIES = 10, 500
+_PRODUCTS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -57,13 +58,13 @@ def build_index(
     k: int = 20,
     recall: float = 0.97,
     sample_rows: int = 20_000,
-    max_lists: int = 1024,
     block_dimensions: int = 16,
 ) -> VectorIndex:
     """Index every vector. The centroids and the number of probes are fitted on at most `sample_rows` of them.
 
     Half the sample places the centroids. On the other half, brute force shows how many lists a query must probe to
-    reach `recall` of its `k` nearest: few for clustered data, most of them for data without structure.
+    reach `recall` of its `k` nearest: few for clustered data, most of them for data without structure, and all for a
+    recall of 1. The lists grow with the square root of the rows, as long as the sample has a vector to start each.
     """
     usable = _usable(vectors)
     total, dimension = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
@@ -71,7 +72,7 @@ def build_index(
     quantizer = Quantizer(
         rotation=np.linalg.qr(np.random.default_rng(0).normal(size=(dimension, dimension)))[0],
         block_ends=[*range(block_dimensions, dimension, block_dimensions), dimension],
-        centroids=_k_means(sample[::2], min(math.isqrt(total) // 2 + 1, max_lists)),
+        centroids=_k_means(sample[::2], math.isqrt(total) // 2 + 1),
         probes=0,
     )
     quantizer = replace(quantizer, probes=_probes_needed(quantizer, sample[1::2], k, recall))
@@ -93,6 +94,7 @@ def search(
     significance: float = 0.002,
     first_probes: int = 4,
     tile_rows: int = 1024,
+    exact: bool = False,
 ) -> DataFrame:
     """Each query's `k` nearest found, or all there are: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
 
@@ -100,13 +102,19 @@ def search(
     candidates early. A test wrongly abandons one with probability `significance` at most. Lists and their queries are
     cut into tiles of about `tile_rows` a side, so neither a large list nor a popular one overloads a task.
 
+    An `exact` search equals brute force. It probes every list, and gives a candidate up only when its partial distance
+    proves, and not merely suggests, that it is too far.
+
     A query never finds its own id, and ties go to the smaller id. Of repeated query ids the least vector is used;
     repeated indexed rows are separate candidates. An empty index or no queries give no rows.
     """
     quantizer, shares = index.quantizer, critical_shares(index.quantizer.block_ends, significance)
+    if exact:
+        quantizer, shares = replace(quantizer, probes=len(quantizer.centroids)), [1.0] * len(shares)
 
     def route(embeddings: pa.Array) -> list:
-        return [_lists_of(quantizer.ranked_lists(quantizer.matrix(embeddings))[:, : quantizer.probes])]
+        parts = _in_parts(quantizer.matrix(embeddings), quantizer.centroids)
+        return [_lists_of(np.vstack([quantizer.ranked_lists(part)[:, : quantizer.probes].copy() for part in parts]))]
 
     def scan(asking: DataFrame, lists: Column) -> DataFrame:
         probes = asking.select("query_id", "embedding", "floor", F.explode(lists).alias("list_id"))
@@ -196,8 +204,14 @@ def _lists_of(matrix: np.ndarray) -> pa.Array:
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def _in_parts(vectors: np.ndarray, centroids: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(vectors, len(vectors) * len(centroids) // _PRODUCTS_AT_ONCE + 1)
+
+
 def _nearest_centroid(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.argmax(vectors @ centroids.T - np.square(centroids).sum(axis=1) / 2, axis=1).astype(np.int32)
+    halves = np.square(centroids).sum(axis=1) / 2
+    nearest = [np.argmax(part @ centroids.T - halves, axis=1) for part in _in_parts(vectors, centroids)]
+    return np.concatenate(nearest).astype(np.int32)
 
 
 def _k_means(sample: np.ndarray, lists: int) -> np.ndarray:
@@ -212,7 +226,7 @@ def _k_means(sample: np.ndarray, lists: int) -> np.ndarray:
 
 def _probes_needed(quantizer: Quantizer, sample: np.ndarray, k: int, recall: float) -> int:
     """Neighbours are farther apart in a sample than in the whole table, so this errs on the side of more probes."""
-    if len(sample) <= 2 * k:
+    if recall >= 1 or len(sample) <= 2 * k:
         return len(quantizer.centroids)
     queries = sample[:_TRIAL_QUERIES]
     scores = queries @ sample.T

@@ -48,6 +48,17 @@ def test_clusters_need_few_probes_and_a_crowded_list_is_tiled(spark, spread):
     assert [row[2] for row in found if row[0] == 2000] == list(range(2001, 2011))
 
 
+def test_an_exact_search_equals_brute_force_whatever_the_index_aims_at(spark):
+    vectors = np.random.default_rng(6).integers(-3, 4, size=(1500, 40)).astype(float)
+    rows, expected = frame(spark, VECTORS, enumerate(vectors.tolist())), []
+    for query in range(0, 1500, 10):
+        ranked = sorted((-score, vec_id) for vec_id, score in enumerate(vectors @ vectors[query]) if vec_id != query)
+        expected += [(query, rank, vec_id, -minus) for rank, (minus, vec_id) in enumerate(ranked[:10], 1)]
+    index = build_index(rows, k=10, recall=0.3)
+    assert index.quantizer.probes < len(index.quantizer.centroids) == build_index(rows, recall=1).quantizer.probes
+    assert tuples(search(index, rows.where("vec_id % 10 = 0"), k=10, significance=0.3, exact=True)) == expected
+
+
 def test_half_the_dimensions_rule_out_most_candidates_but_few_neighbours():
     chance = np.random.default_rng(5)
     vectors = np.repeat(chance.normal(size=(40, 64)), 25, axis=0) + 0.6 * chance.normal(size=(1000, 64))
