@@ -17,7 +17,7 @@ from civiclake.llm.arrays import offsets_of
 _STRONG_EVIDENCE = 6.0
 # About the curvature of one example's loss near the optimum. It only sets the scale on which the optimiser steps.
 _TYPICAL_CURVATURE = 0.01
-_TRIAL_BATCHES = 4
+MAX_FEATURES = 1 << 15
 
 
 class Features(NamedTuple):
@@ -58,23 +58,28 @@ class OrdinalModel:
 
 
 def fit_validated(
-    batches: Sequence[Features], ratings: np.ndarray, width: int, penalties: Sequence[float] = (1e-4, 1e-2, 1.0)
+    batches: Sequence[Features],
+    ratings: np.ndarray,
+    width: int,
+    penalties: Sequence[float] = (1e-4, 1e-2, 1.0),
+    max_features: int | None = MAX_FEATURES,
 ) -> OrdinalModel:
-    """Fit all examples with the penalty that best predicts the fifth batch from the first four.
+    """Fit all examples with the penalty that best predicts the last fifth of the batches from the others.
 
     Consistent ratings call for a light penalty, and noisy ones for a heavy one. The `penalties` are tried in rising
-    order for as long as the ranked probability score improves. With fewer than five batches, the first is taken.
+    order for as long as the ranked probability score improves.
     """
-    starts = offsets_of([len(batch.offsets) - 1 for batch in batches])
+    n_seen = len(batches) - len(batches) // 5
+    rated = np.split(ratings, np.cumsum([len(batch.offsets) - 1 for batch in batches]))
     chosen, least_error = penalties[0], np.inf
-    for penalty in penalties if len(batches) > _TRIAL_BATCHES else ():
-        seen, held_out, _ = np.split(ratings, starts[_TRIAL_BATCHES : _TRIAL_BATCHES + 2])
-        model = fit_cumulative_link(batches[:_TRIAL_BATCHES], seen, width, penalty)
-        error = np.square(model.tails(batches[_TRIAL_BATCHES]) - (held_out[:, None] >= model.grades)).sum()
+    for penalty in penalties:
+        model = fit_cumulative_link(batches[:n_seen], np.concatenate(rated[:n_seen]), width, penalty, max_features)
+        held_out = zip(batches[n_seen:], rated[n_seen:])
+        error = sum(np.square(model.tails(batch) - (own[:, None] >= model.grades)).sum() for batch, own in held_out)
         if error >= least_error:
             break
         chosen, least_error = penalty, error
-    return fit_cumulative_link(batches, ratings, width, chosen)
+    return fit_cumulative_link(batches, ratings, width, chosen, max_features)
 
 
 def fit_cumulative_link(
@@ -82,21 +87,21 @@ def fit_cumulative_link(
     ratings: np.ndarray,
     width: int,
     penalty: float = 0.01,
-    max_features: int = 1 << 15,
+    max_features: int | None = MAX_FEATURES,
     max_steps: int = 150,
 ) -> OrdinalModel:
     """Maximise the likelihood of the ratings of all examples in `batches`, which have `width` columns.
 
     There are far more features than ratings. So only the `max_features` whose link to some grade is surest get a
-    weight, and the ridge penalty on each is lighter the surer that link is. The thresholds stay ordered because the
-    gaps between them are fitted as logarithms.
+    weight (all, if it is None), and the ridge penalty on each is lighter the surer that link is. The thresholds stay
+    ordered because the gaps between them are fitted as logarithms.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
     weights, cuts = np.zeros(width, np.float32), len(grades) - 1
     if not cuts:
         return OrdinalModel(grades, np.zeros(0), weights)
     evidence, squares = _evidence(batches, levels, width)
-    used = np.argsort(-evidence, kind="stable")[: min(max_features, np.count_nonzero(evidence > 1e-3))]
+    used = np.argsort(-evidence, kind="stable")[: np.count_nonzero(evidence > 1e-3)][:max_features]
     features, penalties = _only_columns(batches, used, width), penalty * (_STRONG_EVIDENCE / evidence[used]) ** 4
     scales = 1 / np.sqrt(penalties + _TYPICAL_CURVATURE * squares[used])
 

@@ -1,5 +1,7 @@
 """Grade documents with an ordinal cumulative-link model on hashed text features."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,39 +9,59 @@ from pyspark.sql import functions as F
 
 from civiclake.llm.arrays import GOLDEN, decoded, list_array, mix, offsets_of, opens_run
 from civiclake.llm.documents import Kernel, bounded_sample, text_bytes, with_computed
-from civiclake.llm.ordinal import Features, OrdinalModel, fit_validated
+from civiclake.llm.ordinal import MAX_FEATURES, Features, OrdinalModel, fit_validated
 from civiclake.llm.words import WordSplitter
+from civiclake.scratch import spill
 
 FEATURE_BITS = 20
 _LONGEST_WORD = 30
-_SMALLEST_BATCH, _LARGEST_BATCH = 20, 1000
+_BATCHES = 20
 
 
 def train_grader(
-    documents: DataFrame, ratings: DataFrame, max_examples: int = 20_000, default_grade: float = 0
+    documents: DataFrame,
+    ratings: DataFrame,
+    max_examples: int = 20_000,
+    default_grade: float = 0,
+    max_entries: int = 8_000_000,
+    max_features: int | None = MAX_FEATURES,
 ) -> OrdinalModel:
     """Fit a model to `ratings` (`doc_id`, numeric `grade`; higher is better) of some of the documents.
 
-    At most `max_examples` ratings are used, a repeatable random sample. Their texts are read whole and turned into
-    features in Spark; only those features are collected. Some are first held out, to choose how strongly the
-    weights are penalised. Ratings with a null or unknown id or without a finite grade are ignored, and repeated ones
-    each count. Without any rating, every text gets `default_grade`.
+    The examples are a repeatable random sample, as large as both `max_examples` and `max_entries` allow. Their texts
+    are read whole and turned into features in Spark. Only those features, `max_entries` at most, are collected, so
+    longer texts take no more memory. A fifth of the examples is first held out, to choose how strongly the weights are
+    penalised. The `max_features` most telling features get a weight; None keeps all.
+
+    Ratings with a null or unknown id or without a finite grade are ignored, and repeated ones each count. Without any
+    rating, every text gets `default_grade`.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().where(F.abs("grade") < np.inf)
     sample = bounded_sample(rated, "doc_id", max_examples, rated.count())
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = with_computed(texts, "columns array<int>, values array<float>", _featurizer, text_bytes())
-    # Repeated document rows could exceed the bound, so it is applied once more.
-    table = examples.drop("text").orderBy(F.xxhash64("doc_id"), "grade").limit(max_examples).toArrow()
+    table = _collect_first(examples.drop("text"), max_examples, max_entries)
     if not table.num_rows:
         return OrdinalModel(np.array([float(default_grade)]), np.zeros(0), np.zeros(1 << FEATURE_BITS, np.float32))
 
-    batch_rows = min(max(table.num_rows // 5, _SMALLEST_BATCH), _LARGEST_BATCH)
-    batches = [_as_features(batch["columns"], batch["values"]) for batch in table.to_batches(batch_rows)]
-    return fit_validated(batches, table["grade"].to_numpy(), 1 << FEATURE_BITS)
+    cuts = np.ceil(np.linspace(0, table.num_rows, _BATCHES + 1)).astype(int)
+    batches = [_as_features(table[first:end]) for first, end in pairwise(cuts)]
+    return fit_validated(batches, table["grade"].to_numpy(), 1 << FEATURE_BITS, max_features=max_features)
+
+
+def _collect_first(examples: DataFrame, max_rows: int, max_entries: int) -> pa.RecordBatch:
+    """As many examples, in a repeatable random order, as stay within both bounds. Their sizes are looked at first."""
+    stored, _ = spill(examples.withColumns({"draw": F.xxhash64("doc_id"), "row": F.monotonically_increasing_id()}))
+    order = ["draw", "grade", "row"]
+    sizes = stored.select(*order, F.size("columns").alias("size")).orderBy(order).limit(max_rows).toArrow()
+    fitting = sizes[: np.cumsum(sizes["size"].to_numpy()).searchsorted(max_entries, "right")].select(["row"])
+    table = stored.join(F.broadcast(examples.sparkSession.createDataFrame(fitting)), "row").toArrow()
+    ordered = table.sort_by([(name, "ascending") for name in order]).combine_chunks()
+    return next(iter(ordered.to_batches()), pa.RecordBatch.from_pylist([], ordered.schema))
 
 
-def _as_features(columns: pa.Array, values: pa.Array) -> Features:
+def _as_features(batch: pa.RecordBatch) -> Features:
+    columns, values = batch["columns"], batch["values"]
     return Features(offsets_of(columns.value_lengths()), columns.flatten().to_numpy(), values.flatten().to_numpy())
 
 

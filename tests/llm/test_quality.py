@@ -23,6 +23,22 @@ def test_fit_recovers_the_weights_and_thresholds_that_made_the_ratings(tmp_path)
     assert (np.diff(model.tails(features), axis=1) <= 0).all()
 
 
+def test_the_fit_is_the_peak_of_a_dense_likelihood_and_may_keep_every_feature():
+    chance = np.random.default_rng(3)
+    values = chance.normal(size=(400, 4))
+    ratings = np.digitize(values @ [1, -1, 0.5, 2] + chance.logistic(size=400), [-1, 1])
+    features = Features(np.arange(401) * 4, np.tile(np.arange(4), 400), values.ravel())
+
+    def log_likelihood(point: np.ndarray) -> float:
+        at_most = 1 / (1 + np.exp((values @ point[:4])[:, None] - [-np.inf, *point[4:], np.inf]))
+        return np.log(np.diff(at_most)[np.arange(400), ratings]).sum()
+
+    model = fit_cumulative_link([features], ratings, 4, penalty=0, max_features=None)
+    peak = np.concatenate((model.weights, model.thresholds))
+    assert all(log_likelihood(peak + step) < log_likelihood(peak) for step in chance.normal(size=(200, 6)) / 10)
+    assert np.count_nonzero(fit_cumulative_link([features], ratings, 4, max_features=2).weights) == 2
+
+
 def test_noisy_ratings_get_a_heavy_penalty_and_consistent_ones_a_light_one():
     chance = np.random.default_rng(2)
     values = chance.normal(size=(5, 100, 60)) / 100
@@ -54,9 +70,11 @@ def test_training_uses_no_more_than_its_bound_and_needs_no_ratings(spark):
     docs = documents(spark, [prose(number, 20) for number in range(40)])
     ratings = frame(spark, "doc_id bigint, grade int", [(number, number) for number in range(40)])
     assert len(train_grader(docs, ratings, max_examples=5).grades) == 5
+    assert len(train_grader(docs, ratings, max_entries=70).grades) == 3
     untrained = train_grader(docs, ratings.limit(0), default_grade=3)
     assert set(by_id(grade_documents(docs, untrained, min_grade=3), "tail_probability")) == {1}
     assert set(by_id(grade_documents(docs, untrained, min_grade=4), "tail_probability")) == {0}
+    assert set(by_id(grade_documents(docs, untrained, min_grade=3, min_probability=1), "kept")) == {True}
 
 
 def test_job_grades_every_document_the_same_way_twice(spark, tiny_dir):
