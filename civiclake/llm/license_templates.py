@@ -97,9 +97,9 @@ _CREATIVE_COMMONS = (
 )
 
 
-def _notice(license: str, category: str, name: str, lead: str = "") -> Template:
+def _notice(license: str, category: str, name: str) -> Template:
     """A one-line notice, in which the licence's name must appear word for word."""
-    return Template(license, category, f"{lead} {name}".strip(), (name,), needs_key=True)
+    return Template(license, category, name, (name,), needs_key=True)
 
 
 _BSD_KEYS = ("source and binary forms", "Redistributions of source code", "Redistributions in binary form")
@@ -113,12 +113,12 @@ TEMPLATES = (
     Template("Zlib", "permissive", _ZLIB, ("granted to anyone to use", "not be misrepresented")),
     Template("MPL-2.0", "copyleft", _MOZILLA, ("Mozilla Public License, v. 2.0",)),
     Template("Unlicense", "public-domain", _UNLICENSE, ("unencumbered software",)),
-    _notice("MIT", "permissive", "MIT License", "under the"),
-    _notice("ISC", "permissive", "ISC License", "under the"),
+    _notice("MIT", "permissive", "MIT License"),
+    _notice("ISC", "permissive", "ISC License"),
     _notice("BSD-2-Clause", "permissive", "BSD 2-Clause"),
     _notice("BSD-3-Clause", "permissive", "BSD 3-Clause"),
-    _notice("Apache-2.0", "permissive", "Apache License, Version 2.0", "under the"),
-    _notice("MPL-2.0", "copyleft", "Mozilla Public License, Version 2.0", "under the"),
+    _notice("Apache-2.0", "permissive", "Apache License, Version 2.0"),
+    _notice("MPL-2.0", "copyleft", "Mozilla Public License, Version 2.0"),
     _notice("CC0-1.0", "public-domain", "CC0 1.0"),
     _notice("CC0-1.0", "public-domain", "creativecommons.org/publicdomain/zero/1.0"),
     _notice("All-Rights-Reserved", "proprietary", "All rights reserved"),
@@ -132,7 +132,7 @@ TEMPLATES = (
         for license, name, version in _GNU_LICENSES
         for template in (
             Template(license, "copyleft", _GNU.format(name=name, version=version), (name,)),
-            _notice(license, "copyleft", f"{name}, version {version}", "under the"),
+            _notice(license, "copyleft", f"{name}, version {version}"),
             _notice(license, "copyleft", license),
         )
     ),

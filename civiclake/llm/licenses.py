@@ -19,8 +19,12 @@ from civiclake.llm.license_templates import CATEGORIES, TEMPLATES, Template
 _WORD = re.compile(r"[a-z]+?(?=v\d)|[a-z]+|\d+(?:\.\d+)*", re.IGNORECASE | re.ASCII)
 _SKIPPED_WORDS = {"v", "version"}
 _SPELLINGS = {"licence": "license"}
+_SENTENCE_END = re.compile(r"[.!?]\s")
 
-_MATCHES = "licenses array<struct<license: string, category: string, coverage: double, start: int, end: int>>"
+_MATCHES = """licenses array<struct<
+    license: string, category: string, coverage: double, start: int, end: int,
+    missing: array<string>, added: array<string>
+>>"""
 
 
 class Match(NamedTuple):
@@ -29,6 +33,9 @@ class Match(NamedTuple):
     coverage: float
     start: int
     end: int
+    # The words that did not align: the template's, and the text's within the span.
+    missing: list[str]
+    added: list[str]
 
 
 def scan_licenses(
@@ -39,7 +46,10 @@ def scan_licenses(
     Coverage is the share of a template's words that align with the text; case, punctuation and comment markers do not
     count. Where matches overlap, the one with most aligned less missing words wins, then the earlier template. The most
     restrictive grant rules, the first of equals. A reservation of rights rules only if there is no grant.
-    A one-line notice needs the licence's exact name; in a licence text or standard header, any words may differ.
+
+    A one-line notice is the licence's exact name, within one sentence. In a licence text or standard header any words
+    may differ, and a few can change the terms. So a match lists the template's `missing` words and the text's `added`
+    ones, and `modified` says whether any match has some: then the `category` should not be trusted unread.
 
     Null and empty texts have no licences, and a null `license`. Texts of any length are scanned whole, and repeated
     rows each on their own. Null ids are carried along, input columns named like the added ones are replaced, and an
@@ -52,7 +62,8 @@ def scan_licenses(
         return F.struct(F.array_position(grants, match["category"]), -place, match.alias("match"))
 
     ruling = F.array_max(F.transform("licenses", ranked))["match"]
-    return scanned.withColumns({"license": ruling["license"], "category": ruling["category"]})
+    modified = F.exists("licenses", lambda match: F.size(match["missing"]) + F.size(match["added"]) > 0)
+    return scanned.withColumns({"license": ruling["license"], "category": ruling["category"], "modified": modified})
 
 
 def patience_align(first: Sequence[str], second: Sequence[str]) -> list[tuple[int, int]]:
@@ -150,15 +161,22 @@ class Scanner:
     def scan(self, text: str) -> list[Match]:
         words, spans = _split(text)
         taken, matches = bytearray(len(words)), []
-        for _, number, _, first, last, coverage in sorted(self._alignments(words)):
-            if not any(taken[first : last + 1]):
-                taken[first : last + 1] = b"\1" * (last + 1 - first)
-                template = self.templates[number]
-                matches.append(Match(template.license, template.category, coverage, spans[first][0], spans[last][1]))
+        for _, number, _, pairs in sorted(self._alignments(words)):
+            template, wanted = self.templates[number], self.template_words[number]
+            within = range(pairs[0][0], pairs[-1][0] + 1)
+            broken = template.needs_key and any(_SENTENCE_END.match(text, spans[at][1]) for at in within[:-1])
+            if broken or any(taken[within.start : within.stop]):
+                continue
+            taken[within.start : within.stop] = b"\1" * len(within)
+            in_text, in_template = map(set, zip(*pairs))
+            missing = [word for at, word in enumerate(wanted) if at not in in_template]
+            added = [words[at] for at in within if at not in in_text]
+            span = spans[within[0]][0], spans[within[-1]][1]
+            matches.append(Match(template.license, template.category, len(pairs) / len(wanted), *span, missing, added))
         return sorted(matches, key=lambda match: match.start)
 
-    def _alignments(self, words: list[str]) -> Iterator[tuple[int, int, int, int, int, float]]:
-        """For each good alignment: missing less aligned words, template, length, first and last word, and coverage."""
+    def _alignments(self, words: list[str]) -> Iterator[tuple[int, int, int, list[tuple[int, int]]]]:
+        """For each good alignment: missing less aligned words, template, length, and places in text and template."""
         settled = set()
         for number, key, found in self._placements(words):
             wanted, origin = self.template_words[number], found.start - key.start
@@ -172,14 +190,14 @@ class Scanner:
             if origin >= 0 and words[origin : origin + len(wanted)] == wanted:
                 # No other pin can improve on an exact copy.
                 settled.add((number, origin))
-                aligned = range(origin, origin + len(wanted))
+                pairs = list(enumerate(range(len(wanted)), origin))
             else:
                 before = patience_align(words[start : found.start], wanted[: key.start])
                 after = patience_align(words[found.stop : end], wanted[key.stop :])
-                aligned = [*(start + at for at, _ in before), *found, *(found.stop + at for at, _ in after)]
-            if (coverage := len(aligned) / len(wanted)) >= self.min_coverage:
-                first, last = aligned[0], aligned[-1]
-                yield len(wanted) - 2 * len(aligned), number, last - first, first, last, coverage
+                pairs = [(start + at, own) for at, own in before] + list(zip(found, key))
+                pairs += [(found.stop + at, key.stop + own) for at, own in after]
+            if len(pairs) / len(wanted) >= self.min_coverage:
+                yield len(wanted) - 2 * len(pairs), number, pairs[-1][0] - pairs[0][0], pairs
 
     def _placements(self, words: list[str]) -> Iterator[tuple[int, range, range]]:
         """For each key phrase or rare word in a text: a template that has it, and its place there and in the text."""

@@ -1,5 +1,7 @@
 """Patience alignment, and the licences that it finds. The notices and their holders are made up for the tests."""
 
+import random
+import re
 import textwrap
 from itertools import combinations
 
@@ -83,6 +85,11 @@ def test_coverage_alone_decides_whichever_words_are_replaced():
     "text, license",
     [
         ("Distributed under the terms of the MIT licence", "MIT"),
+        ("Licensed under MIT License.", "MIT"),
+        ("MIT License", "MIT"),
+        ("Apache License, Version 2.0", "Apache-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3", "GPL-3.0"),
+        ("Mozilla Public License, v. 2.0", "MPL-2.0"),
         ("see GPLv3", "GPL-3.0"),
         ("SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
         ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
@@ -103,6 +110,33 @@ def test_the_most_restrictive_grant_rules(spark):
     assert ruling == [("MIT", 2), ("CC-BY-NC-4.0", 3), ("CC0-1.0", 500)]
 
 
+def test_a_bare_name_outranks_a_reservation_and_changed_terms_are_shown(spark):
+    # The edit is made up for the test.
+    narrowed = TEMPLATES[0].text.replace("without restriction", "for non-commercial purposes only")
+    texts = ["All rights reserved. Released under MIT License.", narrowed]
+    released, changed = by_id(scan_licenses(documents(spark, texts)))
+    assert (released["license"], released["category"], released["modified"]) == ("MIT", "permissive", False)
+    (match,) = changed["licenses"]
+    assert changed["modified"] and match["missing"] == ["without", "restriction"]
+    assert match["added"] == ["for", "non", "commercial", "purposes", "only"]
+
+
+def test_matches_equal_a_search_for_every_template_at_every_offset():
+    def words(text: str) -> list[str]:
+        return re.findall(r"[a-z]+|\d+", text.lower())
+
+    chance, known = random.Random(4), [(template.license, words(template.text)) for template in TEMPLATES]
+    for _ in range(30):
+        text = " and so forth ".join(template.text for template in chance.choices(TEMPLATES, k=6))
+        given, expected, reached = words(text), [], 0
+        for at in range(len(given)):
+            here = [(len(wanted), license) for license, wanted in known if given[at : at + len(wanted)] == wanted]
+            if here and at >= reached:
+                reached = at + max(here)[0]
+                expected.append((max(here)[1], 1))
+        assert [(match.license, match.coverage) for match in found(text)] == expected
+
+
 def test_job_finds_exactly_the_notices_in_the_corpus(spark, data_dir):
     phrases = {"MIT": "MIT License", "Apache-2.0": "Apache License", "GPL-3.0": "GNU General Public License"}
     phrases |= {"CC-BY-NC-4.0": "CC BY-NC 4.0", "All-Rights-Reserved": "All rights reserved"}

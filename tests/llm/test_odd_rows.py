@@ -69,7 +69,7 @@ CASES = {
     ),
     "licenses": (
         scan_licenses,
-        {"licenses": [], "license": None, "category": None},
+        {"licenses": [], "license": None, "category": None, "modified": False},
         {ROWS[8][1]: {"category": "proprietary"}},
     ),
     "grades": (
