@@ -181,6 +181,9 @@ def digest_conversations(pages: DataFrame) -> DataFrame:
     `turns_sha256` covers role, line feed, text and line feed of every turn; `loss_sha256` and `loss_chars` cover the
     text under the loss mask. A conversation of one page is hashed where it lies, and its text is not shuffled again.
     SHA-256 cannot be merged from parts, so the pages of a longer one are joined in one row.
+
+    Pages with a null `conv_id` are one conversation, and a null `page` comes last. Repeated pages each count, other
+    columns are ignored, and an empty table stays empty.
     """
     longer, _ = spill(pages.groupBy("conv_id").agg(F.count("*").alias("n_pages")).where("n_pages > 1"))
     formatted, feed = F.col("formatted"), F.lit("\n")

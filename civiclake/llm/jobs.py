@@ -49,13 +49,14 @@ def labelled_grader(spark: SparkSession, data_dir: str) -> OrdinalModel:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """How much of each document lies in long repeated strings, and a checksum of what is left."""
+    """Whether and how much of each document lies in long repeated strings, and a checksum of what is left."""
     return remove_repeated_spans(read_table(spark, data_dir, "documents"), min_bytes).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "n_removed > 0 AS has_repeats",
     )
 
 
@@ -73,7 +74,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares."""
-    return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "license", "category", "licenses")
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license", "category", "modified", "licenses")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     """Add `decoded`, the text of each row's `piece_ids`, replacing a column of that name.
 
     A null or empty list gives an empty text, and control pieces give nothing. Null or unknown ids, and bytes that are
-    not UTF-8, give U+FFFD.
+    not UTF-8, give U+FFFD. Lists of any length are decoded whole, repeated rows each on their own, and an empty table
+    stays empty.
     """
     decode = partial(_decode, Vocabulary(model_file))
     spelled = with_computed(rows, "decoded binary", lambda: decode, F.coalesce("piece_ids", F.array()))

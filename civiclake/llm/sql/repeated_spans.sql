@@ -22,5 +22,6 @@ WITH texts AS MATERIALIZED (
 SELECT doc_id, n_bytes,
     coalesce(list_sum(stops) - list_sum(starts), 0)::BIGINT AS n_removed,
     coalesce(len(starts), 0) AS n_spans,
-    sha256(unhex(array_to_string([hex(bytes[gap[1] : gap[2] - 1]) FOR gap IN gaps], ''))) AS kept_sha256
+    sha256(unhex(array_to_string([hex(bytes[gap[1] : gap[2] - 1]) FOR gap IN gaps], ''))) AS kept_sha256,
+    starts IS NOT NULL AS has_repeats
 FROM kept

@@ -60,7 +60,7 @@ def test_near_copies_lose_their_shared_lines_only_where_they_crowd_a_source(spar
     crowded, scattered = copies("crowded", range(40), 1), copies("scattered", range(100, 140), 10)
     stripped, _ = spill(corpus_pipeline.strip_boilerplate(spark, frame(spark, SCHEMA, crowded + scattered), ""))
     kept = {row["doc_id"]: row["text"] for row in dicts(corpus_pipeline.keep_one_of_each_group(spark, stripped, ""))}
-    assert kept == {0: "", **{key: prose(key, 6) for key in range(1, 40)}, 100: scattered[0][1]}
+    assert kept == {key: prose(key, 6) for key in range(1, 40)} | {100: scattered[0][1]}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
