@@ -30,9 +30,10 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines and recount `n_chars`. Every row stays; a null text stays null."""
+    """Remove each source's boilerplate lines and recount `n_chars`. Only a page that was all boilerplate goes."""
     stripped = drop_boilerplate_lines(docs.select(DOCUMENT_COLUMNS))
-    return stripped.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
+    remaining = stripped.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S"))
+    return remaining.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
