@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -22,8 +26,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder inside the shared one."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """Name an unused folder inside the running job's, or else inside the shared one."""
+    return f"{_job_folder.get() or shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch tables in a new folder of their own, and remove that folder when the block ends.
+
+    A job's result may still read from it, so write or collect the result inside the block.
+    """
+    folder = fresh_folder(spark, "job")
+    outer = _job_folder.set(folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +20,21 @@ from pyspark.sql.types import StructType
 
 from civiclake.scratch import fresh_folder, observed
 
-# Once a partition has this many folders of one generation, an append merges them into one of the next generation. So
-# the number of folders, and how often a row is rewritten, both grow with the logarithm of the number of appends.
-FOLDERS_PER_GENERATION = 8
+# A partition with this many folders is rewritten as one before the next append to it.
+CROWDED_FOLDERS = 32
 
-_COMMIT_LOCK = threading.Lock()
+_COMMIT_LOCK = threading.RLock()
 # A partitioned write sorts anyway. Sorting by municipality too lets a lookup skip most of each file.
 _LOOKUP_COLUMN = "codigo_ibge"
 
 
+class Layout(NamedTuple):
+    """An order for a table's rows across all its files, and options for the Parquet writer."""
+
+    order_by: Sequence[str]
+    options: Mapping[str, object]
+
+
 class Warehouse(Mapping[str, DataFrame]):
     """The committed tables under `root`, by name. Without a root, a new folder in the shared one is used."""
 
@@ -64,6 +69,9 @@ class Warehouse(Mapping[str, DataFrame]):
         folders = self._state()["tables"].get(name, {}).get("folders", [])
         return {_partition(folder): _write_id(folder) for folder in folders}
 
+    def partition_columns(self, name: str) -> list[str]:
+        return self._state()["tables"][name]["partition_by"]
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Commit the block's writes together, or none of them if it raises."""
@@ -96,6 +104,14 @@ class Warehouse(Mapping[str, DataFrame]):
             unused += [path.toString() for path in writes if _write_id(path.getName()) not in used]
         return unused
 
+    def _rewrite_crowded(self, name: str, partitions: set[str]) -> None:
+        """This changes no row, so it is committed by itself."""
+        with _COMMIT_LOCK, self.transaction() as changes:
+            table = self._state()["tables"].get(name, {"folders": []})
+            sizes = Counter(partition for partition in map(_partition, table["folders"]) if partition in partitions)
+            if crowded := [folder for folder in table["folders"] if sizes[_partition(folder)] >= CROWDED_FOLDERS]:
+                changes.replace_partitions(name, self._scan(name, {**table, "folders": crowded}), table["partition_by"])
+
     def _scan(self, name: str, table: dict) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
         if not table["folders"]:
@@ -147,8 +163,6 @@ class _Write(NamedTuple):
     table: dict
     # Which stored folders stay in the table; None if the write starts the table anew.
     remains: Callable[[str], bool] | None
-    # The folders that it merges. If another transaction has merged one of them first, this write is dropped.
-    merges: frozenset[str] = frozenset()
 
 
 class Transaction:
@@ -159,31 +173,20 @@ class Transaction:
         self._writes: list[_Write] = []
         self._marks: dict = {}
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), layout: Layout | None = None
+    ) -> int:
         """Make `rows` the whole table."""
-        table, written = self._write(name, rows, partition_by)
+        table, written = self._write(name, rows, partition_by, layout)
         self._writes.append(_Write(name, table, None))
         return written
 
-    def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> int:
-        """Add `rows` to the table, creating it if need be. When folders are merged, `condense` may drop spent rows."""
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Add `rows` to the table, creating it if need be."""
         table, written = self._write(name, rows, partition_by)
+        self.warehouse._rewrite_crowded(name, set(map(_partition, table["folders"])))
         self._writes.append(_Write(name, table, lambda _: True))
-        for generation in count():
-            peers = [each for each in self._next_state()["tables"][name]["folders"] if _generation(each) == generation]
-            crowding = Counter(map(_partition, peers))
-            full = [folder for folder in peers if crowding[_partition(folder)] >= FOLDERS_PER_GENERATION]
-            if not full:
-                return written
-            together = condense(self.warehouse._scan(name, {**table, "folders": full}))
-            merged, _ = self._write(name, together, partition_by, generation + 1)
-            self._writes.append(_Write(name, merged, lambda _: True, frozenset(full)))
+        return written
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable[int] = ()
@@ -212,7 +215,7 @@ class Transaction:
         They replace the `whole` table, or else every partition in which `rows` has any row. Returns the other rows,
         which were written beside the table, and the named SQL `aggregates` over all rows.
         """
-        kept_id, aside_id = _new_write_id(), _new_write_id()
+        kept_id, aside_id = uuid.uuid4().hex, uuid.uuid4().hex
         sifted = rows.withColumn("write_id", F.when(F.expr(stays), kept_id).otherwise(aside_id))
         measures = _save(sifted, f"{self.warehouse.root}/{name}", ["write_id", *partition_by], aggregates)
         kept = self.warehouse._written(name, kept_id, rows.select(*columns).schema, partition_by)
@@ -236,49 +239,50 @@ class Transaction:
                 self.warehouse._save_state(self._next_state())
             self._writes, self._marks = [], {}
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], generation: int = 0) -> tuple[dict, int]:
-        write_id = _new_write_id(generation)
-        measures = _save(rows, f"{self.warehouse.root}/{name}/write_id={write_id}", partition_by, {"rows": "count(*)"})
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], layout: Layout | None = None
+    ) -> tuple[dict, int]:
+        write_id = uuid.uuid4().hex
+        folder = f"{self.warehouse.root}/{name}/write_id={write_id}"
+        measures = _save(rows, folder, partition_by, {"rows": "count(*)"}, layout)
         table = self.warehouse._written(name, write_id, rows.schema, partition_by)
         return table if measures["rows"] else {**table, "folders": []}, measures["rows"]
 
     def _next_state(self) -> dict:
         state = self.warehouse._state()
         tables = dict(state["tables"])
-        for name, table, remains, merges in list(self._writes):
+        for name, table, remains in list(self._writes):
             kept = []
             if remains and name in tables:
                 if _layout(tables[name]) != _layout(table):
                     raise ValueError(f"{name} is stored as {_layout(tables[name])}, not as {_layout(table)}")
-                if not merges.issubset(tables[name]["folders"]):
-                    continue
-                kept = [folder for folder in tables[name]["folders"] if remains(folder) and folder not in merges]
+                kept = list(filter(remains, tables[name]["folders"]))
             tables[name] = {**table, "folders": kept + table["folders"]}
         marks = {name: value for name, value in (state["marks"] | self._marks).items() if value is not None}
         return {"version": state["version"] + 1, "tables": tables, "marks": marks}
 
 
-def _save(rows: DataFrame, path: str, partition_by: Sequence[str], aggregates: Mapping[str, str]) -> dict:
-    # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
-    measured, observation = observed(rows.hint("rebalance", *partition_by) if partition_by else rows, aggregates)
-    if partition_by and _LOOKUP_COLUMN in rows.columns:
-        measured = measured.sortWithinPartitions(*partition_by, _LOOKUP_COLUMN)
-    measured.write.parquet(path, "append", list(partition_by) or None)
+def _save(
+    rows: DataFrame, path: str, partition_by: Sequence[str], aggregates: Mapping[str, str], layout: Layout | None = None
+) -> dict:
+    order = []
+    if layout:
+        order = [*partition_by, *layout.order_by]
+        rows = rows.repartitionByRange(*order)
+    elif partition_by:
+        # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
+        order = [*partition_by, _LOOKUP_COLUMN] if _LOOKUP_COLUMN in rows.columns else []
+        rows = rows.hint("rebalance", *partition_by)
+    measured, observation = observed(rows, aggregates)
+    writer = (measured.sortWithinPartitions(*order) if order else measured).write
+    writer.options(**layout.options if layout else {}).parquet(path, "append", list(partition_by) or None)
     return observation.get
 
 
-def _new_write_id(generation: int = 0) -> str:
-    return f"{uuid.uuid4().hex}-{generation}"
-
-
 def _write_id(folder: str) -> str:
     return folder.partition("/")[0].removeprefix("write_id=")
 
 
-def _generation(folder: str) -> int:
-    return int(_write_id(folder).partition("-")[2] or 0)
-
-
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 

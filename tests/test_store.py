@@ -1,5 +1,6 @@
 """The table store, the shared folder and the frame that loads run in."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,8 @@ from civiclake.loads.audit import RUN_LOG
 from civiclake.loads.runner import Written, quarantine_of, run_load
 from civiclake.operators.constraints import ConstraintViolation
 from civiclake.plans.monitoring import load_health
-from civiclake.scratch import fresh_folder, shared_folder
+from civiclake.scratch import fresh_folder, job_scratch, shared_folder, spill
+from civiclake.session import run_together
 from civiclake.warehouse import store
 from civiclake.warehouse.store import Warehouse
 from tests.support import frame, tuples
@@ -48,20 +50,20 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
 
 
 def test_many_appends_leave_few_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "FOLDERS_PER_GENERATION", 3)
+    monkeypatch.setattr(store, "CROWDED_FOLDERS", 3)
     first_year, folders = warehouse.publish("t", frame(spark, SCHEMA, [(1, "a")]), ["year"]).inputFiles(), []
-    for number in range(18):
+    for number in range(7):
         with warehouse.transaction() as changes:
             changes.append("t", frame(spark, SCHEMA, [(2, str(number))]), ["year"])
         folders.append(len({file.rpartition("/")[0] for file in warehouse["t"].inputFiles() if "year=2" in file}))
-    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4, 3, 4, 5, 2]
+    assert folders == [1, 2, 3, 2, 3, 2, 3]
     reopened = Warehouse(spark, warehouse.root)["t"]
-    assert tuples(reopened.where("year = 2"), "int(v)") == list(zip(range(18)))
+    assert tuples(reopened.where("year = 2"), "int(v)") == list(zip(range(7)))
     assert set(first_year) < set(reopened.inputFiles())
 
 
 def test_two_open_transactions_do_not_merge_the_same_rows_twice(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "FOLDERS_PER_GENERATION", 2)
+    monkeypatch.setattr(store, "CROWDED_FOLDERS", 1)
     warehouse.publish("t", frame(spark, SCHEMA, [(1, "a")]))
     with warehouse.transaction() as first, warehouse.transaction() as second:
         first.append("t", frame(spark, SCHEMA, [(1, "b")]))
@@ -95,6 +97,16 @@ def test_scratch_space_is_in_the_configured_folder(spark):
     assert fresh_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_job_releases_its_own_scratch_tables_and_no_others(spark):
+    shared, (earlier, _) = Path(shared_folder(spark)), spill(spark.range(3))
+    before = set(shared.iterdir())
+    with pytest.raises(OSError), job_scratch(spark):
+        assert [count for _, count in run_together(spark, [lambda: spill(earlier)] * 2)] == [3, 3]
+        assert len(set(shared.iterdir()) - before) == 1
+        raise OSError("disk full")
+    assert set(shared.iterdir()) == before and earlier.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
