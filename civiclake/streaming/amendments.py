@@ -1,86 +1,66 @@
 """The amendment summary, kept current from the daily feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiclake.operators.joins import join_nulls_equal, union_all
 from civiclake.plans.marts import located_only
-from civiclake.scratch import materialize
-from civiclake.session import run_together
 from civiclake.streaming.feeds import Feed
-from civiclake.streaming.sink import LiveTable, start
+from civiclake.streaming.sink import batch_time, fold_into, start
 from civiclake.warehouse.store import Transaction, Warehouse
 
+SUMMARY = "live/amendments_by_municipality"
 _PLACE_YEAR = ("codigo_ibge", "ano_loa")
-SUMMARY = LiveTable("live/amendments_by_municipality", _PLACE_YEAR, bucket_by=_PLACE_YEAR)
-SIGHTINGS = LiveTable("live/amendment_sightings", (*_PLACE_YEAR, "autor", "tipo"), bucket_by=_PLACE_YEAR)
-COUNTED = LiveTable("live/amendment_ids", (*_PLACE_YEAR, "id"), bucket_by=_PLACE_YEAR)
+_MEASURES = ("valor_empenhado", "valor_pago", "data_carga")
 
 
-def _uncounted(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """A producer that stops halfway sends its files again, so an id may arrive twice."""
-    rows = batch.dropDuplicates(list(COUNTED.key))
-    if COUNTED.name not in warehouse:
-        return rows
-    return rows.join(COUNTED.versions(warehouse, batch.select(*_PLACE_YEAR).distinct()), list(COUNTED.key), "left_anti")
+def _first_sightings(amendments: DataFrame) -> DataFrame:
+    """What each batch adds to the summary: a row per id, author and type that is new in its municipality-year.
 
+    A producer that stops halfway sends its files again, so an id may arrive twice. A streaming `dropDuplicates` would
+    give the same rows, but it sends every repeat of a value to one task.
+    """
+    sightings = amendments.selectExpr(
+        *_PLACE_YEAR,
+        *_MEASURES,
+        "stack(3, id, NULL, NULL, NULL, id_parlamentar, NULL, NULL, NULL, tipo_emenda) AS (emenda, autor, tipo)",
+    )
+    return (
+        sightings.withColumn("seen", batch_time())
+        .groupBy(*_PLACE_YEAR, "emenda", "autor", "tipo")
+        .agg(F.min("seen").alias("seen"), *(F.first(name).alias(name) for name in _MEASURES))
+        .where(F.col("seen") == batch_time())
+        .selectExpr(
+            *_PLACE_YEAR,
+            "bigint(emenda IS NOT NULL) AS total_emendas",
+            "nvl2(emenda, valor_empenhado, NULL) AS total_empenhado",
+            "nvl2(emenda, valor_pago, NULL) AS total_pago",
+            "bigint(autor IS NOT NULL) AS total_parlamentares",
+            "bigint(tipo IS NOT NULL) AS tipos_emenda",
+            "data_carga AS ultima_carga",
+        )
+    )
 
-def _first_sightings(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """The authors and types, one per row, that a batch is first to show in their municipality-year."""
-    sightings = (
-        batch.selectExpr(*SUMMARY.key, "stack(2, id_parlamentar, NULL, NULL, tipo_emenda) AS (autor, tipo)")
-        .where("autor IS NOT NULL OR tipo IS NOT NULL")
-        .distinct()
+
+def _total(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_PLACE_YEAR).agg(
+        F.expr("sum(total_emendas) AS total_emendas"),
+        F.expr("cast(sum(total_empenhado) AS decimal(25,2)) AS total_empenhado"),
+        F.expr("cast(sum(total_pago) AS decimal(25,2)) AS total_pago"),
+        F.expr("sum(total_parlamentares) AS total_parlamentares"),
+        F.expr("sum(tipos_emenda) AS tipos_emenda"),
+        F.expr("max(ultima_carga) AS ultima_carga"),
     )
-    if SIGHTINGS.name not in warehouse:
-        return sightings
-    seen = SIGHTINGS.versions(warehouse, only=batch.select(*SUMMARY.key).distinct())
-    return join_nulls_equal(sightings, seen, sightings.columns, "left_anti")
 
 
 def follow_amendments(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Update `SUMMARY` for the municipality-years that each batch touches. No row is ever too late.
-
-    Distinct authors and types are counted exactly, as first sightings, which `SIGHTINGS` remembers. A streaming
-    `dropDuplicates` would do the same, but it sends every repeat of a value to one task.
-    """
+    """Add each batch to `SUMMARY`, counting distinct authors and types exactly. No row is ever too late."""
 
-    def apply(changes: Transaction, arrived: DataFrame, batch_id: int) -> None:
-        batch = materialize(_uncounted(warehouse, arrived))
-        sightings = materialize(_first_sightings(warehouse, batch))
-        parts = [
-            batch.selectExpr(
-                *SUMMARY.key,
-                "1 AS total_emendas",
-                "valor_empenhado AS total_empenhado",
-                "valor_pago AS total_pago",
-                "data_carga AS ultima_carga",
-            ),
-            sightings.selectExpr(
-                *SUMMARY.key, "int(autor IS NOT NULL) AS total_parlamentares", "int(tipo IS NOT NULL) AS tipos_emenda"
-            ),
-        ]
-        if SUMMARY.name in warehouse:
-            parts.append(SUMMARY.read(warehouse, only=batch.select(*SUMMARY.key).distinct()))
-        summary = (
-            union_all(parts)
-            .groupBy(*SUMMARY.key)
-            .agg(
-                F.expr("sum(total_emendas) AS total_emendas"),
-                F.expr("cast(sum(total_empenhado) AS decimal(25,2)) AS total_empenhado"),
-                F.expr("cast(sum(total_pago) AS decimal(25,2)) AS total_pago"),
-                F.expr("coalesce(sum(total_parlamentares), 0) AS total_parlamentares"),
-                F.expr("coalesce(sum(tipos_emenda), 0) AS tipos_emenda"),
-                F.expr("max(ultima_carga) AS ultima_carga"),
-            )
-        )
-        updates = ((COUNTED, batch.select(*COUNTED.key)), (SIGHTINGS, sightings), (SUMMARY, summary))
-        run_together(warehouse.spark, (partial(table.update, changes, rows, batch_id) for table, rows in updates))
+    def apply(changes: Transaction, news: DataFrame) -> None:
+        fold_into(changes, _total(news), SUMMARY, "ano_loa", lambda stored, added: _total(stored.unionByName(added)))
 
-    return start(located_only(feed.read(warehouse.spark, "emendas")), warehouse, feed, "amendments", apply)
+    amendments = located_only(feed.read(warehouse.spark, "emendas"))
+    return start(_first_sightings(amendments), warehouse, feed, "amendments", apply)
 
 
 def stream_amendment_summary(
@@ -89,4 +69,4 @@ def stream_amendment_summary(
     """Stream the amendments into their summary per municipality and budget year, without full refreshes."""
     warehouse = Warehouse(spark, warehouse_dir)
     follow_amendments(warehouse, Feed.of_table(data_dir, "emendas", files_per_batch)).awaitTermination()
-    return SUMMARY.read(warehouse)
+    return warehouse[SUMMARY]

@@ -1,6 +1,9 @@
 """Feeds: folders into which Parquet files of one source table keep arriving."""
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +28,14 @@ class Feed:
         return cls(f"{data_dir}/{{{table}.parquet}}", max_files_per_batch=max_files_per_batch)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The feed as a stream with the declared schema of the source `table`."""
+        """The feed as a stream with the declared schema of the source `table`, and the `feed_file` of each row."""
         reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path)
+        return reader.parquet(self.path).selectExpr("*", "_metadata.file_path AS feed_file")
+
+
+def read_again(spark: SparkSession, table: str, feed_files: Iterable[str]) -> DataFrame:
+    """The rows of some files of the running batch. Noting a row's file keeps its bulk out of a stream's state."""
+    paths = (re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri)) for uri in feed_files)
+    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(*paths)

@@ -5,30 +5,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiclake.loads.files import with_fingerprint
-from civiclake.scratch import spill
+from civiclake.scratch import spill_measured
 from civiclake.staging import FILE_NAME
-from civiclake.streaming.feeds import Feed
-from civiclake.streaming.sink import LiveTable, start
+from civiclake.streaming.feeds import Feed, read_again
+from civiclake.streaming.sink import batch_time, merge_into, start
 from civiclake.warehouse.store import Transaction, Warehouse
 
 RAW_FILES = "raw/arquivos"
-HELD_NAMES = LiveTable("live/file_names", FILE_NAME, bucket_by=FILE_NAME)
 
 
 def follow_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Append the first delivery of each source and file name to `RAW_FILES`, and skip later ones for good."""
-
-    def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*FILE_NAME).agg(F.expr("min(id) AS id"))
-        if HELD_NAMES.name in warehouse:
-            held = HELD_NAMES.versions(warehouse, only=batch.select(*FILE_NAME).distinct())
-            firsts = firsts.join(held, list(FILE_NAME), "left_anti")
-        firsts, _ = spill(firsts)
-        HELD_NAMES.update(changes, firsts, batch_id)
-        taken = batch.join(firsts, "id", "left_semi").dropDuplicates(["id"])
-        changes.append(RAW_FILES, with_fingerprint(taken), ["id_fonte"])
-
-    return start(feed.read(warehouse.spark, "arquivos"), warehouse, feed, "files", apply)
+    """Keep in `RAW_FILES` the delivery with the lowest id of each source and file name, in whatever order they come.
+
+    The state holds that id for every name, and no content. New names are appended. Only a lower id that comes late
+    makes its source's partition be rewritten, without the file that it displaces.
+    """
+
+    def apply(changes: Transaction, batch: DataFrame) -> None:
+        firsts, found = spill_measured(batch, files="collect_set(feed_file)", late="count_if(displaces)")
+        arrived = read_again(warehouse.spark, "arquivos", found["files"])
+
+        def taken(condition: str) -> DataFrame:
+            return with_fingerprint(arrived.join(firsts.where(condition), "id", "left_semi").dropDuplicates(["id"]))
+
+        if found["late"]:
+            merge_into(changes, taken("displaces"), RAW_FILES, "id_fonte", FILE_NAME)
+        changes.append(RAW_FILES, taken("NOT displaces"), ["id_fonte"])
+
+    lowest = (
+        feed.read(warehouse.spark, "arquivos")
+        .withColumn("seen", batch_time())
+        .groupBy(*FILE_NAME)
+        .agg(F.expr("min(struct(id, seen, feed_file)) AS lowest"), F.expr("min(seen) AS held_since"))
+        .where(F.col("lowest.seen") == batch_time())
+        .selectExpr("lowest.id", "lowest.feed_file", "held_since != lowest.seen AS displaces")
+    )
+    return start(lowest, warehouse, feed, "files", apply)
 
 
 def stream_file_ingest(

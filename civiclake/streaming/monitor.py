@@ -1,14 +1,16 @@
 """A watch on the load log for sources that keep failing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiclake.streaming.feeds import Feed
-from civiclake.streaming.sink import LiveTable, start
+from civiclake.streaming.sink import merge_into, start
 from civiclake.warehouse.store import Warehouse
 
-WINDOWS = LiveTable("live/load_windows", ("id_fonte", "inicio"), bucket_by=("id_fonte",))
+WINDOWS = "live/load_windows"
 WINDOW_LENGTH = "7 days"
 # A window raises an alert with this many failures, if they are also at least half of its runs.
 MIN_FAILURES = 3
@@ -36,9 +38,11 @@ def follow_load_log(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
             "falhas",
             "registros_erros",
             f"falhas >= {MIN_FAILURES} AND 2 * falhas >= execucoes AS alerta",
+            "year(window.start) AS ano",
         )
     )
-    return start(windows, warehouse, feed, "load_log", WINDOWS.update)
+    apply = partial(merge_into, table=WINDOWS, partition_by="ano", key=("id_fonte", "inicio"))
+    return start(windows, warehouse, feed, "load_log", apply)
 
 
 def stream_load_monitor(
@@ -47,4 +51,4 @@ def stream_load_monitor(
     """Stream the load log into sliding seven-day windows per source, flagging those that keep failing."""
     warehouse = Warehouse(spark, warehouse_dir)
     follow_load_log(warehouse, Feed.of_table(data_dir, "controle_carga", files_per_batch)).awaitTermination()
-    return WINDOWS.read(warehouse)
+    return warehouse[WINDOWS].drop("ano")

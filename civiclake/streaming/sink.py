@@ -1,33 +1,45 @@
-"""Exactly-once delivery of micro-batches into a warehouse."""
+"""Exactly-once delivery of micro-batches into a warehouse.
+
+A stream remembers what it must in Spark's state store, as aggregates in update mode: these combine a hot key's rows
+before they are shuffled. What it writes are plain tables, of which a batch rewrites only the partitions that it changes.
+"""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiclake.operators.latest import latest_per_key
+from civiclake.operators.joins import join_nulls_equal
+from civiclake.scratch import job_scratch, spill_measured
 from civiclake.streaming.feeds import Feed
 from civiclake.warehouse.store import Transaction, Warehouse
 
 
+def batch_time() -> Column:
+    """When the running batch began. Spark logs it, so it is the same if the batch is repeated after a stop.
+
+    Kept in an aggregate, it tells what this batch brought from what the state held before.
+    """
+    return F.current_timestamp()
+
+
 def start(
-    stream: DataFrame, warehouse: Warehouse, feed: Feed, name: str, apply: Callable[[Transaction, DataFrame, int], None]
+    stream: DataFrame, warehouse: Warehouse, feed: Feed, name: str, apply: Callable[[Transaction, DataFrame], None]
 ) -> StreamingQuery:
     """Start a stream whose batches `apply` writes, each in one transaction together with its batch number.
 
-    Spark repeats the last batch after a stop; if that one was already committed, it is not applied again.
+    Running a batch is what saves the state, so `apply` must run it once and in full. Spark repeats the last batch after
+    a stop; if that one was already committed, it is not applied again.
     """
     mark = f"streams/{name}"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= warehouse.mark(mark, -1):
-            # Stateful operators save their state only when the batch is run.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.transaction() as changes:
-            apply(changes, batch, batch_id)
+        with job_scratch(warehouse.spark), warehouse.transaction() as changes:
+            apply(changes, batch)
             changes.set_mark(mark, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
@@ -35,42 +47,23 @@ def start(
     return writer.option("checkpointLocation", f"{warehouse.root}/_{mark}").start()
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A keyed table that a stream updates without rewriting it.
-
-    A batch appends only the new versions of the rows it changed, and `read` shows each key's newest version; older ones
-    go when the store merges folders. The rows lie in buckets by a hash of `bucket_by`, a part of the key, and a batch
-    reads only the buckets that it touches. There are as many as the session had shuffle partitions at the first batch.
-    """
-
-    name: str
-    key: Sequence[str]
-    bucket_by: Sequence[str]
-
-    def read(self, warehouse: Warehouse, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or with `only` those that agree with one of its rows on its (key) columns."""
-        return self._newest(self.versions(warehouse, only)).drop("lote")
-
-    def versions(self, warehouse: Warehouse, only: DataFrame | None = None) -> DataFrame:
-        """Like `read`, but with the older versions still stored, and the batch (`lote`) that wrote each."""
-        rows = warehouse[self.name]
-        if only is not None:
-            (touched,) = only.agg(F.collect_set(self._bucket(warehouse))).first()
-            rows = rows.where(F.col("balde").isin(touched)).join(only, only.columns, "left_semi")
-        return rows.drop("balde")
+def fold_into(
+    changes: Transaction,
+    batch: DataFrame,
+    table: str,
+    partition_by: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Rewrite the partitions, by an integer column, in which a batch has rows as `combine(their rows, the batch)`."""
+    rows, found = spill_measured(batch, touched=f"collect_set({partition_by})")
+    stored = changes.warehouse.get(table, rows.limit(0)).where(F.col(partition_by).isin(list(found["touched"])))
+    changes.replace_partitions(table, combine(stored, rows), [partition_by], emptied=found["touched"])
 
-    def update(self, changes: Transaction, rows: DataFrame, batch_id: int) -> None:
-        """Make `rows`, at most one per key, the current version of their keys."""
-        placed = rows.withColumns({"lote": F.lit(batch_id).cast("bigint"), "balde": self._bucket(changes.warehouse)})
-        changes.append(self.name, placed, ["balde"], condense=self._newest)
-        changes.set_mark(f"buckets/{self.name}", self._buckets(changes.warehouse))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.key, ["lote"])
+def merge_into(changes: Transaction, batch: DataFrame, table: str, partition_by: str, key: Sequence[str]) -> None:
+    """Let a batch's rows, one per `key`, replace the stored rows of their keys."""
 
-    def _buckets(self, warehouse: Warehouse) -> int:
-        return warehouse.mark(f"buckets/{self.name}") or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return join_nulls_equal(stored, rows.select(*key), key, "left_anti").unionByName(rows)
 
-    def _bucket(self, warehouse: Warehouse) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self._buckets(warehouse)))
+    fold_into(changes, batch, table, partition_by, combine)

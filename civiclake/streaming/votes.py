@@ -1,40 +1,24 @@
 """Running vote totals, in which a correction or a municipal total takes back votes tallied earlier."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiclake.functions.numbers import sums
 from civiclake.operators.joins import complete
-from civiclake.scratch import materialize
-from civiclake.session import run_together
-from civiclake.staging import BALLOT, CANDIDATE, CANDIDATE_PLACE, CANDIDATE_ZONE, total_or_zones
+from civiclake.staging import BALLOT, CANDIDATE, CANDIDATE_PLACE, CANDIDATE_ZONE, PERSON, total_or_zones
 from civiclake.streaming.feeds import Feed
-from civiclake.streaming.sink import LiveTable, start
+from civiclake.streaming.sink import batch_time, fold_into, start
 from civiclake.warehouse.store import Transaction, Warehouse
 
-ZONE_RESULTS = LiveTable("live/zone_results", CANDIDATE_ZONE, bucket_by=("ano_eleicao", "codigo_ibge"))
-TALLY = LiveTable("live/vote_tally", CANDIDATE, bucket_by=("id_parlamentar",))
+TALLY = "live/vote_tally"
 
 
-def _zones_before_and_after(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """Every zone of the candidate-places in a batch, with its result as stored and as it stands now."""
-    results = batch.selectExpr(*CANDIDATE_ZONE, "id", "votos", "false AS stored")
-    if ZONE_RESULTS.name in warehouse:
-        known = ZONE_RESULTS.versions(warehouse, only=batch.selectExpr(*CANDIDATE_PLACE).distinct())
-        results = results.unionByName(known.drop("lote").selectExpr("*", "true AS stored"))
-    return results.groupBy(*CANDIDATE_ZONE).agg(
-        F.expr("max(id) AS id"),
-        F.expr("max_by(votos, id) AS votos"),
-        F.expr("max(id) FILTER (WHERE stored) AS id_antes"),
-        F.expr("max_by(votos, id) FILTER (WHERE stored) AS votos_antes"),
+def _tally_changes(reports: DataFrame) -> DataFrame:
+    """By how many votes and municipalities a batch moves a candidate, for each place in which it has news."""
+    zones = reports.groupBy(*CANDIDATE_ZONE).agg(
+        F.expr("max_by(votos, id) AS votos"), F.expr("max_by(votos, id) FILTER (WHERE earlier) AS votos_antes")
     )
-
-
-def _tally_changes(zones: DataFrame) -> DataFrame:
-    """By how many votes and municipalities each candidate-place moves its candidate's tally."""
     places = zones.groupBy(*CANDIDATE_PLACE).agg(
         F.expr(f"{total_or_zones('sum(votos)', 'votos >= 0')} AS depois"),
         F.expr(f"{total_or_zones('sum(votos_antes)', 'votos_antes >= 0')} AS antes"),
@@ -46,29 +30,33 @@ def _tally_changes(zones: DataFrame) -> DataFrame:
     )
 
 
+def _total(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*BALLOT, *PERSON).agg(*sums("votos", "municipios"))
+
+
 def follow_votes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Move `TALLY` by the difference that each batch makes, recounting only the places it touches.
 
-    Streaming aggregates cannot retract, so the newest result of every zone is kept in `ZONE_RESULTS`.
+    For every candidate and municipality, the state holds the reports of its zones and their corrections. A batch counts
+    a place with and without its own reports, and so can take back what an earlier one added.
     """
 
-    def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        zones = materialize(_zones_before_and_after(warehouse, batch))
-        changed_zones = zones.where("NOT (id <=> id_antes)").drop("id_antes", "votos_antes")
-        tally = _tally_changes(zones)
-        if TALLY.name in warehouse:
-            tally = tally.unionByName(TALLY.read(warehouse, only=zones.selectExpr(*CANDIDATE).distinct()))
-        totals = tally.groupBy(*CANDIDATE).agg(*sums("votos", "municipios"))
-        updates = ((ZONE_RESULTS, changed_zones), (TALLY, totals))
-        run_together(warehouse.spark, (partial(table.update, changes, rows, batch_id) for table, rows in updates))
-
-    results = feed.read(warehouse.spark, "votacao").where(complete(CANDIDATE_PLACE))
-    return start(results.selectExpr(*CANDIDATE_ZONE, "id", "votos"), warehouse, feed, "votes", apply)
+    def moved(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return _total(stored.unionByName(changes)).where("municipios > 0")
 
+    def apply(changes: Transaction, reports: DataFrame) -> None:
+        fold_into(changes, _total(_tally_changes(reports)), TALLY, "ano_eleicao", moved)
 
-def current_tally(warehouse: Warehouse) -> DataFrame:
-    """The stored totals, without the candidates whose votes were all taken back."""
-    return TALLY.read(warehouse).where("municipios > 0").selectExpr(*BALLOT, "id_parlamentar", "votos", "municipios")
+    reports = (
+        feed.read(warehouse.spark, "votacao")
+        .where(complete(CANDIDATE_PLACE))
+        .withColumn("seen", batch_time())
+        .groupBy(*CANDIDATE_PLACE)
+        .agg(F.expr("collect_set(struct(zona_eleitoral, id, votos, seen)) AS reports"))
+        .selectExpr(*CANDIDATE_PLACE, "inline(reports)")
+        .withColumn("earlier", F.col("seen") != batch_time())
+    )
+    return start(reports, warehouse, feed, "votes", apply)
 
 
 def stream_vote_tally(
@@ -77,4 +65,4 @@ def stream_vote_tally(
     """Stream the election results into each candidate's total votes and number of municipalities."""
     warehouse = Warehouse(spark, warehouse_dir)
     follow_votes(warehouse, Feed.of_table(data_dir, "votacao", files_per_batch)).awaitTermination()
-    return current_tally(warehouse)
+    return warehouse[TALLY]

@@ -5,40 +5,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiclake.loads.runner import quarantine_of
-from civiclake.loads.works import with_key_check
+from civiclake.loads.works import STATE, with_key_check, with_state
+from civiclake.operators.joins import complete
+from civiclake.scratch import spill_measured
 from civiclake.staging import STALLED, WORK, WORK_RECENCY
-from civiclake.streaming.feeds import Feed
-from civiclake.streaming.sink import LiveTable, start
+from civiclake.streaming.feeds import Feed, read_again
+from civiclake.streaming.sink import merge_into, start
 from civiclake.warehouse.store import Transaction, Warehouse
 
-WORK_STATES = LiveTable("live/work_status", WORK, bucket_by=WORK)
+WORK_STATES = "live/work_status"
 _SNAPSHOT = (*WORK_RECENCY, "status", "valor_executado", "pct_execucao_fisica")
-_FIRST_DATES = ("primeira_referencia", "primeira_paralisacao")
-
-
-def _combine(states: DataFrame) -> DataFrame:
-    """Merge states of the same work. Neither their order nor repeats change the outcome."""
-    newest = F.expr(f"max(struct({', '.join(_SNAPSHOT)})) AS atual")
-    earliest = (F.min(column).alias(column) for column in _FIRST_DATES)
-    return states.groupBy(*WORK).agg(newest, *earliest).selectExpr(*WORK, "atual.*", *_FIRST_DATES)
 
 
 def follow_works(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Merge each batch into the stored states of the works it names, and quarantine rows that name none."""
-
-    def apply(changes: Transaction, batch: DataFrame, batch_id: int) -> None:
-        changes.append(quarantine_of(WORK_STATES.name), batch.where("motivo IS NOT NULL"))
-        states = batch.where("motivo IS NULL").selectExpr(
-            *WORK,
-            *_SNAPSHOT,
-            "data_referencia AS primeira_referencia",
-            f"if({STALLED}, data_referencia, NULL) AS primeira_paralisacao",
+    """Merge the state of each work that a batch names into `WORK_STATES`, and quarantine rows that name none.
+
+    The state is made of minima and maxima, so neither order nor repeats change it. Rows without a key are grouped by
+    their file instead, from which the quarantine then takes them.
+    """
+
+    def apply(changes: Transaction, batch: DataFrame) -> None:
+        states, found = spill_measured(batch, files="collect_set(feed_file)")
+        merge_into(changes, states.where(complete(WORK)).drop("feed_file"), WORK_STATES, STATE, WORK)
+        if found["files"]:
+            keyless = with_key_check(read_again(warehouse.spark, "obras", found["files"])).where(~complete(WORK))
+            changes.append(quarantine_of(WORK_STATES), keyless)
+
+    named = (F.when(complete(WORK), F.col(column)).alias(column) for column in WORK)
+    states = (
+        feed.read(warehouse.spark, "obras")
+        .groupBy(*named, F.when(~complete(WORK), F.col("feed_file")).alias("feed_file"))
+        .agg(
+            F.expr(f"max(struct({', '.join(_SNAPSHOT)})) AS atual"),
+            F.expr("min(data_referencia) AS primeira_referencia"),
+            F.expr(f"min(if({STALLED}, data_referencia, NULL)) AS primeira_paralisacao"),
         )
-        if WORK_STATES.name in warehouse:
-            states = states.unionByName(WORK_STATES.read(warehouse, only=states.select(*WORK).distinct()))
-        WORK_STATES.update(changes, _combine(states), batch_id)
-
-    return start(with_key_check(feed.read(warehouse.spark, "obras")), warehouse, feed, "works", apply)
+        .selectExpr(*WORK, "atual.*", "primeira_referencia", "primeira_paralisacao", "feed_file")
+    )
+    return start(with_state(states), warehouse, feed, "works", apply)
 
 
 def stream_work_status(
@@ -47,4 +51,4 @@ def stream_work_status(
     """Stream the snapshots into each work's current state, its first report and the first time it stalled."""
     warehouse = Warehouse(spark, warehouse_dir)
     follow_works(warehouse, Feed.of_table(data_dir, "obras", files_per_batch)).awaitTermination()
-    return WORK_STATES.read(warehouse).drop("id")
+    return warehouse[WORK_STATES].drop("id", STATE)

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, and wherever they are stopped."""
 
+import os
 import random
 from itertools import count
 from pathlib import Path
@@ -11,17 +12,15 @@ from civiclake.jobs import equivalent_sql
 from civiclake.loads.runner import quarantine_of
 from civiclake.streaming import amendments, files, monitor, votes, works
 from civiclake.streaming.feeds import Feed
-from civiclake.streaming.sink import LiveTable
-from civiclake.warehouse import store
 from civiclake.warehouse.store import Transaction
-from tests.support import assert_same_rows, dicts, frame, run_sql, source_rows, tuples, write_table
+from tests.support import assert_same_rows, dicts, run_sql, source_rows, tuples, write_table
 
 STREAMS = {
-    "stream_amendment_summary": ("emendas", amendments.follow_amendments, amendments.SUMMARY.read),
-    "stream_file_ingest": ("arquivos", files.follow_files, lambda warehouse: warehouse[files.RAW_FILES]),
-    "stream_load_monitor": ("controle_carga", monitor.follow_load_log, monitor.WINDOWS.read),
-    "stream_vote_tally": ("votacao", votes.follow_votes, votes.current_tally),
-    "stream_work_status": ("obras", works.follow_works, works.WORK_STATES.read),
+    "stream_amendment_summary": ("emendas", amendments.follow_amendments, amendments.SUMMARY),
+    "stream_file_ingest": ("arquivos", files.follow_files, files.RAW_FILES),
+    "stream_load_monitor": ("controle_carga", monitor.follow_load_log, monitor.WINDOWS),
+    "stream_vote_tally": ("votacao", votes.follow_votes, votes.TALLY),
+    "stream_work_status": ("obras", works.follow_works, works.WORK_STATES),
 }
 
 
@@ -38,10 +37,9 @@ def deliver(spark, tmp_path):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stops_before_and_after_a_commit_lose_and_repeat_nothing(rough_dir, warehouse, deliver, monkeypatch, name):
-    table, follow, read = STREAMS[name]
+    table, follow, stored = STREAMS[name]
     rows = sorted(source_rows(rough_dir, table), key=lambda row: row["id"])
-    if table != "arquivos":
-        random.Random(1).shuffle(rows)
+    random.Random(1).shuffle(rows)
     third, commit = len(rows) // 3, Transaction.commit
 
     def stop_before(_):
@@ -60,11 +58,11 @@ def test_stops_before_and_after_a_commit_lose_and_repeat_nothing(rough_dir, ware
     follow(warehouse, feed).awaitTermination()
 
     expected = run_sql(equivalent_sql()[name], rough_dir)
-    assert_same_rows(dicts(read(warehouse).select(*expected[0])), expected)
+    assert_same_rows(dicts(warehouse[stored].select(*expected[0])), expected)
     if table == "obras":
         sent = rows + rows[:5]
         keyless = sorted((row["id"],) for row in sent if None in (row["id_obra_externo"], row["codigo_ibge"]))
-        assert tuples(warehouse[quarantine_of(works.WORK_STATES.name)], "id") == keyless
+        assert tuples(warehouse[quarantine_of(works.WORK_STATES)], "id") == keyless
 
 
 def test_totals_and_corrections_take_votes_back(warehouse, deliver):
@@ -72,7 +70,7 @@ def test_totals_and_corrections_take_votes_back(warehouse, deliver):
         place = {"id_parlamentar": 1, "codigo_ibge": "1"}
         rows = [{**place, "id": row_id, "zona_eleitoral": zone, "votos": cast} for row_id, zone, cast in results]
         votes.follow_votes(warehouse, deliver("votacao", rows)).awaitTermination()
-        return tuples(votes.current_tally(warehouse), "votos", "municipios")
+        return tuples(warehouse[votes.TALLY], "votos", "municipios")
 
     assert tally_after((2, 1, 10), (3, 2, 20)) == [(30, 1)]
     assert tally_after((4, None, 25), (1, 1, 999)) == [(25, 1)]
@@ -88,38 +86,39 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, deliver):
         assert query.isActive
     finally:
         query.stop()
-    assert tuples(amendments.SUMMARY.read(warehouse), "total_emendas", "total_parlamentares") == [(1, 1)]
+    assert tuples(warehouse[amendments.SUMMARY], "total_emendas", "total_parlamentares") == [(1, 1)]
 
 
-def test_compaction_drops_only_older_versions(spark, warehouse, configure, monkeypatch):
-    configure({"spark.sql.shuffle.partitions": "1"})
-    monkeypatch.setattr(store, "FOLDERS_PER_GENERATION", 2)
-    table = LiveTable("live", ["k"], bucket_by=["k"])
-    for batch_id, rows in enumerate([[(1, "a"), (None, "b")], [(None, "c")], [(1, "d")]]):
-        with warehouse.transaction() as changes:
-            table.update(changes, frame(spark, "k int, v string", rows), batch_id)
-    assert tuples(table.read(warehouse)) == [(None, "c"), (1, "d")]
-    assert tuples(warehouse["live"], "v") == [("a",), ("c",), ("d",)]
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_the_lowest_id_of_a_name_is_kept_for_any_file_order_and_batch_size(spark, tmp_path, files_per_batch):
+    feed = {"a [1]+%.parquet": [(3, "x"), (4, "y")], "b.parquet": [(2, "x"), (5, "z")], "c.parquet": [(1, "x"), (6, "y")]}
+    for age, (file_name, deliveries) in enumerate(feed.items()):
+        rows = [{"id": key, "nome_arquivo": name, "conteudo": b"." * key} for key, name in deliveries]
+        write_table(tmp_path / "arquivos.parquet" / file_name, "arquivos", rows)
+        os.utime(tmp_path / "arquivos.parquet" / file_name, (1000 + age,) * 2)
+    taken = files.stream_file_ingest(spark, str(tmp_path), files_per_batch=files_per_batch)
+    assert tuples(taken, "id", "nome_arquivo", "tamanho") == [(1, "x", 1), (4, "y", 4), (5, "z", 5)]
 
 
-def test_a_small_batch_reads_only_its_own_bucket(warehouse, deliver):
+def test_a_small_batch_updates_only_its_own_state_and_reads_only_its_own_year(warehouse, deliver):
     ids = count()
 
-    def follow(*codes):
-        rows = [{"id": next(ids), "codigo_ibge": code, "id_parlamentar": 1} for code in codes]
-        amendments.follow_amendments(warehouse, deliver("emendas", rows)).awaitTermination()
+    def follow(year, *codes):
+        rows = [{"id": next(ids), "ano_loa": year, "codigo_ibge": code, "id_parlamentar": 1} for code in codes]
+        query = amendments.follow_amendments(warehouse, deliver("emendas", rows))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
 
-    follow("mine")
-    (own_bucket,) = {file.parent.name for file in Path(warehouse.root, "live").rglob("*.parquet")}
-    follow(*map(str, range(200)))
-    others = [file for file in Path(warehouse.root, "live").rglob("*.parquet") if file.parent.name != own_bucket]
+    follow(2023, *map(str, range(200)))
+    others = list(Path(warehouse.root, "live").rglob("*.parquet"))
     for file in others:
         # Deliberately corrupted for the test: reading one of these files would fail.
         file.write_bytes(b"unreadable")
-    follow("mine")
-    mine = frame(warehouse.spark, "codigo_ibge string, ano_loa smallint", [("mine", 2024)])
-    assert others
-    assert tuples(amendments.SUMMARY.read(warehouse, mine), "total_emendas", "total_parlamentares") == [(2, 1)]
+    follow(2024, "mine")
+    state = follow(2024, "mine")
+    assert others and state.numRowsUpdated == 3 and state.numRowsTotal > 600
+    mine = warehouse[amendments.SUMMARY].where("ano_loa = 2024")
+    assert tuples(mine, "total_emendas", "total_parlamentares") == [(2, 1)]
 
 
 def test_lower_ids_and_a_half_published_batch_count_once_they_arrive(spark, tmp_path, warehouse):
