@@ -12,22 +12,28 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+STRETCH = ("step", "previous", "length", "least", "least_at")
+
 
 def label_arcs(batches: Iterator[pd.DataFrame], seed: int, max_arcs: int) -> Iterator[pd.DataFrame]:
     """Give every node of some (node, other) arcs the `root` of the part that those arcs alone connect.
 
     About `max_arcs` arcs are held at a time, however large the partition is.
     """
+    return (_label_chunk(arcs, seed) for arcs in _chunks(batches, max_arcs))
+
+
+def _chunks(batches: Iterator[pd.DataFrame], max_rows: int) -> Iterator[pd.DataFrame]:
     held, size = [], 0
     for batch in batches:
-        for start in range(0, len(batch), max_arcs):
-            held.append(batch.iloc[start : start + max_arcs])
+        for start in range(0, len(batch), max_rows):
+            held.append(batch.iloc[start : start + max_rows])
             size += len(held[-1])
-            if size >= max_arcs:
-                yield _label_chunk(pd.concat(held), seed)
+            if size >= max_rows:
+                yield pd.concat(held)
                 held, size = [], 0
     if held:
-        yield _label_chunk(pd.concat(held), seed)
+        yield pd.concat(held)
 
 
 def _label_chunk(arcs: pd.DataFrame, seed: int) -> pd.DataFrame:
@@ -45,6 +51,39 @@ def _label_chunk(arcs: pd.DataFrame, seed: int) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
+def join_stretches(batches: Iterator[pd.DataFrame], max_rows: int) -> Iterator[pd.DataFrame]:
+    """Join those stretches of closed walks that follow each other, among about `max_rows` at a time.
+
+    A stretch is named by its last `step`. It has a `previous` one, a `length`, and a `least` step that is `least_at`
+    steps into it. Each row comes back with the name of its `joined` stretch, its `place` in that, and those four values
+    of it. A walk that is complete here is its own `joined_previous`.
+    """
+    for rows in _chunks(batches, max_rows):
+        step, previous, length, least, least_at = (rows[name].to_numpy() for name in STRETCH)
+        own, before = np.arange(len(rows)), pd.Index(step).get_indexer(previous)
+        far, lowest = np.where(before < 0, own, before), least
+        for _ in range(len(rows).bit_length()):
+            far, lowest = far[far], np.minimum(lowest, lowest[far])
+        # A complete walk has no first stretch, so it is opened at the one with its least step.
+        opens = (before < 0) | ((before[far] >= 0) & (lowest == least))
+        first, place = np.where(opens, own, before), np.where(opens, 0, length[before])
+        for _ in range(len(rows).bit_length()):
+            first, place = first[first], place + place[first]
+        last, holder = own.copy(), own.copy()
+        for chosen, order in ((last, np.lexsort((-place, first))), (holder, np.lexsort((least, first)))):
+            heads, leading = np.unique(first[order], return_index=True)
+            chosen[heads] = order[leading]
+        last, holder = last[first], holder[first]
+        yield rows.assign(
+            length=(place + length)[last],
+            least=least[holder],
+            least_at=(place + least_at)[holder],
+            joined=step[last],
+            joined_previous=previous[first],
+            place=place,
+        )
+
+
 def replay_inserts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Offer rows, sorted by conflict group and position, one by one, and yield the positions refused.
 
