@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
@@ -14,6 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civiclake.sources.inputs import SOURCE_SCHEMAS
+from civiclake.warehouse.persons import KEY_OF_RECORD
+from civiclake.warehouse.schema import LOAD_TIME, TABLES
+from civiclake.warehouse.store import Warehouse
 
 _LOADED = {"data_carga": datetime(2023, 1, 1)}
 _BALLOT = {"ano_eleicao": 2024, "tipo_eleicao": "Ordinária", "codigo_cargo": 11, **_LOADED}
@@ -70,6 +74,16 @@ def source_rows(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def business_rows(warehouse: Warehouse) -> dict[str, Counter]:
+    """The star without its log, load times and generated ids. A person is named by their lowest record."""
+    lowest, found = dict(tuples(warehouse[KEY_OF_RECORD], "chave", "id_pessoa")) | {None: None}, {}
+    for name in TABLES.keys() - {"controle_carga"}:
+        values = [field.name for field in TABLES[name].fields if field.name != "id" and field.default != LOAD_TIME]
+        rows = warehouse[name].select(values).toArrow().to_pylist()
+        found[name] = Counter(str(row | {"id_parlamentar": lowest[row.get("id_parlamentar")]}) for row in rows)
+    return found
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows.collect()]
 
