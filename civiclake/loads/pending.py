@@ -55,7 +55,7 @@ def load_pending_files(spark: SparkSession, data_dir: str, warehouse_dir: str |
     attempts = log.groupBy(*name).agg(F.expr("count(*) AS tentativas"))
     runs = lookup(log.where(F.col("id") >= first_run), attempts, name)
     return with_presence(runs, still_pending(newest, log).select(*FILE_NAME).toDF(*name), "pendente").selectExpr(
-        "bigint(id_fonte) AS id_fonte",
+        "id_fonte",
         "arquivo_origem",
         "hash_arquivo",
         "tabela_destino",

@@ -438,7 +438,8 @@ _declare(
 _declare(
     "controle_carga",
     _ID,
-    _refers("dim_fonte", required=True),
+    # The log refuses no run, so it must be able to name a source whose id is too large for the dimension.
+    _of("bigint", "id_fonte", required=True, parent="dim_fonte"),
     _text(60, "tabela_destino", required=True),
     _of("date", "data_referencia"),
     _of("int", "registros_brutos registros_inseridos registros_atualizados registros_erros"),
