@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame
 from civiclake.jobs import find_jobs
 from civiclake.loads.exports import EXPORTED_TABLES, import_csv
 from civiclake.loads.files import land
+from civiclake.loads.large import LAYOUTS, load_large_file
 from civiclake.operators.constraints import ConstraintViolation
 from civiclake.quality.catalogue import WAREHOUSE_RULES
 from civiclake.quality.checks import quality_report
 from civiclake.quality.rules import QualityError, raise_on_errors, report
-from civiclake.scratch import materialize
+from civiclake.scratch import job_scratch, materialize
 from civiclake.session import build_session
-from civiclake.streaming.amendments import SUMMARY, follow_amendments
+from civiclake.sources.inputs import Inputs
+from civiclake.sources.large_files import LargeFile
+from civiclake.streaming.amendments import follow_amendments
 from civiclake.streaming.feeds import Feed
 from civiclake.streaming.files import follow_files
-from civiclake.streaming.monitor import WINDOWS, follow_load_log
-from civiclake.streaming.votes import TALLY, ZONE_RESULTS, current_tally, follow_votes
-from civiclake.streaming.works import WORK_STATES, follow_works
+from civiclake.streaming.monitor import follow_load_log
+from civiclake.streaming.votes import follow_votes
+from civiclake.streaming.works import follow_works
+from civiclake.warehouse.lookups import LOOKUPS, WINDOW, look_up
 from civiclake.warehouse.store import Warehouse
 
 PREVIEW_ROWS, PREVIEW_WIDTH = 40, 40
@@ -35,9 +39,6 @@ FOLLOWERS = {
     "votacao": follow_votes,
     "controle_carga": follow_load_log,
 }
-# Tables that streams update also hold older versions of their rows, which these readers leave out.
-LIVE_READERS = {table.name: table.read for table in (SUMMARY, WINDOWS, WORK_STATES, ZONE_RESULTS)}
-LIVE_READERS[TALLY.name] = current_tally
 
 
 class UsageError(Exception):
@@ -63,7 +64,9 @@ def _run(arguments: argparse.Namespace) -> None:
         if "warehouse_dir" not in inspect.signature(job).parameters:
             raise UsageError(f"{arguments.job} takes no warehouse; use --output to keep its result")
         options["warehouse_dir"] = arguments.warehouse
-    _deliver(job(build_session(arguments.master), arguments.data, **options), arguments.output)
+    spark = build_session(arguments.master)
+    with job_scratch(spark):
+        _deliver(job(spark, arguments.data, **options), arguments.output)
 
 
 def _check(arguments: argparse.Namespace) -> None:
@@ -87,6 +90,23 @@ def _import(arguments: argparse.Namespace) -> None:
     print(f"Records: {run.registros_brutos} read, {run.registros_inseridos} new, {run.registros_erros} quarantined")
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    if not arguments.data and arguments.layout not in ("malhas", "obras"):
+        raise UsageError(f"Records of {arguments.layout} are checked against the source tables; name them with --data")
+    spark = build_session(arguments.master)
+    warehouse, file = Warehouse(spark, arguments.warehouse), LargeFile.at(spark, arguments.file, arguments.encoding)
+    with job_scratch(spark):
+        run, *_ = load_large_file(warehouse, Inputs(spark, arguments.data), file, arguments.layout, arguments.source_id)
+    print(f"{run.status}: {run.registros_brutos} records read, {run.registros_erros} quarantined")
+
+
+def _lookup(arguments: argparse.Namespace) -> None:
+    read_key = {WINDOW: float, "partido": str, "tipo": str}.get(arguments.by, int)
+    warehouse = Warehouse(build_session(arguments.master), arguments.warehouse)
+    for table, rows in look_up(warehouse, arguments.by, list(map(read_key, arguments.keys))).items():
+        _deliver(rows, arguments.output and f"{arguments.output}/{table}")
+
+
 def _follow(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(arguments.master), arguments.warehouse)
     feed = Feed(arguments.feed, arguments.interval, arguments.max_files)
@@ -100,8 +120,7 @@ def _show(arguments: argparse.Namespace) -> None:
     elif arguments.table is None:
         print("\n".join(sorted(warehouse)))
     elif arguments.table in warehouse:
-        live = LIVE_READERS.get(arguments.table)
-        _deliver(live(warehouse) if live else warehouse[arguments.table], arguments.output)
+        _deliver(warehouse[arguments.table], arguments.output)
     else:
         raise UsageError(f"The warehouse has no table {arguments.table}")
 
@@ -109,8 +128,6 @@ def _show(arguments: argparse.Namespace) -> None:
 def _sql(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(arguments.master), arguments.warehouse)
     warehouse.create_views()
-    for name in LIVE_READERS.keys() & warehouse.keys():
-        LIVE_READERS[name](warehouse).createOrReplaceTempView(name.replace("/", "_"))
     _deliver(warehouse.spark.sql(arguments.query), arguments.output)
 
 
@@ -187,6 +204,20 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--encoding", default="UTF-8", choices=("UTF-8", "ISO-8859-1"))
     export.add_argument("--multiline", action="store_true", help="fields may span lines; a file is then read unsplit")
 
+    large = command("load", _load, "stage one CSV or JSON file that is too large to land, in many tasks")
+    large.add_argument("layout", choices=LAYOUTS)
+    large.add_argument("file")
+    large.add_argument("--warehouse", required=True, help=warehouse)
+    large.add_argument("--data", help=data)
+    large.add_argument("--source-id", required=True, type=int, help="id of the source that delivered it")
+    large.add_argument("--encoding", default="UTF-8", choices=("UTF-8", "ISO-8859-1"))
+
+    lookup = command("lookup", _lookup, "find rows in the tables that lookup_stored_facts has stored")
+    lookup.add_argument("by", choices=(*LOOKUPS, WINDOW))
+    lookup.add_argument("keys", nargs="+", help="the values to find, or a window's west, south, east and north")
+    lookup.add_argument("--warehouse", required=True, help=warehouse)
+    lookup.add_argument("--output", help=output)
+
     follow = command("follow", _follow, "stream a feed of one source table into the warehouse")
     follow.add_argument("table", choices=FOLLOWERS)
     follow.add_argument("--feed", required=True, help="folder in which the table's Parquet files arrive")

@@ -3,12 +3,16 @@
 A polygon's first ring is its outline and its later rings are holes. Ring direction never matters.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MULTIPOLYGON = "array<array<array<array<double>>>>"
 POINT = "struct<lon:double,lat:double>"
 EARTH_RADIUS_KM = 6371.0
+# The Hilbert curve divides each axis of the globe into 2 to this power cells, of some 40 metres.
+_CURVE_BITS = 20
 
 
 def is_usable(geom: str) -> Column:
@@ -28,6 +32,26 @@ def bounding_box(vertices: str) -> dict[str, Column]:
     }
 
 
+def meets_window(window: Sequence[float]) -> Column:
+    """Whether a `bounding_box` overlaps or touches a window, given as west, south, east and north."""
+    west, south, east, north = (f"{float(edge)!r}D" for edge in window)
+    return F.expr(f"lon_max >= {west} AND lon_min <= {east} AND lat_max >= {south} AND lat_min <= {north}")
+
+
+def hilbert_position(lon: str, lat: str) -> Column:
+    """How far along a Hilbert curve over the globe a point lies. Points that are close on it are close on the map."""
+    side = 1 << _CURVE_BITS
+    x, y = (f"bigint(least(greatest(({axis} + 180) / 360 * {side}, 0), {side - 1}))" for axis in (lon, lat))
+    right, upper = "(shiftright(p.x, bit) & 1)", "(shiftright(p.y, bit) & 1)"
+    # Each bit picks a quadrant. The lower two are entered turned, the lower right one also mirrored.
+    step = f"""named_struct(
+        'x', if({upper} = 1, p.x, p.y ^ -{right}), 'y', if({upper} = 1, p.y, p.x ^ -{right}),
+        'along', 4 * p.along + ((3 * {right}) ^ {upper})
+    )"""
+    start = f"named_struct('x', {x}, 'y', {y}, 'along', 0L)"
+    return F.expr(f"aggregate(sequence({_CURVE_BITS - 1}, 0), {start}, (p, bit) -> {step}).along")
+
+
 def great_circle_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
     """The haversine distance between two points given in degrees."""
     haversine = (
