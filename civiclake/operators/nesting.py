@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from civiclake.operators.joins import with_group_totals
+from civiclake.operators.joins import union_all, with_group_totals
 from civiclake.operators.ordered import numbered
+from civiclake.scratch import spill
 
-# Children are sorted in chunks: those whose first column agrees in all but this many low bits, or in this many letters.
+# A parent with more children than this has them sorted in chunks.
+HOT_CHILDREN = 100_000
+# A chunk holds those whose first column agrees in all but this many low bits, or in this many letters.
 CHUNK_BITS, CHUNK_LETTERS = 20, 4
 
 
@@ -19,27 +22,39 @@ def nest_children(
     """Add one list per child table, ordered by the child's columns; empty, never null, without children.
 
     `hidden` columns take part in the order but are not listed. Every list is built before it is joined, so children
-    never multiply each other, and rows without a parent are never gathered. A parent with many children has them sorted
-    in chunks by many tasks, and one task only strings the chunks together. But a list lives in one output row: where it
-    may not fit, use `paged_children`.
+    never multiply each other, and rows without a parent are never gathered. All lists are built in one shuffle, but for
+    the parents that are measured to be hot. Their children are sorted in chunks by many tasks, and one task only strings
+    the chunks together. Still, a list lives in one output row: where it may not fit, use `paged_children`.
     """
-    nested = parents
-    for name, child in children.items():
-        chunks = sorted_chunks(child.join(parents.select(key), key, "left_semi"), key, hidden)
-        listed = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "elements")))["elements"])
-        nested = nested.join(chunks.groupBy(key).agg(listed.alias(name)), key, "left")
-    return nested.withColumns({name: F.expr(f"coalesce({name}, array())") for name in children})
+    stacked = union_all(child.select(key, _element(child, key).alias(name)) for name, child in children.items())
+    crowded, n_crowded = spill(stacked.groupBy(key).count().where(F.col("count") > HOT_CHILDREN).dropna())
+    ordinary = parents.select(key).join(crowded, key, "left_anti") if n_crowded else parents.select(key)
+    lists = stacked.join(ordinary, key, "left_semi").groupBy(key).agg(*(_listed(name, hidden) for name in children))
+    if n_crowded:
+        hot, chunks = crowded.join(parents, key, "left_semi"), []
+        for name, child in children.items():
+            own = sorted_chunks(child.join(hot, key, "left_semi"), key, hidden)
+            chunks.append(own.select(key, _element(own, key).alias(name)))
+        strung = (F.flatten(_listed(name)["elements"]).alias(name) for name in children)
+        lists = lists.union(union_all(chunks).groupBy(key).agg(*strung))
+    return parents.join(lists, key, "left").withColumns({name: F.coalesce(name, F.array()) for name in children})
 
 
 def sorted_chunks(child: DataFrame, key: str, hidden: Sequence[str] = ()) -> DataFrame:
     """Each key's children as sorted lists of `elements`, which follow each other in the order of `chunk`."""
-    fields = [field for field in child.schema if field.name != key]
-    elements = F.sort_array(F.collect_list(F.struct(*(field.name for field in fields))))
-    if hidden:
-        elements = F.transform(elements, lambda element: element.dropFields(*hidden))
     # Grouping by a struct keeps Spark from reusing a partitioning by the key alone.
-    chunks = child.groupBy(F.struct(key, _chunk_of(fields[0]).alias("chunk")).alias("place"))
-    return chunks.agg(elements.alias("elements")).select("place.*", "elements")
+    place = F.struct(key, _chunk_of(child.drop(key).schema[0]).alias("chunk"))
+    placed = child.select(place.alias("place"), _element(child, key).alias("elements"))
+    return placed.groupBy("place").agg(_listed("elements", hidden)).select("place.*", "elements")
+
+
+def _element(child: DataFrame, key: str) -> Column:
+    return F.struct(*(column for column in child.columns if column != key))
+
+
+def _listed(name: str, hidden: Sequence[str] = ()) -> Column:
+    elements = F.sort_array(F.collect_list(name))
+    return (F.transform(elements, lambda element: element.dropFields(*hidden)) if hidden else elements).alias(name)
 
 
 def _chunk_of(first: StructField) -> Column:

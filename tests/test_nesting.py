@@ -10,13 +10,22 @@ from civiclake.plans.territory import territory_tree
 from tests.support import dicts, tuples
 
 
-def test_a_parent_with_a_third_of_the_children_is_sorted_by_several_tasks(spark, spread):
+def test_a_parent_with_a_third_of_the_children_is_sorted_by_several_tasks(spark, spread, monkeypatch):
+    monkeypatch.setattr("civiclake.operators.nesting.HOT_CHILDREN", 500)
     children = spark.range(-1500, 1500).selectExpr("if(id % 3 = 0, 0, abs(id) % 50 + 1) AS k", "id * 20011 AS n")
     chunks = sorted_chunks(children, "k").withColumn("task", F.spark_partition_id()).where("k = 0")
     ((tasks, largest),) = tuples(chunks, "count(DISTINCT task)", "max(size(elements))")
     assert tasks > 4 and largest < 50
     nested = nest_children(spark.range(60).toDF("k"), "k", {"list": children})
     assert tuples(nested.where("k IN (0, 59)"), "list.n") == [([],), ([n * 20011 for n in range(-1500, 1500, 3)],)]
+    assert tuples(nested, "sum(size(list))", "bool_and(list = sort_array(list))") == [(3000, True)]
+
+
+def test_without_a_hot_parent_nothing_is_sorted_in_chunks(spark, monkeypatch):
+    monkeypatch.delattr("civiclake.operators.nesting.sorted_chunks")
+    children = spark.range(4).selectExpr("id % 2 AS k", "-id AS n")
+    nested = nest_children(spark.range(3).toDF("k"), "k", {"every": children, "odd": children.where("k = 1")})
+    assert tuples(nested, "k", "every.n", "odd.n") == [(0, [-2, 0], []), (1, [-3, -1], [-3, -1]), (2, [], [])]
 
 
 def test_pages_add_up_to_the_dossier(spark, rough_dir):
