@@ -7,24 +7,25 @@ The vectors are shuffled once, and only the centroids reach the driver.
 """
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.llm.arrays import list_array
-from civiclake.scratch import spill, spill_measured
+from civiclake.scratch import fresh_folder, spill
 
-# A tile has about this many components, or distances if those are more. A task holds about this many tiles' blocks.
-TILE_CELLS, _BLOCKS_PER_TASK = 1 << 19, 128
+# A tile has about this many components, or distances if those are more.
+TILE_CELLS = 1 << 19
 _LARGEST_BIGINT = (1 << 63) - 1
+_BLOCK = ("tile", "shard")
 
 
 @dataclass(frozen=True)
@@ -56,31 +57,27 @@ def cluster_vectors(
     as far as the largest component needs; a distance beyond 64 bits is reported as null. Other columns are ignored, and
     an empty table gives no centroids and no members.
     """
-    usable = _usable(vectors, dimensions, scale)
+    spark, usable = vectors.sparkSession, _usable(vectors, dimensions, scale)
+    n_vectors, largest = usable.agg(F.count("*"), F.max("largest")).first()
+    plan = _Plan.of(dimensions, scale, shard_dimensions, max(tile_cells // max(dimensions, k), 1), largest or 0)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256).asc_nulls_last()
     starts = usable.orderBy(draw, "embedding").limit(k).toArrow()["embedding"].combine_chunks()
-    cut = partial(_cut_tiles, dimensions=dimensions, scale=scale, tile_rows=max(tile_cells // max(dimensions, k), 1))
-    tiles, found = spill_measured(
-        usable.mapInArrow(cut, "ids array<bigint>, components binary, largest double"),
-        n_tiles="count(*)",
-        n_vectors="coalesce(sum(size(ids)), 0)",
-        largest="coalesce(max(largest), 0)",
-    )
-    plan = _Plan.of(dimensions, shard_dimensions, vectors.sparkSession.sparkContext.defaultParallelism, **found)
-    numbered = tiles.rdd.zipWithUniqueId()
-    blocks = numbered.flatMap(plan.split_tile).partitionBy(plan.n_tasks)
-    blocks.checkpoint()
-    blocks.count()
-
-    centroids = _integers(_quantised(starts, dimensions, scale), plan.distance_type)
-    for _ in range(rounds if len(centroids) else 0):
-        previous, centroids = centroids, plan.moved(blocks, centroids)
-        if np.array_equal(previous, centroids):
-            break
-    ids = numbered.map(lambda tile: (tile[1], tile[0].ids))
-    assigned = plan.nearest(blocks, centroids).join(ids, plan.n_tasks).values().map(_member_lists)
-    lists = vectors.sparkSession.createDataFrame(assigned, "ids array<bigint>, labels array<int>, sums array<bigint>")
-    members, _ = spill(lists.selectExpr("inline(arrays_zip(ids, labels, sums)) AS (vec_id, cluster, distance)"))
+    centroids = _integers(plan.quantised(starts), plan.distance_type)
+
+    # Small input partitions are joined, since every round pays for each tile.
+    blocks = plan.store_blocks(usable.coalesce(max(n_vectors // plan.tile_rows, spark.sparkContext.defaultParallelism)))
+    placed = blocks.drop("ids").repartition(*_BLOCK).sortWithinPartitions(*_BLOCK).persist(StorageLevel.DISK_ONLY)
+    try:
+        for _ in range(rounds if n_vectors else 0):
+            previous, centroids = centroids, plan.moved(placed, plan.nearest(blocks, centroids), centroids)
+            if np.array_equal(previous, centroids):
+                break
+    finally:
+        placed.unpersist()
+    assigned = plan.nearest(blocks, centroids).map(_member_lists)
+    lists = spark.createDataFrame(assigned, "tile bigint, labels array<int>, sums array<bigint>", verifySchema=False)
+    named = lists.join(blocks.where("shard = 0").select("tile", "ids"), "tile")
+    members, _ = spill(named.selectExpr("inline(arrays_zip(ids, labels, sums)) AS (vec_id, cluster, distance)"))
     return Clustering(centroids, members)
 
 
@@ -105,102 +102,117 @@ def with_cluster_summaries(clustering: Clustering) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Plan:
-    """How the vectors are cut, and the narrowest integer types that keep components, distances and sums exact.
+    """How the vectors are cut, and the narrowest types that keep components, distances and sums exact.
 
-    A block's key is `tile * n_shards + shard`. The tasks are a multiple of the shards, so each gets a single shard.
+    Components beyond 64 bits are stored as doubles, computed with as Python's integers, and summed in 64-bit limbs.
     """
 
     dimensions: int
+    scale: int
     n_shards: int
-    n_tasks: int
+    tile_rows: int
     component_type: np.dtype
     distance_type: np.dtype
     sum_type: np.dtype
+    n_limbs: int
 
     @classmethod
-    def of(
-        cls, dimensions: int, shard_dimensions: int, parallelism: int, n_tiles: int, n_vectors: int, largest: float
-    ) -> "_Plan":
-        n_shards, bound = math.ceil(dimensions / shard_dimensions), int(largest) + 1
-        tasks_per_shard = max(n_tiles // _BLOCKS_PER_TASK + 1, min(n_tiles, parallelism // n_shards))
-        limits = (bound, dimensions * (2 * bound) ** 2, n_vectors * bound)
-        return cls(dimensions, n_shards, n_shards * tasks_per_shard, *(np.min_scalar_type(-n - 1) for n in limits))
-
-    def split_tile(self, numbered: tuple) -> Iterator[tuple[int, np.ndarray]]:
-        tile, number = numbered
-        components = _integers(np.frombuffer(tile.components).reshape(-1, self.dimensions), self.component_type)
-        return enumerate(map(np.ascontiguousarray, self._slices(components)), number * self.n_shards)
-
-    def nearest(self, blocks: RDD, centroids: np.ndarray) -> RDD:
+    def of(cls, dimensions: int, scale: int, shard_dimensions: int, tile_rows: int, largest: float) -> "_Plan":
+        bound = int(largest) + 1
+        limits = (bound, dimensions * (2 * bound) ** 2, tile_rows * bound)
+        stored, *types = (np.min_scalar_type(-limit - 1) for limit in limits)
+        shape = (dimensions, scale, math.ceil(dimensions / shard_dimensions), tile_rows)
+        return cls(*shape, np.dtype(float) if stored.hasobject else stored, *types, math.ceil(bound.bit_length() / 64))
+
+    def quantised(self, embeddings: pa.Array) -> np.ndarray:
+        components = embeddings.flatten().to_numpy().astype(np.float64).reshape(-1, self.dimensions)
+        return np.floor(components * self.scale).astype(self.component_type)
+
+    def store_blocks(self, vectors: DataFrame) -> DataFrame:
+        """Write the blocks to the shared folder, each shard in files of its own. The first shard has the `ids`."""
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            size, names = self.tile_rows, [*_BLOCK, "block", "ids"]
+            tiles = (batch.slice(first, size) for batch in batches for first in range(0, len(batch), size))
+            for number, tile in enumerate(tiles, TaskContext.get().partitionId() << 32):
+                parts = [part.tobytes() for part in self._slices(self.quantised(tile["embedding"]))]
+                ids = list_array(tile["vec_id"], np.array([0, *[len(tile)] * self.n_shards]))
+                yield pa.record_batch([[number] * self.n_shards, np.arange(self.n_shards), parts, ids], names)
+
+        blocks = vectors.mapInArrow(cut, "tile bigint, shard bigint, block binary, ids array<bigint>")
+        folder = fresh_folder(vectors.sparkSession, "blocks")
+        blocks.write.parquet(folder, partitionBy="shard")
+        return vectors.sparkSession.read.schema(blocks.schema).parquet(folder)
+
+    def nearest(self, blocks: DataFrame, centroids: np.ndarray) -> RDD:
         """For each tile, its vectors' nearest centroids and their squared distances to them."""
-        slices = self._slices(centroids)
+        slices, label_type = self._slices(centroids), np.min_scalar_type(len(centroids))
 
-        def partial_distances(keyed: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-            (tile, shard), block = divmod(keyed[0], self.n_shards), keyed[1].astype(self.distance_type)
-            own = slices[shard]
+        def partial_distances(row: tuple[int, int, bytes]) -> tuple[int, np.ndarray]:
+            tile, shard, stored = row
+            block, own = self._matrix(stored, slices[shard], self.distance_type), slices[shard]
             lengths = [np.square(part).sum(axis=1, dtype=self.distance_type) for part in (block, own)]
             return tile, lengths[0][:, None] + lengths[1] - 2 * (block @ own.T)
 
-        distances = blocks.map(partial_distances).reduceByKey(add, self.n_tasks)
-        label_type = np.min_scalar_type(len(centroids))
+        distances = blocks.select(*_BLOCK, "block").rdd.map(partial_distances).reduceByKey(add)
         return distances.mapValues(lambda sums: (sums.argmin(axis=1).astype(label_type), sums.min(axis=1)))
 
-    def moved(self, blocks: RDD, centroids: np.ndarray) -> np.ndarray:
-        """The centroids after one round. The labels travel to the blocks, which stay where they are."""
-        slices = self._slices(centroids)
-
-        def to_shards(keyed: tuple[int, tuple]) -> Iterator[tuple[int, np.ndarray]]:
-            return enumerate([keyed[1][0]] * self.n_shards, keyed[0] * self.n_shards)
-
-        def member_sums(keyed: tuple[int, tuple]) -> tuple[int, np.ndarray]:
-            """A row per cluster: the sums of its members' columns, and then their number."""
-            key, (block, labels) = keyed
-            sums = np.zeros((len(centroids), block.shape[1] + 1), self.sum_type)
-            np.add.at(sums, labels, np.hstack((block, np.ones_like(block[:, :1]))).astype(self.sum_type))
-            return key % self.n_shards, sums
-
-        def new_slice(keyed: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-            shard, sums, sizes = keyed[0], keyed[1][:, :-1], keyed[1][:, -1:]
-            return shard, np.where(sizes > 0, sums // np.maximum(sizes, 1), slices[shard]).astype(self.distance_type)
-
-        labels = self.nearest(blocks, centroids).flatMap(to_shards).partitionBy(self.n_tasks)
-        sums = blocks.join(labels, self.n_tasks).map(member_sums).reduceByKey(add, self.n_shards)
-        updated = sums.map(new_slice).collectAsMap()
-        return np.hstack([updated[shard] for shard in range(self.n_shards)])
+    def moved(self, placed: DataFrame, nearest: RDD, centroids: np.ndarray) -> np.ndarray:
+        """The centroids after one round. The labels travel to the `placed` blocks, which stay where they are."""
+        slices, label_type = self._slices(centroids), np.min_scalar_type(len(centroids))
+        cell = ["shard", "limb", "cluster", "column"]
+
+        def member_sums(stored: pa.Table, sent: pa.Table) -> pa.Table:
+            shard, labels = stored["shard"][0].as_py(), np.frombuffer(sent["labels"][0].as_py(), label_type)
+            clusters, places, sizes = np.unique(labels.astype(np.int64), return_inverse=True, return_counts=True)
+            sums = np.zeros((len(clusters), slices[shard].shape[1]), self.sum_type)
+            np.add.at(sums, places, self._matrix(stored["block"][0].as_py(), slices[shard], self.sum_type))
+            limbs = [sums >> 64 * limb for limb in range(self.n_limbs)]
+            totals = np.array([*(limb % (1 << 64) for limb in limbs[:-1]), limbs[-1]])
+            limb, row, column = np.indices(totals.shape).reshape(3, -1)
+            measures = [sizes[row], pa.array(totals.ravel().tolist(), pa.decimal128(38))]
+            return pa.table([[shard] * len(row), limb, clusters[row], column, *measures], [*cell, "size", "total"])
+
+        def new_slice(summed: pa.Table) -> pa.Table:
+            shards, limbs, clusters, columns, sizes, totals = summed.to_pydict().values()
+            sums, own = np.zeros(slices[shards[0]].shape, object), slices[shards[0]].copy()
+            for cluster, column, limb, total in zip(clusters, columns, limbs, totals):
+                sums[cluster, column] += int(total) << 64 * limb
+            own[clusters, columns] = sums[clusters, columns] // sizes
+            return pa.table({"shard": shards[:1], "slice": [json.dumps(own.tolist())]})
+
+        sent = placed.sparkSession.createDataFrame(
+            nearest.flatMap(lambda tile: [(tile[0], shard, tile[1][0].tobytes()) for shard in range(self.n_shards)]),
+            "tile bigint, shard bigint, labels binary",
+        )
+        schema = f"{', '.join(f'{name} bigint' for name in cell)}, size bigint, total decimal(38, 0)"
+        sums = placed.groupBy(*_BLOCK).cogroup(sent.groupBy(*_BLOCK)).applyInArrow(member_sums, schema)
+        by_shard = sums.groupBy(*cell).sum("size", "total").groupBy("shard")
+        updated = sorted(by_shard.applyInArrow(new_slice, "shard bigint, slice string").collect())
+        return np.hstack([np.array(json.loads(own), self.distance_type) for _, own in updated])
 
     def _slices(self, matrix: np.ndarray) -> list[np.ndarray]:
         return np.array_split(matrix, self.n_shards, axis=1)
 
-
-def _usable(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
-    """Spark orders NaN above infinity, so the largest magnitude reveals it too."""
-    largest = F.greatest(F.array_max("embedding").cast("double"), -F.array_min("embedding").cast("double"))
-    whole = (F.array_size("embedding") == dimensions) & (F.array_size(F.array_compact("embedding")) == dimensions)
-    return vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(whole & (largest * scale < math.inf))
-
-
-def _quantised(embeddings: pa.Array, dimensions: int, scale: int) -> np.ndarray:
-    return np.floor(embeddings.flatten().to_numpy().astype(np.float64).reshape(-1, dimensions) * scale)
+    def _matrix(self, block: bytes, own_slice: np.ndarray, dtype: np.dtype) -> np.ndarray:
+        return _integers(np.frombuffer(block, self.component_type).reshape(-1, own_slice.shape[1]), dtype)
 
 
 def _integers(whole_numbers: np.ndarray, dtype: np.dtype) -> np.ndarray:
     return np.frompyfunc(int, 1, 1)(whole_numbers) if dtype.hasobject else whole_numbers.astype(dtype)
 
 
-def _cut_tiles(
-    batches: Iterator[pa.RecordBatch], dimensions: int, scale: int, tile_rows: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), tile_rows):
-            tile = batch[first : first + tile_rows]
-            values = _quantised(tile["embedding"], dimensions, scale)
-            ids = list_array(tile["vec_id"], np.array([0, len(tile)]))
-            yield pa.record_batch({"ids": ids, "components": [values.tobytes()], "largest": [np.abs(values).max()]})
+def _usable(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
+    """Spark orders NaN above infinity, so the `largest` scaled magnitude reveals it too."""
+    largest = F.greatest(F.array_max("embedding").cast("double"), -F.array_min("embedding").cast("double")) * scale
+    whole = (F.array_size("embedding") == dimensions) & (F.array_size(F.array_compact("embedding")) == dimensions)
+    measured = vectors.select(F.col("vec_id").cast("bigint"), "embedding", largest.alias("largest"))
+    return measured.where(whole & (F.col("largest") < math.inf))
 
 
-def _member_lists(tile: tuple) -> tuple[list, list, list]:
-    (labels, distances), ids = tile
-    return ids, labels.tolist(), list(map(_bigint, distances.tolist()))
+def _member_lists(tile: tuple) -> tuple[int, list, list]:
+    number, (labels, distances) = tile
+    return number, labels.tolist(), list(map(_bigint, distances.tolist()))
 
 
 def _bigint(value: int) -> int | None:
