@@ -1,36 +1,33 @@
 """Exact trigram search and similarity joins.
 
-The join never compares all pairs. It follows the prefix filter (Chaudhuri et al., ICDE 2006) with signatures of
-several trigrams (Wang et al., SIGMOD 2016) and a bitmap bound (Sandes et al., 2017). None of the three can lose a
-qualifying pair. Trigrams are compared by 53-bit hashes, far more than any alphabet's trigrams need to stay apart.
+The join never compares all pairs. Spark deals the names into buckets by the prefix filter (Chaudhuri et al., ICDE 2006),
+`name_buckets` splits the crowded ones by further trigrams, and a bitmap bound (Sandes et al., 2017) thins the pairs
+that are left. None of the three can lose a qualifying pair. Trigrams are compared by 55-bit hashes, far more than any
+alphabet's trigrams need to stay apart.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import name_words, set_similarity, trigrams
-from civiclake.operators.joins import join_in_tiles, join_nulls_equal, union_all
+from civiclake.operators.joins import lookup, union_all
 from civiclake.operators.latest import top_per_key
-from civiclake.scratch import materialize, materialize_counted
-
-# Trigrams fall into three classes, by the vowels among their first two letters. Overlapping trigrams, which mostly
-# occur together and so make a weak signature, then almost never share a class.
-CLASSES = 3
-_CLASS_OF_TRIGRAM = "pmod(int(contains('aeiou', substr(t, 1, 1))) - int(contains('aeiou', substr(t, 2, 1))), 3)"
-# Wider signatures are more numerous but far more selective, so every name takes the widest that its size allows. For
-# each width above 1: the most trigrams that a name may have before it would get too many signatures.
-MOST_TRIGRAMS = {3: 56, 2: 128}
+from civiclake.operators.name_buckets import SLACK, candidate_pairs
+from civiclake.scratch import materialize, materialize_counted, spill
+
 # Trigram frequencies are counted in this many hash slots, so the table that every task gets has a fixed size.
 FREQUENCY_SLOTS = 1 << 14
 NAMES_PER_TASK = 100_000
-# The similarity at which the search for a name's best partner starts.
-CLOSE = 0.6
-# Keeps floating-point error in a bound on the side of admitting a candidate.
-SLACK = 1e-9
+# A bucket with more names of one side than this is cut into tiles, which bounds what a task holds.
+TILE_NAMES = 100_000
+# The similarities at which a name's best partner is sought, before the caller's own threshold is tried.
+RUNGS = (0.75, 0.5)
 
 
 def search(rows: DataFrame, name: str, terms: Sequence[str], threshold: float, limit: int, key: str) -> DataFrame:
@@ -50,42 +47,56 @@ def search(rows: DataFrame, name: str, terms: Sequence[str], threshold: float, l
     return top_per_key(scored, ["busca"], f"similaridade DESC, {key}", limit, "posicao")
 
 
-def similar_words(left: DataFrame, right: DataFrame | None, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
+def similar_words(
+    left: DataFrame,
+    right: DataFrame | None,
+    threshold: float,
+    scope: Sequence[str] = (),
+    comparisons: Accumulator | None = None,
+) -> DataFrame:
     """Find every pair of distinct `words` values (see `name_words`) with at least `threshold` similarity.
 
     Returns the `scope` columns, on which both sides must agree (nulls equal), the left `words`, the right
     `other_words` and `similaridade`. Without `right`, each pair of different left values is given once. Equal
-    values are merged first, so a name that fills a third of a table costs as much as any other.
+    values are merged first, so a name that fills a third of a table costs as much as any other. `comparisons` is
+    told how many pairs were looked at, even if only by their sketches.
     """
     index = _Index.of([left] if right is None else [left, right], scope)
-    if right is None:
-        return index.pairs(index.side(0), index.side(0), threshold, "a.id < b.id")
-    return index.pairs(index.side(0), index.side(1), threshold)
+    probing = index.side(0).withColumn("floor", F.lit(float(threshold)))
+    pairs = index.pairs(probing, index.side(int(right is not None)), threshold, comparisons=comparisons)
+    once = pairs.where("id < other_id") if right is None else pairs
+    return once.where(F.col("similaridade") >= threshold).drop("id", "other_id")
 
 
 def closest_words(left: DataFrame, right: DataFrame, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
     """Like `similar_words`, but keep only each left value's most similar partners, ties included.
 
-    A low threshold prunes little, so it is tried only for the values that have no close partner.
+    A low threshold prunes little. So the search climbs down `RUNGS`, with only the values that have no partner so far
+    up. And each value's own threshold rises to the best partner that has turned up for it, even by a near miss.
     """
-    index = _Index.of([left, right], scope)
-    pairs = index.pairs(index.side(0), index.side(1), max(threshold, CLOSE))
-    if threshold < CLOSE:
-        pairs = materialize(pairs)
-        unmatched = join_nulls_equal(index.side(0), pairs, [*scope, "words"], "left_anti")
-        pairs = pairs.union(index.pairs(unmatched, index.side(1), threshold))
-    return top_per_key(pairs, [*scope, "words"], "similaridade DESC", 1, "_rank", keep_ties=True).drop("_rank")
+    index, found = _Index.of([left, right], scope), []
+    probing = index.side(0).withColumn("best", F.lit(0.0))
+    for rung in (*(rung for rung in RUNGS if rung > threshold), threshold):
+        asking = probing.withColumn("floor", F.greatest("best", F.lit(rung)))
+        found.append(spill(index.pairs(asking, index.side(1), rung, near_misses=rung > threshold))[0])
+        raised = lookup(probing, found[-1].groupBy("id").agg(F.max("similaridade").alias("seen")), ["id"])
+        probing = raised.withColumn("best", F.greatest("best", "seen")).drop("seen").where(F.col("best") < rung)
+    pairs = union_all(found).where(F.col("similaridade") >= threshold)
+    best = top_per_key(pairs, ["id"], "similaridade DESC", 1, "_rank", keep_ties=True)
+    return best.distinct().drop("id", "other_id", "_rank")
 
 
 @dataclass(frozen=True)
 class _Index:
     """Distinct names, each with an `id`, a 128-bit sketch and its trigrams as `tokens`, sorted rarest first.
 
-    A token holds, from its highest bits down, how common the trigram is, its hash and its class.
+    A token holds, from its highest bits down, how common the trigram is and its hash.
     """
 
     names: DataFrame
     scope: Sequence[str]
+    count: int
+    tasks: int
 
     @classmethod
     def of(cls, sides: Sequence[DataFrame], scope: Sequence[str]) -> "_Index":
@@ -101,7 +112,7 @@ class _Index:
         frequencies = dict(names.selectExpr("explode_outer(trigrams) AS t").groupBy(F.expr(slot)).count().collect())
         levels = [round(5 * math.log2(frequencies.get(number, 1))) for number in range(FREQUENCY_SLOTS)]
         level = f"from_json('{levels}', 'array<bigint>')[{slot}]"
-        token = f"shiftleft({level}, 55) | shiftleft(shiftrightunsigned(xxhash64(t), 11), 2) | {_CLASS_OF_TRIGRAM}"
+        token = f"shiftleft({level}, 55) | shiftrightunsigned(xxhash64(t), 9)"
         sketch = "aggregate(tokens, 0L, (bits, t) -> bits | if(t & 256 = {}, shiftleft(1L, int(t div 4 % 64)), 0))"
         described = names.withColumn("tokens", F.expr(f"sort_array(transform(trigrams, t -> {token}))")).selectExpr(
             "monotonically_increasing_id() AS id",
@@ -113,70 +124,57 @@ class _Index:
             f"{sketch.format(0)} AS low_bits",
             f"{sketch.format(256)} AS high_bits",
         )
-        return cls(materialize(described), scope)
+        return cls(materialize(described), scope, count, tasks)
 
     def side(self, number: int) -> DataFrame:
         """The names that came from one of the indexed frames."""
         return self.names.where(f"sides & {1 << number} != 0")
 
-    def pairs(self, probing: DataFrame, offered: DataFrame, threshold: float, condition: str = "true") -> DataFrame:
-        """Join two parts of the index on their signatures, then score the few pairs that pass the bounds."""
+    def pairs(
+        self,
+        probing: DataFrame,
+        offered: DataFrame,
+        threshold: float,
+        near_misses: bool = False,
+        comparisons: Accumulator | None = None,
+    ) -> DataFrame:
+        """Scored pairs, among them all that reach their probing name's `floor`, which is `threshold` or more."""
         if not 0 < threshold <= 1:
             raise ValueError("The similarity threshold must be above 0 and at most 1")
-        probes = self._signatures(probing, threshold, reach=1)
-        offers = self._signatures(offered, threshold, reach=threshold - SLACK)
-        sizes = "(a.size + b.size)"
-        needed = f"{threshold / (1 + threshold) - SLACK}D * {sizes}"
-        differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
-        plausible = f"least(a.room, b.room) >= {needed} AND {sizes} - ({differing}) >= 2 * {needed}"
-        candidates = (
-            join_in_tiles(probes, offers, "signature", f"{condition} AND {plausible}")
-            .selectExpr("a.id AS id", "b.id AS other_id")
-            .distinct()
-        )
+        members = self._members(probing, 0).union(self._members(offered.withColumn("floor", F.lit(threshold)), 1))
+        compare = partial(candidate_pairs, near_misses=near_misses, comparisons=comparisons)
+        buckets = self._tiled(members).repartition(self.tasks, "bucket").sortWithinPartitions("bucket")
+        candidates = buckets.mapInArrow(compare, "id bigint, other_id bigint").distinct()
 
-        described = ["id", "words", "tokens", *self.scope]
+        described, similarity = ["id", "words", "tokens", *self.scope], set_similarity("tokens", "other_tokens")
         return (
-            candidates.join(probing.select(*described), "id")
+            candidates.join(self.names.select(*described), "id")
             .join(offered.selectExpr(*(f"{column} AS other_{column}" for column in described)), "other_id")
             .where(" AND ".join(["true", *(f"{column} <=> other_{column}" for column in self.scope)]))
-            .select(*self.scope, "words", "other_words", set_similarity("tokens", "other_tokens").alias("similaridade"))
-            .where(F.col("similaridade") >= threshold)
+            .select("id", "other_id", *self.scope, "words", "other_words", similarity.alias("similaridade"))
+        )
+
+    def _members(self, names: DataFrame, side: int) -> DataFrame:
+        """A name joins the bucket of every token that may be the first it shares with a partner, with the `rest`."""
+        place = [f"to_json(struct({', '.join(self.scope)}))"] if self.scope else []
+        rarest = f"slice(tokens, 1, size - int(ceil(size * (floor - {SLACK}D))) + 1)"
+        return names.selectExpr("*", f"posexplode({rarest}) AS (at, token)").selectExpr(
+            f"xxhash64({', '.join([*place, 'token'])}) AS bucket",
+            f"{side} AS side",
+            *("id", "size", "floor", "low_bits", "high_bits"),
+            "slice(tokens, at + 2, size) AS rest",
         )
 
-    def _signatures(self, names: DataFrame, threshold: float, reach: float) -> DataFrame:
-        """Give each name signatures of which it shares at least one with every name similar enough to it.
-
-        A pair of names is found at the widest signature that the probing one's size allows. So each name signs at
-        every width used by a probe of between `reach` and 1 / `reach` times its own size.
-        """
-        smallest, largest = f"ceil(size * {reach}D)", f"floor(size / {reach}D)"
-        widths, unserved = [], "true"
-        for width, longest in MOST_TRIGRAMS.items():
-            shortest = math.floor(CLASSES * (width - 1) / threshold + SLACK) + 1
-            some_probe_fits = f"greatest({smallest}, {shortest}) <= least({largest}, {longest})"
-            widths.append(f"if({unserved} AND {some_probe_fits}, {width}, 0)")
-            unserved += f" AND ({smallest} < {shortest} OR {largest} > {longest})"
-        listed = F.expr(f"array_remove(array({', '.join(widths)}, if({unserved}, 1, 0)), 0)")
-        return self._sign(names.withColumn("width", F.explode(listed)), threshold)
-
-    def _sign(self, names: DataFrame, threshold: float) -> DataFrame:
-        """Sign with every `width` tokens of one class among a name's rarest.
-
-        Of the first `CLASSES * (width - 1) + 1` tokens that two names share, `width` are of one class. `room` is the
-        most tokens that the two can share if this signature is their first in common.
-        """
-        extra = f"{CLASSES} * (width - 1)"
-        unshared = f"size - int(ceil(size * {threshold - SLACK}D))"
-        carried = ("id", "size", "low_bits", "high_bits")
-        place = f"xxhash64(to_json(struct({', '.join(self.scope)})))" if self.scope else "0L"
-        picked = names.selectExpr(
-            *carried, "width", f"{place} AS place", f"slice(tokens, 1, {unshared} + {extra} + 1) AS rarest"
+    def _tiled(self, members: DataFrame) -> DataFrame:
+        """Cut each side of a very large bucket into parts, and let every two parts meet in a bucket of their own."""
+        if self.count <= TILE_NAMES:
+            return members
+        parts = F.array(*(F.ceil(F.count_if(F.col("side") == side) / TILE_NAMES) for side in (0, 1)))
+        large, _ = spill(members.groupBy("bucket").agg(parts.alias("parts")).where(F.array_max("parts") > 1))
+        met = members.join(large, "bucket", "left").selectExpr(
+            "*",
+            "pmod(hash(id), coalesce(parts[side], 1)) AS own",
+            "explode(sequence(0, greatest(parts[1 - side], 1) - 1)) AS other",
         )
-        picked = picked.selectExpr("*", "posexplode(rarest) AS (at0, token0)")
-        widest = max(MOST_TRIGRAMS)
-        for n in range(1, widest):
-            rarer = f"posexplode(if(width > {n}, slice(rarest, 1, at{n - 1}), array(token0))) AS (at{n}, token{n})"
-            picked = picked.selectExpr("*", rarer).where(f"token{n} % 4 = token0 % 4")
-        signature = f"xxhash64(place, {', '.join(f'token{n}' for n in range(widest))})"
-        return picked.selectExpr(*carried, f"{signature} AS signature", f"least(size, size - at0 + {extra}) AS room")
+        tile = "xxhash64(bucket, if(side = 0, array(own, other), array(other, own)))"
+        return met.withColumn("bucket", F.expr(tile)).select(*members.columns)

@@ -49,6 +49,31 @@ def test_self_join_gives_each_pair_once(spark, spread, threshold):
     assert ordered == scores(combinations(names, 2), threshold)
 
 
+@pytest.mark.parametrize("threshold", [0.35, 0.6])
+def test_crowded_buckets_are_split_and_tiled_without_losing_a_pair(spark, monkeypatch, threshold):
+    chance = random.Random(8)
+    # Made-up names from few words of few letters, so that every trigram is common.
+    vocabulary = ["".join(chance.choices("abeno", k=chance.randint(1, 6))) for _ in range(60)]
+    left, right = ({" ".join(sorted(chance.sample(vocabulary, chance.randint(1, 4)))) for _ in range(700)} for _ in "ab")
+    sides = frame(spark, "words string", zip(left)), frame(spark, "words string", zip(right))
+    monkeypatch.setattr("civiclake.operators.similarity.TILE_NAMES", 50)
+    monkeypatch.setattr("civiclake.operators.name_buckets.PAIRS_PER_MEMBER", 0.5)
+    monkeypatch.setattr("civiclake.operators.name_buckets._AT_ONCE", 2000)
+    assert tuples(similar_words(*sides, threshold)) == scores(product(left, right), threshold)
+
+
+def test_ten_times_the_names_need_at_most_fifteen_times_the_comparisons(spark, data_dir, large_dir):
+    def comparisons(folder):
+        tables, counter = Inputs(spark, folder), spark.sparkContext.accumulator(0)
+        authors = tables["emendas"].select("nome_autor").distinct().select(name_words("nome_autor").alias("words"))
+        people = tables["pessoas"].select(name_words("nome_completo").alias("words"))
+        assert similar_words(authors, people, 0.6, comparisons=counter).count() > 0
+        return counter.value
+
+    few, many = comparisons(data_dir), comparisons(large_dir)
+    assert 0 < few < many < 15 * few
+
+
 def test_minhash_finds_nearly_all_pairs_and_no_others(spark):
     names = sorted({name for seed in range(6) for name in invented_names(seed)})
     found = nearly_equal_words(frame(spark, "words string", zip([*names, *names, None])), 0.8)
