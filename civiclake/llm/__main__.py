@@ -30,7 +30,7 @@ JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(
         prog="civiclake.llm",
-        epilog="\n".join(f"{name}: {inspect.getdoc(job)}" for name, job in JOBS.items()),
+        epilog="\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")

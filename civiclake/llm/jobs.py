@@ -9,18 +9,20 @@ from civiclake.llm.boilerplate import drop_boilerplate_lines
 from civiclake.llm.chat import format_conversations, text_parts
 from civiclake.llm.clustering import cluster_vectors, with_cluster_summaries
 from civiclake.llm.contamination import find_contamination
-from civiclake.llm.documents import text_bytes
+from civiclake.llm.documents import KEY, text_bytes
 from civiclake.llm.encoders import tokenizer_path
 from civiclake.llm.lexical import build_lexical_index, rank_documents
 from civiclake.llm.licenses import scan_licenses
 from civiclake.llm.near_duplicates import mark_near_duplicates
 from civiclake.llm.neighbours import build_index, search
 from civiclake.llm.ordinal import OrdinalModel
+from civiclake.llm.passages import sharing_passages
 from civiclake.llm.pieces import decode_pieces, encode_pieces
 from civiclake.llm.quality import grade_documents, train_grader
 from civiclake.llm.repeats import remove_repeated_spans
 from civiclake.llm.token_counts import count_tokens
 from civiclake.llm.toxicity import score_toxicity, train_toxicity
+from civiclake.operators.joins import join_nulls_equal
 
 COUNTING_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -48,16 +50,22 @@ def labelled_grader(spark: SparkSession, data_dir: str) -> OrdinalModel:
     return train_grader(read_table(spark, data_dir, "documents"), ratings, default_grade=CLEAN)
 
 
-def repeated_spans(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """Whether and how much of each document lies in long repeated strings, and a checksum of what is left."""
-    return remove_repeated_spans(read_table(spark, data_dir, "documents"), min_bytes).selectExpr(
+def repeated_spans(spark: SparkSession, data_dir: str, min_bytes: int = 400, min_words: int = 51) -> DataFrame:
+    """How much of each document lies in long repeated strings, and a checksum of what is left.
+
+    Short words can make a long passage of fewer than `min_bytes`. It stays, but `has_duplicate_passage` reports it too.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    digests = remove_repeated_spans(documents, min_bytes).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
-        "n_removed > 0 AS has_repeats",
+        "xxhash64(text) AS text_hash",
     )
+    sharing = sharing_passages(documents, min_words).withColumn("has_duplicate_passage", F.lit(True))
+    return join_nulls_equal(digests, sharing, KEY, "left").fillna(False).drop("text_hash")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
