@@ -1,8 +1,8 @@
 """Find the documents that share a passage of many words with another, however few bytes it has.
 
 As in `repeats`, a window's *anchor* is its least q-gram, here of words, and windows with one anchor form a *segment*.
-Most segments have an anchor that no other document has. Of the others, most occur whole in another document, which
-settles theirs. Only around the anchors that are then left are windows compared one by one, by 64-bit hashes.
+Sorting the segments shows that most have an anchor of their own, and that most others occur whole in another document,
+which settles theirs. Only around the anchors that are then left are windows compared one by one, by 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +19,6 @@ from civiclake.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, text_b
 from civiclake.operators.joins import join_nulls_equal
 from civiclake.scratch import spill
 
-_ANCHOR_WORDS = 6
 _SPANS = f"{KEY_SCHEMA}, anchor bigint, content bigint"
 
 
@@ -31,24 +30,32 @@ def sharing_passages(documents: DataFrame, min_words: int = 51) -> DataFrame:
     and an empty table gives no rows.
     """
     segments, _ = spill(keyed_texts(documents).mapInArrow(partial(_spans, width=min_words, whole=True), _SPANS))
-    shared, _ = spill(_repeated(segments, "anchor"))
-    settled, _ = spill(_holders_of_equal(shared))
-    open_anchors = join_nulls_equal(shared, settled, KEY, "left_anti").select("anchor").distinct()
-    suspects = join_nulls_equal(shared, open_anchors, ["anchor"], "left_semi")
+    # Ranges of this order cut a hot anchor between tasks.
+    in_order = segments.orderBy("anchor", "content", *KEY)
+    shared, _ = spill(in_order.mapInArrow(_with_company, f"{_SPANS}, settled boolean"))
+    settled, _ = spill(shared.where("settled").select(*KEY).distinct())
+    unsettled = shared.where("NOT settled")
+    open_anchors, _ = spill(join_nulls_equal(unsettled, settled, KEY, "left_anti").select("anchor").distinct())
+    # Of equal segments that are settled already, one can stand for all.
+    copies = shared.where("settled").join(open_anchors, "anchor").dropDuplicates(["anchor", "content"])
+    suspects = unsettled.join(open_anchors, "anchor").union(copies)
     wanted, _ = spill(suspects.groupBy(*KEY).agg(F.collect_set("anchor").alias("wanted")))
     texts = attach(documents.select("doc_id", "text"), wanted, "inner").select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text_bytes().alias("text"), "wanted"
     )
-    windows, _ = spill(texts.mapInArrow(partial(_spans, width=min_words, whole=False), _SPANS))
-    return settled.union(_holders_of_equal(windows)).distinct()
+    windows, _ = spill(texts.mapInArrow(partial(_spans, width=min_words, whole=False), _SPANS).distinct())
+    repeated = windows.groupBy("content").count().where("count > 1")
+    return settled.union(join_nulls_equal(windows, repeated, ["content"], "left_semi").select(*KEY)).distinct()
 
 
-def _repeated(spans: DataFrame, column: str) -> DataFrame:
-    return join_nulls_equal(spans, spans.groupBy(column).count().where("count > 1").drop("count"), [column], "left_semi")
-
-
-def _holders_of_equal(spans: DataFrame) -> DataFrame:
-    return _repeated(spans.select(*KEY, "content").distinct(), "content").select(*KEY).distinct()
+def _with_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted segments whose anchor repeats, or may do so in the next batch, and whether they are `settled`."""
+    for batch in batches:
+        anchors, contents, *owners = (batch[name].fill_null(0).to_numpy() for name in ("anchor", "content", *KEY))
+        run, equals = (np.cumsum(opens_run(*columns)) - 1 for columns in ([anchors], [anchors, contents]))
+        settled = np.bincount(equals, opens_run(equals, *owners))[equals] > 1
+        wanted = (np.bincount(run)[run] > 1) | (run == 0) | (run == run[-1])
+        yield batch.append_column("settled", pa.array(settled)).filter(wanted)
 
 
 def _spans(batches: Iterator[pa.RecordBatch], width: int, whole: bool) -> Iterator[pa.RecordBatch]:
@@ -59,7 +66,7 @@ def _spans(batches: Iterator[pa.RecordBatch], width: int, whole: bool) -> Iterat
         rows = np.repeat(np.arange(len(batch)), np.diff(edges[::2].searchsorted(offsets)))
         if len(rows) < width:
             continue
-        content, gram = _hasher(mix(hash_spans(data, edges[::2], edges[1::2]))), min(_ANCHOR_WORDS, width)
+        content, gram = _hasher(mix(hash_spans(data, edges[::2], edges[1::2]))), (width + 2) // 3
         anchors, covered = mix(content(slice(-gram), slice(gram, None))), 1
         while step := min(covered, width - gram + 1 - covered):
             anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
