@@ -73,8 +73,8 @@ def rank_documents(
 
     Queries are searched in blocks of about `block_terms` terms, so there may be any number, of any length. Neither
     that nor `short_list` changes the result. Only scores above 0 are listed, so a null or termless query, or an empty
-    index, gives no rows. Ties go to the smaller id, a null first. Rows that share a `query_id`, even a null one, are one
-    query made of their distinct texts. Other columns are ignored.
+    index, gives no rows. Ties go to the smaller id, a null first. Rows that share a `query_id`, even a null one, are
+    one query made of their distinct texts. Other columns are ignored.
     """
     terms, n_pairs = spill(_query_terms(queries))
     n_blocks = n_pairs // block_terms + 1
@@ -95,7 +95,8 @@ def rank_documents(
         .sortWithinPartitions("block", "segment", F.isnull("ids"))
         .mapInArrow(search, "query_id bigint, doc_id bigint, score bigint")
     )
-    return top_per_key(found, ["query_id"], "score DESC, doc_id", k, "rank").select("query_id", "rank", "doc_id", "score")
+    ranked = top_per_key(found, ["query_id"], "score DESC, doc_id", k, "rank")
+    return ranked.select("query_id", "rank", "doc_id", "score")
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:

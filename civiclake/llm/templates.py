@@ -11,8 +11,8 @@ from civiclake.llm.words import NUMBER, SYMBOL, WORD, Tokens, WordSplitter
 
 LITERAL, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT, PRONOUN_SLOT = range(5)
 
-# English words whose type depends neither on their case nor on their place. The literals often open a sentence or follow
-# a number, and are neither names nor units.
+# English words whose type depends neither on their case nor on their place. The literals often open a sentence or
+# follow a number, and are neither names nor units.
 _TYPED_WORDS = {
     NUMBER_SLOT: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
         sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand

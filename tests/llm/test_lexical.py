@@ -51,12 +51,13 @@ def test_ranking_equals_brute_force_however_the_work_is_cut(spark, spread, confi
     documents = list(zip(chance.sample(range(-700, 800), 1500), texts + texts[:1] * 500))
     queries = list(enumerate([texts[0], "w1", *(zipf_text(chance, chance.randint(1, 25)) for _ in range(25))]))
     index = build_lexical_index(frame(spark, DOCUMENTS, documents).repartition(2), segment_bytes)
-    assert tuples(rank_documents(index, frame(spark, QUERIES, queries), 7, **settings)) == ranking(documents, queries, 7)
+    found = rank_documents(index, frame(spark, QUERIES, queries), 7, **settings)
+    assert tuples(found) == ranking(documents, queries, 7)
 
 
 def test_terms_fold_only_ascii_and_long_texts_are_read_whole(spark):
-    texts = ["Café CAFÉ café", "cafÉ_2x—y\0z", "2X—Y", "日本語 𝔘", "filler " * 70_000 + "needle", "ab", "cd", "!?", "", None]
-    documents = list(enumerate(texts))
+    texts = ["Café CAFÉ café", "cafÉ_2x—y\0z", "2X—Y", "日本語 𝔘", "filler " * 70_000 + "needle"]
+    documents = list(enumerate([*texts, "ab", "cd", "!?", "", None]))
     queries = list(enumerate(["café", "CAFÉ cafÉ", "2x—y", "𝔘", "needle filler", "abcd", "...", "", None]))
     index = build_lexical_index(frame(spark, DOCUMENTS, documents).coalesce(1))
     assert (index.n_docs, index.n_terms) == (7, 70_012)
@@ -84,8 +85,8 @@ def test_a_long_list_is_mostly_skipped(monkeypatch):
     chance, probed = np.random.default_rng(2), Counter()
     everywhere = Cursor(np.arange(50_000), chance.integers(1, 100, 50_000), 1, 99)
     rare = [Cursor(np.sort(chance.choice(50_000, 200, replace=False)), np.full(200, 50), 20, 1000) for _ in range(5)]
-    skip_to = Cursor.skip_to
-    monkeypatch.setattr(Cursor, "skip_to", lambda own, docs: probed.update({own.bound: len(docs)}) or skip_to(own, docs))
+    skip = Cursor.skip_to
+    monkeypatch.setattr(Cursor, "skip_to", lambda own, docs: probed.update({own.bound: len(docs)}) or skip(own, docs))
     docs, scores = top_documents([everywhere, *rare], 50_000, np.zeros(10, np.int64), short_list=256)
 
     totals = everywhere.impacts + 1000 * np.bincount(np.concatenate([each.docs for each in rare]), minlength=50_000)
