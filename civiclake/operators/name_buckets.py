@@ -5,7 +5,7 @@ trigrams has, by the pigeonhole principle, a shared one among any m - n + 1 of t
 bucket for each of those, and signatures grow exactly where, and as far as, the data needs it. The trigrams are taken
 rarest first *within the bucket*: those of the word that its members have in common then come last, and are never used.
 
-This runs inside tasks. The module is pickled by value, so executors need numpy, pandas and pyarrow but not this package.
+This runs inside tasks. The module is pickled by value, so executors need its libraries but not this package.
 """
 
 import sys

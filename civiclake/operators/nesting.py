@@ -23,8 +23,8 @@ def nest_children(
 
     `hidden` columns take part in the order but are not listed. Every list is built before it is joined, so children
     never multiply each other, and rows without a parent are never gathered. All lists are built in one shuffle, but for
-    the parents that are measured to be hot. Their children are sorted in chunks by many tasks, and one task only strings
-    the chunks together. Still, a list lives in one output row: where it may not fit, use `paged_children`.
+    the parents that are measured to be hot. Their children are sorted in chunks by many tasks, and one task only
+    strings the chunks together. Still, a list lives in one row: where it may not fit, use `paged_children`.
     """
     stacked = union_all(child.select(key, _element(child, key).alias(name)) for name, child in children.items())
     crowded, n_crowded = spill(stacked.groupBy(key).count().where(F.col("count") > HOT_CHILDREN).dropna())

@@ -1,6 +1,6 @@
 """Exact trigram search and similarity joins.
 
-The join never compares all pairs. Spark deals the names into buckets by the prefix filter (Chaudhuri et al., ICDE 2006),
+The join never compares all pairs. Spark deals the names into buckets by the prefix filter (Chaudhuri et al., 2006),
 `name_buckets` splits the crowded ones by further trigrams, and a bitmap bound (Sandes et al., 2017) thins the pairs
 that are left. None of the three can lose a qualifying pair. Trigrams are compared by 55-bit hashes, far more than any
 alphabet's trigrams need to stay apart.

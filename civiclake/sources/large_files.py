@@ -115,7 +115,8 @@ class LargeFile:
             with byte_ranges.open_file(uri) as file:
                 return [function(file, *given) for given in share]
 
-        return self.spark.sparkContext.parallelize(arguments, self._n_tasks(len(arguments))).mapPartitions(apply).collect()
+        shares = self.spark.sparkContext.parallelize(arguments, self._n_tasks(len(arguments)))
+        return shares.mapPartitions(apply).collect()
 
     def _pages(self, pages: list[Page], blank: bytes = b"") -> DataFrame:
         """Rows of `pagina` (from 0), `conteudo` and `codificacao`."""
@@ -127,12 +128,14 @@ class LargeFile:
         def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with byte_ranges.open_file(uri) as file:
                 for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                    parts = (part if isinstance(part, bytes) else byte_ranges.read(file, *part) for part in pages[number])
+                    page = pages[number]
+                    parts = (part if isinstance(part, bytes) else byte_ranges.read(file, *part) for part in page)
                     content = b"".join(part if part.strip() else part + blank for part in parts)
                     yield pa.record_batch({"pagina": [number], "conteudo": [content]})
 
         numbers = self.spark.range(len(pages), numPartitions=self._n_tasks(len(pages)))
-        return numbers.mapInArrow(read_pages, "pagina bigint, conteudo binary").withColumn("codificacao", F.lit(self.encoding))
+        contents = numbers.mapInArrow(read_pages, "pagina bigint, conteudo binary")
+        return contents.withColumn("codificacao", F.lit(self.encoding))
 
 
 def as_one_file(records: DataFrame, position: str) -> DataFrame:
@@ -147,4 +150,5 @@ def as_one_file(records: DataFrame, position: str) -> DataFrame:
     numbers, sizes, _ = zip(*pages)
     offsets = records.sparkSession.createDataFrame(pa.table({"pagina": numbers, "antes": [0, *accumulate(sizes[:-1])]}))
     listed = stored.where(F.isnotnull(position) if any(sizes) else F.col("pagina") == 0)
-    return lookup(listed, offsets, ["pagina"]).withColumn(position, F.col(position) + F.col("antes")).drop(*offsets.columns)
+    renumbered = lookup(listed, offsets, ["pagina"]).withColumn(position, F.col(position) + F.col("antes"))
+    return renumbered.drop(*offsets.columns)

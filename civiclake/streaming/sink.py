@@ -1,7 +1,7 @@
 """Exactly-once delivery of micro-batches into a warehouse.
 
 A stream remembers what it must in Spark's state store, as aggregates in update mode: these combine a hot key's rows
-before they are shuffled. What it writes are plain tables, of which a batch rewrites only the partitions that it changes.
+before they are shuffled. It writes plain tables, of which a batch rewrites only the partitions that it changes.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,4 +1,4 @@
-"""A file cut into pages gives the records of the uncut file. All files, the broken ones too, are made up for the tests."""
+"""A file cut into pages gives the records of the uncut file. All files, even broken ones, are made up for the test."""
 
 import hashlib
 import json
@@ -77,7 +77,8 @@ def test_a_document_is_readable_in_pages_exactly_if_it_is_readable_whole(spark,
 
 
 def test_a_load_stores_quarantines_and_audits_and_a_reload_repeats_nothing(warehouse, written, tmp_path):
-    content = 'id_obra_externo;descricao;valor_total\r\n1;"ponte;\nde aço";1.000,5\r\n2;x\r\n3;y;muito'.encode("latin-1")
+    records = ["id_obra_externo;descricao;valor_total", '1;"ponte;\nde aço";1.000,5', "2;x", "3;y;muito"]
+    content = "\r\n".join(records).encode("latin-1")
     load_large_file(warehouse, {}, written(content, encoding="ISO-8859-1"), "obras", 2**40)
     options = ["--warehouse", warehouse.root, "--source-id", str(2**40), "--encoding", "ISO-8859-1"]
     assert main(["load", "obras", str(tmp_path / "um arquivo"), *options]) == 0

@@ -54,7 +54,8 @@ def test_crowded_buckets_are_split_and_tiled_without_losing_a_pair(spark, monkey
     chance = random.Random(8)
     # Made-up names from few words of few letters, so that every trigram is common.
     vocabulary = ["".join(chance.choices("abeno", k=chance.randint(1, 6))) for _ in range(60)]
-    left, right = ({" ".join(sorted(chance.sample(vocabulary, chance.randint(1, 4)))) for _ in range(700)} for _ in "ab")
+    names = [" ".join(sorted(chance.sample(vocabulary, chance.randint(1, 4)))) for _ in range(1400)]
+    left, right = set(names[:700]), set(names[700:])
     sides = frame(spark, "words string", zip(left)), frame(spark, "words string", zip(right))
     monkeypatch.setattr("civiclake.operators.similarity.TILE_NAMES", 50)
     monkeypatch.setattr("civiclake.operators.name_buckets.PAIRS_PER_MEMBER", 0.5)

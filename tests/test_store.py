@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from civiclake.loads.audit import RUN_LOG
 from civiclake.loads.runner import Written, quarantine_of, run_load
@@ -132,6 +133,25 @@ def test_a_load_reports_and_logs_its_counts(warehouse):
     assert tuples(warehouse[RUN_LOG].where("status = 'Parcial'"), "inicio", "fim") == [(report.inicio, report.fim)]
 
 
+def test_tasks_that_fail_midway_change_neither_rows_nor_counts(spark, warehouse):
+    def fail_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    rows = spark.range(50_000, numPartitions=2).selectExpr("id", "if(id % 10 = 0, 'nulo', NULL) AS motivo")
+    report, *_ = run_load(
+        warehouse,
+        "t",
+        extract=lambda: rows,
+        transform=lambda raw: raw.mapInArrow(fail_once, raw.schema),
+        load=lambda changes, accepted: Written(changes.append("t", accepted.mapInArrow(fail_once, accepted.schema))),
+    )
+    assert (report.registros_brutos, report.registros_inseridos, report.registros_erros) == (50_000, 45_000, 5000)
+    assert tuples(warehouse["t"], "count(*)", "count(DISTINCT id)") == [(45_000, 45_000)]
+
+
 def test_a_failed_load_is_logged_and_changes_nothing(spark, make_inputs, warehouse):
     def fail_after_writing(changes, rows):
         changes.replace("t", rows)

@@ -91,7 +91,7 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, deliver):
 
 @pytest.mark.parametrize("files_per_batch", [1, 3])
 def test_the_lowest_id_of_a_name_is_kept_for_any_file_order_and_batch_size(spark, tmp_path, files_per_batch):
-    feed = {"a [1]+%.parquet": [(3, "x"), (4, "y")], "b.parquet": [(2, "x"), (5, "z")], "c.parquet": [(1, "x"), (6, "y")]}
+    feed = {"a [1]+%": [(3, "x"), (4, "y")], "b": [(2, "x"), (5, "z")], "c": [(1, "x"), (6, "y")]}
     for age, (file_name, deliveries) in enumerate(feed.items()):
         rows = [{"id": key, "nome_arquivo": name, "conteudo": b"." * key} for key, name in deliveries]
         write_table(tmp_path / "arquivos.parquet" / file_name, "arquivos", rows)

@@ -112,7 +112,8 @@ def test_a_term_covers_its_first_day_but_not_its_last(spark, make_inputs):
 
 def test_totals_are_reconciled_with_corrected_parts(spark, make_inputs):
     results = (1, None, 30), (1, 1, 10), (1, 2, 20), (1, 2, 15), (2, None, 5), (2, 1, 5), (3, None, 9)
-    reports = (None, {"roubos": 5, "furtos": 4}), (1, {"roubos": 9}), (1, {"roubos": 2}), (2, {"roubos": 3, "furtos": 1})
+    reports = (None, {"roubos": 5, "furtos": 4}), (1, {"roubos": 9}), (1, {"roubos": 2})
+    reports += ((2, {"roubos": 3, "furtos": 1}),)
     folder = make_inputs(
         votacao=rows("id_parlamentar zona_eleitoral votos", *results, codigo_ibge=TOWN),
         setoriais=rows("mes seguranca", *reports, tema="seguranca"),
