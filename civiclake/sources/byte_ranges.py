@@ -10,6 +10,7 @@ This runs inside tasks. The module is pickled by value, so executors need numpy
 import hashlib
 import json
 import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The content of a page: literal bytes and (start, end) spans of the file.
+Page = Sequence[bytes | tuple[int, int]]
+
 _LOOK_AROUND, _HASH_BLOCK = 4096, 1 << 22
 _NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)])
 
@@ -43,6 +47,22 @@ def read(file: pa.NativeFile, start: int, end: int) -> bytes:
     return file.read_at(end - start, start)
 
 
+def call_on_file(function: Callable, uri: str, arguments: Iterable[tuple]) -> list:
+    with open_file(uri) as file:
+        return [function(file, *given) for given in arguments]
+
+
+def read_pages(
+    uri: str, pages: Sequence[Page], blank: bytes, numbers: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Some pages, one at a time. A span that is only white space is followed by `blank`."""
+    with open_file(uri) as file:
+        for number in (number for batch in numbers for number in batch["id"].to_pylist()):
+            parts = (part if isinstance(part, bytes) else read(file, *part) for part in pages[number])
+            content = b"".join(part if part.strip() else part + blank for part in parts)
+            yield pa.record_batch({"pagina": [number], "conteudo": [content]})
+
+
 def sha256(file: pa.NativeFile) -> str:
     digest = hashlib.sha256()
     while block := file.read(_HASH_BLOCK):

@@ -7,7 +7,7 @@ right, and the readers of landed files parse it. Thus a record means the same wh
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -23,8 +23,6 @@ from civiclake.sources import byte_ranges
 from civiclake.sources.csv_files import Dialect
 
 T = TypeVar("T")
-# The content of a page: literal bytes and (start, end) spans of the file.
-Page = Sequence[bytes | tuple[int, int]]
 
 PAGE_BYTES, MAX_RECORD_BYTES = 2 << 20, 256 << 20
 _TASK_BYTES = 64 << 20
@@ -109,30 +107,15 @@ class LargeFile:
         return max(min(n_items, max(self.spark.sparkContext.defaultParallelism, math.ceil(self.size / _TASK_BYTES))), 1)
 
     def _in_tasks(self, function: Callable[..., T], arguments: list[tuple]) -> list[T]:
-        uri = self.uri
-
-        def apply(share: Iterator[tuple]) -> list[T]:
-            with byte_ranges.open_file(uri) as file:
-                return [function(file, *given) for given in share]
-
         shares = self.spark.sparkContext.parallelize(arguments, self._n_tasks(len(arguments)))
-        return shares.mapPartitions(apply).collect()
+        return shares.mapPartitions(partial(byte_ranges.call_on_file, function, self.uri)).collect()
 
-    def _pages(self, pages: list[Page], blank: bytes = b"") -> DataFrame:
+    def _pages(self, pages: list[byte_ranges.Page], blank: bytes = b"") -> DataFrame:
         """Rows of `pagina` (from 0), `conteudo` and `codificacao`."""
         spans = (part for page in pages for part in page if isinstance(part, tuple))
         if any(end - start > self.page_bytes + self.max_record_bytes for start, end in spans):
             raise RecordTooLong(f"{self.name} has a record of more than {self.max_record_bytes} bytes")
-        uri = self.uri
-
-        def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with byte_ranges.open_file(uri) as file:
-                for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                    page = pages[number]
-                    parts = (part if isinstance(part, bytes) else byte_ranges.read(file, *part) for part in page)
-                    content = b"".join(part if part.strip() else part + blank for part in parts)
-                    yield pa.record_batch({"pagina": [number], "conteudo": [content]})
-
+        read_pages = partial(byte_ranges.read_pages, self.uri, pages, blank)
         numbers = self.spark.range(len(pages), numPartitions=self._n_tasks(len(pages)))
         contents = numbers.mapInArrow(read_pages, "pagina bigint, conteudo binary")
         return contents.withColumn("codificacao", F.lit(self.encoding))
