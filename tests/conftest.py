@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     # As on a cluster, a task that fails is tried again.
-    session = build_session("local[*,2]", settings)
+    session = build_session("local[*,4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
