@@ -43,7 +43,8 @@ def sharing_passages(documents: DataFrame, min_words: int = 51) -> DataFrame:
     texts = attach(documents.select("doc_id", "text"), wanted, "inner").select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text_bytes().alias("text"), "wanted"
     )
-    windows, _ = spill(texts.mapInArrow(partial(_spans, width=min_words, whole=False), _SPANS).distinct())
+    # This is not stored, so that a caller who also joins the texts by `KEY` shares their shuffle with it.
+    windows = texts.mapInArrow(partial(_spans, width=min_words, whole=False), _SPANS).distinct()
     repeated = windows.groupBy("content").count().where("count > 1")
     return settled.union(join_nulls_equal(windows, repeated, ["content"], "left_semi").select(*KEY)).distinct()
 
