@@ -11,8 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from civiclake.llm.arrays import offsets_of
-
 # A feature whose correlation with some grade is this many standard errors from zero is penalised at the nominal rate.
 _STRONG_EVIDENCE = 6.0
 # About the curvature of one example's loss near the optimum. It only sets the scale on which the optimiser steps.
@@ -70,7 +68,7 @@ def fit_validated(
     order for as long as the ranked probability score improves.
     """
     n_seen = len(batches) - len(batches) // 5
-    rated = np.split(ratings, np.cumsum([len(batch.offsets) - 1 for batch in batches]))
+    rated = np.split(ratings, _batch_ends(batches))
     chosen, least_error = penalties[0], np.inf
     for penalty in penalties:
         model = fit_cumulative_link(batches[:n_seen], np.concatenate(rated[:n_seen]), width, penalty, max_features)
@@ -110,12 +108,13 @@ def fit_cumulative_link(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         fitted, edges = point[cuts:] * scales, np.array([-np.inf, *thresholds(point), np.inf])
-        scores = features.times(fitted)
+        scores = np.concatenate([batch.times(fitted) for batch in features])
         reaches, exceeds = _sigmoid(scores - edges[levels]), _sigmoid(scores - edges[levels + 1])
         likelihood = np.maximum(reaches - exceeds, 1e-12)
         from_above, from_below = (np.bincount(levels, tail * (1 - tail) / likelihood) for tail in (reaches, exceeds))
         by_gap = np.cumsum((from_above[1:] - from_below[:-1])[::-1])[::-1] * [1, *np.exp(point[1:cuts])]
-        by_weight = (features.column_sums(reaches + exceeds - 1, len(used)) + penalties * fitted) * scales
+        residuals = zip(features, np.split(reaches + exceeds - 1, _batch_ends(features)))
+        by_weight = sum((batch.column_sums(own, len(used)) for batch, own in residuals), penalties * fitted) * scales
         return penalties @ fitted**2 / 2 - np.log(likelihood).sum(), np.concatenate((by_gap, by_weight))
 
     best = _minimize(objective, np.zeros(cuts + len(scales)), max_steps)
@@ -139,15 +138,18 @@ def _evidence(batches: Sequence[Features], levels: np.ndarray, width: int) -> tu
     return np.abs(sums, out=sums).max(axis=0) / np.sqrt(variances), squares
 
 
-def _only_columns(batches: Sequence[Features], used: np.ndarray, width: int) -> Features:
-    """All examples in one matrix, whose columns are those `used`."""
+def _batch_ends(batches: Sequence[Features]) -> np.ndarray:
+    return np.cumsum([len(batch.offsets) - 1 for batch in batches])
+
+
+def _only_columns(batches: Sequence[Features], used: np.ndarray, width: int) -> list[Features]:
+    """The batches with only the `used` columns. They stay apart, which keeps the arrays of every step small."""
     renumbered, parts = np.full(width, -1), []
     renumbered[used] = np.arange(len(used))
     for offsets, columns, values in batches:
         kept = np.flatnonzero(renumbered[columns] >= 0)
-        parts.append((np.diff(np.searchsorted(kept, offsets)), renumbered[columns[kept]], values[kept]))
-    lengths, columns, values = map(np.concatenate, zip(*parts))
-    return Features(offsets_of(lengths), columns, values)
+        parts.append(Features(np.searchsorted(kept, offsets), renumbered[columns[kept]], values[kept]))
+    return parts
 
 
 def _minimize(objective: Callable, point: np.ndarray, max_steps: int) -> np.ndarray:
