@@ -65,7 +65,8 @@ def cluster_vectors(
     centroids = _integers(plan.quantised(starts), plan.distance_type)
 
     # Small input partitions are joined, since every round pays for each tile.
-    blocks = plan.store_blocks(usable.coalesce(max(n_vectors // plan.tile_rows, spark.sparkContext.defaultParallelism)))
+    joined = usable.coalesce(max(n_vectors // plan.tile_rows, spark.sparkContext.defaultParallelism))
+    blocks = plan.store_blocks(joined, fresh_folder(spark, "blocks"))
     placed = blocks.drop("ids").repartition(*_BLOCK).sortWithinPartitions(*_BLOCK).persist(StorageLevel.DISK_ONLY)
     try:
         for _ in range(rounds if n_vectors else 0):
@@ -128,8 +129,8 @@ class _Plan:
         components = embeddings.flatten().to_numpy().astype(np.float64).reshape(-1, self.dimensions)
         return np.floor(components * self.scale).astype(self.component_type)
 
-    def store_blocks(self, vectors: DataFrame) -> DataFrame:
-        """Write the blocks to the shared folder, each shard in files of its own. The first shard has the `ids`."""
+    def store_blocks(self, vectors: DataFrame, folder: str) -> DataFrame:
+        """Write the blocks to a new folder, each shard in files of its own. The first shard has the `ids`."""
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size, names = self.tile_rows, [*_BLOCK, "block", "ids"]
@@ -140,7 +141,6 @@ class _Plan:
                 yield pa.record_batch([[number] * self.n_shards, np.arange(self.n_shards), parts, ids], names)
 
         blocks = vectors.mapInArrow(cut, "tile bigint, shard bigint, block binary, ids array<bigint>")
-        folder = fresh_folder(vectors.sparkSession, "blocks")
         blocks.write.parquet(folder, partitionBy="shard")
         return vectors.sparkSession.read.schema(blocks.schema).parquet(folder)
 

@@ -6,7 +6,7 @@ it says where to lay an item over a document, and the two are then compared alon
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +68,7 @@ def find_contamination(
     suspects = attach(documents, candidates.withColumnRenamed("candidates", "leaks"))
     text = F.when(F.col("leaks").isNotNull(), text_bytes()).otherwise(F.lit(b""))
     confirm = partial(_confirm, window=window, min_words=min_words, min_consistency=min_consistency)
-    checked = with_computed(suspects, _LEAKS, lambda: partial(confirm, _canonicaliser()), text, F.col("leaks"))
+    checked = with_computed(suspects, _LEAKS, lambda: partial(confirm, Canonicaliser()), text, F.col("leaks"))
     return checked.withColumn("contaminated", F.size("leaks") > 0)
 
 
@@ -76,7 +76,7 @@ def unchecked_items(benchmark: DataFrame) -> DataFrame:
     """The rows whose `text` is null or has no word or number, and so can be found in no document."""
 
     def has_words(texts: pa.Array) -> list[np.ndarray]:
-        return [np.bincount(_canonicaliser().readings(decoded(texts))[0].row, minlength=len(texts)) > 0]
+        return [np.bincount(Canonicaliser().readings(decoded(texts))[0].row, minlength=len(texts)) > 0]
 
     flag = unused_name()
     return with_computed(benchmark, f"{flag} boolean", lambda: has_words, text_bytes()).where(~F.col(flag)).drop(flag)
@@ -99,12 +99,6 @@ def _candidates(documents: DataFrame, items: DataFrame, widths: range) -> DataFr
     return worded.groupBy(*KEY).agg(F.collect_list(F.struct("item_id", "text", "placements")).alias("candidates"))
 
 
-@cache
-def _canonicaliser() -> Canonicaliser:
-    """One per process, since its tables take longer to build than a small task takes to run."""
-    return Canonicaliser()
-
-
 def _confirm(
     canonicaliser: Canonicaliser,
     texts: pa.Array,
@@ -179,7 +173,7 @@ def _filter_cells(windows: DataFrame) -> list[np.ndarray]:
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch], widths: range) -> Iterator[pa.RecordBatch]:
-    canonicaliser = _canonicaliser()
+    canonicaliser = Canonicaliser()
     for batch in text_slices(batches):
         for templated, reading in enumerate(canonicaliser.readings(decoded(batch["text"]))):
             own_width = np.minimum(np.bincount(reading.row), widths.stop - 1)
@@ -192,7 +186,7 @@ def _item_windows(batches: Iterator[pa.RecordBatch], widths: range) -> Iterator[
 def _corpus_windows(
     batches: Iterator[pa.RecordBatch], shapes: list[tuple[bool, int, bool]], filled_cells: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    canonicaliser, cells = _canonicaliser(), np.zeros(_FILTER_CELLS, np.uint64)
+    canonicaliser, cells = Canonicaliser(), np.zeros(_FILTER_CELLS, np.uint64)
     cells.put(filled_cells[0], filled_cells[1].view(np.uint64))
     for batch in text_slices(batches):
         readings = canonicaliser.readings(decoded(batch["text"]))

@@ -8,7 +8,7 @@ in a long text counts for little. Harmless examples that use the telling words a
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -94,10 +94,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def make_kernel() -> Kernel:
-        vocabulary = pd.Index(model.terms)
+        splitter, vocabulary = WordSplitter(), pd.Index(model.terms)
 
         def score(texts: pa.Array) -> tuple:
-            votes, (rows, examples, cosines) = model.vote(*term_counts(decoded(texts), vocabulary))
+            votes, (rows, examples, cosines) = model.vote(*term_counts(splitter, decoded(texts), vocabulary))
             voters = [model.example_ids[examples], model.example_labels[examples], np.minimum(cosines, 1)]
             evidence = pa.StructArray.from_arrays(voters, ["doc_id", "toxic", "similarity"])
             offsets = rows.searchsorted(np.arange(len(texts) + 1))
@@ -108,9 +108,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(documents, _SCORES, make_kernel, text_bytes())
 
 
-def term_counts(texts: list[str], vocabulary: pd.Index | None = None) -> tuple[Sparse, np.ndarray]:
+def term_counts(
+    splitter: WordSplitter, texts: list[str], vocabulary: pd.Index | None = None
+) -> tuple[Sparse, np.ndarray]:
     """How often each text has each term, and its number of words. Columns are places in a `vocabulary`, or hashes."""
-    tokens = _splitter().split(texts)
+    tokens = splitter.split(texts)
     rows, hashes = tokens.row[tokens.kind != SYMBOL], tokens.hash[tokens.kind != SYMBOL].view(np.int64)
     if vocabulary is None:
         columns, names = pd.factorize(hashes)
@@ -140,16 +142,11 @@ def rising_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.
     return vote_sums / sizes, label_sums / sizes
 
 
-@cache
-def _splitter() -> WordSplitter:
-    return WordSplitter()
-
-
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most `limit` distinct labelled texts: `KEY`, `toxic`, `fold`, `n_words`, and `terms` with their `counts`."""
 
-    def count_terms(texts: pa.Array) -> tuple:
-        (rows, hashes, counts), lengths = term_counts(decoded(texts))
+    def count_terms(splitter: WordSplitter, texts: pa.Array) -> tuple:
+        (rows, hashes, counts), lengths = term_counts(splitter, decoded(texts))
         offsets = rows.searchsorted(np.arange(len(texts) + 1))
         return list_array(hashes, offsets), list_array(counts.astype(np.int32), offsets), lengths
 
@@ -159,7 +156,8 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     texts = keyed_texts(documents).join(F.broadcast(bounded_sample(distinct, "text_hash", limit, total)), list(KEY))
     once = texts.dropDuplicates(["text_hash"]).withColumn("fold", F.pmod("text_hash", F.lit(FOLDS)))
     schema = "terms array<bigint>, counts array<int>, n_words bigint"
-    return spill(with_computed(once, schema, lambda: count_terms, F.col("text")).drop("text"))[0]
+    counted = with_computed(once, schema, lambda: partial(count_terms, WordSplitter()), F.col("text"))
+    return spill(counted.drop("text"))[0]
 
 
 def _telling_terms(examples: DataFrame, min_evidence: float | None) -> DataFrame:
@@ -207,9 +205,9 @@ def _inverse_frequencies(documents: DataFrame, terms: np.ndarray) -> np.ndarray:
 
 def _count_holders(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
     """How many texts hold each term. The position after the last term counts all texts."""
-    vocabulary, holders = pd.Index(terms), np.zeros(len(terms) + 1, np.int64)
+    splitter, vocabulary, holders = WordSplitter(), pd.Index(terms), np.zeros(len(terms) + 1, np.int64)
     for batch in text_slices(batches):
-        np.add.at(holders, term_counts(decoded(batch["text"]), vocabulary)[0].columns, 1)
+        np.add.at(holders, term_counts(splitter, decoded(batch["text"]), vocabulary)[0].columns, 1)
         holders[-1] += len(batch)
     yield pa.record_batch({"position": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
