@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from civiclake.functions.dates import moment, utc_now
 from civiclake.functions.identifiers import fingerprint
-from civiclake.loads.audit import record_files
-from civiclake.loads.runner import LoadResult, Written, quarantine_of, run_load
+from civiclake.loads.audit import LoadReport, record_files
+from civiclake.loads.runner import LoadResult, Written, quarantine_of, run_bulk_load, run_load
+from civiclake.operators.joins import union_all
 from civiclake.session import run_together
 from civiclake.sources.inputs import Tables
 from civiclake.sources.landing import deliveries
@@ -17,6 +18,9 @@ from civiclake.warehouse.store import Transaction, Warehouse
 
 Step = Callable[[Transaction, DataFrame], Written]
 
+# What only the quarantine keeps of a checked record.
+_FINDINGS = ("falha", "texto", "erros", "motivo")
+
 
 @dataclass(frozen=True)
 class FileLoad:
@@ -46,23 +50,40 @@ class FileLoad:
         """Check some `files` and hand their accepted records, all with one `data_carga`, to `load`."""
 
         def load_accepted(changes: Transaction, rows: DataFrame) -> Written:
-            records = rows.where(f"{self.position} IS NOT NULL").drop("falha", "texto", "erros", "motivo")
-            return load(changes, records.withColumn("data_carga", moment(utc_now())))
+            return load(changes, rows.where(f"{self.position} IS NOT NULL").drop(*_FINDINGS))
 
         return run_load(
             warehouse,
             table or self.table,
             extract=lambda: files,
-            transform=lambda rows: self.check(rows, tables),
+            transform=lambda rows: self._checked(rows, tables),
             load=load_accepted,
             records=f"int({self.position} IS NOT NULL)",
             quarantine=quarantine_of(self.staged),
             audit=partial(record_files, position=self.position, target=self.target),
         )
 
-    def stage(self, changes: Transaction, records: DataFrame, afresh: bool = False) -> Written:
-        """Add the records that `staged` lacks, or start it `afresh` with these."""
-        if afresh or self.staged not in changes.warehouse:
+    def restage(self, warehouse: Warehouse, tables: Tables, files: DataFrame) -> LoadResult:
+        """Start `staged` afresh with the accepted records of some `files`, which are parsed and written only once."""
+
+        def audit(changes: Transaction, report: LoadReport, unstored: DataFrame) -> None:
+            record_files(changes, report, union_all([changes.read(self.staged), unstored]), self.position, self.target)
+
+        report, refused = run_bulk_load(
+            warehouse,
+            self.staged,
+            partial(self._checked, files, tables),
+            columns=lambda checked: checked.drop(*_FINDINGS).columns,
+            partition_by=self.partition_by,
+            records=f"int({self.position} IS NOT NULL)",
+            whole=True,
+            audit=audit,
+        )
+        return LoadResult(report, union_all([warehouse[self.staged], refused]), None)
+
+    def stage(self, changes: Transaction, records: DataFrame) -> Written:
+        """Add the records that `staged` lacks."""
+        if self.staged not in changes.warehouse:
             return Written(changes.replace(self.staged, records, self.partition_by))
         new = records.join(changes.warehouse[self.staged], ["id_arquivo", self.position], "left_anti")
         return Written(changes.append(self.staged, new.select(records.columns), self.partition_by))
@@ -84,3 +105,6 @@ class FileLoad:
             return merge(changes, batch)
 
         return self.run(warehouse, tables, self.files(arquivos), load)
+
+    def _checked(self, files: DataFrame, tables: Tables) -> DataFrame:
+        return self.check(files, tables).withColumn("data_carga", moment(utc_now()))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from civiclake.warehouse.store import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
+Audit = Callable[[Transaction, LoadReport, DataFrame], None]
+
 
 class Written(NamedTuple):
     """How many rows a load step inserted and updated, and the result of its `upsert` if it made one."""
@@ -35,6 +38,13 @@ class LoadResult(NamedTuple):
     merged: DataFrame | None
 
 
+class BulkResult(NamedTuple):
+    """A finished bulk load's report, and the rows that it rejected."""
+
+    report: LoadReport
+    refused: DataFrame
+
+
 def write_merged(
     changes: Transaction, table: str, merged: DataFrame, partition_by: Sequence[str] = (), whole: bool = False
 ) -> Written:
@@ -73,7 +83,7 @@ def run_load(
     records: str = "1",
     strict: bool = False,
     quarantine: str | None = None,
-    audit: Callable[[Transaction, LoadReport, DataFrame], None] | None = None,
+    audit: Audit | None = None,
 ) -> LoadResult:
     """Run one load into `table`. Its rows, its quarantine and its report are committed together.
 
@@ -99,7 +109,7 @@ def run_bulk_load(
     warehouse: Warehouse,
     table: str,
     checked: Callable[[], DataFrame],
-    columns: Sequence[str],
+    columns: Sequence[str] | Callable[[DataFrame], Sequence[str]],
     partition_by: Sequence[str],
     rejected: str = "motivo IS NOT NULL",
     records: str = "1",
@@ -107,26 +117,32 @@ def run_bulk_load(
     strict: bool = False,
     whole: bool = False,
     unique: Sequence[str] = (),
-) -> DataFrame:
+    audit: Audit | None = None,
+) -> BulkResult:
     """Like `run_load`, for a fact too large to write twice: the `checked` rows go straight to the table's folder.
 
     The `columns` of the accepted ones replace the `whole` table, or else every partition that was delivered, even one
     whose rows were all rejected. A row stands for `records` source records, and accounts for `superseded` more; one
-    that stands for none is not stored. A repeated `unique` key fails the load. Returns the rejected rows.
+    that stands for none is not stored. A repeated `unique` key fails the load. `audit` runs before the commit:
+    it is given the rows that are not stored, and can read the others from the transaction.
     """
     stays = f"({rejected}) IS NOT TRUE AND {records} > 0"
     measures = {"stored": f"count_if({stays})", "superseded": f"coalesce(sum({superseded}), 0)"}
     with _reported(warehouse, table) as (changes, report):
+        rows = checked()
+        stored_columns = columns(rows) if callable(columns) else columns
         aside, counts = changes.replace_sifted(
-            table, checked(), stays, columns, partition_by, measures | _counts(rejected, records), whole
+            table, rows, stays, stored_columns, partition_by, measures | _counts(rejected, records), whole
         )
         if unique:
             require_unique(changes.read(table), [unique], table)
+        steps = [partial(audit, changes, report, aside)] if audit else []
         if _has_rejections(report, counts, strict):
-            changes.append(quarantine_of(table), _refused(aside, rejected, report))
+            steps.append(partial(changes.append, quarantine_of(table), _refused(aside, rejected, report)))
+        run_together(warehouse.spark, steps)
         report.registros_brutos += counts["superseded"]
         report.registros_inseridos, report.registros_substituidos = counts["stored"], counts["superseded"]
-    return aside.where(rejected)
+    return BulkResult(report, aside.where(rejected))
 
 
 def _counts(rejected: str, records: str) -> dict[str, str]:
