@@ -202,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("files", help="a CSV file, a folder or a pattern")
     export.add_argument("--warehouse", required=True, help=warehouse)
     export.add_argument("--encoding", default="UTF-8", choices=("UTF-8", "ISO-8859-1"))
-    export.add_argument("--multiline", action="store_true", help="fields may span lines; a file is then read unsplit")
+    export.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
 
     large = command("load", _load, "stage one CSV or JSON file that is too large to land, in many tasks")
     large.add_argument("layout", choices=LAYOUTS)
@@ -212,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     large.add_argument("--source-id", required=True, type=int, help="id of the source that delivered it")
     large.add_argument("--encoding", default="UTF-8", choices=("UTF-8", "ISO-8859-1"))
 
-    lookup = command("lookup", _lookup, "find rows in the tables that lookup_stored_facts has stored")
+    lookup = command("lookup", _lookup, "find rows in the tables of lookup_stored_facts or update_lookups")
     lookup.add_argument("by", choices=(*LOOKUPS, WINDOW))
     lookup.add_argument("keys", nargs="+", help="the values to find, or a window's west, south, east and north")
     lookup.add_argument("--warehouse", required=True, help=warehouse)

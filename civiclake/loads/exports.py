@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from civiclake.loads.audit import LoadReport
 from civiclake.loads.runner import Written, run_load
-from civiclake.sources.csv_files import CsvLayout, Dialect, read_csv
+from civiclake.sources.csv_files import CsvLayout, Dialect, csv_records, read_csv
 from civiclake.sources.inputs import SOURCE_SCHEMAS
+from civiclake.sources.large_files import PAGE_BYTES, read_csv_pages
 from civiclake.warehouse.deliveries import DELIVERED, PARTITION_COLUMNS, store_delivered
 from civiclake.warehouse.store import Transaction, Warehouse
 
@@ -22,23 +23,38 @@ def import_csv(
     encoding: str = "UTF-8",
     multiline: bool = False,
     dialect: Dialect = Dialect(),
+    page_bytes: int = PAGE_BYTES,
 ) -> LoadReport:
     """Add the records of the files at `path` to the deliveries of `table`, for the next update of the warehouse.
 
     The files have the table's columns in its order; another header fails the load. Records whose id was delivered
     before are passed over. A record is quarantined, with its file, if it has the wrong number of fields, a value that
     doesn't parse, or no id or year; `motivo` names the first such column.
+
+    Spark cannot split a file whose fields span lines (`multiline`), so that is cut into pages of about `page_bytes`,
+    which many tasks read. Its columns may come in any order, but bytes that break its encoding fail the load.
     """
     columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SOURCE_SCHEMAS[table])}
+    layout = CsvLayout(columns, "id", dialect, full_header=True)
 
     def extract() -> DataFrame:
-        return read_csv(warehouse.spark, path, CsvLayout(columns, "id", dialect), encoding, multiline)
+        if multiline:
+            return _paged_records(read_csv_pages(warehouse.spark, path, dialect, encoding, page_bytes), layout)
+        return read_csv(warehouse.spark, path, layout, encoding).withColumn("arquivo", F.input_file_name())
 
     def check(records: DataFrame) -> DataFrame:
         missing = (F.when(F.isnull(column), column) for column in ("id", *PARTITION_COLUMNS.get(table, ())))
-        return records.withColumns({"motivo": F.coalesce(F.get("erros", 0), *missing), "arquivo": F.input_file_name()})
+        reason = F.coalesce(F.get("erros", 0), *missing)
+        return records.select("texto", *columns, "erros", reason.alias("motivo"), "arquivo")
 
     def load(changes: Transaction, accepted: DataFrame) -> Written:
         return Written(store_delivered(changes, table, accepted.select(*columns)))
 
     return run_load(warehouse, DELIVERED + table, extract, check, load).report
+
+
+def _paged_records(pages: DataFrame, layout: CsvLayout) -> DataFrame:
+    """An unreadable page hides an unknown number of records, so it raises an error and is not just quarantined."""
+    is_record = "nvl2(falha, raise_error(concat(arquivo, ': ', falha)), linha IS NOT NULL)"
+    records = csv_records(pages, layout).where(is_record)
+    return records.withColumn("texto", F.expr("if(erros = array('campos'), texto, NULL)"))

@@ -45,13 +45,14 @@ class CsvLayout:
     """The `columns` to read, as {name: type}, in whatever order a file's header has them.
 
     A file whose header lacks `required` is not of this layout. `defaults` gives the text of columns that a header
-    omits; an empty field stays null.
+    omits; an empty field stays null. With `full_header`, it may omit none.
     """
 
     columns: Mapping[str, str]
     required: str
     dialect: Dialect = Dialect()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    full_header: bool = False
 
 
 def csv_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -78,10 +79,12 @@ def csv_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
 
     carried = carried_columns(files)
     header = F.transform(fields(F.get("_records", 0)), lambda name: F.trim(unquote(name)))
+    needed = layout.columns if layout.full_header else [layout.required]
+    lacking = " ".join(f"WHEN NOT array_contains(_header, '{name}') THEN 'cabeçalho sem {name}'" for name in needed)
     failure = f"""CASE
         WHEN _records IS NULL THEN 'bytes inválidos na codificação declarada'
         WHEN size(_records) = 0 THEN 'arquivo vazio'
-        WHEN NOT array_contains(_header, '{layout.required}') THEN 'cabeçalho sem {layout.required}'
+        {lacking}
     END"""
     records = (
         files.select(*carried, F.regexp_extract_all(decoded_text(), F.lit(one_record), 0).alias("_records"))

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.operators.joins import lookup
+from civiclake.operators.joins import lookup, union_all
 from civiclake.scratch import spill
+from civiclake.session import run_together
 from civiclake.sources import byte_ranges
 from civiclake.sources.csv_files import Dialect
 
@@ -26,6 +27,8 @@ T = TypeVar("T")
 
 PAGE_BYTES, MAX_RECORD_BYTES = 2 << 20, 256 << 20
 _TASK_BYTES = 64 << 20
+# Cutting a file costs a job of its own, which a file of no more pages than this is not worth.
+_UNCUT_PAGES = 8
 
 
 class RecordTooLong(Exception):
@@ -121,6 +124,24 @@ class LargeFile:
         return contents.withColumn("codificacao", F.lit(self.encoding))
 
 
+def read_csv_pages(
+    spark: SparkSession, path: str, dialect: Dialect, encoding: str = "UTF-8", page_bytes: int = PAGE_BYTES
+) -> DataFrame:
+    """The pages of a CSV file, or of all in a folder or pattern, with their file's path in `arquivo`.
+
+    The small files are one page each, and a single scan reads them all.
+    """
+    files, small = spark.read.format("binaryFile").load(path), F.col("length") <= _UNCUT_PAGES * page_bytes
+    whole = files.where(small).selectExpr("path AS arquivo", "content AS conteudo")
+
+    def cut(file: str) -> DataFrame:
+        pages = LargeFile.at(spark, file, encoding, page_bytes).csv_pages(dialect)
+        return pages.select(F.lit(file).alias("arquivo"), "conteudo")
+
+    large = run_together(spark, (partial(cut, file) for (file,) in files.where(~small).select("path").collect()))
+    return union_all([whole, *large]).withColumn("codificacao", F.lit(encoding))
+
+
 def as_one_file(records: DataFrame, position: str) -> DataFrame:
     """Renumber the records of a file's pages through the whole file, as the reader would have for an uncut one.
 
