@@ -104,13 +104,14 @@ class Warehouse(Mapping[str, DataFrame]):
             unused += [path.toString() for path in writes if _write_id(path.getName()) not in used]
         return unused
 
-    def _rewrite_crowded(self, name: str, partitions: set[str]) -> None:
+    def _rewrite_crowded(self, name: str, partitions: set[str], layout: Layout | None) -> None:
         """This changes no row, so it is committed by itself."""
         with _COMMIT_LOCK, self.transaction() as changes:
             table = self._state()["tables"].get(name, {"folders": []})
             sizes = Counter(partition for partition in map(_partition, table["folders"]) if partition in partitions)
             if crowded := [folder for folder in table["folders"] if sizes[_partition(folder)] >= CROWDED_FOLDERS]:
-                changes.replace_partitions(name, self._scan(name, {**table, "folders": crowded}), table["partition_by"])
+                rows = self._scan(name, {**table, "folders": crowded})
+                changes.replace_partitions(name, rows, table["partition_by"], layout=layout)
 
     def _scan(self, name: str, table: dict) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
@@ -181,21 +182,26 @@ class Transaction:
         self._writes.append(_Write(name, table, None))
         return written
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), layout: Layout | None = None) -> int:
         """Add `rows` to the table, creating it if need be."""
-        table, written = self._write(name, rows, partition_by)
-        self.warehouse._rewrite_crowded(name, set(map(_partition, table["folders"])))
+        table, written = self._write(name, rows, partition_by, layout)
+        self.warehouse._rewrite_crowded(name, set(map(_partition, table["folders"])), layout)
         self._writes.append(_Write(name, table, lambda _: True))
         return written
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable[int] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        emptied: Iterable[int] = (),
+        layout: Layout | None = None,
     ) -> int:
         """Replace the partitions in which `rows` has a row, and those whose first column is among `emptied`.
 
         The others are neither read nor rewritten.
         """
-        table, written = self._write(name, rows, partition_by)
+        table, written = self._write(name, rows, partition_by, layout)
         replaced = {*map(_partition, table["folders"]), *(f"{partition_by[0]}={value}" for value in emptied)}
         self._writes.append(_Write(name, table, _outside(replaced)))
         return written
