@@ -68,9 +68,9 @@ def test_both_readers_fill_the_same_table_and_quarantine(warehouse, export):
 
 
 @pytest.mark.parametrize("count", [2, 300])
-@pytest.mark.parametrize("fault, message", [({"tail": b"\xff\n"}, "bytes inválidos"), ({"omitted": "eixo"}, "sem eixo")])
-def test_an_unreadable_file_of_any_size_fails_the_load(warehouse, export, count, fault, message):
+@pytest.mark.parametrize("fault, error", [({"tail": b"\xff\n"}, "bytes inválidos"), ({"omitted": "eixo"}, "sem eixo")])
+def test_an_unreadable_file_of_any_size_fails_the_load(warehouse, export, count, fault, error):
     file = export("ruim.csv", described_works(count), **fault)
-    with pytest.raises(Exception, match=f"ruim.csv: .*{message}"):
+    with pytest.raises(Exception, match=f"ruim.csv: .*{error}"):
         import_csv(warehouse, "obras", file, multiline=True, page_bytes=PAGE)
     assert WORKS not in warehouse and tuples(warehouse[RUN_LOG], "status") == [("Falha",)]
