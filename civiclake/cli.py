@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from civiclake.jobs import find_jobs
 from civiclake.loads.exports import EXPORTED_TABLES, import_csv
-from civiclake.loads.files import land
+from civiclake.loads.landing import land
 from civiclake.loads.large import LAYOUTS, load_large_file
 from civiclake.operators.constraints import ConstraintViolation
 from civiclake.quality.catalogue import WAREHOUSE_RULES
@@ -20,7 +20,7 @@ from civiclake.quality.rules import QualityError, raise_on_errors, report
 from civiclake.scratch import job_scratch, materialize
 from civiclake.session import build_session
 from civiclake.sources.inputs import Inputs
-from civiclake.sources.large_files import LargeFile
+from civiclake.sources.large_files import LargeFile, RecordTooLong
 from civiclake.streaming.amendments import follow_amendments
 from civiclake.streaming.feeds import Feed
 from civiclake.streaming.files import follow_files
@@ -189,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     checked.add_argument("--data", help=data)
     checked.add_argument("--warehouse", help=warehouse)
 
-    landing = command("land", _land, "add a folder of downloaded files to the source table of landed files")
+    landing = command("land", _land, "add a folder of downloaded files, of any size, to the landing area")
     landing.add_argument("folder")
     landing.add_argument("--data", required=True, help=data)
     landing.add_argument("--source-id", required=True, type=int, help="id of the source that delivered them")
@@ -204,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--encoding", default="UTF-8", choices=("UTF-8", "ISO-8859-1"))
     export.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
 
-    large = command("load", _load, "stage one CSV or JSON file that is too large to land, in many tasks")
+    large = command("load", _load, "stage one large CSV or JSON file in many tasks, without landing it")
     large.add_argument("layout", choices=LAYOUTS)
     large.add_argument("file")
     large.add_argument("--warehouse", required=True, help=warehouse)
@@ -248,7 +248,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments.action(arguments)
     except UsageError as error:
         parser.error(str(error))
-    except (QualityError, ConstraintViolation) as error:
+    except (QualityError, ConstraintViolation, RecordTooLong) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0

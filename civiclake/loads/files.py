@@ -1,4 +1,4 @@
-"""Landing delivered files, fingerprinting them, and finding those that still need loading."""
+"""Fingerprinting landed files, and finding those that still need loading."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,10 @@ from civiclake.functions.identifiers import fingerprint
 from civiclake.loads.audit import known_runs
 from civiclake.operators.joins import lookup, with_presence
 from civiclake.operators.latest import latest_per_key
-from civiclake.operators.merge import next_id
 from civiclake.operators.ordered import with_previous
-from civiclake.scratch import materialize, materialize_counted
+from civiclake.scratch import materialize
 from civiclake.sources.inputs import Inputs
-from civiclake.sources.landing import read_folder
+from civiclake.sources.landing import is_paged, landed_files
 from civiclake.staging import FILE_NAME
 from civiclake.warehouse.store import Warehouse
 
@@ -20,36 +19,19 @@ FILE_VERSION = (*FILE_NAME, "hash_arquivo")
 
 
 def with_fingerprint(files: DataFrame) -> DataFrame:
-    """Add each file's size, `tamanho`, and its `hash_arquivo`. Call it before a shuffle, so no bytes travel."""
-    return files.withColumns({"tamanho": F.expr("bigint(length(conteudo))"), "hash_arquivo": fingerprint("conteudo")})
+    """Add each file's size, `tamanho`, and its `hash_arquivo`. Call it before a shuffle, so no bytes travel.
 
-
-def land(
-    spark: SparkSession,
-    folder: str,
-    data_dir: str,
-    source_id: int,
-    layout: str,
-    encoding: str = "UTF-8",
-    force: bool = False,
-) -> int:
-    """Append a folder's files to the source table `arquivos`, and return how many were taken.
-
-    A file whose name the source has delivered before is passed over, unless `force` delivers it again.
+    A file in pages was measured when it landed, and its first page stands for it.
     """
-    tables = Inputs(spark, data_dir)
-    held = tables.or_empty("arquivos")
-    files = read_folder(spark, folder, source_id, layout, encoding, first_id=next_id(held, "id"))
-    if not force:
-        files = files.join(held, list(FILE_NAME), "left_anti").select(held.columns)
-    files, count = materialize_counted(files)
-    files.write.mode("append").parquet(tables.path("arquivos"))
-    return count
+    measures = {"tamanho": F.expr("bigint(length(conteudo))"), "hash_arquivo": fingerprint("conteudo")}
+    if is_paged(files):
+        return files.where("pagina IS NULL").withColumns(measures).unionByName(files.where("pagina = 0"))
+    return files.withColumns(measures)
 
 
 def file_manifest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every file's fingerprint, whether it changed since its name's last delivery, and its first copy."""
-    files = with_fingerprint(Inputs(spark, data_dir)["arquivos"])
+    files = with_fingerprint(landed_files(Inputs(spark, data_dir)))
     prints = materialize(files.select("id", *FILE_NAME, "tamanho", "hash_arquivo"))
     change = "CASE WHEN anterior IS NULL THEN 'novo' WHEN anterior = hash_arquivo THEN 'igual' ELSE 'alterado' END"
     compared = with_previous(prints, FILE_NAME, "id", {"anterior": "hash_arquivo"})
@@ -85,5 +67,5 @@ def pending_files(
     `motivo` is 'novo' (never tried), 'alterado' (other bytes were loaded) or 'repetir' (no run succeeded). With
     `force`, loaded files are listed too, as 'forcado'. With a warehouse, its own runs count as well.
     """
-    newest = newest_deliveries(Inputs(spark, data_dir)["arquivos"])
+    newest = newest_deliveries(landed_files(Inputs(spark, data_dir)))
     return still_pending(newest, known_runs(spark, data_dir, warehouse_dir), force).drop("conjunto")

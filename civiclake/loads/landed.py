@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civiclake.functions.dates import moment, utc_now
 from civiclake.functions.identifiers import fingerprint
@@ -13,7 +14,8 @@ from civiclake.loads.runner import LoadResult, Written, quarantine_of, run_bulk_
 from civiclake.operators.joins import union_all
 from civiclake.session import run_together
 from civiclake.sources.inputs import Tables
-from civiclake.sources.landing import deliveries
+from civiclake.sources.landing import deliveries, is_paged
+from civiclake.sources.large_files import read_landed
 from civiclake.warehouse.store import Transaction, Warehouse
 
 Step = Callable[[Transaction, DataFrame], Written]
@@ -42,7 +44,8 @@ class FileLoad:
 
     def files(self, arquivos: DataFrame) -> DataFrame:
         """The landed files of this layout, with their hashes."""
-        return deliveries(arquivos, self.layout).withColumn("hash_arquivo", fingerprint("conteudo"))
+        known = ["hash_arquivo"] if is_paged(arquivos) else []
+        return deliveries(arquivos, self.layout).withColumn("hash_arquivo", F.coalesce(*known, fingerprint("conteudo")))
 
     def run(
         self, warehouse: Warehouse, tables: Tables, files: DataFrame, load: Step, table: str | None = None
@@ -107,4 +110,5 @@ class FileLoad:
         return self.run(warehouse, tables, self.files(arquivos), load)
 
     def _checked(self, files: DataFrame, tables: Tables) -> DataFrame:
-        return self.check(files, tables).withColumn("data_carga", moment(utc_now()))
+        checked = read_landed(files, lambda part: self.check(part, tables), self.position)
+        return checked.withColumn("data_carga", moment(utc_now()))

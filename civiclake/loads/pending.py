@@ -15,7 +15,8 @@ from civiclake.operators.joins import lookup, with_presence
 from civiclake.operators.merge import next_id
 from civiclake.scratch import spill, spill_measured
 from civiclake.session import run_together
-from civiclake.sources.inputs import Inputs
+from civiclake.sources.inputs import PAGES, Inputs
+from civiclake.sources.landing import landed_files
 from civiclake.staging import FILE_NAME
 from civiclake.warehouse.deliveries import DELIVERED
 from civiclake.warehouse.rebuild import apply_delivery
@@ -40,18 +41,20 @@ def load_pending_files(spark: SparkSession, data_dir: str, warehouse_dir: str |
     warehouse, tables = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
     post_runs(warehouse)
     adopt_runs(warehouse, tables.or_empty(LOAD_LOG))
-    newest, _ = spill(newest_deliveries(tables["arquivos"]))
+    newest, _ = spill(newest_deliveries(landed_files(tables)))
     pending, found = spill_measured(still_pending(newest, warehouse[LOAD_LOG]), layouts="collect_set(conjunto)")
     first_run = next_id(warehouse[LOAD_LOG], "id")
 
-    chosen = tables["arquivos"].join(pending.select("id"), "id", "left_semi")
+    landing = (name for name in ("arquivos", PAGES) if name in tables)
+    delivery = {name: tables[name].join(pending.select("id"), "id", "left_semi") for name in landing}
+    chosen = landed_files(delivery)
     due = (partial(load, warehouse, tables, chosen) for files, load in _LOADS if files.layout in found["layouts"])
     with posted_together(warehouse):
         run_together(spark, due)
 
     log, name = warehouse[LOAD_LOG], ["id_fonte", "arquivo_origem"]
     if f"{DELIVERED}arquivos" in warehouse:
-        apply_delivery(warehouse, {"arquivos": chosen})
+        apply_delivery(warehouse, delivery)
     attempts = log.groupBy(*name).agg(F.expr("count(*) AS tentativas"))
     runs = lookup(log.where(F.col("id") >= first_run), attempts, name)
     return with_presence(runs, still_pending(newest, log).select(*FILE_NAME).toDF(*name), "pendente").selectExpr(

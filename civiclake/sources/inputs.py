@@ -98,6 +98,10 @@ SOURCE_SCHEMAS = {
         executado_em timestamp_ntz""",
 }
 
+# Files too large for a row of `arquivos`, cut into pages of whole records. The table appears with the first of them.
+PAGES = "paginas"
+SCHEMAS = SOURCE_SCHEMAS | {PAGES: f"{SOURCE_SCHEMAS['arquivos']}, pagina bigint, tamanho bigint, hash_arquivo string"}
+
 
 class Inputs(Tables):
     """The source tables of one folder, by name."""
@@ -107,13 +111,15 @@ class Inputs(Tables):
         self.data_dir = str(data_dir).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+        if name == PAGES and not self._has_pages():
+            raise KeyError(name)
+        return self._read(name)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(SOURCE_SCHEMAS)
+        return iter(SCHEMAS if self._has_pages() else SOURCE_SCHEMAS)
 
     def __len__(self) -> int:
-        return len(SOURCE_SCHEMAS)
+        return sum(1 for _ in self)
 
     def path(self, name: str) -> str:
         """Where a source table is kept."""
@@ -122,11 +128,18 @@ class Inputs(Tables):
     def or_empty(self, name: str) -> DataFrame:
         """A source table, which has no rows if nothing has been written to it yet."""
         try:
-            return self[name]
+            return self._read(name)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return literal_rows(self.spark, [], SOURCE_SCHEMAS[name])
+            return literal_rows(self.spark, [], SCHEMAS[name])
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def _has_pages(self) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(PAGES))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
 
 def dimension(tables: Tables, kind: str, *columns: str) -> DataFrame:

@@ -1,35 +1,70 @@
-"""The landing area: delivered files as rows, in the layout of the source table `arquivos`."""
+"""The landing area: delivered files as rows of the source table `arquivos`, or the large ones as rows of `PAGES`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.operators.joins import union_all
 from civiclake.operators.ordered import numbered
+from civiclake.sources.inputs import PAGES, Tables
 
+MAX_ROW_BYTES = 32 << 20
 
-def read_folder(
+
+def list_folder(
     spark: SparkSession, path: str, source_id: int, layout: str, encoding: str = "UTF-8", first_id: int = 1
 ) -> DataFrame:
-    """Read every file under `path` as a delivery, numbered by modification time and then by path.
+    """Describe every file under `path` as a delivery, numbered by modification time and then by path.
 
-    Only the listing is sorted and numbered. Spark's binary source passes over files of zero bytes.
+    No file is opened. Spark's binary source passes over files of zero bytes.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    listing = numbered(files.select("modificationTime", "path"), ["modificationTime", "path"], "id", first_id)
-    return listing.join(files.select("path", "content"), "path").select(
+    files = _files_under(spark, path).select("modificationTime", "path", "length")
+    return numbered(files, ["modificationTime", "path"], "id", first_id).select(
         "id",
         F.lit(source_id).cast("bigint").alias("id_fonte"),
         F.lit(layout).alias("conjunto"),
         F.substring_index("path", "/", -1).alias("nome_arquivo"),
         F.lit(encoding).alias("codificacao"),
         F.col("modificationTime").cast("timestamp_ntz").alias("recebido_em"),
-        F.col("content").alias("conteudo"),
+        F.col("length").alias("tamanho"),
+        "path",
+    )
+
+
+def with_contents(listing: DataFrame, path: str, max_bytes: int | None = None) -> DataFrame:
+    """The listed files of a folder as rows of `arquivos`. Those over `max_bytes` are left out, unread."""
+    files = _files_under(listing.sparkSession, path)
+    fitting = files if max_bytes is None else files.where(F.col("length") <= max_bytes)
+    return listing.join(fitting.select("path", "content"), "path").selectExpr(
+        "id", "id_fonte", "conjunto", "nome_arquivo", "codificacao", "recebido_em", "content AS conteudo"
     )
 
 
+def read_folder(
+    spark: SparkSession, path: str, source_id: int, layout: str, encoding: str = "UTF-8", first_id: int = 1
+) -> DataFrame:
+    """Read every file that `list_folder` finds as one row of `arquivos`."""
+    return with_contents(list_folder(spark, path, source_id, layout, encoding, first_id), path)
+
+
+def _files_under(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
+def landed_files(tables: Tables) -> DataFrame:
+    """Everything that has landed. Where some files are in pages, the others have a null `pagina`."""
+    return union_all(tables[name] for name in ("arquivos", PAGES) if name in tables)
+
+
+def is_paged(files: DataFrame) -> bool:
+    """Whether some of these rows may be pages, and not whole files."""
+    return "pagina" in files.columns
+
+
 def deliveries(files: DataFrame, layout: str) -> DataFrame:
-    """The landed files of one layout, with their `id` as `id_arquivo`."""
+    """The landed files of one layout, with their `id` as `id_arquivo`. Pages keep their number and hash."""
+    of_pages = ("pagina", "hash_arquivo") if is_paged(files) else ()
     return files.where(F.col("conjunto") == layout).selectExpr(
-        "id AS id_arquivo", "id_fonte", "nome_arquivo", "recebido_em", "codificacao", "conteudo"
+        "id AS id_arquivo", "id_fonte", "nome_arquivo", "recebido_em", "codificacao", "conteudo", *of_pages
     )
 
 

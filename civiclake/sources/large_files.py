@@ -10,10 +10,9 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from civiclake.scratch import spill
 from civiclake.session import run_together
 from civiclake.sources import byte_ranges
 from civiclake.sources.csv_files import Dialect
+from civiclake.sources.landing import is_paged
 
 T = TypeVar("T")
 
@@ -142,17 +142,32 @@ def read_csv_pages(
     return union_all([whole, *large]).withColumn("codificacao", F.lit(encoding))
 
 
-def as_one_file(records: DataFrame, position: str) -> DataFrame:
-    """Renumber the records of a file's pages through the whole file, as the reader would have for an uncut one.
+def read_landed(files: DataFrame, read: Callable[[DataFrame], DataFrame], position: str) -> DataFrame:
+    """The records that `read` finds in some `deliveries`, as if none of them had been cut into pages."""
+    if not is_paged(files):
+        return read(files)
+    whole = read(files.where("pagina IS NULL").drop("pagina"))
+    cut = as_whole_files(read(files.where("pagina IS NOT NULL")), position, "id_arquivo")
+    return whole.unionByName(cut.withColumn(position, F.col(position).cast(whole.schema[position].dataType)))
+
+
+def as_whole_files(records: DataFrame, position: str, file: str) -> DataFrame:
+    """Renumber the records of each `file`'s pages through the whole file, as the reader would have for an uncut one.
 
     If any page has a `falha`, only the first such row is left, since a file that cannot be read gives no records.
     """
     stored, _ = spill(records.withColumn(position, F.col(position).cast("bigint")))
-    pages = sorted(stored.groupBy("pagina").agg(F.count(position), F.max("falha")).collect())
-    if failures := [(failure, page) for page, _, failure in pages if failure]:
-        return stored.where(F.col("pagina") == min(failures)[1]).drop("pagina")
-    numbers, sizes, _ = zip(*pages)
-    offsets = records.sparkSession.createDataFrame(pa.table({"pagina": numbers, "antes": [0, *accumulate(sizes[:-1])]}))
-    listed = stored.where(F.isnotnull(position) if any(sizes) else F.col("pagina") == 0)
-    renumbered = lookup(listed, offsets, ["pagina"]).withColumn(position, F.col(position) + F.col("antes"))
-    return renumbered.drop(*offsets.columns)
+    pages = stored.groupBy(file, "pagina").agg(F.count(position).alias("size"), F.max("falha").alias("falha"))
+    in_file = f"OVER (PARTITION BY {file})"
+    failed = f"(min(nvl2(falha, struct(falha, pagina), NULL)) {in_file}).pagina"
+    only_page = f"coalesce({failed}, if(sum(size) {in_file} = 0, 0, NULL)) AS _only_page"
+    before = f"sum(size) OVER (PARTITION BY {file} ORDER BY pagina) - size AS _before"
+    offsets, _ = spill(pages.selectExpr(file, "pagina", only_page, before))
+    placed = lookup(stored, offsets, [file, "pagina"]).withColumn(position, F.col(position) + F.col("_before"))
+    listed = placed.where(f"nvl2(_only_page, pagina = _only_page, {position} IS NOT NULL)")
+    return listed.drop("pagina", "_only_page", "_before")
+
+
+def as_one_file(records: DataFrame, position: str) -> DataFrame:
+    """`as_whole_files` for the pages of a single file."""
+    return as_whole_files(records.withColumn("_file", F.lit(0)), position, "_file").drop("_file")
