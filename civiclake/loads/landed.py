@@ -51,6 +51,12 @@ class FileLoad:
         self, warehouse: Warehouse, tables: Tables, files: DataFrame, load: Step, table: str | None = None
     ) -> LoadResult:
         """Check some `files` and hand their accepted records, all with one `data_carga`, to `load`."""
+        return self.load_checked(warehouse, partial(self._checked, files, tables), load, table)
+
+    def load_checked(
+        self, warehouse: Warehouse, checked: Callable[[], DataFrame], load: Step, table: str | None = None
+    ) -> LoadResult:
+        """Like `run`, for records that the caller reads and checks."""
 
         def load_accepted(changes: Transaction, rows: DataFrame) -> Written:
             return load(changes, rows.where(f"{self.position} IS NOT NULL").drop(*_FINDINGS))
@@ -58,8 +64,8 @@ class FileLoad:
         return run_load(
             warehouse,
             table or self.table,
-            extract=lambda: files,
-            transform=lambda rows: self._checked(rows, tables),
+            extract=checked,
+            transform=_with_load_time,
             load=load_accepted,
             records=f"int({self.position} IS NOT NULL)",
             quarantine=quarantine_of(self.staged),
@@ -75,7 +81,7 @@ class FileLoad:
         report, refused = run_bulk_load(
             warehouse,
             self.staged,
-            partial(self._checked, files, tables),
+            lambda: _with_load_time(self._checked(files, tables)),
             columns=lambda checked: checked.drop(*_FINDINGS).columns,
             partition_by=self.partition_by,
             records=f"int({self.position} IS NOT NULL)",
@@ -110,5 +116,8 @@ class FileLoad:
         return self.run(warehouse, tables, self.files(arquivos), load)
 
     def _checked(self, files: DataFrame, tables: Tables) -> DataFrame:
-        checked = read_landed(files, lambda part: self.check(part, tables), self.position)
-        return checked.withColumn("data_carga", moment(utc_now()))
+        return read_landed(files, lambda part: self.check(part, tables), self.position)
+
+
+def _with_load_time(records: DataFrame) -> DataFrame:
+    return records.withColumn("data_carga", moment(utc_now()))

@@ -61,7 +61,7 @@ def load_large_file(
             unread = literal_rows(file.spark, [{"pagina": 0}], "pagina bigint, conteudo binary, codificacao string")
             return as_one_file(landed.check(unread, tables).withColumn("falha", F.lit(str(error))), landed.position)
 
-    def check(*_) -> DataFrame:
+    def check() -> DataFrame:
         checked, digest = run_together(file.spark, [records, file.sha256])
         ids = {"id_arquivo": F.lit(None).cast("bigint"), "id_fonte": F.lit(source_id).cast("bigint")}
         return checked.withColumns({**ids, "nome_arquivo": F.lit(file.name), "hash_arquivo": F.lit(digest)})
@@ -69,4 +69,4 @@ def load_large_file(
     def store(changes: Transaction, accepted: DataFrame) -> Written:
         return Written(changes.replace_partitions(table, accepted.drop("id_arquivo"), ["nome_arquivo"]))
 
-    return replace(landed, check=check, staged=table).run(warehouse, tables, None, store, table)
+    return replace(landed, staged=table).load_checked(warehouse, check, store, table)
