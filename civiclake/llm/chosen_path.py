@@ -67,7 +67,7 @@ def candidate_clusters(sets: DataFrame, forest: Forest, leaf_size: int, node_siz
         crowded = placed.where(F.col("size") > node_size)
         if measures["largest"] <= node_size:
             break
-        growing, branches = crowded.join(sketches, "member"), BRANCHES
+        growing, branches = crowded.join(sketches.hint("merge"), "member"), BRANCHES
 
     # Most trees find the same leaves, and each is compared once.
     nodes = union_all(handy).groupBy("node", "levels").agg(F.sort_array(F.collect_list("member")).alias("members"))
@@ -75,7 +75,7 @@ def candidate_clusters(sets: DataFrame, forest: Forest, leaf_size: int, node_siz
     members = nodes.selectExpr(group, "levels", "members").distinct().withColumn("member", F.explode("members"))
     # A member is in a node of many trees, but its sketch is looked up once.
     listed = members.groupBy("member").agg(F.collect_list(F.struct("group", "levels")).alias("nodes"))
-    sketched = listed.join(sketches, "member").select("member", "sketch", F.inline("nodes"))
+    sketched = listed.join(sketches.hint("merge"), "member").select("member", "sketch", F.inline("nodes"))
     subtree = partial(_grow_subtree, min_tokens=forest.min_tokens, leaf_size=leaf_size)
     grown = link_within_groups(sketched, "sketch", subtree, "member")
     return grown.where("size > 1").unionByName(crowded.withColumnRenamed("node", "cluster"))
@@ -92,7 +92,8 @@ def _shared_children(nodes: DataFrame, branches: int) -> DataFrame:
         f"xxhash64(node, branch, {tokens}) AS node", "member"
     )
     shared = children.groupBy("node").agg(F.count("*").alias("size"), F.min("member").alias("root")).where("size > 1")
-    return join_nulls_equal(children, shared, ["node"])
+    # Spark's estimates overlook that every member became many rows, so it would broadcast the whole forest.
+    return join_nulls_equal(children, shared.hint("merge"), ["node"])
 
 
 def _grow_subtree(node: pa.RecordBatch, min_tokens: int, leaf_size: int) -> np.ndarray:

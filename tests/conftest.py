@@ -8,7 +8,7 @@ import pytest
 from civiclake.session import build_session
 from civiclake.sources.inputs import SOURCE_SCHEMAS
 from civiclake.warehouse.store import Warehouse
-from tests.support import NEVER_NULL, source_rows, write_table
+from tests.support import NEVER_NULL, plan_steps, source_rows, write_table
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +56,15 @@ def spread(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def planned_steps(spark, monkeypatch) -> list:
+    """The physical operators first planned for every frame that is written until the end of the test."""
+    steps, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: steps.extend(plan_steps(rows)) or write(rows)))
+    return steps
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

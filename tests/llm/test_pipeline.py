@@ -8,7 +8,7 @@ from civiclake.llm.encoders import tokenizer_path
 from civiclake.llm.jobs import PIECE_MODEL
 from civiclake.scratch import spill
 from tests.llm.support import edited, prose
-from tests.support import dicts, frame
+from tests.support import broadcast_sides, dicts, frame
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CLEAN = {number: prose(number, 200) for number in range(30)} | {30: prose("long", 50_000), None: prose("nameless", 200)}
@@ -63,6 +63,14 @@ def test_near_copies_lose_their_shared_lines_only_where_they_crowd_a_source(spar
     assert kept == {key: prose(key, 6) for key in range(1, 40)} | {100: scattered[0][1]}
 
 
+def test_deduplication_does_not_broadcast_the_branches_of_its_trees(spark, planned_steps):
+    docs = frame(spark, SCHEMA, [(key, prose(key, 200), None, None, None) for key in range(5)])
+    docs = docs.union(frame(spark, SCHEMA, [(key, text, None, None, None) for key, text in DUPLICATES.items()]))
+    kept = dicts(corpus_pipeline.keep_one_of_each_group(spark, docs, ""))
+    assert sorted(row["doc_id"] for row in kept) == list(range(5))
+    assert not [side.schema().simpleString() for side in broadcast_sides(planned_steps) if "sketch#" in side.toString()]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_textless_rows_and_an_empty_table(spark, corpus_dir, name, stage):
     docs = frame(spark, SCHEMA, [(None,) * 5, (1, "", None, None, None)]).selectExpr("*", "1 AS kept", "1 AS leaks")

@@ -84,6 +84,20 @@ def business_rows(warehouse: Warehouse) -> dict[str, Counter]:
     return found
 
 
+def plan_steps(rows: DataFrame) -> list:
+    """The operators of the physical plan that Spark makes from its estimates, before any size is measured."""
+    steps = [rows._jdf.queryExecution().sparkPlan()]
+    for step in steps:
+        children = step.children()
+        steps += map(children.apply, range(children.size()))
+    return steps
+
+
+def broadcast_sides(steps: Iterable) -> list:
+    """The sides that some `plan_steps` broadcast."""
+    return [step.buildPlan() for step in steps if step.nodeName() == "BroadcastHashJoin"]
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows.collect()]
 
