@@ -106,15 +106,16 @@ def _tiles_of_loose(members: DataFrame, loose: DataFrame, clusters: DataFrame, b
     """Tiles in which each loose member meets its clusters. The large ones of a neighbourhood overlap, and go as one."""
     small_or_null = F.when(F.col("size") <= block_size, F.col("cluster")).alias("cluster")
     listed = clusters.groupBy("member").agg(F.collect_set(F.struct(small_or_null)).alias("clusters"))
-    flagged = with_presence(members.select("member", "hub", "share"), loose, "loose").join(listed, "member")
+    flagged = with_presence(members.select("member", "hub", "share"), loose, "loose").join(listed.hint("merge"), "member")
     scoped = flagged.select("*", F.inline("clusters")).select(
         F.coalesce("cluster", "hub").alias("scope"), "member", "share", "loose"
     )
     sizes = scoped.groupBy("scope").agg(
         F.expr("int(ceil(sum(share))) AS blocks"), F.expr("int(ceil(sum(if(loose, share, 0)))) AS loose_blocks")
     )
-    involved = join_nulls_equal(scoped, sizes.where("loose_blocks > 0"), ["scope"])
-    placed = spill(involved)[0].join(members.select("member", "hub", "text"), "member")
+    involved = join_nulls_equal(scoped, sizes.where("loose_blocks > 0").hint("merge"), ["scope"])
+    # Near copies compress so well that their stored size would pass a whole crowd's texts as fit to broadcast.
+    placed = spill(involved)[0].join(members.select("member", "hub", "text").hint("merge"), "member")
     everyone = _tiles(placed, "scope", _own("blocks"), _every("loose_blocks"))
     return everyone.union(_tiles(placed.where("loose AND blocks > 1"), "scope", _every("blocks"), _own("loose_blocks")))
 

@@ -12,8 +12,9 @@ from civiclake.llm.chosen_path import Forest, candidate_clusters, plan_forest
 from civiclake.llm.jobs import near_duplicate_groups
 from civiclake.llm.near_duplicates import mark_near_duplicates
 from civiclake.llm.shingles import TOKEN_TYPE, sketch_texts
+from civiclake.scratch import spill
 from tests.llm.support import by_id, documents, edited, prose
-from tests.support import frame, source_rows
+from tests.support import broadcast_sides, frame, plan_steps, source_rows, tuples
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -73,6 +74,16 @@ def test_long_chains_and_pages_of_one_template_are_not_compared_all_with_all(spa
     assert sum(shipped) < 12 * len(texts)
 
 
+def test_the_texts_and_clusters_of_a_crowd_are_not_broadcast(spark, planned_steps):
+    crowd = spark.range(6).selectExpr("id AS member", "0L AS hub", "0.1 AS share", "binary('same') AS text")
+    members, _ = spill(crowd)
+    clusters = members.selectExpr("member", "7L AS cluster", "6L AS size")
+    tiles = confirmation._tiles_of_loose(members, spark.range(5, 6).toDF("member"), clusters, 10)
+    assert tuples(tiles, "member") == [(member,) for member in range(6)]
+    assert not broadcast_sides(plan_steps(tiles))
+    assert not any("collect_set" in side.toString() for side in broadcast_sides(planned_steps))
+
+
 def test_sketches_estimate_similarity_with_independent_tokens():
     tokens = np.array([np.frombuffer(sketch, TOKEN_TYPE) for sketch in sketches(pairs_at_the_threshold(500))])
     estimates = (tokens[::2] == tokens[1::2]).mean(axis=1)
