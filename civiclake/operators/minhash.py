@@ -10,27 +10,37 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.text import set_similarity, trigrams
 from civiclake.operators.joins import join_in_tiles
-from civiclake.scratch import materialize, materialize_counted
+from civiclake.operators.name_buckets import SLACK
+from civiclake.scratch import spill
 
 # A band joins two names if this many of their MinHashes all agree. Names that merely share a surname almost never do.
 HASHES_PER_BAND = 8
 NAMES_PER_TASK = 50_000
 
 
-def band_matches(names: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """A row (`id`, `other_id`) for every band in which two of the `names` (`id`, `trigrams`) agree."""
+def band_matches(names: DataFrame, threshold: float, recall: float, tasks: int | None = None) -> DataFrame:
+    """A row (`id`, `other_id`) for every band in which two of the `names` (`id`, `trigrams`) agree.
+
+    Their similarity is `at_most` so high. Names that are partitioned by `id` get their signatures without a shuffle.
+    """
     agreement = threshold**HASHES_PER_BAND
     bands = math.ceil(math.log(1 - recall) / math.log(1 - agreement)) if agreement < 1 else 1
     least = ", ".join(f"min(xxhash64(draw, {number}))" for number in range(HASHES_PER_BAND))
-    signatures = materialize(
+    # Each trigram flips one bit, so two sketches differ in no more bits than their names do in trigrams.
+    sketch = "bit_xor(shiftleft(1L, int(trigram & 63))) AS sketch"
+    signatures, _ = spill(
         names.selectExpr("id", "explode(trigrams) AS trigram")
-        .selectExpr("id", "xxhash64(trigram) AS trigram", f"explode(sequence(1, {bands})) AS band")
+        .selectExpr("id", "xxhash64(trigram) AS trigram")
+        .selectExpr("id", "trigram", f"explode(sequence(1, {bands})) AS band")
         .withColumn("draw", F.xxhash64("trigram", "band"))
         .groupBy("id", "band")
-        .agg(F.expr(f"xxhash64({least}) AS signature"))
+        .agg(F.expr(f"xxhash64({least}) AS signature"), F.expr("count(*) AS size"), F.expr(sketch))
         .drop("band")
     )
-    return join_in_tiles(signatures, signatures, "signature", "a.id < b.id").selectExpr("a.id", "b.id AS other_id")
+    sizes, differing = "a.size + b.size", "bit_count(a.sketch ^ b.sketch)"
+    return join_in_tiles(signatures, signatures, "signature", "a.id < b.id", tasks=tasks).selectExpr(
+        "a.id", "b.id AS other_id", f"({sizes} - {differing}) / ({sizes} + {differing}) AS at_most"
+    )
 
 
 def nearly_equal_words(rows: DataFrame, threshold: float, recall: float = 0.995) -> DataFrame:
@@ -40,15 +50,19 @@ def nearly_equal_words(rows: DataFrame, threshold: float, recall: float = 0.995)
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The similarity threshold and the recall must lie between 0 and 1")
-    distinct, count = materialize_counted(rows.where("words != ''").select("words").distinct())
+    distinct = rows.where("words != ''").select("words").distinct()
+    names, count = spill(distinct.withColumn("id", F.monotonically_increasing_id()))
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // NAMES_PER_TASK)
-    described = {"id": F.monotonically_increasing_id(), "trigrams": trigrams("words")}
-    names = materialize(distinct.repartition(tasks, "words").withColumns(described))
+    described = names.repartition(tasks, "id").withColumn("trigrams", trigrams("words"))
+    similarity = set_similarity(trigrams("words"), trigrams("other_words"))
+    # Chance matches outgrow the register, so they are dropped in the task that finds them.
     return (
-        band_matches(names, threshold, recall)
+        band_matches(described, threshold, recall, tasks)
+        .where(F.col("at_most") >= threshold - SLACK)
+        .select("id", "other_id")
         .distinct()
         .join(names, "id")
         .join(names.toDF(*(f"other_{column}" for column in names.columns)), "other_id")
-        .select("words", "other_words", set_similarity("trigrams", "other_trigrams").alias("similaridade"))
+        .select("words", "other_words", similarity.alias("similaridade"))
         .where(F.col("similaridade") >= threshold)
     )

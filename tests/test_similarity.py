@@ -101,6 +101,27 @@ def test_a_key_with_many_pairs_is_spread_over_tasks_and_loses_none(spark, spread
     assert len({task for key, task in tuples(pairs, "a.k", "spark_partition_id()") if key == 0}) == 8
 
 
+def test_two_different_frames_meet_in_tiles_and_lose_no_pair(spark):
+    left = spark.range(120).selectExpr("id", "if(id % 2 = 0, 0, id) AS k")
+    pairs = join_in_tiles(left, left.where("id < 50"), "k", "true", tile_rows=10, tasks=5)
+    expected = [(a, b) for a in range(120) for b in range(50) if a == b or a % 2 == b % 2 == 0]
+    assert tuples(pairs, "a.id", "b.id") == expected
+
+
+def test_signatures_are_shuffled_once_and_sketches_rule_out_only_distant_pairs(spark):
+    distinct = sorted({name for seed in range(6) for name in invented_names(seed) if name})
+    names = frame(spark, "id bigint, words string", enumerate(distinct)).withColumn("trigrams", trigrams("words"))
+    matches = band_matches(names.repartition(4, "id"), 0.8, 0.995)
+    bounds = {(distinct[row.id], distinct[row.other_id]): row.at_most for row in matches.collect()}
+    executed = matches._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert executed.count("- Exchange hashpartitioning") == 1
+
+    exact = {(first, second): score for first, second, score in scores(bounds, 0)}
+    assert all(bounds[pair] >= score - 1e-9 for pair, score in exact.items())
+    distant = [bounds[pair] for pair, score in exact.items() if score < 0.65]
+    assert sum(bound >= 0.8 for bound in distant) < 0.1 * len(distant)
+
+
 def test_closest_partners_stay_within_their_scope(spark):
     asked, offered = invented_names(4), invented_names(5)
     scopes = {1: offered[::2], None: offered[1::7]}
