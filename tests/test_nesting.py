@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from civiclake.operators.nesting import nest_children, sorted_chunks
 from civiclake.plans.dossiers import municipality_sectors, person_dossier, person_dossier_pages
 from civiclake.plans.territory import territory_tree
-from tests.support import dicts, tuples
+from tests.support import dicts, plan_steps, tuples
 
 
 def test_a_parent_with_a_third_of_the_children_is_sorted_by_several_tasks(spark, spread, monkeypatch):
@@ -21,6 +21,17 @@ def test_a_parent_with_a_third_of_the_children_is_sorted_by_several_tasks(spark,
     assert tuples(nested, "sum(size(list))", "bool_and(list = sort_array(list))") == [(3000, True)]
 
 
+def test_pages_aggregate_no_votes_in_the_tasks_that_scan_them(spark, make_inputs, monkeypatch):
+    steps, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: steps.extend(plan_steps(rows)) or checkpoint(rows))
+    votes = [{"id_parlamentar": 1, "codigo_ibge": place, "votos": count} for place, count in zip("aab", (1, 2, 4))]
+    pages = person_dossier_pages(spark, make_inputs(pessoas=[{}], votacao=votes))
+    assert tuples(pages, "lista", "votacoes.votos") == [("votacoes", [6])]
+    aggregates = [step.toString() for step in steps if step.nodeName().endswith("Aggregate")]
+    assert aggregates and all("REPARTITION_BY_NUM" in below for below in aggregates)
+
+
 def test_without_a_hot_parent_nothing_is_sorted_in_chunks(spark, monkeypatch):
     monkeypatch.delattr("civiclake.operators.nesting.sorted_chunks")
     children = spark.range(4).selectExpr("id % 2 AS k", "-id AS n")
