@@ -105,8 +105,8 @@ def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _tiles_of_loose(members: DataFrame, loose: DataFrame, clusters: DataFrame, block_size: int) -> DataFrame:
     """Tiles in which each loose member meets its clusters. The large ones of a neighbourhood overlap, and go as one."""
     small_or_null = F.when(F.col("size") <= block_size, F.col("cluster")).alias("cluster")
-    listed = clusters.groupBy("member").agg(F.collect_set(F.struct(small_or_null)).alias("clusters"))
-    flagged = with_presence(members.select("member", "hub", "share"), loose, "loose").join(listed.hint("merge"), "member")
+    listed = clusters.groupBy("member").agg(F.collect_set(F.struct(small_or_null)).alias("clusters")).hint("merge")
+    flagged = with_presence(members.select("member", "hub", "share"), loose, "loose").join(listed, "member")
     scoped = flagged.select("*", F.inline("clusters")).select(
         F.coalesce("cluster", "hub").alias("scope"), "member", "share", "loose"
     )
