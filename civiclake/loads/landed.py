@@ -87,6 +87,7 @@ class FileLoad:
             records=f"int({self.position} IS NOT NULL)",
             whole=True,
             audit=audit,
+            gather=False,
         )
         return LoadResult(report, union_all([warehouse[self.staged], refused]), None)
 
