@@ -14,7 +14,7 @@ from civiclake.operators.constraints import ConstraintViolation, require_unique
 from civiclake.operators.joins import join_nulls_equal
 from civiclake.operators.merge import INSERTED, UPDATED
 from civiclake.scratch import materialize_measured, spill_measured
-from civiclake.session import run_together
+from civiclake.session import bounded_tasks, run_together
 from civiclake.warehouse.store import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -172,7 +172,7 @@ def _refused(rows: DataFrame, rejected: str, report: LoadReport) -> DataFrame:
 def _reported(warehouse: Warehouse, table: str) -> Iterator[tuple[Transaction, LoadReport]]:
     report = LoadReport(table)
     try:
-        with warehouse.transaction() as changes:
+        with bounded_tasks(warehouse.spark), warehouse.transaction() as changes:
             yield changes, report
             accepted = report.registros_brutos - report.registros_erros
             report.registros_carregados = accepted - report.registros_substituidos
