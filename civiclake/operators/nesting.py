@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from civiclake.operators.joins import union_all, with_group_totals
+from civiclake.operators.joins import join_nulls_equal, union_all
 from civiclake.operators.ordered import numbered
 from civiclake.scratch import spill
 
@@ -63,14 +63,21 @@ def _chunk_of(first: StructField) -> Column:
     return F.left(first.name, F.lit(CHUNK_LETTERS)) if first.dataType.typeName() == "string" else F.col(first.name)
 
 
-def paged_children(child: DataFrame, key: str, name: str, page_size: int) -> DataFrame:
+def paged_children(
+    child: DataFrame, key: str, name: str, page_size: int, parents: DataFrame | None = None
+) -> DataFrame:
     """Cut each key's ordered children into lists of at most `page_size`, as `pagina` (from 1) of `paginas`.
 
-    No task and no row ever holds more than a page of one parent, however many children it has.
+    No task and no row ever holds more than a page of one parent, however many children it has. If `parents` are
+    given, only their children are listed.
     """
     fields = [column for column in child.columns if column != key]
     ordered = numbered(child, [key, *fields], "_number")
-    spans = with_group_totals(ordered, [key], F.min("_number").alias("_first"), F.count("*").alias("_count"))
+    totals = ordered.groupBy(key).agg(F.min("_number").alias("_first"), F.count("*").alias("_count"))
+    # Keys and totals look small, being few columns of many, but a broadcast would put every parent in every task.
+    if parents is not None:
+        totals = totals.join(parents.hint("merge"), key, "left_semi")
+    spans = join_nulls_equal(ordered, totals.hint("merge"), [key])
     pages = spans.groupBy(
         key,
         F.expr(f"(_number - _first) div {page_size} + 1 AS pagina"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import sums
-from civiclake.operators.joins import union_all
+from civiclake.operators.joins import complete, union_all
 from civiclake.operators.nesting import nest_children, paged_children
 from civiclake.plans import sectors
 from civiclake.sources.inputs import Inputs, Tables
@@ -65,8 +65,9 @@ def person_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_dossier_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """A politician's three lists in pages. `lista` names the one that a row holds a page of; the other two are null."""
     tables = Inputs(spark, data_dir)
-    lists = {name: rows.join(tables["pessoas"], *PERSON, "left_semi") for name, rows in _person_lists(tables).items()}
+    lists = {name: rows.where(complete(PERSON)) for name, rows in _person_lists(tables).items()}
     pages = union_all(
-        paged_children(rows, *PERSON, name, page_size).withColumn("lista", F.lit(name)) for name, rows in lists.items()
+        paged_children(rows, *PERSON, name, page_size, tables["pessoas"]).withColumn("lista", F.lit(name))
+        for name, rows in lists.items()
     )
     return pages.select(*PERSON, "lista", "pagina", "paginas", *lists)
