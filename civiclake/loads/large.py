@@ -11,7 +11,7 @@ from civiclake.loads.finances import ACCOUNT_FILES, ACCOUNT_JSON
 from civiclake.loads.municipalities import BOUNDARY_FILES, LOCALITY_FILES, LOCALITY_JSON
 from civiclake.loads.runner import LoadResult, Written
 from civiclake.loads.works import WORK_CSV, WORK_FILES
-from civiclake.session import run_together
+from civiclake.session import bounded_tasks, run_together
 from civiclake.sources.csv_files import csv_records
 from civiclake.sources.inputs import Tables
 from civiclake.sources.large_files import LargeFile, RecordTooLong, as_one_file
@@ -67,6 +67,7 @@ def load_large_file(
         return checked.withColumns({**ids, "nome_arquivo": F.lit(file.name), "hash_arquivo": F.lit(digest)})
 
     def store(changes: Transaction, accepted: DataFrame) -> Written:
-        return Written(changes.replace_partitions(table, accepted.drop("id_arquivo"), ["nome_arquivo"]))
+        return Written(changes.replace_partition(table, accepted.drop("id_arquivo"), {"nome_arquivo": file.name}))
 
-    return replace(landed, staged=table).load_checked(warehouse, check, store, table)
+    with bounded_tasks(warehouse.spark, file.size):
+        return replace(landed, staged=table).load_checked(warehouse, check, store, table)

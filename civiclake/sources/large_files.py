@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup, union_all
 from civiclake.scratch import spill
-from civiclake.session import run_together
+from civiclake.session import bounded_tasks, run_together
 from civiclake.sources import byte_ranges
 from civiclake.sources.csv_files import Dialect
 from civiclake.sources.landing import is_paged
@@ -147,7 +147,9 @@ def read_landed(files: DataFrame, read: Callable[[DataFrame], DataFrame], positi
     if not is_paged(files):
         return read(files)
     whole = read(files.where("pagina IS NULL").drop("pagina"))
-    cut = as_whole_files(read(files.where("pagina IS NOT NULL")), position, "id_arquivo")
+    pages = files.where("pagina IS NOT NULL")
+    with bounded_tasks(files.sparkSession, pages.count() * PAGE_BYTES):
+        cut = as_whole_files(read(pages), position, "id_arquivo")
     return whole.unionByName(cut.withColumn(position, F.col(position).cast(whole.schema[position].dataType)))
 
 
